@@ -1,0 +1,97 @@
+"""Strict reading of JSON text.
+
+Spark's JSON functions are forgiving: they accept single quotes, ignore text after the first
+value and turn numbers into strings. Device payloads must be judged exactly, so here a document
+is valid only if all of it is JSON, and a field of the wrong JSON type is null.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's names for the types of a variant; all others are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
+
+def once(value: Column) -> Column:
+    """A costly column that the optimizer must not copy into the filters that use it."""
+    return F.explode(F.array(value))
+
+
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``doc``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
+
+    Of a key repeated within an object the last counts. Spark offers that only as a session
+    setting, which this function turns on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The text is parsed as the first element of a list whose second element is its own hash.
+    # The hash is found in second place only if nothing trails the text's value.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    )
+    pair = F.col("doc")
+    unsealed = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "$[0]"))
+    return rows.withColumn("doc", once(sealed)).withColumn("doc", once(unsealed))
+
+
+def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add ``fields`` to rows that have a ``doc``: its numbers, flags and objects under ``schema``.
+
+    Read text fields with :func:`text_at`, which does not mistake other values for strings.
+    """
+    fields = F.when(is_object(F.col("doc")), F.from_json(text, schema, _STRICT))
+    return rows.withColumn("fields", once(fields))
+
+
+def member(doc: Column, path: str) -> Column:
+    """The variant at ``path``, or null if there is none."""
+    return F.try_variant_get(doc, path, "variant")
+
+
+def members(doc: Column, path: str = "$") -> Column:
+    """The object at ``path`` as a map of variants, or null if it is no object."""
+    return F.try_variant_get(doc, path, "map<string, variant>")
+
+
+def is_object(doc: Column, path: str = "$") -> Column:
+    """Whether there is a JSON object at ``path``."""
+    return F.try_variant_get(doc, path, "struct<>").isNotNull()
+
+
+def text_at(doc: Column, path: str) -> Column:
+    """The JSON string at ``path``; null for any other value."""
+    is_text = F.schema_of_variant(member(doc, path)) == "STRING"
+    return F.when(is_text, F.try_variant_get(doc, path, "string"))
+
+
+def integer_at(doc: Column, path: str) -> Column:
+    """The JSON integer at ``path``; null if it is quoted or has a fraction or an exponent."""
+    is_integer = F.schema_of_variant(member(doc, path)) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(doc, path, "bigint"))
+
+
+def json_type(value: Column) -> Column:
+    """One of object, array, string, boolean, null and number."""
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+
+
+def quoted(text: Column) -> Column:
+    """A string as a JSON literal; a null becomes ``null``."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def two_decimals(number: Column) -> Column:
+    """A double with exactly two decimals, halves away from zero and without a negative zero."""
+    huge = F.when(number.isNotNull(), F.format_string("%.2f", number))
+    return F.coalesce(number.try_cast("decimal(38, 2)").cast("string"), huge)
