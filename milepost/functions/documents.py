@@ -5,9 +5,14 @@ value and turn numbers into strings. Device payloads must be judged exactly, so
 is valid only if all of it is JSON, and a field of the wrong JSON type is null.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.evaluation import once
+from milepost.functions.nulls import is_true
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's names for the types of a variant; all others are numbers.
@@ -20,36 +25,54 @@ _JSON_TYPES = {
 }
 
 
-def once(value: Column) -> Column:
-    """A costly column that the optimizer must not copy into the filters that use it."""
-    return F.explode(F.array(value))
-
-
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``doc``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
 
-    Of a key repeated within an object the last counts. Spark offers that only as a session
-    setting, which this function turns on.
+    This is for documents whose keys are not known beforehand; :func:`with_fields` is faster.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The text is parsed as the first element of a list whose second element is its own hash.
-    # The hash is found in second place only if nothing trails the text's value.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    pair = F.col("doc")
-    unsealed = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "$[0]"))
-    return rows.withColumn("doc", once(sealed)).withColumn("doc", once(unsealed))
+    _let_last_key_count(rows)
+    parsed = rows.withColumn("doc", once(_sealed(text)))
+    return parsed.withColumn("doc", once(_unsealed(F.col("doc"), text)))
 
 
 def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add ``fields`` to rows that have a ``doc``: its numbers, flags and objects under ``schema``.
+    """Read the column ``text`` under a declared ``schema``, adding ``fields`` and ``well_formed``.
 
-    Read text fields with :func:`text_at`, which does not mistake other values for strings.
+    A text is well formed if it is exactly one JSON object or ``null``; ``fields`` is null unless
+    it is an object. Numbers, flags and objects of the wrong type are null. To be as strict about
+    strings, pass the schema through :func:`texts_as_variants` and read them with :func:`as_text`.
     """
-    fields = F.when(is_object(F.col("doc")), F.from_json(text, schema, _STRICT))
-    return rows.withColumn("fields", once(fields))
+    _let_last_key_count(rows)
+    # As in with_document, the text must stand alone between two copies of its own hash.
+    seal = F.xxhash64(text)
+    mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    wrapper = f"items array<struct<{schema}, _seal bigint>>, _doubt string"
+    parsed = F.from_json(sealed, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "_doubt"})
+
+    # The reader has the same doubt about a mistyped field as about broken JSON. Only those few
+    # texts are parsed a second time, to tell the two apart.
+    items = F.col("_parsed.items")
+    seals = [F.get(items, place)["_seal"] == seal for place in (0, 2)]
+    alone = (F.size(items) == 3) & seals[0] & seals[1]
+    second_opinion = is_object(_unsealed(_sealed(text), text))
+    well_formed = F.when(F.col("_parsed._doubt").isNull(), alone).otherwise(second_opinion)
+    return (
+        rows.withColumn("_parsed", once(parsed))
+        .withColumn("well_formed", once(is_true(well_formed)))
+        .withColumn("fields", F.when(F.col("well_formed"), F.get(items, 1)))
+        .drop("_parsed")
+    )
+
+
+def texts_as_variants(schema: str) -> str:
+    """The schema with its strings left undecoded, so that their JSON type can be checked."""
+    return re.sub(r"\bstring\b", "variant", schema)
+
+
+def as_text(value: Column) -> Column:
+    """The content of a variant that is a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def member(doc: Column, path: str) -> Column:
@@ -67,16 +90,11 @@ def is_object(doc: Column, path: str = "$") -> Column:
     return F.try_variant_get(doc, path, "struct<>").isNotNull()
 
 
-def text_at(doc: Column, path: str) -> Column:
-    """The JSON string at ``path``; null for any other value."""
-    is_text = F.schema_of_variant(member(doc, path)) == "STRING"
-    return F.when(is_text, F.try_variant_get(doc, path, "string"))
-
-
-def integer_at(doc: Column, path: str) -> Column:
-    """The JSON integer at ``path``; null if it is quoted or has a fraction or an exponent."""
-    is_integer = F.schema_of_variant(member(doc, path)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(doc, path, "bigint"))
+def zero_numbers(text: Column | str) -> Column:
+    """JSON text with its members' numbers set to 0. Keys, types and validity stay as they are."""
+    # A quote that follows a letter or digit always closes a string, so strings are never touched.
+    member_number = r'(?<=\w"): ?-?(?:0|[1-9]\d*)(?:\.\d+)?(?=[,}\s])'
+    return F.regexp_replace(text, member_number, ":0")
 
 
 def json_type(value: Column) -> Column:
@@ -95,3 +113,20 @@ def two_decimals(number: Column) -> Column:
     """A double with exactly two decimals, halves away from zero and without a negative zero."""
     huge = F.when(number.isNotNull(), F.format_string("%.2f", number))
     return F.coalesce(number.try_cast("decimal(38, 2)").cast("string"), huge)
+
+
+def _sealed(text: str) -> Column:
+    """Parse a list of two: the text, and its own hash, which no text can contain."""
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def _unsealed(pair: Column, text: str) -> Column:
+    """The text's value. The hash is in second place only if nothing trails that value."""
+    intact = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, member(pair, "$[0]"))
+
+
+def _let_last_key_count(rows: DataFrame) -> None:
+    """JSON may repeat a key within an object. Spark allows that only by a session setting."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -1,0 +1,9 @@
+"""Control over how often Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """Mark a costly new column, which the optimizer would otherwise copy into each filter on it."""
+    return F.explode(F.array(value))

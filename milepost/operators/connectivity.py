@@ -7,7 +7,14 @@ may lose or repeat events; nothing here assumes that connects and disconnects al
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import MINUTE, day_start, period_start, seconds_between, utc_day
+from milepost.functions.clock import (
+    MICROS,
+    MINUTE,
+    day_start,
+    period_start,
+    seconds_between,
+    utc_day,
+)
 from milepost.functions.nulls import is_true, or_empty, or_zero
 from milepost.functions.topics import connection_ip
 from milepost.operators.history import last_instant
@@ -114,7 +121,8 @@ def daily_uptime(events: DataFrame, devices: DataFrame) -> DataFrame:
     registered = log.join(devices.select(F.col("dev_id").alias("username")), "username", "semi")
     until = F.when(F.col("connected"), F.coalesce("next.ts", log_end)).otherwise(F.col("ts"))
     day = F.col("utc_day")
-    on_that_day = F.least("until", day_start(day + 1)) - F.greatest("ts", day_start(day))
+    online_from = F.unix_micros(F.greatest("ts", day_start(day)))
+    online_until = F.unix_micros(F.least("until", day_start(day + 1)))
     days = F.sequence(F.unix_date(utc_day("ts")), F.unix_date(utc_day("until")))
     return (
         timeline.scan(registered, next=following("ts"))
@@ -123,7 +131,7 @@ def daily_uptime(events: DataFrame, devices: DataFrame) -> DataFrame:
         .withColumn("utc_day", F.date_from_unix_date(day))
         .groupBy(F.col("username").alias("dev_id"), "utc_day")
         .agg(
-            F.sum(on_that_day).cast("decimal(12, 6)").cast("double").alias("online_s"),
+            (F.sum(online_until - online_from) / MICROS).alias("online_s"),
             F.count_if(~F.col("connected")).alias("n_disconnects"),
         )
         .where("online_s > 0")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import documents
 from milepost.functions.clock import rfc3339
+from milepost.functions.evaluation import once
 from milepost.functions.nulls import is_true, or_empty
 from milepost.functions.topics import DEVICE_TOPICS, device_topic, matches_filter, stream_topic
 from milepost.functions.vehicle import UNKNOWN_DEVICE
@@ -47,9 +48,12 @@ def parse_topic(messages: DataFrame) -> DataFrame:
 
 
 def screen_messages(
-    messages: DataFrame, clock: str = "device", max_skew_seconds: int | None = None
+    messages: DataFrame,
+    clock: str = "device",
+    max_skew_seconds: int | None = None,
+    schema: str = "ts bigint",
 ) -> DataFrame:
-    """Add sender, time, the parsed ``doc`` and a ``reason`` of 'topic', 'json' or null.
+    """Add sender, time, the ``fields`` of ``schema`` and a ``reason`` of 'topic', 'json' or null.
 
     A payload must be a JSON object or ``null``. With the "device" ``clock`` a message has the
     time that its payload states, if that is a plausible whole number of epoch seconds and at most
@@ -57,21 +61,20 @@ def screen_messages(
     """
     if clock not in ("device", "arrival"):
         raise ValueError(f"clock must be 'device' or 'arrival', not {clock!r}")
-    doc = F.col("doc")
     time = arrival = F.unix_seconds("ingest_ts")
     if clock == "device":
-        stated = documents.integer_at(doc, "$.ts")
+        stated = F.col("fields.ts")
         trusted = stated.between(0, LAST_EPOCH_SECOND)
         if max_skew_seconds is not None:
             trusted &= stated <= arrival + max_skew_seconds
         time = F.when(trusted, stated).otherwise(arrival)
 
-    is_json = documents.is_object(doc) | F.is_variant_null(doc)
-    reason = F.when(F.col("dev_id").isNull(), "topic").when(~is_json, "json")
+    reason = F.when(F.col("dev_id").isNull(), "topic").when(~F.col("well_formed"), "json")
     return (
-        parse_topic(documents.with_document(messages, "payload"))
+        parse_topic(documents.with_fields(messages, "payload", schema))
         .withColumns({"ts_unix": time, "reason": reason})
         .withColumn("ts", F.timestamp_seconds("ts_unix"))
+        .drop("well_formed")
     )
 
 
@@ -85,10 +88,10 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def report_columns(fields: str, path: str) -> dict[str, Column]:
-    """The columns of a typed report, from the struct ``fields`` and from ``doc`` at ``path``."""
-    texts = {name: documents.text_at(F.col("doc"), f"{path}.{name}") for name in _PAYLOAD_TEXTS}
-    return texts | {name: F.col(f"{fields}.{key}") for name, key in _PAYLOAD_VALUES.items()}
+def report_columns(payload: str) -> dict[str, Column]:
+    """The columns of a typed report, from the parsed struct at the path ``payload``."""
+    texts = {name: documents.as_text(F.col(f"{payload}.{name}")) for name in _PAYLOAD_TEXTS}
+    return texts | {name: F.col(f"{payload}.{key}") for name, key in _PAYLOAD_VALUES.items()}
 
 
 def report_fault() -> Column:
@@ -98,13 +101,13 @@ def report_fault() -> Column:
     return F.when(unidentified, "device").when(incomplete, "fields")
 
 
-def decode_messages(screened: DataFrame) -> DataFrame:
-    """Turn screened messages into typed reports, extending ``reason`` by :func:`report_fault`."""
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Screen messages and type them as reports, extending ``reason`` by :func:`report_fault`."""
     return (
-        documents.with_fields(screened, "payload", PAYLOAD)
-        .withColumns(report_columns("fields", "$"))
-        .withColumn("reason", F.coalesce("reason", report_fault()))
-        .drop("doc", "fields")
+        screen_messages(messages, schema=documents.texts_as_variants(PAYLOAD))
+        .withColumns(report_columns("fields"))
+        .withColumn("reason", once(F.coalesce("reason", report_fault())))
+        .drop("fields")
     )
 
 

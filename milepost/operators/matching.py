@@ -9,9 +9,8 @@ corridor of road edges around it. A task then decodes one block against one corr
 a whole trip nor the whole network is ever held in one place.
 """
 
-import heapq
 from collections import defaultdict
-from functools import cache
+from itertools import product, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import haversine_km, interpolate, micro_degrees, on_globe, point, spread
+from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH, is_speeding
 from milepost.operators.routes import route_edges
 from milepost.operators.shapes import metres_per_degree, project
+from milepost.scale.paths import nearest_first
 from milepost.scale.proximity import with_cell, with_nearby_cells
 from milepost.session import shuffle_partitions
 
 _BLOCK_SAMPLES = 512
 _OVERLAP_SAMPLES = 32
+_MOVES_AT_ONCE = 32
 
 # Metres: the receiver's error, and the usual gap between road distance and straight line.
 _POSITION_NOISE_M = 8.0
 _DETOUR_SCALE_M = 10.0
-# The cost of going on where no known road leads. It is paid only if nothing else is plausible.
-_BREAK_COST = 50.0
+# A longer way round than this means that the vehicle left the known roads.
+_MAX_DETOUR_M = 500.0
 
 _ENDS = ("from_lat", "from_lon", "to_lat", "to_lon")
 _MEASURES = (*_ENDS, "matched_lat", "matched_lon", "offset_m", "road_m")
@@ -99,44 +101,56 @@ def match_traces(samples: DataFrame, roads: DataFrame, radius_m: float = 50.0) -
     )
 
 
+def road_speeds(samples: DataFrame, roads: DataFrame) -> DataFrame:
+    """The speeds driven on each road edge, over the samples that were matched to it."""
+    key = ["trip_id", "sample_no"]
+    speeds = samples.where(F.col("speed").between(0, MAX_PLAUSIBLE_KMH))
+    return (
+        match_traces(samples, roads)
+        .where("matched")
+        .join(speeds.select(*key, "speed", "speed_limit").distinct(), key)
+        .groupBy(*_ENDS)
+        .agg(
+            F.count_distinct("trip_id").alias("n_trips"),
+            F.count("*").alias("n_samples"),
+            F.avg("speed").alias("mean_speed"),
+            F.avg((F.col("speed") == 0).cast("int")).alias("stopped_share"),
+            F.avg(is_speeding().cast("int")).alias("speeding_share"),
+        )
+    )
+
+
 class _Corridor:
-    """The edges around one block, in metres, and the distances along them."""
+    """The edges around one block, in metres, and the distances along them up to ``reach``."""
 
-    def __init__(self, edges: np.ndarray):
+    def __init__(self, edges: np.ndarray, reach: float):
         junctions, ends = np.unique(edges.reshape(-1, 2), axis=0, return_inverse=True)
-        self._size = len(junctions)
         self._ends = ends.reshape(-1, 2)
         self._lengths = np.linalg.norm(edges[:, 1] - edges[:, 0], axis=1)
-        self._exits = defaultdict(list)
+        exits = defaultdict(list)
         for (a, b), length in zip(self._ends.tolist(), self._lengths.tolist()):
-            self._exits[a].append((b, length))
-            self._exits[b].append((a, length))
-        self._distances_from = cache(self._search)
-
-    def between(self, edges, fractions, next_edges, next_fractions) -> np.ndarray:
-        """The road distance from each of some points on edges to each of some others."""
-        leave, enter = self._to_ends(edges, fractions), self._to_ends(next_edges, next_fractions)
-        targets = self._ends[next_edges]
-        onward = np.array([self._distances_from(j)[targets] for j in self._ends[edges].flat])
-        from_ends = (onward + enter).min(axis=2).reshape(len(edges), 2, -1)
-        via_junctions = (from_ends + leave[:, :, None]).min(axis=1)
-        same_edge = edges[:, None] == next_edges
-        return np.where(same_edge, np.abs(leave[:, :1] - enter[:, 0]), via_junctions)
-
-    def _to_ends(self, edges: np.ndarray, fractions: np.ndarray) -> np.ndarray:
-        return np.abs(fractions[:, None] - (0, 1)) * self._lengths[edges, None]
-
-    def _search(self, start: int) -> np.ndarray:
-        reached, queue = {}, [(0.0, start)]
-        while queue:
-            distance, junction = heapq.heappop(queue)
-            if junction not in reached:
-                reached[junction] = distance
-                for neighbour, length in self._exits[junction]:
-                    heapq.heappush(queue, (distance + length, neighbour))
-        distances = np.full(self._size, np.inf)
-        distances[list(reached)] = list(reached.values())
-        return distances
+            exits[a].append((b, length))
+            exits[b].append((a, length))
+        self._distances = np.full((len(junctions), len(junctions)), np.inf)
+        for start, row in enumerate(self._distances):
+            reached = dict(takewhile(lambda found: found[1] <= reach, nearest_first(exits, start)))
+            row[list(reached)] = list(reached.values())
+
+    def ways(self, edges: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+        """Road distances from each candidate of each sample to each candidate of the next."""
+        ends = self._ends[edges]
+        to_ends = np.abs(fractions[..., None] - (0, 1)) * self._lengths[edges][..., None]
+        here, there = np.s_[:-1, :, None], np.s_[1:, None, :]
+        via_junctions = np.minimum.reduce(
+            [
+                to_ends[here][..., leave]
+                + self._distances[ends[here][..., leave], ends[there][..., enter]]
+                + to_ends[there][..., enter]
+                for leave, enter in product((0, 1), repeat=2)
+            ]
+        )
+        along_edge = np.abs(to_ends[here][..., 0] - to_ends[there][..., 0])
+        return np.where(edges[here] == edges[there], along_edge, via_junctions)
 
 
 def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Table:
@@ -145,44 +159,54 @@ def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Tab
     degrees = np.column_stack([block["lat"], block["lon"]])
     edges = np.column_stack([corridor[name].to_numpy() for name in _ENDS]).reshape(-1, 2, 2)
     scale = metres_per_degree(np.median(degrees[:, 0]))
-
-    measures = np.full((len(degrees), len(_MEASURES)), np.nan)
-    for sample, edge, fraction, offset, road in _viterbi(degrees * scale, edges * scale, radius_m):
-        a, b = edges[edge]
-        measures[sample] = (*a, *b, *(a + fraction * (b - a)), offset, road)
+    places, roads = degrees * scale, edges * scale
+    offsets, fractions = project(places[:, None], roads[:, 0], roads[:, 1])
+    offsets[offsets > radius_m] = np.inf
+
+    measures = np.full((len(block), len(_MEASURES)), np.nan)
+    near = np.flatnonzero(np.isfinite(offsets).any(axis=1))
+    if near.size:
+        chosen, road_m = _viterbi(places[near], roads, offsets[near], fractions[near])
+        a, b = edges[chosen, 0], edges[chosen, 1]
+        matched = a + fractions[near, chosen, None] * (b - a)
+        measures[near] = np.column_stack([a, b, matched, offsets[near, chosen], road_m])
 
     result = block.select(["trip_id", "sample_no"])
     for name, values in zip(_MEASURES, measures.T):
-        result = result.append_column(name, pa.array(values, mask=~np.isfinite(values)))
-    return result.filter(block["sample_no"].to_numpy() // _BLOCK_SAMPLES == block["block"].to_numpy())
-
-
-def _viterbi(places: np.ndarray, edges: np.ndarray, radius_m: float) -> list[tuple]:
-    """The cheapest choice of one nearby edge per sample, skipping samples that have none."""
-    corridor = _Corridor(edges)
-    offsets, fractions = project(places[:, None], edges[:, 0], edges[:, 1])
-    trellis = []
-    for sample in np.flatnonzero((offsets <= radius_m).any(axis=1)):
-        near = np.flatnonzero(offsets[sample] <= radius_m)
-        if not trellis:
-            costs, came_from, road = 0.0, np.zeros(len(near), int), np.full(len(near), np.nan)
-        else:
-            last, last_near, *_ = trellis[-1]
-            ways = corridor.between(
-                last_near, fractions[last, last_near], near, fractions[sample, near]
-            )
-            straight = np.hypot(*(places[sample] - places[last]))
-            detours = np.abs(ways - straight) / _DETOUR_SCALE_M
-            totals = costs[:, None] + np.minimum(detours, _BREAK_COST)
-            costs, came_from = totals.min(axis=0), totals.argmin(axis=0)
-            road = ways[came_from, np.arange(len(near))]
-        costs = costs + 0.5 * (offsets[sample, near] / _POSITION_NOISE_M) ** 2
-        trellis.append((sample, near, came_from, road))
-
-    path = []
-    choice = costs.argmin() if trellis else None
-    for sample, near, came_from, road in reversed(trellis):
-        edge = near[choice]
-        path.append((sample, edge, fractions[sample, edge], offsets[sample, edge], road[choice]))
-        choice = came_from[choice]
-    return path
+        result = result.append_column(name, pa.array(values, mask=np.isnan(values)))
+    is_own = block["sample_no"].to_numpy() // _BLOCK_SAMPLES == block["block"].to_numpy()
+    return result.filter(is_own)
+
+
+def _viterbi(
+    places: np.ndarray, roads: np.ndarray, offsets: np.ndarray, fractions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest edge for each sample, and the road distance from the sample before."""
+    counts = np.isfinite(offsets).sum(axis=1)
+    candidates = offsets.argsort(axis=1, kind="stable")[:, : counts.max()]
+    fractions = np.take_along_axis(fractions, candidates, axis=1)
+    misfits = 0.5 * (np.take_along_axis(offsets, candidates, axis=1) / _POSITION_NOISE_M) ** 2
+    straight = np.linalg.norm(np.diff(places, axis=0), axis=1)
+    corridor = _Corridor(roads, reach=straight.max(initial=0) + _MAX_DETOUR_M)
+
+    came_from, road_m = np.zeros_like(candidates), np.full(candidates.shape, np.nan)
+    costs = misfits[0, : counts[0]]
+    for first in range(0, len(straight), _MOVES_AT_ONCE):
+        span = slice(first, first + _MOVES_AT_ONCE + 1)
+        width = counts[span].max()
+        ways = corridor.ways(candidates[span, :width], fractions[span, :width])
+        detours = np.abs(ways - straight[first : first + len(ways), None, None])
+        ways[detours > _MAX_DETOUR_M] = np.nan
+        penalties = np.minimum(detours, _MAX_DETOUR_M) / _DETOUR_SCALE_M
+        for sample, (way, penalty) in enumerate(zip(ways, penalties), start=first + 1):
+            n = counts[sample]
+            totals = costs[:, None] + penalty[: len(costs), :n]
+            came_from[sample, :n] = best = totals.argmin(axis=0)
+            road_m[sample, :n] = way[best, range(n)]
+            costs = totals.min(axis=0) + misfits[sample, :n]
+
+    choices = [costs.argmin()]
+    for sample in range(len(places) - 1, 0, -1):
+        choices.append(came_from[sample, choices[-1]])
+    path = (range(len(places)), choices[::-1])
+    return candidates[path], road_m[path]

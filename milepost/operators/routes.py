@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import documents
 from milepost.functions.clock import HOUR
+from milepost.functions.evaluation import once
 from milepost.functions.geo import (
     first_point,
     haversine_km,
@@ -21,7 +22,7 @@ from milepost.functions.geo import (
 )
 from milepost.functions.nulls import or_no_items, or_zero
 from milepost.functions.vehicle import is_stop_maneuver, segment_speed
-from milepost.schemas import ROUTE
+from milepost.schemas import ROUTER_REPLY
 from milepost.session import shuffle_partitions
 
 DEFAULT_SPEED_KMH = 60.0
@@ -106,15 +107,16 @@ def with_segments(plans: DataFrame) -> DataFrame:
     def segments_of(leg: Column, leg_no: Column) -> Column:
         return F.transform(or_no_items(leg["steps"]), lambda step: segment(step, leg_no))
 
-    doc = F.col("doc")
-    answered = documents.text_at(doc, "$.code") == "Ok"
-    legs = or_no_items(F.try_variant_get(doc, "$.routes[0]", ROUTE)["legs"])
+    route = F.get("fields.routes", 0)
     segments = F.when(
-        answered & documents.is_object(doc, "$.routes[0]"),
-        F.flatten(F.transform(legs, segments_of)),
+        (F.col("fields.code") == "Ok") & route.isNotNull(),
+        F.flatten(F.transform(or_no_items(route["legs"]), segments_of)),
+    )
+    return (
+        documents.with_fields(plans, "body", ROUTER_REPLY)
+        .withColumn("segments", once(segments))
+        .drop("body", "fields", "well_formed")
     )
-    parsed = documents.with_document(plans, "body")
-    return parsed.withColumn("segments", documents.once(segments)).drop("body", "doc")
 
 
 def planned_km(segments: Column) -> Column:

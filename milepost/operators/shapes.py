@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions import documents
+from milepost.functions.evaluation import once
 from milepost.functions.geo import METRES_PER_DEGREE, is_complete
 from milepost.operators.routes import edges_of, with_segments
 from milepost.operators.traces import HAS_POSITION, along_trips
 from milepost.scale.groups import Group, map_groups
-from milepost.scale.timeline import SLICE, first_of_key
+from milepost.scale.timeline import first_of_key
 
 _SAMPLES_PER_BLOCK = 256
 _EDGES_PER_BOX = 16
@@ -40,8 +40,7 @@ def simplify(samples: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
             kept.append(trace[_needed(metres, tolerance_m)])
         return pd.concat(kept)[columns]
 
-    pieces = timeline.sliced(anchored)
-    return map_groups(pieces, ["trip_id", SLICE], ["sample_no"], thin, fixes.schema)
+    return map_groups(anchored, ["trip_id", timeline.slice], ["sample_no"], thin, fixes.schema)
 
 
 def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
     )
     routes = (
         with_segments(plans)
-        .select("trip_id", documents.once(F.flatten(corners)).alias("edges"))
+        .select("trip_id", once(F.flatten(corners)).alias("edges"))
         .where(F.size("edges") > 0)
     )
     return blocks.join(routes, "trip_id").mapInArrow(

@@ -16,7 +16,7 @@ from milepost.functions.nulls import is_true, or_zero
 from milepost.functions.vehicle import FOOD, UNKNOWN_DEVICE, VALUABLE, is_speeding, sensor
 from milepost.operators.ingest import REQUIRED_COLUMNS
 from milepost.scale.groups import Group, map_groups
-from milepost.scale.timeline import SLICE, Timeline
+from milepost.scale.timeline import Timeline
 from milepost.schemas import SUMMARY_FIELDS
 
 WINDOW_SECONDS = 10
@@ -39,10 +39,10 @@ _MIDDLE_BY_KIND = {
 WindowFunction = Callable[[tuple, pd.DataFrame], Mapping[str, Any] | None]
 
 
-def summarizable(telemetry: DataFrame) -> DataFrame:
-    """The reports that name their vehicle and have everything that a summary needs."""
+def is_summarizable() -> Column:
+    """Whether a report names its vehicle and has everything that a summary needs."""
     complete = " and ".join(f"{name} is not null" for name in REQUIRED_COLUMNS)
-    return telemetry.where(F.col("dev_id") != UNKNOWN_DEVICE).where(complete)
+    return (F.col("dev_id") != UNKNOWN_DEVICE) & F.expr(complete)
 
 
 def summarize_windows(
@@ -158,16 +158,15 @@ def apply_per_window(
     rows = reports.withColumn("ts_unix", window_end("ts", seconds))
     timeline = Timeline(rows, key, order) if condense else None
     if timeline and timeline.is_split:
-        sliced = timeline.sliced(rows)
-        oversized = sliced.where(F.col(SLICE) > 0)
+        oversized = timeline.sliced(rows.where(timeline.is_hot()))
         condensed = map_groups(
             oversized,
-            [SLICE],
+            [timeline.slice],
             order,
             lambda stretches: pd.concat([condense(stretch) for _, stretch in stretches]),
-            sliced.schema,
+            oversized.schema,
         )
-        rows = sliced.where(F.col(SLICE) == 0).unionByName(condensed).drop(SLICE)
+        rows = rows.where(~timeline.is_hot()).unionByName(condensed.drop(timeline.slice))
 
     result = StructType.fromDDL(f"dev_id string, ts_unix bigint, {schema}")
     names = result.fieldNames()

@@ -8,13 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS, seconds_between
-from milepost.functions.geo import haversine_km, interpolate, is_complete, point
+from milepost.functions.geo import (
+    first_point,
+    haversine_km,
+    interpolate,
+    is_complete,
+    last_point,
+    point,
+)
 from milepost.functions.nulls import or_zero
 from milepost.functions.vehicle import consumption, motion_state
 from milepost.operators.routes import planned_km, planned_seconds, with_segments
 from milepost.scale.throttle import throttle
 from milepost.scale.timeline import Timeline, following, last_known, previous, running_sum
+from milepost.schemas import SENSORS
 
+REPORT_TAG = "d"
 PUBLISH_PERIOD_MS = 2_000
 HARSH_ACCELERATION = 2.942  # m/s², which is 0.3 g
 
@@ -66,7 +75,8 @@ def step_distances(samples: DataFrame) -> DataFrame:
 
 def motion_states(samples: DataFrame) -> DataFrame:
     """Label each sample that has a speed with its motion."""
-    return with_motion(*along_trips(samples.where(HAS_SPEED), "speed"))
+    moving = with_motion(*along_trips(samples.where(HAS_SPEED), "speed"))
+    return moving.select("trip_id", "sample_no", "speed", "previous_speed", "status")
 
 
 def sample_consumption(samples: DataFrame, devices: DataFrame) -> DataFrame:
@@ -126,6 +136,26 @@ def build_reports(
     )
 
 
+def reports_to_telemetry(reports: DataFrame, plans: DataFrame, devices: DataFrame) -> DataFrame:
+    """Complete :func:`build_reports` with route ends and device name, ready to be summarized."""
+    points = F.flatten("segments.points")
+    ends = (
+        with_segments(plans)
+        .where(F.size(points) > 0)
+        .select(
+            "trip_id",
+            first_point(points).alias("route_start"),
+            last_point(points).alias("route_end"),
+        )
+    )
+    return (
+        reports.join(ends, "trip_id", "left")
+        .join(devices.select("dev_id", "device_name"), "dev_id", "left")
+        .withColumns({"tag": F.lit(REPORT_TAG), "sensors": F.lit(None).cast(SENSORS)})
+        .withColumnRenamed("position", "pos")
+    )
+
+
 def harsh_driving(samples: DataFrame, threshold: float = HARSH_ACCELERATION) -> DataFrame:
     """Count harsh accelerations and brakings per trip, over pairs of samples whose time rises."""
     fixes, timeline = along_trips(samples.where("speed >= 0"), "ts", "speed")

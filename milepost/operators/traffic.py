@@ -47,15 +47,15 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
         return F.concat(F.array(field(entry["key"], entry["value"])), or_no_items(inner))
 
+    # Apart from their numbers, a topic's messages are mostly alike. Each kind is parsed once.
+    kinds = messages.groupBy("topic", documents.zero_numbers("payload").alias("specimen")).agg(
+        F.count("*").alias("n"), F.min("seq").alias("seq")
+    )
     top_level = F.map_entries(documents.members(F.col("doc")))
-    shape = F.array_distinct(F.flatten(F.transform(top_level, with_its_members)))
-    # A topic's messages share a few shapes, so they are counted before the fields are spread out.
+    fields = F.array_distinct(F.flatten(F.transform(top_level, with_its_members)))
     return (
-        documents.with_document(messages, "payload")
-        .groupBy("topic", shape.alias("shape"))
-        .agg(F.count("*").alias("n"), F.min("seq").alias("seq"))
-        .select("topic", "n", "seq", F.inline_outer("shape"))
-        .where(F.col("path").isNotNull())
+        documents.with_document(kinds, "specimen")
+        .select("topic", "n", "seq", F.inline(fields))
         .groupBy("path", "json_type")
         .agg(
             F.sum("n").alias("n_messages"),

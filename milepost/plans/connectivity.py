@@ -26,9 +26,10 @@ def list_devices_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_status_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the string maps that are exported for the status cache."""
-    status = connectivity.device_status(_events(spark, data_dir))
-    maps = exports.export_status_cache(status, workspace(spark, "status-cache"))
+    """The entries of the status cache, after its export was written and read back."""
+    path = workspace(spark, "status-cache")
+    exports.export_status_cache(connectivity.device_status(_events(spark, data_dir)), path)
+    maps = connectivity.status_to_maps(exports.import_status_cache(spark, path))
     return maps.select("dev_id", F.explode("fields").alias("field", "field_value"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.models import arrival, cargo, consumption, profiles
 from milepost.models.linear import LinearModel
 from milepost.session import checkpoint, workspace
-from milepost.sources.inputs import load
+from milepost.sources.inputs import load, load_for_parsing
 
 # One report or trip in this many is kept out of training and used to try the model.
 HOLD_OUT_EVERY = 5
@@ -23,8 +23,8 @@ def consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against true remaining time, along trips that the model has not seen."""
-    samples, plans = load(spark, data_dir, "gps_samples"), load(spark, data_dir, "route_plans")
-    rows = checkpoint(arrival.examples(samples, plans))
+    plans = load_for_parsing(spark, data_dir, "route_plans")
+    rows = checkpoint(arrival.examples(load(spark, data_dir, "gps_samples"), plans))
     held_out, path = _is_held_out("trip_id"), workspace(spark, "arrival-model")
     arrival.fit(rows.where(~held_out)).save(spark, path)
     scored = arrival.score(LinearModel.load(spark, path), rows.where(held_out))

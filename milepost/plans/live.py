@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.history import last_instant
+from milepost.operators.summaries import from_stored
 from milepost.session import workspace
 from milepost.sources.inputs import load
 from milepost.streaming import alerts, status, thinning, windows
@@ -15,6 +16,14 @@ _SPEEDS = ("speed", "speed_limit")
 _ROUTE = ("route_start", "route_end")
 
 
+def stream_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full summaries by arrival time, each emitted once when the watermark closed its window."""
+    needed = ("tag", "device_name", "device_type", "status", "delta_distance", "sensors")
+    statistics = ("speed_stats", "consumption_stats")
+    reports = _by_arrival_time(spark, data_dir, *needed, *statistics, *_SPEEDS, *_ROUTE)
+    return from_stored(rebuild(windows.start_summaries, reports, close=True))
+
+
 def stream_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-time windows that were revised whenever a late report arrived."""
     needed = ("ts", "device_type", "status", "delta_distance", *_SPEEDS, *_ROUTE)

@@ -6,7 +6,7 @@ from milepost.functions.geo import spread
 from milepost.jobs.routes import store_routes
 from milepost.operators import network, routes
 from milepost.session import workspace
-from milepost.sources.inputs import load
+from milepost.sources.inputs import load, load_for_parsing
 
 
 def plan_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def fastest_known_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "route_plans")
+    return load_for_parsing(spark, data_dir, "route_plans")
 
 
 def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:

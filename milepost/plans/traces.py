@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.routes import store_reports
-from milepost.operators import matching, shapes, traces
+from milepost.operators import matching, shapes, summaries, traces
 from milepost.session import workspace
-from milepost.sources.inputs import load
+from milepost.sources.inputs import load, load_for_parsing
 
 
 def samples_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,15 @@ def samples_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traces_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second summaries rebuilt from raw traces, for trips whose reports never arrived."""
+    devices = load(spark, data_dir, "devices")
+    reports = traces.build_reports(_samples(spark, data_dir), devices)
+    telemetry = traces.reports_to_telemetry(reports, _plans(spark, data_dir), devices)
+    usable = telemetry.where(summaries.is_summarizable())
+    return summaries.summarize_windows(usable, order=("ts", "trip_id", "sample_no"))
+
+
 def motion_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample labelled as accelerating, slowing, driving, stopped or arrived."""
     return traces.motion_states(_samples(spark, data_dir))
@@ -46,12 +55,12 @@ def harsh_driving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_vs_driven(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's driven distance and time against the router's plan."""
-    return traces.planned_vs_driven(load(spark, data_dir, "route_plans"), _samples(spark, data_dir))
+    return traces.planned_vs_driven(_plans(spark, data_dir), _samples(spark, data_dir))
 
 
 def route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each driven trip strays from its planned route."""
-    return shapes.route_deviation(_samples(spark, data_dir), load(spark, data_dir, "route_plans"))
+    return shapes.route_deviation(_samples(spark, data_dir), _plans(spark, data_dir))
 
 
 def resample_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +75,19 @@ def simplify_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_match_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample snapped to its most likely edge among the roads of all plans."""
-    roads = matching.road_edges(load(spark, data_dir, "route_plans"))
+    roads = matching.road_edges(_plans(spark, data_dir))
     return matching.match_traces(_samples(spark, data_dir), roads)
 
 
+def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each road edge is really driven, from the map-matched traces."""
+    roads = matching.road_edges(_plans(spark, data_dir))
+    return matching.road_speeds(_samples(spark, data_dir), roads)
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "gps_samples")
+
+
+def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_for_parsing(spark, data_dir, "route_plans")

@@ -7,6 +7,8 @@ never gathered: their costs are relaxed with joins, frontier by frontier, until
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,6 +62,19 @@ def least_costs(
     return costs.unionByName(_relax_with_joins(large_links, large_pairs))
 
 
+def nearest_first(exits: Mapping[Any, list[tuple[Any, float]]], origin: Any) -> Iterator[tuple]:
+    """Dijkstra's algorithm within a task: each reachable node and its cost, cheapest first."""
+    queue, settled = [(0.0, origin)], set()
+    while queue:
+        cost, node = heapq.heappop(queue)
+        if node not in settled:
+            settled.add(node)
+            yield node, cost
+            for neighbour, step in exits.get(node, ()):
+                if neighbour not in settled:
+                    heapq.heappush(queue, (cost + step, neighbour))
+
+
 def _search_in_tasks(links: DataFrame, pairs: DataFrame, areas: DataFrame) -> DataFrame:
     asked = pairs.join(areas, "component").select(
         F.col("component").alias("area"),
@@ -77,12 +92,12 @@ def _search_in_tasks(links: DataFrame, pairs: DataFrame, areas: DataFrame) -> Da
     return (
         asked.groupBy("area", "share")
         .cogroup(roads.groupBy("area", "share"))
-        .applyInArrow(_dijkstra, f"origin {_NODE}, destination {_NODE}, cost double")
+        .applyInArrow(_answer, f"origin {_NODE}, destination {_NODE}, cost double")
         .where(F.col("cost").isNotNull())
     )
 
 
-def _dijkstra(asked: pa.Table, roads: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table, roads: pa.Table) -> pa.Table:
     exits = defaultdict(list)
     for a, b, cost in zip(_nodes(roads["a"]), _nodes(roads["b"]), roads["cost"].to_pylist()):
         exits[a].append((b, cost))
@@ -93,17 +108,12 @@ def _dijkstra(asked: pa.Table, roads: pa.Table) -> pa.Table:
 
     found = {}
     for origin, destinations in wanted.items():
-        queue, settled = [(0.0, origin)], set()
-        while queue and destinations:
-            cost, node = heapq.heappop(queue)
-            if node in settled:
-                continue
-            settled.add(node)
+        for node, cost in nearest_first(exits, origin):
             if node in destinations:
                 destinations.remove(node)
                 found[origin, node] = cost
-            for neighbour, step in exits[node]:
-                heapq.heappush(queue, (cost + step, neighbour))
+            if not destinations:
+                break
 
     node_type = pa.struct({"lat": pa.int64(), "lon": pa.int64()})
     ends = {end: asked[end].cast(node_type) for end in ("origin", "destination")}

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.scale.timeline import SLICE, Timeline
+from milepost.scale.timeline import Timeline
 
-_SUMMARY = f"""
-    _owner bigint, {SLICE} int,
+_SUMMARY = """
+    _owner bigint, _slice int,
     entries array<bigint>, exit_times array<bigint>, exit_ids array<bigint>"""
 
 
@@ -44,35 +44,38 @@ def throttle(
         nothing = F.lit(None).cast("bigint")
         sliced = sliced.withColumns({"_last_time": nothing, "_last_id": nothing})
 
-    one_slice = Window.partitionBy(*timeline.keys, SLICE).orderBy(order)
-    ordered = sliced.withColumn("_opens", F.row_number().over(one_slice) == 1)
-    ordered = ordered.sortWithinPartitions(*timeline.keys, SLICE, order)
+    one_slice = [*timeline.keys, timeline.slice] if timeline.is_split else timeline.keys
+    opens = F.row_number().over(Window.partitionBy(*one_slice).orderBy(order)) == 1
+    ordered = sliced.withColumn("_opens", opens).sortWithinPartitions(*one_slice, order)
     schema = StructType(list(rows.schema)).add("passes", "boolean").add("after", "long")
     return ordered.mapInArrow(partial(_mark, keep=rows.columns, gap=gap_micros), schema)
 
 
 def _starting_states(timeline: Timeline, sliced: DataFrame, gap: int) -> DataFrame:
     """The last row that passed before each slice of a hot key."""
+    names = (timeline.key_hash.alias("_owner"), F.col(timeline.slice).alias("_slice"))
     return (
-        sliced.where(F.col(SLICE) > 0)
-        .select(timeline.key_hash.alias("_owner"), SLICE, "_id", "_time", "_forced")
-        .groupBy("_owner", SLICE)
+        sliced.where(timeline.is_hot())
+        .select(*names, "_id", "_time", "_forced")
+        .groupBy("_owner", "_slice")
         .applyInArrow(lambda rows: _summarize(rows, gap), _SUMMARY)
         .repartition("_owner")
-        .sortWithinPartitions("_owner", SLICE)
-        .mapInArrow(partial(_walk, gap=gap), f"{SLICE} int, _last_time bigint, _last_id bigint")
+        .sortWithinPartitions("_owner", "_slice")
+        .mapInArrow(partial(_walk, gap=gap), "_slice int, _last_time bigint, _last_id bigint")
+        .withColumnRenamed("_slice", timeline.slice)
     )
 
 
 def _mark(batches: Iterator[pa.RecordBatch], keep: list[str], gap: int) -> Iterator[pa.RecordBatch]:
     """Apply the rule to sorted slices, one Arrow batch at a time."""
-    inputs = ("_id", "_time", "_forced", "_opens", "_last_time", "_last_id")
+    inputs = ("_id", "_time", "_forced", "_opens")
     last_time = last_id = None
     for batch in batches:
         passes, after = [], []
-        for row_id, time, forced, opens, *state in zip(*(batch[c].to_pylist() for c in inputs)):
+        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
+        for place, (row_id, time, forced, opens) in enumerate(zip(*columns)):
             if opens:
-                last_time, last_id = state
+                last_time, last_id = (batch[c][place].as_py() for c in ("_last_time", "_last_id"))
             after.append(last_id)
             passes.append(forced or last_time is None or time - last_time > gap)
             if passes[-1]:
@@ -101,7 +104,7 @@ def _summarize(rows: pa.Table, gap: int) -> pa.Table:
     return pa.table(
         {
             "_owner": rows["_owner"][:1],
-            SLICE: rows[SLICE][:1],
+            "_slice": rows["_slice"][:1],
             "entries": [entries],
             "exit_times": [times[exits]],
             "exit_ids": [tail["_id"].to_numpy()[places[exits]]],
@@ -111,14 +114,14 @@ def _summarize(rows: pa.Table, gap: int) -> pa.Table:
 
 def _walk(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
     """Chain the sorted slice summaries of each key."""
-    schema = pa.schema({SLICE: pa.int32(), "_last_time": pa.int64(), "_last_id": pa.int64()})
+    schema = pa.schema({"_slice": pa.int32(), "_last_time": pa.int64(), "_last_id": pa.int64()})
     owner = last_time = last_id = None
     for batch in batches:
         states = []
         for summary in batch.to_pandas().to_dict("records"):
             if summary["_owner"] != owner:
                 owner, last_time, last_id = summary["_owner"], None, None
-            states.append({SLICE: summary[SLICE], "_last_time": last_time, "_last_id": last_id})
+            states.append({"_slice": summary["_slice"], "_last_time": last_time, "_last_id": last_id})
             entries = summary["entries"]
             entry = 0 if last_time is None else entries.searchsorted(last_time + gap, side="right")
             if entry < entries.size:

@@ -9,10 +9,12 @@ even a stuck clock is split. The sample only balances the work: results are exac
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.functions.evaluation import once
 from milepost.functions.nulls import or_zero
 from milepost.session import checkpoint, shuffle_partitions
 
@@ -20,13 +22,12 @@ from milepost.session import checkpoint, shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.milepost.minSliceRows"
 MIN_SLICE_ROWS = 20_000
 
-SLICE = "_slice"
-
 # These bound the sample, the list of cuts and the broadcast slice summaries at any input size.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 12
 _SLICES_PER_TASK = 4
 
+_TIMELINE_NUMBERS = count()
 _START = Window.unboundedPreceding
 _END = Window.unboundedFollowing
 
@@ -106,53 +107,69 @@ class Timeline:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        self.slice = f"_slice_{next(_TIMELINE_NUMBERS)}"
         self.key_hash = F.xxhash64(F.lit(0), *self.keys, *map(F.isnull, self.keys))
         self._position = F.struct(self.key_hash.alias("_key"), *self.order)
-        self._slice = self._plan_slices(like)
+        self._cuts, self._cut_keys = self._choose_cuts(like)
 
     @property
     def is_split(self) -> bool:
         """Whether some key is cut into several slices."""
-        return self._slice is not None
+        return bool(self._cut_keys)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those that are cut."""
+        return self.key_hash.isin(set(self._cut_keys))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number: 0 for keys that stay whole, else rising with the order."""
-        return rows.withColumn(SLICE, self._slice if self.is_split else F.lit(0))
+        """Add the column ``self.slice``: 0 for keys that stay whole, else rising with the order.
+
+        No two hot keys share a number.
+        """
+        if self.slice in rows.columns:
+            return rows
+        if not self.is_split:
+            return rows.withColumn(self.slice, F.lit(0))
+        # A binary search among the cuts, one projection per stride so that it compiles.
+        passed, position = F.col("_passed"), F.col("_position")
+        rows = rows.withColumns({"_passed": F.when(self.is_hot(), 0), "_position": self._position})
+        for bit in reversed(range(len(self._cut_keys).bit_length())):
+            beyond = F.get(self._cuts, passed + ((1 << bit) - 1)) <= position
+            rows = rows.withColumn("_passed", F.when(beyond, passed + (1 << bit)).otherwise(passed))
+        after_own_cut = F.get(self._cuts, passed - 1)["_key"] == position["_key"]
+        number = or_zero(2 * passed + F.when(after_own_cut, 0).otherwise(1))
+        return rows.withColumn(self.slice, once(number)).drop("_passed", "_position")
 
     def receive(self, sliced: DataFrame, handover: DataFrame) -> DataFrame:
         """Join one row per slice of a hot key to that slice's rows.
 
         There are fewer such slices than sampled rows, so the broadcast has a fixed bound.
         """
-        by_slice = handover.drop(*self.keys)
-        return sliced.join(F.broadcast(by_slice), SLICE, "left")
+        return sliced.join(F.broadcast(handover), self.slice, "left")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column for each named scan."""
+        """Add one column for each named scan.
+
+        The slice number stays on the rows, so that a further scan needs no new shuffle.
+        """
+        sliced = self.sliced(rows)
         if not self.is_split:
             whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({n: s.within(s.value, whole_key) for n, s in scans.items()})
+            return sliced.withColumns({n: s.within(s.value, whole_key) for n, s in scans.items()})
 
-        sliced = self.sliced(rows)
         position = F.struct(*self.order)
-        over_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        over_slices = Window.partitionBy(*self.keys).orderBy(self.slice)
+        received = F.struct(*(s.across(F.col(n), over_slices).alias(n) for n, s in scans.items()))
         handover = (
-            sliced.where(F.col(SLICE) > 0)
-            .groupBy(*self.keys, SLICE)
+            sliced.where(self.is_hot())
+            .groupBy(self.slice, *self.keys)
             .agg(*(s.summary(s.value, position).alias(n) for n, s in scans.items()))
-            .select(
-                SLICE,
-                F.struct(
-                    *(s.across(F.col(n), over_slices).alias(n) for n, s in scans.items())
-                ).alias("_received"),
-            )
+            .select(self.slice, received.alias("_received"))
         )
-        one_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        results = {
-            name: scan.combine(scan.within(scan.value, one_slice), F.col("_received")[name])
-            for name, scan in scans.items()
-        }
-        return self.receive(sliced, handover).withColumns(results).drop(SLICE, "_received")
+        one_slice = Window.partitionBy(*self.keys, self.slice).orderBy(*self.order)
+        scanned = sliced.withColumns({n: s.within(s.value, one_slice) for n, s in scans.items()})
+        combined = {n: s.combine(F.col(n), F.col("_received")[n]) for n, s in scans.items()}
+        return self.receive(scanned, handover).withColumns(combined).select(*scanned.columns)
 
     def runs(self, rows: DataFrame, starts: Column) -> DataFrame:
         """Add ``run``: the order columns of the latest row at which ``starts`` held."""
@@ -162,13 +179,14 @@ class Timeline:
         """Use within a long chain of scans, each of which reads its input twice if keys split."""
         return checkpoint(rows) if self.is_split else rows
 
-    def _plan_slices(self, like: DataFrame) -> Column | None:
+    def _choose_cuts(self, like: DataFrame) -> tuple[Column | None, list[int]]:
+        """The sorted cuts as a constant list of positions, and the key hash of each."""
         spark = like.sparkSession
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         smallest = smallest if self.keys else 1
         total = like.count()
         if total <= smallest:
-            return None
+            return None, []
 
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
         slice_rows = max(smallest, -(-total // slices))
@@ -185,25 +203,7 @@ class Timeline:
             lambda row, i: (i % step == 0) & (F.get("sample", i - step)["_key"] == row["_key"]),
         )
         text, hashes = sample.select(F.to_json(cuts), cuts["_key"]).first()
-        if not hashes:
-            return None
-        constant = F.sort_array(F.from_json(F.lit(text), sample.schema["sample"].dataType))
-        return self._slice_number(constant, len(hashes), set(hashes))
-
-    def _slice_number(self, cuts: Column, n_cuts: int, hot_hashes: set[int]) -> Column:
-        """A binary search for the row among the cuts. No two hot keys share a number."""
-        strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            beyond = F.get(cuts, passed + stride - 1) <= self._position
-            return F.when(beyond, passed + stride).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            after_own_cut = F.get(cuts, passed - 1)["_key"] == self.key_hash
-            return F.when(after_own_cut, 2 * passed).otherwise(2 * passed + 1)
-
-        searched = F.aggregate(strides, F.lit(0), advance, number)
-        return F.when(self.key_hash.isin(hot_hashes), searched).otherwise(0)
+        return F.sort_array(F.from_json(F.lit(text), sample.schema["sample"].dataType)), hashes
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

@@ -42,11 +42,12 @@ ENVELOPE_FIELDS = {
 }
 ENVELOPE = ", ".join(f"`{name}` {kind}" for name, kind in ENVELOPE_FIELDS.items())
 
-# One route of a router's reply. Distances are metres and points are [lon, lat] pairs.
-ROUTE = """struct<legs array<struct<steps array<struct<
+# A router's reply. Distances are metres and points are [lon, lat] pairs.
+ROUTE_STEP = """struct<
     distance double, duration double, name string,
     maneuver struct<type string>,
-    geometry struct<coordinates array<array<double>>>>>>>>"""
+    geometry struct<coordinates array<array<double>>>>"""
+ROUTER_REPLY = f"code string, routes array<struct<legs array<struct<steps array<{ROUTE_STEP}>>>>>"
 
 SUMMARY_FIELDS = {
     "count": "bigint",

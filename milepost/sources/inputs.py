@@ -10,6 +10,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, f"{data_dir}/{name}.parquet", name)
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`load`, for an input whose JSON is about to be parsed.
+
+    JSON compresses so well that a file which Spark reads as one split can take long to parse. An
+    input with fewer splits than the cluster has cores is dealt out by its first column, the key.
+    Larger inputs are not shuffled.
+    """
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def read(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read files at ``path`` as the input ``name``. Other columns in the files are ignored."""
     return spark.read.schema(INPUTS[name]).format(file_format).load(path)

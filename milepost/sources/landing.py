@@ -33,10 +33,11 @@ class Landing:
         rows.write.parquet(f"{self.path}/{draft}")
         self._folder.rename(draft, self._delivery(step) if step else self._folder.new_name("rows"))
 
-    def stage(self, rows: DataFrame, part: str) -> dict[int, str]:
+    def stage(self, rows: DataFrame, part: str, rows_per_file: int) -> dict[int, str]:
         """Write one hidden draft per value of the integer column ``part``, for :meth:`release`."""
         drafts = self._folder.new_name(".draft")
-        rows.write.partitionBy(part).parquet(f"{self.path}/{drafts}")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(part).parquet(f"{self.path}/{drafts}")
         names = (name for name in self._folder.names(drafts) if name.startswith(f"{part}="))
         return {int(name.removeprefix(f"{part}=")): f"{drafts}/{name}" for name in names}
 

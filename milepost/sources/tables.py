@@ -87,6 +87,14 @@ class Table:
         stored = self._manifest().layout
         self.layout = Layout(**stored) if stored else layout
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Table":
+        """The table at ``path``, which must have been written to."""
+        table = cls(spark, path)
+        if not table.exists():
+            raise FileNotFoundError(f"no table at {path}")
+        return table
+
     def exists(self) -> bool:
         """Whether the table has been written to."""
         return self._manifest().number > 0

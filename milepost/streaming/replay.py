@@ -23,6 +23,7 @@ Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 _BATCH_ROWS_PER_CORE = 2_000_000
 _ROWS_PER_STATE_PARTITION = 30_000
+_MIN_FILE_ROWS = 4_000
 
 # Later than any time that a report can carry.
 _END_OF_TIME = 10**12
@@ -44,13 +45,14 @@ def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) ->
     """
     spark = feeds[0].rows.sparkSession
     total = sum(feed.rows.count() for feed in feeds)
-    batch_rows = _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(total / batch_rows))
+    cores = spark.sparkContext.defaultParallelism
+    batches = max(min_batches, math.ceil(total / cores / _BATCH_ROWS_PER_CORE))
+    rows_per_file = max(_MIN_FILE_ROWS, math.ceil(total / batches / cores))
     partitions = min(shuffle_partitions(spark), max(2, total // _ROWS_PER_STATE_PARTITION))
 
     landings = [Landing(spark, workspace(spark, "replay"), feed.name) for feed in feeds]
     drafts = [
-        landing.stage(_with_delivery(feed, batches, close), "delivery")
+        landing.stage(_with_delivery(feed, batches, close), "delivery", rows_per_file)
         for landing, feed in zip(landings, feeds)
     ]
     for number in range(batches):
