@@ -16,8 +16,8 @@ READINGS = ("temperature", "humidity", "pressure")
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 ANOMALY_THRESHOLD = 16.266
 
-# Below this, an eigenvalue of the correlation matrix is floating-point noise around zero.
-_SINGULAR_BELOW = 1e-12
+# A relative spread, or an eigenvalue of the correlations, below this is really zero.
+_NOISE = 1e-12
 
 
 def chilled_readings(telemetry: DataFrame) -> DataFrame:
@@ -57,10 +57,10 @@ class NormalRange(Saveable):
     def _whitening(self) -> np.ndarray | None:
         """A matrix that makes the readings uncorrelated. Units play no part in finding it."""
         covariance = np.array(self.covariance, dtype=float)
-        if not (covariance.diagonal() > 0).all():
-            return None
         spread = np.sqrt(covariance.diagonal())
+        if not (spread > _NOISE * np.abs(np.array(self.mean, dtype=float))).all():
+            return None
         values, vectors = np.linalg.eigh(covariance / np.outer(spread, spread))
-        if values.min() < _SINGULAR_BELOW:
+        if values.min() < _NOISE:
             return None
         return (vectors / np.sqrt(values)).T / spread

@@ -2,7 +2,7 @@
 
 This is the hidden Markov model of Newson and Krumm, "Hidden Markov Map Matching Through Noise and
 Sparseness" (2009). A sample probably lies near its edge, and the way along the roads from one
-sample to the next is probably about as long as the straight line.
+matched point to the next is probably not much longer than the straight line.
 
 Spark cuts each trace into overlapping blocks and joins every block, through a grid, with the
 corridor of road edges around it. A task then decodes one block against one corridor, so neither
@@ -166,7 +166,7 @@ def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Tab
     measures = np.full((len(block), len(_MEASURES)), np.nan)
     near = np.flatnonzero(np.isfinite(offsets).any(axis=1))
     if near.size:
-        chosen, road_m = _viterbi(places[near], roads, offsets[near], fractions[near])
+        chosen, road_m = _viterbi(roads, offsets[near], fractions[near])
         a, b = edges[chosen, 0], edges[chosen, 1]
         matched = a + fractions[near, chosen, None] * (b - a)
         measures[near] = np.column_stack([a, b, matched, offsets[near, chosen], road_m])
@@ -179,23 +179,26 @@ def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Tab
 
 
 def _viterbi(
-    places: np.ndarray, roads: np.ndarray, offsets: np.ndarray, fractions: np.ndarray
+    roads: np.ndarray, offsets: np.ndarray, fractions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest edge for each sample, and the road distance from the sample before."""
     counts = np.isfinite(offsets).sum(axis=1)
     candidates = offsets.argsort(axis=1, kind="stable")[:, : counts.max()]
     fractions = np.take_along_axis(fractions, candidates, axis=1)
     misfits = 0.5 * (np.take_along_axis(offsets, candidates, axis=1) / _POSITION_NOISE_M) ** 2
-    straight = np.linalg.norm(np.diff(places, axis=0), axis=1)
-    corridor = _Corridor(roads, reach=straight.max(initial=0) + _MAX_DETOUR_M)
+    a, b = roads[candidates, 0], roads[candidates, 1]
+    snapped = a + fractions[..., None] * (b - a)
+    longest_move = np.linalg.norm(np.diff(snapped[:, 0], axis=0), axis=1).max(initial=0)
+    corridor = _Corridor(roads, reach=longest_move + 2 * _MAX_DETOUR_M)
 
     came_from, road_m = np.zeros_like(candidates), np.full(candidates.shape, np.nan)
     costs = misfits[0, : counts[0]]
-    for first in range(0, len(straight), _MOVES_AT_ONCE):
+    for first in range(0, len(counts) - 1, _MOVES_AT_ONCE):
         span = slice(first, first + _MOVES_AT_ONCE + 1)
         width = counts[span].max()
         ways = corridor.ways(candidates[span, :width], fractions[span, :width])
-        detours = np.abs(ways - straight[first : first + len(ways), None, None])
+        points = snapped[span, :width]
+        detours = ways - np.linalg.norm(points[:-1, :, None] - points[1:, None, :], axis=-1)
         ways[detours > _MAX_DETOUR_M] = np.nan
         penalties = np.minimum(detours, _MAX_DETOUR_M) / _DETOUR_SCALE_M
         for sample, (way, penalty) in enumerate(zip(ways, penalties), start=first + 1):
@@ -206,7 +209,7 @@ def _viterbi(
             costs = totals.min(axis=0) + misfits[sample, :n]
 
     choices = [costs.argmin()]
-    for sample in range(len(places) - 1, 0, -1):
+    for sample in range(len(counts) - 1, 0, -1):
         choices.append(came_from[sample, choices[-1]])
-    path = (range(len(places)), choices[::-1])
+    path = (range(len(counts)), choices[::-1])
     return candidates[path], road_m[path]

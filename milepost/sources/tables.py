@@ -46,13 +46,18 @@ class Layout:
     keep: Sequence[str] = ()
     """Columns that an upsert leaves as they were first stored."""
 
+    def day(self) -> Column:
+        """The day under which a row is stored. Absurd clocks go to the calendar's ends."""
+        first, last = (F.expr(f"date'{end}'") for end in (date.min, date.max))
+        return F.least(F.greatest(utc_day(self.time), first), last)
+
     def bucket_of(self, dev_id: Column) -> Column:
         """The bucket in which a device is stored."""
         return F.pmod(F.xxhash64(dev_id), F.lit(self.buckets)).cast("int")
 
     def divisions(self) -> dict[str, Column]:
         """The partition columns and how they follow from a row."""
-        by_day = {"utc_day": utc_day(self.time)} if self.time else {}
+        by_day = {"utc_day": self.day()} if self.time else {}
         return by_day | ({"bucket": self.bucket_of(F.col("dev_id"))} if self.buckets else {})
 
 
@@ -107,7 +112,7 @@ class Table:
         """The days on which ``rows`` would be stored; None if the table is not divided by day."""
         if not self.layout.time:
             return None
-        return [row[0] for row in rows.select(utc_day(self.layout.time)).distinct().collect()]
+        return [row[0] for row in rows.select(self.layout.day()).distinct().collect()]
 
     def last_step(self, writer: str) -> int | None:
         """The number of the last step that ``writer`` stored."""

@@ -9,6 +9,7 @@ from milepost.functions.vehicle import ARRIVED, is_speeding, sensor
 from milepost.operators.connectivity import CLOSED
 from milepost.scale.throttle import throttle
 from milepost.scale.timeline import Timeline
+from milepost.session import settings
 from milepost.sources.tables import Layout, Table
 from milepost.streaming.carryover import latest_per, start_with_carryover
 from milepost.streaming.runtime import Run, append_to, start
@@ -79,7 +80,10 @@ def start_silence_alerts(
         return ended.where(under_way if until is None else under_way & (F.col("alert_at") < until))
 
     table = Table(reports.sparkSession, path, Layout(time="alert_at"))
-    return start(spells, run, append_to(table, silences))
+    # Merging sessions before the shuffle keeps a busy device from flooding one task.
+    premerge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    with settings(reports.sparkSession, premerge):
+        return start(spells, run, append_to(table, silences))
 
 
 def start_tamper_watch(
@@ -98,19 +102,22 @@ def start_tamper_watch(
     """
     memory = f"{2 * max_skew_seconds + 1} seconds"
     slot = floor_epoch("ts", within_seconds)
+    # Spark would find the time nullable in some batches only, and then refuse its own saved state.
+    time = F.coalesce("ts", F.timestamp_seconds(F.lit(0)))
     # The time slot in the join key spreads a busy device over the cluster and keeps each of its
     # alarms from being compared with all of its disconnects.
     alarms = (
         reports.where(sensor("alarm"))
         .where(F.abs(seconds_between("ingest_ts", "ts")) <= max_skew_seconds)
         .withColumn("slot", F.explode(F.array(slot, slot + within_seconds)))
-        .selectExpr("seq as alarm_seq", "dev_id", "ts as alarm_at", "slot as alarm_slot")
+        .withColumn("alarm_at", time)
+        .selectExpr("seq as alarm_seq", "dev_id", "alarm_at", "slot as alarm_slot")
         .withWatermark("alarm_at", memory)
     )
     disconnects = (
         events.where(F.col("routing_key") == CLOSED)
-        .withColumn("slot", slot)
-        .selectExpr("seq as event_seq", "username", "ts as disconnected_at", "slot")
+        .withColumns({"slot": slot, "disconnected_at": time})
+        .selectExpr("seq as event_seq", "username", "disconnected_at", "slot")
         .withWatermark("disconnected_at", memory)
     )
     follows = F.expr(
@@ -121,4 +128,5 @@ def start_tamper_watch(
         "alarm_seq", "event_seq", "dev_id", "alarm_at", "disconnected_at"
     )
     table = Table(reports.sparkSession, path, Layout(time="alarm_at"))
-    return start(matches, run, append_to(table))
+    with settings(reports.sparkSession, {"spark.sql.streaming.multipleWatermarkPolicy": "min"}):
+        return start(matches, run, append_to(table))
