@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.topics import DEVICE_TOPICS, STREAM_TOPICS
@@ -43,9 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:30} {_summary(query)}")
         return
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (FileNotFoundError, ValueError) as error:
+        args.run(spark, args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"milepost {args.command}: {error}\n")
 
 
@@ -165,9 +167,17 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="milepost", description="Fleet telemetry jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
 

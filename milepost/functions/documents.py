@@ -1,7 +1,7 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions are forgiving: they accept single quotes, ignore text after the first
-value and turn numbers into strings. Device payloads must be judged exactly, so here a document
+value and turn numbers into strings. Device payloads must be checked exactly, so here a document
 is valid only if all of it is JSON, and a field of the wrong JSON type is null.
 """
 

@@ -10,6 +10,7 @@ from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH
 from milepost.models.linear import LinearModel
 from milepost.operators.routes import planned_km, planned_seconds, stop_count, with_segments
 from milepost.operators.traces import along_trips
+from milepost.scale.joins import join_skewed
 from milepost.scale.timeline import previous, running_sum
 
 # Each feature looks only at the plan, the sample itself and earlier samples. The 60 seconds keep
@@ -36,7 +37,9 @@ def examples(samples: DataFrame, plans: DataFrame) -> DataFrame:
     plausible = by_position <= MAX_PLAUSIBLE_KMH * (seconds + 1) / HOUR
     step_km = or_zero(F.when(plausible, by_position).otherwise(by_speedometer * seconds / HOUR))
     stepped = timeline.scan(fixes, before=previous("ts", "lat", "lon"))
-    progress = timeline.scan(stepped, driven_km=running_sum(step_km), elapsed_s=running_sum(seconds))
+    progress = timeline.scan(
+        stepped, driven_km=running_sum(step_km), elapsed_s=running_sum(seconds)
+    )
 
     segments = F.col("segments")
     routes = (
@@ -53,7 +56,7 @@ def examples(samples: DataFrame, plans: DataFrame) -> DataFrame:
     trips = routes.join(samples.groupBy("trip_id").agg(F.max("ts").alias("ended_at")), "trip_id")
     share_left = F.greatest(1 - F.try_divide("driven_km", "planned_km"), F.lit(0.0))
     return (
-        progress.join(trips, "trip_id")
+        join_skewed(progress, trips, "trip_id")
         .withColumn("share_left", F.least(share_left, F.lit(1.0)))
         .withColumn("to_destination_km", haversine_km(here, F.col("destination")))
         .select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.nulls import is_true, or_empty
+from milepost.scale.joins import join_skewed
 
 
 def resolve_principals(requests: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def audit_topic_access(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     allowed = is_user | topic.contains(name)
     exact_match = (name != "") & F.array_contains(F.split(topic, "[./]"), name)
     return _flag_names(checks, accounts.select("username"), "is_user").select(
-        *("request_id", "username", "routing_key", "is_user"),
+        "request_id", "username", "routing_key", "is_user",
         F.when(allowed, "allow").otherwise("deny").alias("verdict"),
         exact_match.alias("exact_match"),
         (allowed & ~is_user & ~exact_match).alias("loose_grant"),
@@ -55,4 +56,4 @@ def audit_topic_access(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _flag_names(rows: DataFrame, names: DataFrame, flag: str) -> DataFrame:
     known = names.toDF("username").distinct().withColumn(flag, F.lit(True))
-    return rows.join(known, "username", "left").withColumn(flag, is_true(flag))
+    return join_skewed(rows, known, "username", "left").withColumn(flag, is_true(flag))

@@ -18,6 +18,7 @@ from milepost.functions.clock import (
 from milepost.functions.nulls import is_true, or_empty, or_zero
 from milepost.functions.topics import connection_ip
 from milepost.operators.history import last_instant
+from milepost.scale.joins import join_skewed
 from milepost.scale.timeline import Timeline, following, last_known, previous, running_sum
 from milepost.scale.trailing import trailing
 
@@ -51,7 +52,7 @@ def device_status(events: DataFrame, ip_side: str = "right") -> DataFrame:
             F.max(F.when(~connected, F.col("ts"))).alias("last_disconnection"),
         )
         .select(
-            *("dev_id", "latest.connected", "last_connection", "last_disconnection"),
+            "dev_id", "latest.connected", "last_connection", "last_disconnection",
             connection_ip("latest.conn_name", ip_side).alias("last_ip"),
         )
     )
@@ -118,7 +119,7 @@ def daily_uptime(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Seconds online per registered device and UTC day. Open connections end with the log."""
     log_end = last_instant(events, "ts")
     log, timeline = _log_per_name(events)
-    registered = log.join(devices.select(F.col("dev_id").alias("username")), "username", "semi")
+    registered = join_skewed(log, devices.selectExpr("dev_id as username"), "username", "semi")
     until = F.when(F.col("connected"), F.coalesce("next.ts", log_end)).otherwise(F.col("ts"))
     day = F.col("utc_day")
     online_from = F.unix_micros(F.greatest("ts", day_start(day)))

@@ -7,6 +7,7 @@ from milepost.functions.clock import HOUR, period_start, seconds_between, utc_da
 from milepost.functions.geo import haversine_km, is_complete, point, route_hash, spread
 from milepost.functions.nulls import is_true, or_zero
 from milepost.operators.connectivity import device_status
+from milepost.scale.joins import join_skewed
 
 UNKNOWN_TYPE = "unknown"
 MAX_CLOCK_LEAD_SECONDS = 300
@@ -113,8 +114,8 @@ def speeding_leaderboard(summaries: DataFrame, devices: DataFrame, top: int = 10
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= top)
         .selectExpr(
-            *("utc_day", "device_type", "place", "dev_id", "device_name"),
-            *("speeding_windows", "n_windows", "speeding_windows / n_windows as speeding_share"),
+            "utc_day", "device_type", "place", "dev_id", "device_name",
+            "speeding_windows", "n_windows", "speeding_windows / n_windows as speeding_share",
         )
     )
 
@@ -136,8 +137,8 @@ def consumption_vs_peers(summaries: DataFrame, devices: DataFrame) -> DataFrame:
         F.sum("distance_km").alias("all_km"),
         F.sum("used").alias("all_used"),
     )
-    return own.join(everyone, group).selectExpr(
-        *("dev_id", *group, "distance_km", "used / distance_km as consumption", "n_peers"),
+    return join_skewed(own, everyone, group).selectExpr(
+        "dev_id", *group, "distance_km", "used / distance_km as consumption", "n_peers",
         "if(n_peers > 0, try_divide(all_used - used, all_km - distance_km), null)"
         " as peer_consumption",
     )
@@ -172,7 +173,7 @@ def fleet_overview(devices: DataFrame, telemetry: DataFrame, events: DataFrame)
         devices.join(heard, "dev_id", "left")
         .join(device_status(events), "dev_id", "left")
         .select(
-            *("dev_id", "device_name", is_true("connected").alias("connected"), "last.*", "pos.*"),
+            "dev_id", "device_name", is_true("connected").alias("connected"), "last.*", "pos.*",
             *(or_zero(name).alias(name) for name in ("n_reports", "distance_km")),
         )
     )

@@ -17,6 +17,7 @@ from milepost.functions.vehicle import (
     is_speeding,
     sensor,
 )
+from milepost.scale.joins import join_skewed
 from milepost.scale.quantiles import quantile, ranked
 from milepost.scale.timeline import Timeline, following, previous
 from milepost.scale.trailing import trailing
@@ -83,9 +84,9 @@ def travel_times(trips: DataFrame) -> DataFrame:
 
 def speeding_episodes(telemetry: DataFrame, max_gap_seconds: float = 10) -> DataFrame:
     """Unbroken stretches of speeding reports, with their length and worst excess."""
-    judged = telemetry.where("speed is not null and speed_limit is not null")
-    timeline = per_device(judged)
-    scanned = timeline.scan(judged, before=previous("ts", is_speeding().alias("speeding")))
+    measured = telemetry.where("speed is not null and speed_limit is not null")
+    timeline = per_device(measured)
+    scanned = timeline.scan(measured, before=previous("ts", is_speeding().alias("speeding")))
     continues = follows_within(max_gap_seconds) & F.col("before.speeding")
     return (
         timeline.runs(scanned.where(is_speeding()), starts=~continues)
@@ -148,7 +149,7 @@ def rolling_temperature(telemetry: DataFrame, seconds: float = 60) -> DataFrame:
         max_temperature=F.max("high"),
     )
     mean = (F.col("total") / F.col("n_readings")).alias("mean_temperature")
-    return readings.join(frames, ["dev_id", "ts"]).select(
+    return join_skewed(readings, frames, ["dev_id", "ts"]).select(
         *readings.columns, "n_readings", mean, "min_temperature", "max_temperature"
     )
 
@@ -176,7 +177,7 @@ def cargo_incidents(
         )
     )
     speeds = (
-        telemetry.join(flagged.select("dev_id").distinct(), "dev_id", "semi")
+        join_skewed(telemetry, flagged.select("dev_id").distinct(), "dev_id", "semi")
         .groupBy("dev_id", "ts")
         .agg(F.max("speed").alias("speed"))
     )

@@ -52,6 +52,6 @@ def busiest_device(rows: DataFrame) -> str | None:
 
 
 def last_instant(rows: DataFrame, time: str) -> Column:
-    """The greatest value of the column ``time``, as a constant; null without rows."""
+    """The greatest value of the column ``time``, as a constant; the epoch without rows."""
     micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return F.timestamp_micros(F.lit(micros or 0))

@@ -17,6 +17,7 @@ from milepost.functions.evaluation import once
 from milepost.functions.nulls import is_true, or_empty
 from milepost.functions.topics import DEVICE_TOPICS, device_topic, matches_filter, stream_topic
 from milepost.functions.vehicle import UNKNOWN_DEVICE
+from milepost.scale.joins import join_skewed
 from milepost.schemas import PAYLOAD
 
 # 9999-12-31 23:59:59 UTC, the last second that RFC 3339 can spell.
@@ -159,11 +160,11 @@ def mark_registered(rows: DataFrame, devices: DataFrame, sender: str = "dev_id")
     registry = devices.select(
         F.col("dev_id").alias(sender), F.lit(True).alias("admitted"), "device_type"
     )
-    return rows.join(registry, sender, "left").withColumn("admitted", is_true("admitted"))
+    return join_skewed(rows, registry, sender, "left").withColumn("admitted", is_true("admitted"))
 
 
 def check_publishes(requests: DataFrame, devices: DataFrame) -> DataFrame:
-    """Give each report posted over HTTP an ``outcome``. Its body is left for ingest to judge."""
+    """Give each report posted over HTTP an ``outcome``. Its body is left for ingest to check."""
     publishes = (
         requests.where(F.col("endpoint") == "publish")
         .select("request_id", "username", "topic", "tag", "body", F.col("ts").alias("ingest_ts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import is_complete, micro_degrees
 from milepost.operators.routes import route_segments
 from milepost.scale.components import connected_components
+from milepost.scale.joins import join_skewed
 from milepost.scale.paths import least_costs
 from milepost.session import checkpoint
 
@@ -20,7 +21,7 @@ def road_links(plans: DataFrame) -> DataFrame:
         route_segments(plans)
         .where(is_complete(start) & is_complete(end))
         .select(
-            *("trip_id", "segment_no", "seconds"),
+            "trip_id", "segment_no", "seconds",
             micro_degrees(start).alias("a"),
             micro_degrees(end).alias("b"),
         )
@@ -41,13 +42,9 @@ def service_areas(plans: DataFrame) -> DataFrame:
     areas = members.groupBy("component").agg(
         F.min("node").alias("area"), F.count("*").alias("area_size")
     )
-    return (
-        members.join(degrees, "node")
-        .join(areas, "component")
-        .selectExpr(
-            *("node.lat as lat_e6", "node.lon as lon_e6"),
-            *("area.lat as area_lat_e6", "area.lon as area_lon_e6", "area_size", "degree"),
-        )
+    return join_skewed(members.join(degrees, "node"), areas, "component").selectExpr(
+        "node.lat as lat_e6", "node.lon as lon_e6",
+        "area.lat as area_lat_e6", "area.lon as area_lon_e6", "area_size", "degree",
     )
 
 
@@ -60,5 +57,5 @@ def fastest_paths(plans: DataFrame) -> DataFrame:
         F.sum("seconds").alias("planned_s"),
     )
     roads = links.where("seconds > 0").selectExpr("a", "b", "seconds as cost")
-    fastest = trips.join(least_costs(roads, trips), ["origin", "destination"], "left")
+    fastest = join_skewed(trips, least_costs(roads, trips), ["origin", "destination"], "left")
     return fastest.selectExpr("trip_id", "planned_s", "cost as fastest_s")

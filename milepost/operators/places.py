@@ -13,6 +13,7 @@ from milepost.operators.episodes import first_seq, follows_within, per_device
 from milepost.operators.summaries import WINDOW_SECONDS
 from milepost.scale.components import connected_components
 from milepost.scale.intervals import IntervalIndex
+from milepost.scale.joins import join_skewed
 from milepost.scale.proximity import within_distance
 from milepost.scale.timeline import following, previous
 from milepost.session import checkpoint
@@ -139,7 +140,7 @@ def nearest_vehicles(
             .select(
                 "scene",
                 F.row_number().over(by_distance).alias("place"),
-                *("dev_id", "distance_km", F.timestamp_micros(since).alias("seen_at")),
+                "dev_id", "distance_km", F.timestamp_micros(since).alias("seen_at"),
             )
             .where(F.col("place") <= k)
         )
@@ -151,7 +152,7 @@ def nearest_vehicles(
         found.append(near.join(settled, "scene", "semi"))
         unsettled = unsettled.join(settled, "scene", "anti")
     found.append(neighbours(unsettled, radius_km))
-    return alarms.join(reduce(DataFrame.unionByName, found), "scene").drop("scene")
+    return join_skewed(alarms, reduce(DataFrame.unionByName, found), "scene").drop("scene")
 
 
 def stop_clusters(

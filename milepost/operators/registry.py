@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.nulls import is_true, or_empty, or_zero
 from milepost.functions.vehicle import new_device_id
+from milepost.scale.joins import join_skewed
 from milepost.scale.timeline import Timeline, running_sum
 
 # The broker's port for each connection mode.
@@ -49,8 +50,7 @@ def apply_changes(
     deletions = of_kind("delete").groupBy(key).agg(F.max(change_id).alias("deleted_by"))
     given = [name for name in registry.columns if name in changes.columns and name != key]
     creations = (
-        of_kind("create")
-        .join(deletions, key, "left")
+        join_skewed(of_kind("create"), deletions, key, "left")
         .where(F.col("deleted_by").isNull() | (change_id > F.col("deleted_by")))
         .groupBy(key)
         .agg(F.min_by(F.struct(change_id.alias("created_by"), *given), change_id).alias("record"))
@@ -171,6 +171,6 @@ def drift(devices: DataFrame, telemetry: DataFrame) -> DataFrame:
     return registered.join(heard, "dev_id", "full").select(
         "dev_id",
         finding.alias("finding"),
-        *("registered_name", "registered_type", "reported_name", "reported_type"),
+        "registered_name", "registered_type", "reported_name", "reported_type",
         or_zero("n_reports").alias("n_reports"),
     )

@@ -22,6 +22,7 @@ from milepost.functions.geo import (
 )
 from milepost.functions.nulls import or_no_items, or_zero
 from milepost.functions.vehicle import is_stop_maneuver, segment_speed
+from milepost.scale.joins import join_skewed
 from milepost.schemas import ROUTER_REPLY
 from milepost.session import shuffle_partitions
 
@@ -63,7 +64,7 @@ def known_places(book: DataFrame) -> DataFrame:
 def locate_waypoints(plans: DataFrame, book: DataFrame) -> DataFrame:
     """One row per waypoint, numbered by ``stop_no``, with its ``place`` or null."""
     stops = plans.select("trip_id", F.posexplode("waypoints").alias("stop_no", "address"))
-    return stops.join(known_places(book), "address", "left")
+    return join_skewed(stops, known_places(book), "address", "left")
 
 
 def route_legs(plans: DataFrame, book: DataFrame) -> DataFrame:

@@ -16,31 +16,36 @@ from milepost.functions.geo import METRES_PER_DEGREE, is_complete
 from milepost.operators.routes import edges_of, with_segments
 from milepost.operators.traces import HAS_POSITION, along_trips
 from milepost.scale.groups import Group, map_groups
-from milepost.scale.timeline import first_of_key
+from milepost.scale.joins import join_skewed
+from milepost.scale.timeline import first_of_key, running_sum
 
 _SAMPLES_PER_BLOCK = 256
 _EDGES_PER_BOX = 16
 
 
-def simplify(samples: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
+def simplify(
+    samples: DataFrame, tolerance_m: float = 10.0, samples_per_piece: int = 20_000
+) -> DataFrame:
     """Keep only the samples needed to stay within ``tolerance_m`` of each trace.
 
-    This is the Douglas-Peucker rule, applied to each slice of a trip. A slice keeps its own ends,
-    so the tolerance also holds across the cuts of an overlong trip.
+    This is the Douglas-Peucker rule. An overlong trip is thinned piece by piece, and as each piece
+    keeps its own ends, the tolerance holds across the cuts too.
     """
     fixes, timeline = along_trips(samples.where(HAS_POSITION), "lat", "lon")
     columns = fixes.columns
-    anchored = timeline.scan(fixes, first_lat=first_of_key(F.col("lat")))
+    pieces = timeline.scan(
+        fixes, first_lat=first_of_key(F.col("lat")), place=running_sum(F.lit(1))
+    ).select(*columns, "first_lat", F.ceil(F.col("place") / samples_per_piece).alias("piece"))
 
-    def thin(slices: list[Group]) -> pd.DataFrame:
+    def thin(traces: list[Group]) -> pd.DataFrame:
         kept = []
-        for _, trace in slices:
+        for _, trace in traces:
             degrees = np.column_stack([trace["lat"], trace["lon"]])
             metres = degrees * metres_per_degree(trace["first_lat"].to_numpy())
             kept.append(trace[_needed(metres, tolerance_m)])
         return pd.concat(kept)[columns]
 
-    return map_groups(anchored, ["trip_id", timeline.slice], ["sample_no"], thin, fixes.schema)
+    return map_groups(pieces, ["trip_id", "piece"], ["sample_no"], thin, fixes.schema)
 
 
 def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
         .select("trip_id", once(F.flatten(corners)).alias("edges"))
         .where(F.size("edges") > 0)
     )
-    return blocks.join(routes, "trip_id").mapInArrow(
+    return join_skewed(blocks, routes, "trip_id").mapInArrow(
         _measure_blocks, "trip_id bigint, sample_no bigint, offset_m double"
     )
 

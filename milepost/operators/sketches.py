@@ -29,9 +29,9 @@ def hourly_digests(summaries: DataFrame) -> DataFrame:
 def active_fleet(digests: DataFrame) -> DataFrame:
     """Merge hourly digests into the numbers of vehicles and routes per hour, day and overall."""
     periods = F.create_map(
-        *(F.lit("hour"), F.col("hour_start")),
-        *(F.lit("day"), period_start("hour_start", DAY)),
-        *(F.lit("all"), F.lit(None)),
+        F.lit("hour"), F.col("hour_start"),
+        F.lit("day"), period_start("hour_start", DAY),
+        F.lit("all"), F.lit(None),
     )
     return (
         digests.select("*", F.explode(periods).alias("grain", "period_start"))

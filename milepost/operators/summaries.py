@@ -27,8 +27,8 @@ GENERIC = "generic"
 # The fields of each kind of dashboard document, in the order in which they are written.
 _OPENING = ("avg_speed", "count", "delta_sum", "speed_limit")
 _CLOSING = (
-    *("avg_consumption", "min_consumption", "max_consumption"),
-    *("status", "device_name", "is_pirate"),
+    "avg_consumption", "min_consumption", "max_consumption",
+    "status", "device_name", "is_pirate",
 )
 _MIDDLE_BY_KIND = {
     FOOD: ("avg_humidity", "avg_pressure", "avg_temperature", "min_speed", "max_speed"),
@@ -91,13 +91,13 @@ def summarize_windows(
         *by,
         F.unix_seconds("window.end").alias("ts_unix"),
         route_hash(F.col("first.route_start"), F.col("first.route_end")).alias("route_hash"),
-        *("first.tag", "first.device_name", "first.speed_limit", "count", "delta_sum"),
+        "first.tag", "first.device_name", "first.speed_limit", "count", "delta_sum",
         *(
             or_zero(f"last.{measure}_stats.{stat}").alias(f"{stat}_{measure}")
             for measure in ("speed", "consumption")
             for stat in ("avg", "min", "max")
         ),
-        *("last.status", "is_pirate", "kind"),
+        "last.status", "is_pirate", "kind",
         *(only_for(kind, name).alias(f"avg_{name}") for name, kind in means.items()),
         *(only_for(VALUABLE, name).alias(name) for name in flags),
         *extra,
@@ -120,10 +120,10 @@ def to_stored(summaries: DataFrame) -> DataFrame:
 def from_stored(stored: DataFrame) -> DataFrame:
     """Rows of the summary table in the flat form that :func:`summarize_windows` gives."""
     return stored.select("*", "payload.*", _stored_kind().alias("kind")).select(
-        *("dev_id", "ts_unix", "route_hash", "tag", "device_name", "speed_limit", "count"),
-        *("delta_sum", "avg_speed", "min_speed", "max_speed"),
-        *("avg_consumption", "min_consumption", "max_consumption", "status", "is_pirate", "kind"),
-        *("avg_temperature", "avg_humidity", "avg_pressure", "avg_vibration", "alarm", "collision"),
+        "dev_id", "ts_unix", "route_hash", "tag", "device_name", "speed_limit", "count",
+        "delta_sum", "avg_speed", "min_speed", "max_speed",
+        "avg_consumption", "min_consumption", "max_consumption", "status", "is_pirate", "kind",
+        "avg_temperature", "avg_humidity", "avg_pressure", "avg_vibration", "alarm", "collision",
     )
 
 

@@ -19,6 +19,7 @@ from milepost.functions.geo import (
 from milepost.functions.nulls import or_zero
 from milepost.functions.vehicle import consumption, motion_state
 from milepost.operators.routes import planned_km, planned_seconds, with_segments
+from milepost.scale.joins import join_skewed
 from milepost.scale.throttle import throttle
 from milepost.scale.timeline import Timeline, following, last_known, previous, running_sum
 from milepost.schemas import SENSORS
@@ -58,7 +59,7 @@ def with_motion(fixes: DataFrame, timeline: Timeline) -> DataFrame:
 
 def with_consumption(moving: DataFrame, devices: DataFrame) -> DataFrame:
     """Add the registered ``device_type`` and the ``consumption`` to samples that have a status."""
-    typed = moving.join(devices.select("dev_id", "device_type"), "dev_id", "left")
+    typed = join_skewed(moving, devices.select("dev_id", "device_type"), "dev_id", "left")
     estimate = consumption(F.col("speed"), F.col("device_type"), F.col("status"))
     return typed.withColumn("consumption", estimate)
 
@@ -119,7 +120,7 @@ def build_reports(
     marked = throttle(timeline, compared, "ts", period_ms * 1000, forced=changed)
 
     reporting_sample = F.struct(
-        *("sample_no", "dev_id", "device_type", "ts", "status", "speed", "speed_limit"),
+        "sample_no", "dev_id", "device_type", "ts", "status", "speed", "speed_limit",
         point("lat", "lon").alias("position"),
         F.col("consumption").alias("instant_consumption"),
     )
@@ -148,9 +149,9 @@ def reports_to_telemetry(reports: DataFrame, plans: DataFrame, devices: DataFram
             last_point(points).alias("route_end"),
         )
     )
+    routed = join_skewed(reports, ends, "trip_id", "left")
     return (
-        reports.join(ends, "trip_id", "left")
-        .join(devices.select("dev_id", "device_name"), "dev_id", "left")
+        join_skewed(routed, devices.select("dev_id", "device_name"), "dev_id", "left")
         .withColumns({"tag": F.lit(REPORT_TAG), "sensors": F.lit(None).cast(SENSORS)})
         .withColumnRenamed("position", "pos")
     )
@@ -200,7 +201,7 @@ def planned_vs_driven(plans: DataFrame, samples: DataFrame) -> DataFrame:
     return planned.join(driven, "trip_id", "full").select(
         "trip_id",
         presence.alias("presence"),
-        *("planned_km", "planned_s", "driven_km", "driven_s"),
+        "planned_km", "planned_s", "driven_km", "driven_s",
         F.try_divide("driven_s", "planned_s").alias("time_ratio"),
     )
 

@@ -13,8 +13,7 @@ from milepost.streaming.status import start_connectivity
 
 def track_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after streaming the connection log through the connectivity watcher."""
-    events = Feed("connection_events", _events(spark, data_dir), F.col("seq"))
-    return rebuild(start_connectivity, events)
+    return rebuild(start_connectivity, Feed(spark, data_dir, "connection_events"))
 
 
 def list_devices_with_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from milepost.operators.history import last_instant
 from milepost.operators.summaries import from_stored
 from milepost.session import workspace
-from milepost.sources.inputs import load
 from milepost.streaming import alerts, status, thinning, windows
 from milepost.streaming.replay import Feed, rebuild
 
+_ARRIVAL = ("seq", "dev_id", "ingest_ts")
 _SPEEDS = ("speed", "speed_limit")
 _ROUTE = ("route_start", "route_end")
 
@@ -48,8 +48,7 @@ def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map: the latest position, speed and status of every vehicle."""
-    reports = _by_seq(spark, data_dir, "ts", "device_name", "status", "speed", "pos")
-    return rebuild(status.start_fleet_snapshot, reports)
+    return rebuild(status.start_fleet_snapshot, Feed(spark, data_dir, "telemetry"))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +72,13 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alarm_then_disconnect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible tampering: cargo alarms followed within a minute by a disconnect."""
     reports = _by_arrival_time(spark, data_dir, "ts", "device_type", "sensors")
-    events = load(spark, data_dir, "connection_events")
-    in_time_order = Feed("connection_events", events, F.unix_micros("ts"))
-    return rebuild(alerts.start_tamper_watch, reports, in_time_order)
+    events = Feed(spark, data_dir, "connection_events", order=F.unix_micros("ts"))
+    return rebuild(alerts.start_tamper_watch, reports, events)
 
 
 def _by_seq(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
-    reports = load(spark, data_dir, "telemetry").select("seq", "dev_id", "ingest_ts", *columns)
-    return Feed("telemetry", reports, F.col("seq"))
+    return Feed(spark, data_dir, "telemetry", F.col("seq"), (*_ARRIVAL, *columns))
 
 
 def _by_arrival_time(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
-    return _by_seq(spark, data_dir, *columns)._replace(order=F.unix_micros("ingest_ts"))
+    return Feed(spark, data_dir, "telemetry", F.unix_micros("ingest_ts"), (*_ARRIVAL, *columns))

@@ -29,7 +29,7 @@ def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router's replies as ordered segments with speed, stop flag and end points."""
     return routes.route_segments(_plans(spark, data_dir)).select(
-        *("trip_id", "segment_no", "leg_no", "street", "speed_kmh", "is_stop", "n_points"),
+        "trip_id", "segment_no", "leg_no", "street", "speed_kmh", "is_stop", "n_points",
         *spread("start", "start"),
         *spread("end", "end"),
     )
@@ -38,8 +38,8 @@ def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes cut into straight edges and timed, slowing down after each stop."""
     return _schedule(spark, data_dir).select(
-        *("trip_id", "edge_no", *spread("a", "from"), *spread("b", "to")),
-        *("length_km", "is_stop", "speed_kmh", "travel_s", "arrival_s"),
+        "trip_id", "edge_no", *spread("a", "from"), *spread("b", "to"),
+        "length_km", "is_stop", "speed_kmh", "travel_s", "arrival_s",
     )
 
 

@@ -7,7 +7,7 @@ WITH pooled AS (
     SELECT *, string_split(topic, '/') AS levels,
         (CASE WHEN json_valid(payload) THEN payload END)::JSON AS doc
     FROM pooled
-), judged AS (
+), checked AS (
     SELECT *,
         len(levels) = 4 AND levels[1] = 'j' AND levels[2] = 'data' AS good_topic,
         coalesce(json_type(doc) IN ('OBJECT', 'NULL'), false) AS good_json,
@@ -17,4 +17,4 @@ WITH pooled AS (
 )
 SELECT *, levels[3] AS dev_id, levels[4] AS tag,
     if(stated BETWEEN 0 AND 253402300799, stated, floor(epoch(ingest_ts))::BIGINT) AS ts_unix
-FROM judged
+FROM checked

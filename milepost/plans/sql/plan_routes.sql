@@ -1,6 +1,6 @@
 WITH book AS (
     SELECT * FROM ${geocode_addresses} WHERE lat IS NOT NULL
-), totals AS ${parts/route_totals}, judged AS (
+), totals AS ${parts/route_totals}, checked AS (
     SELECT trip_id, waypoints, CASE
         WHEN coalesce(len(waypoints), 0) < 2 THEN 'too_few_waypoints'
         WHEN trip_id IN (
@@ -16,8 +16,8 @@ WITH book AS (
         if(origin IS NULL, NULL, left(sha256(concat(
             coalesce(origin.lat, 0), ',', coalesce(origin.lon, 0), ';',
             coalesce(destination.lat, 0), ',', coalesce(destination.lon, 0))), 16)) AS route_hash
-    FROM judged JOIN totals USING (trip_id)
+    FROM checked JOIN totals USING (trip_id)
     JOIN book a ON a.address = waypoints[1] JOIN book b ON b.address = waypoints[-1]
     WHERE outcome = 'ok'
 )
-SELECT * EXCLUDE (waypoints) FROM judged LEFT JOIN good USING (trip_id)
+SELECT * EXCLUDE (waypoints) FROM checked LEFT JOIN good USING (trip_id)

@@ -5,7 +5,8 @@ WITH reports AS ${parts/located_reports}, nearest AS (
             pow(sin(radians(s.lat - r.lat) / 2), 2)
             + cos(radians(r.lat)) * cos(radians(s.lat))
             * pow(sin(radians(s.lon - r.lon) / 2), 2))) AS km
-        FROM reports r JOIN ${geocode_addresses} s ON s.lat BETWEEN r.lat - 0.0005 AND r.lat + 0.0005
+        FROM reports r JOIN ${geocode_addresses} s
+            ON s.lat BETWEEN r.lat - 0.0005 AND r.lat + 0.0005
     )
     WHERE km <= 0.05
     GROUP BY seq

@@ -13,7 +13,7 @@ def samples_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     devices = load(spark, data_dir, "devices")
     reports = store_reports(_samples(spark, data_dir), devices, workspace(spark, "reports"))
     return reports.read().selectExpr(
-        *("trip_id", "sample_no", "dev_id", "ts", "status", "speed"),
+        "trip_id", "sample_no", "dev_id", "ts", "status", "speed",
         "speed_stats.count as n_samples",
         *(
             f"{measure}_stats.{stat} as {stat}_{measure}"

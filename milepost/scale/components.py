@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import point
+from milepost.scale.joins import join_skewed
 from milepost.session import checkpoint
 
 LINKS_PER_TASK = 1_000_000
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     result = passes.pop()
     for labels in reversed(passes):
         merged = result.selectExpr("node as component", "component as merged")
-        result = labels.join(merged, "component", "left").select(
+        result = join_skewed(labels, merged, "component", "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return checkpoint(result)

@@ -121,7 +121,7 @@ def _walk(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatc
         for summary in batch.to_pandas().to_dict("records"):
             if summary["_owner"] != owner:
                 owner, last_time, last_id = summary["_owner"], None, None
-            states.append({"_slice": summary["_slice"], "_last_time": last_time, "_last_id": last_id})
+            states.append(dict(zip(schema.names, (summary["_slice"], last_time, last_id))))
             entries = summary["entries"]
             entry = 0 if last_time is None else entries.searchsorted(last_time + gap, side="right")
             if entry < entries.size:

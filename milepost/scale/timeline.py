@@ -26,6 +26,7 @@ MIN_SLICE_ROWS = 20_000
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 12
 _SLICES_PER_TASK = 4
+_LARGE_SLICE_ROWS = 2_000_000
 
 _TIMELINE_NUMBERS = count()
 _START = Window.unboundedPreceding
@@ -188,7 +189,8 @@ class Timeline:
         if total <= smallest:
             return None, []
 
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
+        wanted = max(_SLICES_PER_TASK * shuffle_partitions(spark), total // _LARGE_SLICE_ROWS)
+        slices = min(wanted, _MAX_SLICES)
         slice_rows = max(smallest, -(-total // slices))
         step = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = (

@@ -21,6 +21,12 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int) -> DataFrame:
+    """Stream the input ``name`` of a data folder, in batches of about ``max_bytes``."""
+    # A stream accepts a single file only by way of a pattern, here one with a single choice.
+    return follow(spark, f"{data_dir}/{{{name}.parquet}}", name, max_bytes=max_bytes)
+
+
 def read(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read files at ``path`` as the input ``name``. Other columns in the files are ignored."""
     return spark.read.schema(INPUTS[name]).format(file_format).load(path)
@@ -33,7 +39,11 @@ def follow(
     file_format: str = "parquet",
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """Stream the files that land at or below ``path`` as the input ``name``, oldest first."""
+    """Stream the files that land at or below ``path`` as the input ``name``, oldest first.
+
+    A batch takes all new files unless ``max_bytes`` is set. Leave it unset for jobs that depend on
+    the order of rows, because it may tear files apart that landed together.
+    """
     reader = spark.readStream.schema(INPUTS[name]).format(file_format)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)

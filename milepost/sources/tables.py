@@ -7,7 +7,8 @@ Spark write to a new folder, followed by a small JSON manifest that lists the fo
     <table>/_manifests/0000000002.json
 
 An upsert writes only its own rows, so a micro-batch costs what it changes; reading picks the
-latest row of each key. A table has one writer at a time and any number of readers.
+latest row of each key. A table has any number of readers and one writer at a time: of two writes
+that overlap, the later fails and leaves the table as it was.
 """
 
 import json
@@ -26,6 +27,7 @@ from milepost.sources.files import Folder
 
 DEVICE_BUCKETS = 16
 
+_MANIFEST = "_manifests/{:010d}.json"
 # A day that has gathered this many writes is rewritten as one.
 _COMPACT_AT = 64
 # The manifest entry of a table that is not divided by day.
@@ -89,6 +91,8 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        numbers = (int(name.removesuffix(".json")) for name in self._folder.names("_manifests"))
+        self._newest = max(numbers, default=0)
         stored = self._manifest().layout
         self.layout = Layout(**stored) if stored else layout
 
@@ -145,16 +149,21 @@ class Table:
             rows = rows.withColumn("merge_result", change)
         return rows.drop("write", "first_write")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of one of ``rows``. Only their days are read."""
+        key = list(self.layout.key)
+        return self.read(self.days_of(rows)).join(rows.select(*key).distinct(), key, "semi")
+
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows without looking at their keys."""
         self._write(rows, step)
 
     def append_new(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add the rows whose key is not stored yet. Only the days that they touch are read."""
+        """Add the rows whose key is not stored yet."""
         if self.has(step):
             return
         if self.exists():
-            stored = self.read(self.days_of(rows))
+            stored = self.matching(rows)
             rows = rows.join(stored, list(self.layout.key), "anti").select(*rows.columns)
         self._write(rows, step)
 
@@ -257,12 +266,12 @@ class Table:
         return write if day == _WHOLE else f"{write}/utc_day={day}"
 
     def _manifest(self) -> _Manifest:
-        names = self._folder.names("_manifests")
-        if not names:
+        while self._folder.holds(_MANIFEST.format(self._newest + 1)):
+            self._newest += 1
+        if not self._newest:
             return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_manifests/{names[-1]}")))
+        return _Manifest(**json.loads(self._folder.read_text(_MANIFEST.format(self._newest))))
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.number += 1
-        name = f"_manifests/{manifest.number:010d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(manifest)))
+        self._folder.publish_text(_MANIFEST.format(manifest.number), json.dumps(asdict(manifest)))

@@ -28,7 +28,7 @@ def start_alerts(
     triggers = reports.select(
         "seq",
         F.explode(kinds).alias("kind"),
-        *("dev_id", "ts", "ingest_ts"),
+        "dev_id", "ts", "ingest_ts",
         F.lit(1).cast("bigint").alias("alert_no"),
     )
     key = ["dev_id", "kind"]

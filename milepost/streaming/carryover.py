@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources.tables import Table
-from milepost.streaming.runtime import Run, Transform, append_to, replace_in, start
+from milepost.sources.tables import Step, Table
+from milepost.streaming.runtime import Output, Run, Transform, append_to, start
 
 
 def start_with_carryover(
@@ -32,10 +32,12 @@ def start_with_carryover(
     def passed(result: DataFrame) -> DataFrame:
         return result.where("passes and not carried").select(*rows.columns)
 
-    def kept(result: DataFrame) -> DataFrame:
-        return carry(result).select(*rows.columns)
+    def save(kept: DataFrame, step: Step) -> None:
+        state.replace(kept.select(*rows.columns), step)
+        state.reclaim()
 
-    return start(rows, run, append_to(target, passed), replace_in(state, kept), prepare=prepare)
+    outputs = append_to(target, passed), Output(state.has, save, carry)
+    return start(rows, run, *outputs, prepare=prepare)
 
 
 def latest_per(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Running a streaming job over stored history, to rebuild its tables.
 
-An archive's files are in no particular order, but a stream must see its rows in order of arrival.
-So the archive is first divided, in one parallel pass, into consecutive deliveries. The job then
-takes one delivery at a time, resuming from its checkpoint like a scheduled run would.
+Where order does not matter, the job simply streams the stored files. But those are in no
+particular order, and some jobs must see rows in order of arrival. For them the history is first
+divided, in one parallel pass, into consecutive deliveries. The job then takes one delivery at a
+time, resuming from its checkpoint like a scheduled run would.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from milepost.session import settings, shuffle_partitions, workspace
+from milepost.sources import inputs
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
 from milepost.streaming.runtime import Run, finish
@@ -22,34 +24,61 @@ from milepost.streaming.runtime import Run, finish
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 _BATCH_ROWS_PER_CORE = 2_000_000
-_ROWS_PER_STATE_PARTITION = 30_000
-_MIN_FILE_ROWS = 4_000
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_MIN_ROWS_PER_TASK = 4_000
 
 # Later than any time that a report can carry.
 _END_OF_TIME = 10**12
 
 
-class Feed(NamedTuple):
-    """Stored ``rows`` of the input ``name``, to be delivered in the order of a numeric column."""
+@dataclass(frozen=True)
+class Feed:
+    """The input ``name`` of a data folder, to be streamed."""
 
+    spark: SparkSession
+    data_dir: str
     name: str
-    rows: DataFrame
-    order: Column
+    order: Column | None = None
+    """A number by which the rows must arrive, if their order matters."""
+    columns: Sequence[str] = ("*",)
+    """The columns worth delivering; the job may find the others null."""
+
+    @property
+    def rows(self) -> DataFrame:
+        """The same rows as a batch."""
+        return inputs.load(self.spark, self.data_dir, self.name).select(*self.columns)
 
 
 def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) -> None:
     """Call ``job`` with one stream per feed until all rows have been through it.
 
-    The job must stop when it runs out of input. With ``close``, the last delivery ends in a
-    heartbeat: a row that holds nothing but a late time, and so closes every open window.
+    The job must stop when it runs out of input. Either all feeds have an order or none has. Ordered
+    feeds come in at least ``min_batches`` deliveries. With ``close``, the last ends in a heartbeat:
+    a row that holds nothing but a late time, and so closes every open window.
     """
-    spark = feeds[0].rows.sparkSession
-    total = sum(feed.rows.count() for feed in feeds)
+    spark = feeds[0].spark
     cores = spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(total / cores / _BATCH_ROWS_PER_CORE))
-    rows_per_file = max(_MIN_FILE_ROWS, math.ceil(total / batches / cores))
-    partitions = min(shuffle_partitions(spark), max(2, total // _ROWS_PER_STATE_PARTITION))
+    total = sum(feed.rows.count() for feed in feeds)
 
+    def run(streams: list[DataFrame], flush: bool) -> None:
+        # Stateful streams cannot adapt their partitions, so a small history gets few of them.
+        useful = max(cores, total // _BATCH_ROWS_PER_CORE)
+        partitions = min(shuffle_partitions(spark), useful, 2 + total // _MIN_ROWS_PER_TASK)
+        conf = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
+        }
+        with settings(spark, conf):
+            started = job(*streams)
+        finish(started)
+
+    if all(feed.order is None for feed in feeds):
+        size = _BATCH_BYTES_PER_CORE * cores
+        run([inputs.stream(spark, feed.data_dir, feed.name, size) for feed in feeds], flush=False)
+        return
+
+    batches = max(min_batches, math.ceil(total / cores / _BATCH_ROWS_PER_CORE))
+    rows_per_file = max(_MIN_ROWS_PER_TASK, math.ceil(total / batches / cores))
     landings = [Landing(spark, workspace(spark, "replay"), feed.name) for feed in feeds]
     drafts = [
         landing.stage(_with_delivery(feed, batches, close), "delivery", rows_per_file)
@@ -61,19 +90,14 @@ def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) ->
             if number in staged:
                 landing.release(staged[number])
             elif is_last:
+                # Even an empty history makes one batch, so that the job creates its tables.
                 landing.append(feed.rows.limit(0))
-        conf = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(close and is_last).lower(),
-        }
-        with settings(spark, conf):
-            started = job(*(landing.follow() for landing in landings))
-        finish(started)
+        run([landing.follow() for landing in landings], flush=close and is_last)
 
 
 def rebuild(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) -> DataFrame:
     """Replay feeds through ``job(*streams, path, run)`` and return the new table that it wrote."""
-    spark = feeds[0].rows.sparkSession
+    spark = feeds[0].spark
     work = workspace(spark, "rebuild")
     path, run = f"{work}/table", Run(f"{work}/checkpoint")
     replay(lambda *streams: job(*streams, path, run), *feeds, min_batches=min_batches, close=close)
@@ -83,16 +107,16 @@ def rebuild(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) -
 
 def _with_delivery(feed: Feed, batches: int, close: bool) -> DataFrame:
     """Number the rows by delivery. Rows that tie in the order stay together."""
-    position = feed.order.cast("double")
+    rows, position = feed.rows, feed.order.cast("double")
     shares = [number / batches for number in range(1, batches)]
-    ordered = feed.rows.select(position.alias("position"))
-    cuts = ordered.approxQuantile("position", shares, 0.1 / batches) if shares else []
+    positions = rows.select(position.alias("position"))
+    cuts = positions.approxQuantile("position", shares, 0.02 / batches) if shares else []
     passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: position > cut)
-    rows = feed.rows.withColumn("delivery", F.size(passed))
+    rows = rows.withColumn("delivery", F.size(passed))
     if not close:
         return rows
     clocks = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-    heartbeat = rows.sparkSession.range(0, 1, 1, 1).select(
+    heartbeat = feed.spark.range(1, numPartitions=1).select(
         F.lit(batches - 1).alias("delivery"),
         *(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(name) for name in clocks),
     )

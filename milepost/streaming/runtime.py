@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.session import settings
 from milepost.sources.tables import Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -65,11 +66,6 @@ def append_new_to(table: Table, select: Transform = _unchanged) -> Output:
     return Output(table.has, table.append_new, select)
 
 
-def replace_in(table: Table, select: Transform = _unchanged) -> Output:
-    """Replace the content of ``table`` by ``select`` of each batch."""
-    return Output(table.has, table.replace, select)
-
-
 def upsert_into(target: Upsertable, select: Transform = _unchanged) -> Output:
     """Upsert ``select`` of each batch into ``target``."""
     return Output(target.has, target.upsert, select)
@@ -95,14 +91,10 @@ def start(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        rows = prepare(batch)
-        if len(pending) > 1:
-            rows.persist()
-        try:
-            for output in pending:
-                output.write(output.select(rows), step)
-        finally:
-            rows.unpersist()
+        # Spark turns adaptive execution off for a stateful stream. The writes are plain batch
+        # work, and need it to avoid one small file per state partition.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            _write_all(prepare(batch), pending, step)
 
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
@@ -118,3 +110,13 @@ def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step) -> None:
+    if len(outputs) > 1:
+        rows.persist()
+    try:
+        for output in outputs:
+            output.write(output.select(rows), step)
+    finally:
+        rows.unpersist()

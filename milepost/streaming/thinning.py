@@ -24,7 +24,7 @@ def start_thinning(
     stands for everything held back since.
     """
     rows = reports.select(
-        *("seq", "dev_id", "ingest_ts", "status"),
+        "seq", "dev_id", "ingest_ts", "status",
         F.lit(1).cast("bigint").alias("n_merged"),
         or_zero("delta_distance").alias("delta_distance"),
     )

@@ -24,6 +24,7 @@ NAMES = ["otter", "Otter", ' "quoted" \\ [x]', "line\nbreak", "", "￮", "\U0001
 TOWNS = [(44.0, -3.0)] * 3 + [(-0.0001, -0.0001), (-16.5, 179.9997), (89.9996, 20.0)]
 ENDS = [{"lat": 44.0, "lon": -3.0}, {"lat": 44.5, "lon": -2.25}]
 GAPS = [0, 0, 0.000001, 0.5, 1, 1, 1, 2, 2, 2.000001, 5, 10] * 4 + [30, 60, 120, 300, 600]
+FLAGS = [True, False, None]
 ADDRESSES = ["1 Mill Lane", "1 mill lane", "2 Quay", "3 Pole Road", "4 Reef", "Nowhere"]
 BROKEN_JSON = ["", " ", "{'speed': 1}", '{"a": 1} x', '{"a": 1}]', "{},{}", '{"a": 01}', None]
 OTHER_JSON = ["null", " null ", "{}", "[]", "[{}]", "42", '"text"', "true"]
@@ -56,7 +57,7 @@ class OddFleet(random.Random):
         sensors = {
             "temperature": self.maybe(self.choice([2.5, 4.0, 4.5, 9.25])),
             **{n: self.maybe(self.uniform(50, 99)) for n in ("humidity", "pressure", "vibration")},
-            **{name: self.choice([True, False, None]) for name in flags},
+            **{name: self.choice(FLAGS) for name in flags},
         }
         return {
             "device_name": self.choice(NAMES),
@@ -133,7 +134,7 @@ class OddFleet(random.Random):
             payload = {
                 **{name: self.choice(numbers) for name in measures},
                 **{name: self.maybe(self.choice(numbers), 0.4) for name in cargo},
-                **{n: self.choice([True, False, None]) for n in ("is_pirate", "alarm", "collision")},
+                **{n: self.choice(FLAGS) for n in ("is_pirate", "alarm", "collision")},
                 "avg_consumption": self.maybe(self.uniform(0, 20)),
                 "delta_sum": self.choice([0.0, 0.125, 1.5, None]),
                 "count": self.maybe(3),
@@ -164,7 +165,8 @@ class OddFleet(random.Random):
         junctions = [(44 + n // 6 / 500, -3 + n % 6 / 500) for n in range(60)]
 
         def some_step(district: int) -> dict:
-            points = self.choices(junctions[district : district + 9], k=self.choice([0, 1, 2, 3, 20]))
+            nearby = junctions[district : district + 9]
+            points = self.choices(nearby, k=self.choice([0, 1, 2, 3, 20]))
             maneuver = self.choice(["turn", "roundabout", "end_of_road", "end of road", "continue"])
             whole = step(points, self.choice([0, 410.5, 900]), self.choice([0, 9.5, 30]), maneuver)
             return {k: v for k, v in {**whole, "name": "Quay"}.items() if self.random() < 0.95}

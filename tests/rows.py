@@ -78,8 +78,8 @@ def envelope(seq: int, second: float, dev_id: str = "van", tag: str = "d", **fie
 
 
 def event(seq: int, second: float, kind: str, username: str | None = "van", **fields) -> dict:
-    routing_key = f"connection.{kind}"
-    return {"seq": seq, "ts": at(second), "routing_key": routing_key, "username": username, **fields}
+    who_did_what = {"username": username, "routing_key": f"connection.{kind}"}
+    return {"seq": seq, "ts": at(second), **who_did_what, **fields}
 
 
 def sample(sample_no: int, trip_id: int = 1, **fields) -> dict:

@@ -22,8 +22,9 @@ def test_ingest_feeds_the_window_job(spark, tmp_path, capsys):
     def own(job: str) -> dict:
         return {name: tmp_path / job / name for name in ("quarantine", "checkpoint")}
 
-    run("ingest", source=landed, format="json", raw=tmp_path / "raw", envelopes=envelopes, **own("a"))
-    run("aggregate", source=envelopes, table=table, **own("b"))
+    targets = {"raw": tmp_path / "raw", "envelopes": envelopes}
+    run("ingest", source=landed, format="json", **targets, **own("ingest"))
+    run("aggregate", source=envelopes, table=table, **own("aggregate"))
     run("history", table=table, start="2025-03-08", end="2025-03-09", output=tmp_path / "slice")
     stored = spark.read.parquet(str(tmp_path / "slice"))
     assert values(stored, "ts_unix", "payload.count") == [(EPOCH + 110, 10), (EPOCH + 120, 2)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milepost.scale import timeline as scans
 from milepost.scale.components import connected_components
 from milepost.scale.intervals import IntervalIndex
+from milepost.scale.joins import join_skewed
 from milepost.scale.paths import least_costs
 from milepost.scale.proximity import within_distance
 from milepost.scale.quantiles import quantile, ranked
@@ -74,6 +75,23 @@ def test_a_third_of_the_rows_on_one_stuck_clock_is_spread_evenly(spark):
     assert values(sizes.where("key >= 0").select(timeline.slice).distinct(), timeline.slice) == [0]
 
 
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, capsys):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) as key")
+    too_big_to_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, too_big_to_broadcast):
+        joined = join_skewed(rows, rows.groupBy("key").count(), "key", "left")
+        counts = {row.id: row["count"] for row in joined.collect()}
+        joined.explain()
+    assert (len(counts), counts[0], counts[1], counts[2]) == (60_000, 20_000, None, 1)
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_quantiles_are_exact(spark, split_keys):
     rng = random.Random(2)
     data = [(key, n, float(rng.randrange(40))) for n, key in enumerate(skewed_keys(rng, 300))]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from milepost.plans.catalog import sql_statement
 from milepost.session import settings
 from milepost.sources.files import Folder
-from milepost.sources.inputs import load
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
 from milepost.streaming import alerts, ingest, status, thinning, windows
@@ -148,7 +147,8 @@ def test_a_late_report_revises_its_window_and_route(site):
 
 def test_a_clock_in_the_future_cannot_bring_a_deadline_forward(site):
     def job():
-        return windows.start_deadline_windows(site.follow(), site.path(), site.run, site.path("late"))
+        late = site.path("late")
+        return windows.start_deadline_windows(site.follow(), site.path(), site.run, late)
 
     site.deliver(job, report(1, 1), report(2, 10**8, "bus", ingest_ts=at(2)))
     site.deliver(job, report(3, 9, ingest_ts=at(14.999)))
@@ -225,6 +225,6 @@ def test_alarm_and_disconnect_match_whichever_comes_first(site):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_the_number_of_batches_changes_nothing(spark, odd_fleet, batches):
-    feed = Feed("telemetry", load(spark, odd_fleet, "telemetry"), F.col("seq"))
+    feed = Feed(spark, odd_fleet, "telemetry", order=F.col("seq"))
     thinned = rebuild(thinning.start_thinning, feed, min_batches=batches)
     assert_same(thinned, run_sql(odd_fleet, sql_statement("stream_thin_reports")))

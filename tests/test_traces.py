@@ -27,7 +27,8 @@ def test_motion_states(spark):
 def test_each_report_restarts_the_publish_period(spark):
     seconds = [0, 1.5, 2, 2.5, 4, 4.6, 4.7]
     samples = [sample(n, ts=at(second), speed=0) for n, second in enumerate(seconds)]
-    reports = traces.build_reports(frame(spark, "gps_samples", samples), frame(spark, "devices", []))
+    devices = frame(spark, "devices", [])
+    reports = traces.build_reports(frame(spark, "gps_samples", samples), devices)
     assert values(reports, "ts", "speed_stats.count") == [
         (at(0), 1),
         (at(2.5), 3),
@@ -83,10 +84,10 @@ def douglas_peucker_pieces(points: list[complex]) -> int:
     return douglas_peucker_pieces(points[: far + 1]) + douglas_peucker_pieces(points[far:])
 
 
-def assert_simplified(spark, data_dir: str) -> None:
+def assert_simplified(samples, simplified) -> None:
     columns = ("trip_id", "sample_no", "lat", "lon")
-    used = values(load(spark, data_dir, "gps_samples").select(*columns).dropna().distinct(), *columns)
-    result = values(plans.simplify_traces(spark, data_dir), *columns)
+    used = values(samples.select(*columns).dropna().distinct(), *columns)
+    result = values(simplified, *columns)
     kept = set(result)
     assert len(kept) == len(result) and kept <= set(used)
     ideal = 0
@@ -103,11 +104,12 @@ def assert_simplified(spark, data_dir: str) -> None:
 
 
 def test_simplified_traces_stay_within_ten_metres(spark, fleet):
-    assert_simplified(spark, fleet)
+    assert_simplified(load(spark, fleet, "gps_samples"), plans.simplify_traces(spark, fleet))
 
 
 def test_simplified_traces_stay_within_ten_metres_across_cuts(spark, odd_fleet, split_keys):
-    assert_simplified(spark, odd_fleet)
+    samples = load(spark, odd_fleet, "gps_samples")
+    assert_simplified(samples, shapes.simplify(samples, samples_per_piece=16))
 
 
 def street(*corners: tuple[float, float]) -> dict:
@@ -172,6 +174,7 @@ def test_road_speeds_average_the_plausible_speeds_of_each_edge(spark):
         sample(n, lat=0, lon=east * METRE, speed=speed, speed_limit=50)
         for n, (east, speed) in enumerate(readings)
     ]
-    speeds = matching.road_speeds(frame(spark, "gps_samples", rows * 2), matching.road_edges(planned))
+    roads = matching.road_edges(planned)
+    speeds = matching.road_speeds(frame(spark, "gps_samples", rows * 2), roads)
     shown = ("mean_speed", "n_trips", "n_samples", "stopped_share", "speeding_share")
     assert values(speeds, *shown) == [(30, 1, 2, 0, 0), (45, 1, 2, 0.5, 0.5)]
