@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.topics import DEVICE_TOPICS, STREAM_TOPICS
-from milepost.jobs import ingest, registry, storage
+from milepost.jobs import ingest, registry, routes, storage
 from milepost.operators.history import stored_history
 from milepost.operators.summaries import WINDOW_SECONDS
+from milepost.operators.traces import PUBLISH_PERIOD_MS
 from milepost.plans.catalog import named_queries
 from milepost.session import build_session
 from milepost.sources import kafka
@@ -20,7 +21,7 @@ from milepost.sources.inputs import follow, read
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
 from milepost.streaming import alerts, status, thinning, windows
-from milepost.streaming.ingest import start_ingest
+from milepost.streaming.ingest import start_admission, start_ingest
 from milepost.streaming.runtime import Run, finish
 
 # Streaming jobs from one source to one table, and the input that each reads.
@@ -30,6 +31,7 @@ _WATCHERS = {
     "alerts": (alerts.start_alerts, "telemetry"),
     "silence": (alerts.start_silence_alerts, "telemetry"),
     "thinning": (thinning.start_thinning, "telemetry"),
+    "summaries": (windows.start_summaries, "telemetry"),
     "route-speeds": (windows.start_route_speeds, "telemetry"),
     "revised-windows": (windows.start_revised_windows, "telemetry"),
 }
@@ -96,6 +98,28 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     finish(job(source, args.table, Run(args.checkpoint, args.every)))
 
 
+def _admit(spark: SparkSession, args: Namespace) -> None:
+    """Pass on the landed messages of registered devices and set the others aside."""
+    messages = follow(spark, args.source, "messages", args.format)
+    targets = (Landing(spark, path, "messages") for path in (args.admitted, args.refused))
+    devices = read(spark, args.devices, "devices")
+    finish(start_admission(messages, devices, *targets, Run(args.checkpoint, args.every)))
+
+
+def _deadline(spark: SparkSession, args: Namespace) -> None:
+    """Emit each device-time window once, and divert the reports that miss it."""
+    reports = follow(spark, args.source, "telemetry", args.format)
+    run = Run(args.checkpoint, args.every)
+    finish(windows.start_deadline_windows(reports, args.table, run, args.late))
+
+
+def _tamper(spark: SparkSession, args: Namespace) -> None:
+    """Match cargo alarms with the disconnects that follow them."""
+    reports = follow(spark, args.reports, "telemetry", args.format)
+    events = follow(spark, args.events, "connection_events", args.format)
+    finish(alerts.start_tamper_watch(reports, events, args.table, Run(args.checkpoint, args.every)))
+
+
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Check reports posted over HTTP and land the good ones as messages."""
     requests = read(spark, args.requests, "api_requests")
@@ -124,6 +148,19 @@ def _registry(spark: SparkSession, args: Namespace) -> None:
     _REGISTRIES[args.kind](read(spark, args.seed, args.kind), changes, args.table)
 
 
+def _routes(spark: SparkSession, args: Namespace) -> None:
+    """Resolve and check route plans, and store the good ones with their segments."""
+    replies = read(spark, args.addresses, "geocode_replies")
+    plans = read(spark, args.plans, "route_plans")
+    routes.store_routes(plans, replies, args.table, args.quarantine)
+
+
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Condense recorded GPS samples into device reports."""
+    samples = read(spark, args.samples, "gps_samples")
+    routes.store_reports(samples, read(spark, args.devices, "devices"), args.table, args.period_ms)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Store reports by day and device bucket, replacing the days that they cover."""
     storage.archive(read(spark, args.source, "telemetry"), args.table)
@@ -217,12 +254,19 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="reject envelopes with unknown keys")
 
     command(_watch, "source", "table", like=streams).add_argument("job", choices=_WATCHERS)
+    command(_admit, "source", "devices", "admitted", "refused", like=streams)
+    command(_deadline, "source", "table", "late", like=streams)
+    command(_tamper, "reports", "events", "table", like=streams)
     command(_relay, "requests", "devices", "landing", "refused")
     command(_ingress, "messages", "requests", "devices", "tables")
     command(_backfill, "messages", "archive", "raw")
     command(_registry, "seed", "changes", "table").add_argument("kind", choices=_REGISTRIES)
+    command(_routes, "plans", "addresses", "table", "quarantine")
     command(_archive, "source", "table")
 
+    sub = command(_reports, "samples", "devices", "table")
+    sub.add_argument("--period-ms", type=int, default=PUBLISH_PERIOD_MS)
+
     sub = command(_retention, "table")
     sub.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     sub.add_argument("--days", type=float, default=storage.RETENTION.days)

@@ -90,11 +90,17 @@ def is_object(doc: Column, path: str = "$") -> Column:
     return F.try_variant_get(doc, path, "struct<>").isNotNull()
 
 
-def zero_numbers(text: Column | str) -> Column:
-    """JSON text with its members' numbers set to 0. Keys, types and validity stay as they are."""
-    # A quote that follows a letter or digit always closes a string, so strings are never touched.
-    member_number = r'(?<=\w"): ?-?(?:0|[1-9]\d*)(?:\.\d+)?(?=[,}\s])'
-    return F.regexp_replace(text, member_number, ":0")
+def blank_values(text: Column | str) -> Column:
+    """JSON text with its members' numbers set to 0 and their plain strings emptied.
+
+    Keys, types and validity stay as they are: a quote that follows a letter or digit always closes
+    a string, so the patterns can only match right after a key.
+    """
+    after_key = r'":(?<=\w":) ?'
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?=[,}\s])"
+    plain_string = r'"[^"\\\x00-\x1f]*"'
+    zeroed = F.regexp_replace(text, after_key + number, '":0')
+    return F.regexp_replace(zeroed, after_key + plain_string, '":""')
 
 
 def json_type(value: Column) -> Column:

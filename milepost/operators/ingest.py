@@ -130,7 +130,7 @@ def first_per_second(
     """The first row of each device and ``ts``, with ``n_rows``, the number that competed."""
     first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
     return (
-        rows.groupBy("dev_id", "ts")
+        rows.groupBy("ts", "dev_id")
         .agg(first, F.count("*").alias("n_rows"))
         .select("dev_id", "ts", "first.*", "n_rows")
     )

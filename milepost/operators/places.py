@@ -1,5 +1,6 @@
 """Where vehicles are: heat maps, visits, stopping places and who is near whom."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +15,12 @@ from milepost.operators.summaries import WINDOW_SECONDS
 from milepost.scale.components import connected_components
 from milepost.scale.intervals import IntervalIndex
 from milepost.scale.joins import join_skewed
-from milepost.scale.proximity import within_distance
+from milepost.scale.proximity import with_cell, within_distance
 from milepost.scale.timeline import following, previous
 from milepost.session import checkpoint
 
-# The nearest vehicles are sought within these shares of the radius before all of it.
-_INNER_RINGS = (1 / 25, 1 / 5)
+# Each ring of the search for the nearest vehicles is this many times as wide as the one before.
+_RING_GROWTH = 4
 
 
 def located(telemetry: DataFrame) -> DataFrame:
@@ -102,13 +103,18 @@ def encounters(
 
 
 def nearest_vehicles(
-    telemetry: DataFrame, k: int = 3, radius_km: float = 5.0, max_age_seconds: int = DAY
+    telemetry: DataFrame,
+    k: int = 3,
+    radius_km: float = 5.0,
+    max_age_seconds: int = DAY,
+    crowd: int = 200,
 ) -> DataFrame:
     """For each cargo alarm, the ``k`` nearest other vehicles by their last known positions.
 
     A report stands for its vehicle until the next one, or until it is too old. That makes this a
-    join of instants with intervals, within a distance. The search widens ring by ring, and only
-    alarms that still lack neighbours go on, so a crowded town is settled at close range.
+    join of instants with intervals, within a distance. If some area sees more than ``crowd``
+    vehicles, the search starts close by and widens ring by ring. Only alarms that still lack
+    neighbours go on, so a crowded town is settled at close range.
     """
     reports = located(telemetry)
     now = F.unix_micros("ts")
@@ -146,8 +152,8 @@ def nearest_vehicles(
         )
 
     unsettled, found = alarms.select("scene").distinct(), []
-    for share in _INNER_RINGS:
-        near = checkpoint(neighbours(unsettled, share * radius_km))
+    for reach_km in _inner_rings(sightings, radius_km, crowd):
+        near = checkpoint(neighbours(unsettled, reach_km))
         settled = near.where(F.col("place") == k).select("scene")
         found.append(near.join(settled, "scene", "semi"))
         unsettled = unsettled.join(settled, "scene", "anti")
@@ -187,5 +193,13 @@ def stop_clusters(
     )
 
 
+def _inner_rings(sightings: DataFrame, radius_km: float, crowd: int) -> list[float]:
+    """Rising radii below ``radius_km``: the more vehicles the busiest area sees, the more rings."""
+    areas = with_cell(sightings, F.col("pos"), radius_km).groupBy("cell")
+    busiest = areas.agg(F.approx_count_distinct("dev_id").alias("n")).agg(F.max("n")).first()[0]
+    rings = math.ceil(math.log((busiest or 1) / crowd, _RING_GROWTH))
+    return [radius_km / _RING_GROWTH**ring for ring in range(rings, 0, -1)]
+
+
 def _map_cell(cells_per_degree: int) -> Column:
     return point(*(F.floor(F.col(f"pos.{axis}") * cells_per_degree) for axis in ("lat", "lon")))

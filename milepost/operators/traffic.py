@@ -47,8 +47,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
         return F.concat(F.array(field(entry["key"], entry["value"])), or_no_items(inner))
 
-    # Apart from their numbers, a topic's messages are mostly alike. Each kind is parsed once.
-    kinds = messages.groupBy("topic", documents.zero_numbers("payload").alias("specimen")).agg(
+    # Apart from their values, a topic's messages are mostly alike. Each kind is parsed once.
+    kinds = messages.groupBy("topic", documents.blank_values("payload").alias("specimen")).agg(
         F.count("*").alias("n"), F.min("seq").alias("seq")
     )
     top_level = F.map_entries(documents.members(F.col("doc")))

@@ -1,65 +1,63 @@
-"""Exact least-cost paths for many origin and destination pairs.
+"""Exact least-cost paths for many origin and destination pairs in a road network.
 
-A fleet's road network falls into separate areas. Areas whose counted size fits into a task are
-searched with Dijkstra's algorithm, their origins dealt out over many tasks. Larger areas are
-never gathered: their costs are relaxed with joins, frontier by frontier, until nothing improves.
+Most trips are short compared with the network. So origins are grouped by map tile, and a task
+searches only the links of that tile and the eight around it. An answer is final if the search
+finds it before it first steps outside those tiles, because every way through the outside costs
+more. The other pairs are tried again with larger tiles.
+
+A neighbourhood is handed to a task only after its links have been counted. Where there are too
+many, the costs are instead relaxed with joins, frontier by frontier, until nothing improves.
 """
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import product
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.scale.components import connected_components
+from milepost.functions.geo import point
+from milepost.functions.nulls import or_zero
+from milepost.scale.joins import join_skewed
 from milepost.session import checkpoint
 
-MAX_AREA_LINKS = 200_000
+MAX_TASK_LINKS = 500_000
 
+# Tile sides as powers of two. In millionths of a degree the first is about 15 km, and nine of the
+# last hold every possible node.
+_TILE_BITS = range(17, 64, 2)
 _PAIRS_PER_TASK = 256
+
 _NODE = "struct<lat bigint, lon bigint>"
+_OUTCOME = f"origin {_NODE}, destination {_NODE}, cost double, outcome string"
+_SETTLED, _TOO_NARROW, _TOO_CROWDED = "settled", "too narrow", "too crowded"
 
 
 def least_costs(
-    links: DataFrame, pairs: DataFrame, max_area_links: int = MAX_AREA_LINKS
+    links: DataFrame, pairs: DataFrame, max_task_links: int = MAX_TASK_LINKS
 ) -> DataFrame:
     """The least ``cost`` for each distinct ``origin`` and ``destination`` that has a path.
 
-    ``links`` holds one-way links from ``a`` to ``b`` with a positive ``cost``. Nodes are
-    ``struct<lat bigint, lon bigint>``. A node is at cost 0 from itself.
+    ``links`` holds one-way links from ``a`` to ``b`` with a positive ``cost``. Nodes are points in
+    millionths of a degree. A node is at cost 0 from itself.
     """
     links = checkpoint(links.groupBy("a", "b").agg(F.min("cost").alias("cost")))
-    pairs = pairs.select("origin", "destination").distinct()
-    in_place = pairs.where("origin = destination").withColumn("cost", F.lit(0.0))
-
-    areas = connected_components(links)
-    links = links.join(areas.withColumnRenamed("node", "a"), "a")
-    pairs = checkpoint(
-        pairs.where("origin != destination").join(
-            areas.withColumnRenamed("node", "origin"), "origin"
-        )
-    )
-    sizes = checkpoint(
-        links.select("component", F.lit(True).alias("is_link"))
-        .unionByName(pairs.select("component", F.lit(False).alias("is_link")))
-        .groupBy("component")
-        .agg(
-            (F.count_if("is_link") <= max_area_links).alias("fits"),
-            F.ceil(F.count_if(~F.col("is_link")) / _PAIRS_PER_TASK).alias("shares"),
-        )
-        .where("shares > 0")
-    )
+    outcome = F.col("outcome")
+    unsettled, searches = pairs.select("origin", "destination").distinct(), []
+    for bits in _TILE_BITS:
+        searches.append(checkpoint(_search_by_tile(links, unsettled, bits, max_task_links)))
+        unsettled = searches[-1].where(outcome == _TOO_NARROW).select("origin", "destination")
+        if unsettled.isEmpty():
+            break
 
-    costs = in_place.unionByName(_search_in_tasks(links, pairs, sizes.where("fits")))
-    large = sizes.where("not fits")
-    if large.isEmpty():
-        return costs
-    large_links = checkpoint(links.join(large, "component", "semi").drop("component"))
-    large_pairs = checkpoint(pairs.join(large, "component", "semi").drop("component"))
-    return costs.unionByName(_relax_with_joins(large_links, large_pairs))
+    searched = reduce(DataFrame.unionByName, searches)
+    costs = searched.where("cost is not null").drop("outcome")
+    crowded = searched.where(outcome == _TOO_CROWDED).select("origin", "destination")
+    return costs if crowded.isEmpty() else costs.unionByName(_relax_with_joins(links, crowded))
 
 
 def nearest_first(exits: Mapping[Any, list[tuple[Any, float]]], origin: Any) -> Iterator[tuple]:
@@ -75,49 +73,63 @@ def nearest_first(exits: Mapping[Any, list[tuple[Any, float]]], origin: Any) ->
                     heapq.heappush(queue, (cost + step, neighbour))
 
 
-def _search_in_tasks(links: DataFrame, pairs: DataFrame, areas: DataFrame) -> DataFrame:
-    asked = pairs.join(areas, "component").select(
-        F.col("component").alias("area"),
-        F.pmod(F.xxhash64("origin"), "shares").alias("share"),
-        "origin",
-        "destination",
+def _search_by_tile(links: DataFrame, pairs: DataFrame, bits: int, max_links: int) -> DataFrame:
+    def tile_of(node: str) -> Column:
+        return point(*(F.shiftright(f"{node}.{axis}", bits) for axis in ("lat", "lon")))
+
+    lat, lon = F.col("tile.lat"), F.col("tile.lon")
+    nine = F.array(*(point(lat + up, lon + right) for up, right in product((-1, 0, 1), repeat=2)))
+    pairs = pairs.withColumn("tile", tile_of("origin"))
+    nearby = links.withColumn("tile", tile_of("a")).withColumn("tile", F.explode(nine))
+
+    # The origins of a busy tile are shared out among several tasks.
+    tiles = checkpoint(
+        pairs.groupBy("tile")
+        .agg(F.ceil(F.count("*") / _PAIRS_PER_TASK).alias("shares"))
+        .join(nearby.groupBy("tile").count(), "tile", "left")
+        .select("tile", "shares", (or_zero("count") <= max_links).alias("fits"))
+    )
+    pairs = join_skewed(pairs, tiles, "tile")
+    share = F.pmod(F.xxhash64("origin"), "shares").alias("share")
+    asked = pairs.where("fits").select("tile", share, "origin", "destination")
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    roads = join_skewed(nearby, tiles.where("fits"), "tile").select(
+        "tile", every_share, "a", "b", "cost"
     )
-    roads = links.join(areas, "component").select(
-        F.col("component").alias("area"),
-        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-        "a",
-        "b",
-        "cost",
+    searched = (
+        asked.groupBy("tile", "share")
+        .cogroup(roads.groupBy("tile", "share"))
+        .applyInArrow(lambda some_pairs, around: _search(some_pairs, around, bits), _OUTCOME)
     )
-    return (
-        asked.groupBy("area", "share")
-        .cogroup(roads.groupBy("area", "share"))
-        .applyInArrow(_answer, f"origin {_NODE}, destination {_NODE}, cost double")
-        .where(F.col("cost").isNotNull())
+    crowded = pairs.where("not fits").select(
+        "origin", "destination", F.lit(_TOO_CROWDED).alias("outcome")
     )
+    return searched.unionByName(crowded, allowMissingColumns=True)
 
 
-def _answer(asked: pa.Table, roads: pa.Table) -> pa.Table:
-    exits = defaultdict(list)
+def _search(asked: pa.Table, roads: pa.Table, bits: int) -> pa.Table:
+    exits, wanted = defaultdict(list), defaultdict(set)
     for a, b, cost in zip(_nodes(roads["a"]), _nodes(roads["b"]), roads["cost"].to_pylist()):
         exits[a].append((b, cost))
-    pairs = list(zip(_nodes(asked["origin"]), _nodes(asked["destination"])))
-    wanted = defaultdict(set)
-    for origin, destination in pairs:
+    for origin, destination in zip(_nodes(asked["origin"]), _nodes(asked["destination"])):
         wanted[origin].add(destination)
 
-    found = {}
+    results = []
     for origin, destinations in wanted.items():
+        outcome = _SETTLED
         for node, cost in nearest_first(exits, origin):
             if node in destinations:
                 destinations.remove(node)
-                found[origin, node] = cost
-            if not destinations:
+                results.append((origin, node, cost, _SETTLED))
+            if any(abs((here >> bits) - (home >> bits)) > 1 for here, home in zip(node, origin)):
+                outcome = _TOO_NARROW
+            if outcome == _TOO_NARROW or not destinations:
                 break
+        results += [(origin, unreached, None, outcome) for unreached in destinations]
 
     node_type = pa.struct({"lat": pa.int64(), "lon": pa.int64()})
-    ends = {end: asked[end].cast(node_type) for end in ("origin", "destination")}
-    return pa.table({**ends, "cost": pa.array([found.get(pair) for pair in pairs], pa.float64())})
+    fields = {"origin": node_type, "destination": node_type, "cost": "double", "outcome": "string"}
+    return pa.Table.from_struct_array(pa.array(results, pa.struct(fields)))
 
 
 def _nodes(column: pa.ChunkedArray) -> list[tuple[int, int]]:

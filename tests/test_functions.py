@@ -144,8 +144,10 @@ def test_both_readers_accept_exactly_one_json_value(spark):
     assert dict(typed.select("t", "fields.a").collect()) == expected
 
 
-def test_zeroing_numbers_leaves_keys_strings_and_faults_alone(evaluate):
-    tricky = json.dumps({":5,": 'k":7,', "n": -1.25}, separators=(",", ":"))
-    assert evaluate(
-        documents.zero_numbers(F.lit(tricky)), documents.zero_numbers(F.lit('{"a":01,"b":1.}'))
-    ) == [tricky.replace("-1.25", "0"), '{"a":01,"b":1.}']
+def test_blanking_values_leaves_keys_and_faults_alone(evaluate):
+    tricky = json.dumps({":5,": 'k":7,', ":": "x", "n": -1.25, "s": "on"}, separators=(",", ":"))
+    faulty = '{"a":01,"b":1.,"c":"\t"}'
+    assert evaluate(*(documents.blank_values(F.lit(text)) for text in (tricky, faulty))) == [
+        tricky.replace("-1.25", "0").replace("on", ""),
+        faulty,
+    ]

@@ -178,26 +178,28 @@ def test_components_of_scattered_chains_and_a_hub(spark):
     assert found == sorted(map(sorted, [*chains, hub, [loner]]))
 
 
-@pytest.mark.parametrize("max_area_links", [5, 1_000], ids=["joins", "tasks"])
-def test_least_costs_match_floyd_warshall(spark, max_area_links):
+@pytest.mark.parametrize("max_task_links", [0, 20, 1_000], ids=["joins", "both", "tasks"])
+def test_least_costs_match_floyd_warshall(spark, max_task_links):
     rng = random.Random(6)
     links = [(*rng.sample(range(14), 2), float(rng.randrange(1, 30))) for _ in range(34)]
-    links += [(14, 15, 2.0), (15, 16, 3.0), (14, 16, 9.0)]
+    # The quickest way between two neighbours leads through a node that lies far off.
+    links += [(14, 16, 2.0), (16, 15, 3.0), (14, 15, 9.0)]
+    nodes = [(number, (number - 7) * 90_000 if number != 16 else -9**8) for number in range(18)]
     costs = np.where(np.eye(18), 0, np.inf)
     for a, b, cost in links:
         costs[a, b] = min(costs[a, b], cost)
     for via in range(18):
         costs = np.minimum(costs, costs[:, [via]] + costs[via])
 
-    pairs = sorted(rng.sample(list(product(range(18), repeat=2)), 60) + [(14, 16), (17, 17)])
+    pairs = rng.sample(list(product(range(18), repeat=2)), 60) + [(14, 15), (17, 17)]
     found = least_costs(
         spark.createDataFrame(
-            [((a, 0), (b, 0), cost) for a, b, cost in links], f"a {NODE}, b {NODE}, cost double"
+            [(nodes[a], nodes[b], cost) for a, b, cost in links], f"a {NODE}, b {NODE}, cost double"
         ),
         spark.createDataFrame(
-            [((a, 0), (b, 0)) for a, b in pairs], f"origin {NODE}, destination {NODE}"
+            [(nodes[a], nodes[b]) for a, b in pairs], f"origin {NODE}, destination {NODE}"
         ),
-        max_area_links,
+        max_task_links,
     )
     expected = sorted({(a, b, costs[a, b]) for a, b in pairs if costs[a, b] < np.inf})
     assert values(found, "origin.lat", "destination.lat", "cost") == expected
