@@ -158,7 +158,7 @@ def apply_per_window(
     rows = reports.withColumn("ts_unix", window_end("ts", seconds))
     timeline = Timeline(rows, key, order) if condense else None
     if timeline and timeline.is_split:
-        oversized = timeline.sliced(rows.where(timeline.is_hot()))
+        oversized = timeline.sliced(rows.where(timeline.is_hot))
         condensed = map_groups(
             oversized,
             [timeline.slice],
@@ -166,7 +166,7 @@ def apply_per_window(
             lambda stretches: pd.concat([condense(stretch) for _, stretch in stretches]),
             oversized.schema,
         )
-        rows = rows.where(~timeline.is_hot()).unionByName(condensed.drop(timeline.slice))
+        rows = rows.where(~timeline.is_hot).unionByName(condensed.drop(timeline.slice))
 
     result = StructType.fromDDL(f"dev_id string, ts_unix bigint, {schema}")
     names = result.fieldNames()

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from milepost.functions import documents
 from milepost.functions.clock import seconds_between, utc_day
+from milepost.functions.evaluation import once
 from milepost.functions.nulls import or_no_items, or_zero
 from milepost.functions.topics import matches_filter
 from milepost.operators.summaries import LATENESS_SECONDS
+from milepost.scale.joins import join_skewed
 from milepost.scale.quantiles import quantile, ranked
 from milepost.scale.timeline import Timeline, max_before
+from milepost.session import checkpoint
 
 
 def subscription_traffic(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
@@ -47,15 +50,18 @@ def field_census(messages: DataFrame) -> DataFrame:
         )
         return F.concat(F.array(field(entry["key"], entry["value"])), or_no_items(inner))
 
-    # Apart from their values, a topic's messages are mostly alike. Each kind is parsed once.
-    kinds = messages.groupBy("topic", documents.blank_values("payload").alias("specimen")).agg(
-        F.count("*").alias("n"), F.min("seq").alias("seq")
+    # Apart from their values, messages are mostly alike. Each kind is parsed once.
+    kinds = checkpoint(
+        messages.groupBy("topic", documents.blank_values("payload").alias("specimen")).agg(
+            F.count("*").alias("n"), F.min("seq").alias("seq")
+        )
     )
     top_level = F.map_entries(documents.members(F.col("doc")))
     fields = F.array_distinct(F.flatten(F.transform(top_level, with_its_members)))
+    specimens = documents.with_document(kinds.select("specimen").distinct(), "specimen")
     return (
-        documents.with_document(kinds, "specimen")
-        .select("topic", "n", "seq", F.inline(fields))
+        join_skewed(kinds, specimens.select("specimen", once(fields).alias("fields")), "specimen")
+        .select("topic", "n", "seq", F.inline("fields"))
         .groupBy("path", "json_type")
         .agg(
             F.sum("n").alias("n_messages"),

@@ -9,6 +9,7 @@ even a stuck clock is split. The sample only balances the work: results are exac
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -118,6 +119,7 @@ class Timeline:
         """Whether some key is cut into several slices."""
         return bool(self._cut_keys)
 
+    @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key is one of those that are cut."""
         return self.key_hash.isin(set(self._cut_keys))
@@ -133,7 +135,7 @@ class Timeline:
             return rows.withColumn(self.slice, F.lit(0))
         # A binary search among the cuts, one projection per stride so that it compiles.
         passed, position = F.col("_passed"), F.col("_position")
-        rows = rows.withColumns({"_passed": F.when(self.is_hot(), 0), "_position": self._position})
+        rows = rows.withColumns({"_passed": F.when(self.is_hot, 0), "_position": self._position})
         for bit in reversed(range(len(self._cut_keys).bit_length())):
             beyond = F.get(self._cuts, passed + ((1 << bit) - 1)) <= position
             rows = rows.withColumn("_passed", F.when(beyond, passed + (1 << bit)).otherwise(passed))
@@ -162,7 +164,7 @@ class Timeline:
         over_slices = Window.partitionBy(*self.keys).orderBy(self.slice)
         received = F.struct(*(s.across(F.col(n), over_slices).alias(n) for n, s in scans.items()))
         handover = (
-            sliced.where(self.is_hot())
+            sliced.where(self.is_hot)
             .groupBy(self.slice, *self.keys)
             .agg(*(s.summary(s.value, position).alias(n) for n, s in scans.items()))
             .select(self.slice, received.alias("_received"))
