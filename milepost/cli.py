@@ -85,8 +85,9 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
         Run(args.checkpoint, args.every),
         args.topic_pattern,
         args.window_seconds,
-        order=order,
-        strict=args.strict,
+        args.lateness_seconds,
+        order,
+        args.strict,
     )
     finish(query)
 
@@ -251,6 +252,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--jdbc-url", help="upsert into this database; --table is then a table name")
     sub.add_argument("--topic-pattern", default=STREAM_TOPICS)
     sub.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
+    sub.add_argument("--lateness-seconds", type=int, default=windows.SOURCE_DISORDER_SECONDS)
     sub.add_argument("--strict", action="store_true", help="reject envelopes with unknown keys")
 
     command(_watch, "source", "table", like=streams).add_argument("job", choices=_WATCHERS)

@@ -8,6 +8,8 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
+EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def floor_epoch(ts: Column | str, seconds: int) -> Column:
     """Epoch second at which the epoch-aligned period holding ``ts`` starts."""

@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import EXACT_TIME_FORMAT
 from milepost.operators import connectivity, registry, summaries
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": EXACT_TIME_FORMAT,
 }
 
 

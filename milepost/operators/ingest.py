@@ -11,14 +11,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions import documents
 from milepost.functions.clock import rfc3339
-from milepost.functions.evaluation import once
 from milepost.functions.nulls import is_true, or_empty
 from milepost.functions.topics import DEVICE_TOPICS, device_topic, matches_filter, stream_topic
 from milepost.functions.vehicle import UNKNOWN_DEVICE
+from milepost.scale.evaluation import computed_once
 from milepost.scale.joins import join_skewed
 from milepost.schemas import PAYLOAD
+from milepost.sources import documents
 
 # 9999-12-31 23:59:59 UTC, the last second that RFC 3339 can spell.
 LAST_EPOCH_SECOND = 253_402_300_799
@@ -107,7 +107,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         screen_messages(messages, schema=documents.texts_as_variants(PAYLOAD))
         .withColumns(report_columns("fields"))
-        .withColumn("reason", once(F.coalesce("reason", report_fault())))
+        .transform(computed_once, "reason", F.coalesce("reason", report_fault()))
         .drop("fields")
     )
 

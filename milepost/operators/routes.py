@@ -6,9 +6,7 @@ A trip has one plan and a plan is one reply, so the work per trip is bounded by
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions import documents
 from milepost.functions.clock import HOUR
-from milepost.functions.evaluation import once
 from milepost.functions.geo import (
     first_point,
     haversine_km,
@@ -22,9 +20,11 @@ from milepost.functions.geo import (
 )
 from milepost.functions.nulls import or_no_items, or_zero
 from milepost.functions.vehicle import is_stop_maneuver, segment_speed
+from milepost.scale.evaluation import computed_once
 from milepost.scale.joins import join_skewed
 from milepost.schemas import ROUTER_REPLY
 from milepost.session import shuffle_partitions
+from milepost.sources import documents
 
 DEFAULT_SPEED_KMH = 60.0
 
@@ -115,7 +115,7 @@ def with_segments(plans: DataFrame) -> DataFrame:
     )
     return (
         documents.with_fields(plans, "body", ROUTER_REPLY)
-        .withColumn("segments", once(segments))
+        .transform(computed_once, "segments", segments)
         .drop("body", "fields", "well_formed")
     )
 

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.evaluation import once
 from milepost.functions.geo import METRES_PER_DEGREE, is_complete
 from milepost.operators.routes import edges_of, with_segments
 from milepost.operators.traces import HAS_POSITION, along_trips
+from milepost.scale.evaluation import computed_once
 from milepost.scale.groups import Group, map_groups
 from milepost.scale.joins import join_skewed
 from milepost.scale.timeline import first_of_key, running_sum
@@ -64,7 +64,8 @@ def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
     )
     routes = (
         with_segments(plans)
-        .select("trip_id", once(F.flatten(corners)).alias("edges"))
+        .transform(computed_once, "edges", F.flatten(corners))
+        .select("trip_id", "edges")
         .where(F.size("edges") > 0)
     )
     return join_skewed(blocks, routes, "trip_id").mapInArrow(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.functions import documents
 from milepost.functions.clock import window_end
 from milepost.functions.geo import route_hash
 from milepost.functions.nulls import is_true, or_zero
@@ -18,6 +17,7 @@ from milepost.operators.ingest import REQUIRED_COLUMNS
 from milepost.scale.groups import Group, map_groups
 from milepost.scale.timeline import Timeline
 from milepost.schemas import SUMMARY_FIELDS
+from milepost.sources import documents
 
 WINDOW_SECONDS = 10
 LATENESS_SECONDS = 5

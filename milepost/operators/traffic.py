@@ -6,9 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions import documents
 from milepost.functions.clock import seconds_between, utc_day
-from milepost.functions.evaluation import once
 from milepost.functions.nulls import or_no_items, or_zero
 from milepost.functions.topics import matches_filter
 from milepost.operators.summaries import LATENESS_SECONDS
@@ -16,6 +14,7 @@ from milepost.scale.joins import join_skewed
 from milepost.scale.quantiles import quantile, ranked
 from milepost.scale.timeline import Timeline, max_before
 from milepost.session import checkpoint
+from milepost.sources import documents
 
 
 def subscription_traffic(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
@@ -60,8 +59,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     fields = F.array_distinct(F.flatten(F.transform(top_level, with_its_members)))
     specimens = documents.with_document(kinds.select("specimen").distinct(), "specimen")
     return (
-        join_skewed(kinds, specimens.select("specimen", once(fields).alias("fields")), "specimen")
-        .select("topic", "n", "seq", F.inline("fields"))
+        join_skewed(kinds, specimens.select("specimen", fields.alias("fields")), "specimen")
+        .select("topic", "n", "seq", F.inline_outer("fields"))
+        .where("path is not null")
         .groupBy("path", "json_type")
         .agg(
             F.sum("n").alias("n_messages"),

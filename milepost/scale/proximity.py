@@ -64,7 +64,7 @@ def _with_axes(rows: DataFrame, place: Column, radius_km: float) -> DataFrame:
     scale = EARTH_RADIUS_KM / _cell_km(radius_km)
     lat, lon = F.radians(place["lat"]), F.radians(place["lon"])
     unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return rows.withColumns({axis: scale * value for axis, value in zip(_AXES, unit)})
+    return rows.select(*((scale * value).alias(axis) for axis, value in zip(_AXES, unit)), "*")
 
 
 def _pack(x: Column, y: Column, z: Column) -> Column:

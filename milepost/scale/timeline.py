@@ -15,8 +15,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.evaluation import once
+from milepost.functions.clock import EXACT_TIME_FORMAT
 from milepost.functions.nulls import or_zero
+from milepost.scale.evaluation import computed_once
 from milepost.session import checkpoint, shuffle_partitions
 
 # Session setting: keys with fewer rows than this are not worth splitting.
@@ -29,6 +30,7 @@ _SAMPLES_PER_SLICE = 12
 _SLICES_PER_TASK = 4
 _LARGE_SLICE_ROWS = 2_000_000
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": EXACT_TIME_FORMAT}
 _TIMELINE_NUMBERS = count()
 _START = Window.unboundedPreceding
 _END = Window.unboundedFollowing
@@ -141,7 +143,7 @@ class Timeline:
             rows = rows.withColumn("_passed", F.when(beyond, passed + (1 << bit)).otherwise(passed))
         after_own_cut = F.get(self._cuts, passed - 1)["_key"] == position["_key"]
         number = or_zero(2 * passed + F.when(after_own_cut, 0).otherwise(1))
-        return rows.withColumn(self.slice, once(number)).drop("_passed", "_position")
+        return computed_once(rows, self.slice, number).drop("_passed", "_position")
 
     def receive(self, sliced: DataFrame, handover: DataFrame) -> DataFrame:
         """Join one row per slice of a hot key to that slice's rows.
@@ -206,8 +208,9 @@ class Timeline:
             "sample",
             lambda row, i: (i % step == 0) & (F.get("sample", i - step)["_key"] == row["_key"]),
         )
-        text, hashes = sample.select(F.to_json(cuts), cuts["_key"]).first()
-        return F.sort_array(F.from_json(F.lit(text), sample.schema["sample"].dataType)), hashes
+        text, hashes = sample.select(F.to_json(cuts, _EXACT_TIMES), cuts["_key"]).first()
+        constant = F.from_json(F.lit(text), sample.schema["sample"].dataType, _EXACT_TIMES)
+        return F.sort_array(constant), hashes
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

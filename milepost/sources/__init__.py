@@ -1 +1 @@
-"""Readers and writers: landed files, stored tables, Kafka and SQL databases."""
+"""Readers and writers: landed files, JSON text, stored tables, Kafka and SQL databases."""

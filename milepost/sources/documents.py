@@ -10,8 +10,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.evaluation import once
 from milepost.functions.nulls import is_true
+from milepost.scale.evaluation import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,8 +31,8 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     This is for documents whose keys are not known beforehand; :func:`with_fields` is faster.
     """
     _let_last_key_count(rows)
-    parsed = rows.withColumn("doc", once(_sealed(text)))
-    return parsed.withColumn("doc", once(_unsealed(F.col("doc"), text)))
+    parsed = computed_once(rows, "doc", _sealed(text))
+    return computed_once(parsed, "doc", _unsealed(F.col("doc"), text))
 
 
 def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
@@ -43,7 +43,8 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     strings, pass the schema through :func:`texts_as_variants` and read them with :func:`as_text`.
     """
     _let_last_key_count(rows)
-    # As in with_document, the text must stand alone between two copies of its own hash.
+    # The text goes into a list between two copies of its own hash, which no text can contain.
+    # Both are found in their places only if the text is a single value.
     seal = F.xxhash64(text)
     mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
@@ -58,8 +59,8 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     second_opinion = is_object(_unsealed(_sealed(text), text))
     well_formed = F.when(F.col("_parsed._doubt").isNull(), alone).otherwise(second_opinion)
     return (
-        rows.withColumn("_parsed", once(parsed))
-        .withColumn("well_formed", once(is_true(well_formed)))
+        computed_once(rows, "_parsed", parsed)
+        .transform(computed_once, "well_formed", is_true(well_formed))
         .withColumn("fields", F.when(F.col("well_formed"), F.get(items, 1)))
         .drop("_parsed")
     )

@@ -12,7 +12,7 @@ that overlap, the later fails and leaves the table as it was.
 """
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -27,9 +27,11 @@ from milepost.sources.files import Folder
 
 DEVICE_BUCKETS = 16
 
+_WRITE = "write={:010d}"
 _MANIFEST = "_manifests/{:010d}.json"
-# A day that has gathered this many writes is rewritten as one.
+# A day that has gathered this many writes is compacted.
 _COMPACT_AT = 64
+_COMPACTED = "-compacted"
 # The manifest entry of a table that is not divided by day.
 _WHOLE = "all"
 # Unlike Spark's default, this encoding has row-group statistics, so time filters skip data.
@@ -138,8 +140,9 @@ class Table:
         wanted = set(manifest.writes)
         if days is not None:
             wanted &= {str(day) for day in days}
-        revised = wanted.intersection(manifest.revised)
-        rows = self._scan(manifest, wanted - revised).withColumn("first_write", F.col("write"))
+        revised = {day: manifest.writes[day] for day in wanted & set(manifest.revised)}
+        plain = {day: manifest.writes[day] for day in wanted - revised.keys()}
+        rows = self._scan(manifest, plain).withColumn("first_write", F.col("write"))
         if revised:
             rows = rows.unionByName(self._latest(self._scan(manifest, revised)))
         if merge_result:
@@ -156,30 +159,31 @@ class Table:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows without looking at their keys."""
-        self._write(rows, step)
+        self._write(self._manifest(), rows, step)
 
     def append_new(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows whose key is not stored yet."""
-        if self.has(step):
-            return
-        if self.exists():
+        manifest = self._manifest()
+        if manifest.writes:
             stored = self.matching(rows)
             rows = rows.join(stored, list(self.layout.key), "anti").select(*rows.columns)
-        self._write(rows, step)
+        self._write(manifest, rows, step)
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows, one per key, in place of stored rows with the same key."""
         if not self.layout.key:
             raise ValueError(f"the table at {self.path} has no key to upsert on")
-        self._write(rows, step, revise=True)
+        self._write(self._manifest(), rows, step, revises=True)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace the days that ``rows`` touch, or everything if the table has no days."""
-        self._write(rows, step, replace=True)
+        self._write(self._manifest(), rows, step, replaces=lambda write: True)
 
-    def compact(self, days: Collection[date] | None = None) -> None:
-        """Rewrite days as a single write each, so that reading them needs no merge."""
-        self.replace(self.read(days))
+    def compact(self) -> None:
+        """Rewrite each day as a single write, so that reading it needs no merge."""
+        for day, writes in self._manifest().writes.items():
+            if len(writes) > 1:
+                self._compact(day, entirely=True)
 
     def drop_days(self, days: Iterable[date]) -> None:
         """Take whole days out of the table without rewriting the others."""
@@ -196,20 +200,29 @@ class Table:
         Only folders written through this object are removed. The paths of all others are
         returned, for whoever owns the storage to delete once no reader needs them.
         """
-        in_use = {self._part(w, d) for d, writes in self._manifest().writes.items() for w in writes}
-        stored = [name for name in self._folder.names() if name.startswith("write=")]
+        manifest = self._manifest()
+        in_use = {self._part(w, day) for day, writes in manifest.writes.items() for w in writes}
+        # Later writes may still be under way.
+        upcoming = _WRITE.format(manifest.number + 1)
+        stored = [n for n in self._folder.names() if n.startswith("write=") and n < upcoming]
         if self.layout.time:
             stored = [self._part(write, day) for write in stored for day in self._days_in(write)]
         unused = (name for name in stored if name not in in_use)
         return [f"{self.path}/{name}" for name in unused if not self._folder.remove_own(name)]
 
     def _write(
-        self, rows: DataFrame, step: Step | None, revise: bool = False, replace: bool = False
+        self,
+        manifest: _Manifest,
+        rows: DataFrame,
+        step: Step | None = None,
+        revises: bool = False,
+        replaces: Callable[[str], bool] = lambda write: False,
+        label: str = "",
     ) -> None:
+        """Write rows and publish the successor of ``manifest``; fail if it already has one."""
         if self.has(step):
             return
-        manifest = self._manifest()
-        write = self._folder.new_name(f"write={manifest.number + 1:010d}")
+        write = self._folder.new_name(_WRITE.format(manifest.number + 1) + label)
         divisions = self.layout.divisions()
         if divisions:
             # Rebalancing gathers small days and buckets into few files and splits hot ones.
@@ -221,11 +234,11 @@ class Table:
 
         revised = set(manifest.revised)
         for day in self._days_in(write):
-            earlier = [] if replace else manifest.writes.get(day, [])
+            earlier = [other for other in manifest.writes.get(day, []) if not replaces(other)]
             manifest.writes[day] = [*earlier, write]
             if not earlier:
                 revised.discard(day)
-            elif revise:
+            elif revises:
                 revised.add(day)
         manifest.revised = sorted(revised)
         manifest.schema = rows.schema.jsonValue()
@@ -234,13 +247,25 @@ class Table:
             manifest.steps[step.writer] = step.number
         self._publish(manifest)
 
-        crowded = [day for day, writes in manifest.writes.items() if len(writes) >= _COMPACT_AT]
-        if crowded:
-            self.compact([date.fromisoformat(d) for d in crowded] if self.layout.time else None)
+        for day, writes in manifest.writes.items():
+            if len(writes) >= _COMPACT_AT and writes[-1] == write:
+                self._compact(day)
 
-    def _scan(self, manifest: _Manifest, days: Iterable[str]) -> DataFrame:
+    def _compact(self, day: str, entirely: bool = False) -> None:
+        """Merge a day's recent writes. What was merged before is rewritten only now and then."""
+        manifest = self._manifest()
+        merged = [write for write in manifest.writes[day] if _COMPACTED not in write]
+        if entirely or len(merged) <= _COMPACT_AT // 2:
+            merged = manifest.writes[day]
+        rows = self._scan(manifest, {day: merged})
+        if day in manifest.revised:
+            rows = self._latest(rows)
+        rows = rows.drop("write", "first_write")
+        self._write(manifest, rows, replaces=lambda write: write in merged, label=_COMPACTED)
+
+    def _scan(self, manifest: _Manifest, writes: Mapping[str, list[str]]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add("write", "string")
-        parts = [self._part(write, day) for day in sorted(days) for write in manifest.writes[day]]
+        parts = [self._part(write, day) for day in writes for write in writes[day]]
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)

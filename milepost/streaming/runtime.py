@@ -1,5 +1,6 @@
 """Starting a stream that feeds several outputs, each exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -12,6 +13,9 @@ from milepost.sources.tables import Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_LOG = logging.getLogger(__name__)
+_POLL_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Run:
@@ -102,11 +106,18 @@ def start(
 
 
 def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error.
+
+    Spark drops rows behind a watermark silently; this logs a warning when that happens.
+    """
+    checked: dict[str, int] = {}
     running = [started] if isinstance(started, StreamingQuery) else started
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
+            for query in running:
+                checked[query.id] = _warn_of_dropped_rows(query, after=checked.get(query.id, -1))
+            running = [query for query in running if query not in ended]
     finally:
         for query in running:
             query.stop()
@@ -120,3 +131,13 @@ def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step) -> None:
             output.write(output.select(rows), step)
     finally:
         rows.unpersist()
+
+
+def _warn_of_dropped_rows(query: StreamingQuery, after: int) -> int:
+    """Look at the batches after the given one, and return the number of the last."""
+    for progress in query.recentProgress:
+        if progress.batchId > after and progress.numInputRows:
+            after = progress.batchId
+            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                _LOG.warning("batch %d of query %s dropped rows as too late", after, query.id)
+    return after

@@ -1,12 +1,14 @@
 """Column expressions against values worked out by hand."""
 
 import json
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.functions import clock, documents, geo, topics, vehicle
+from milepost.functions import clock, geo, topics, vehicle
+from milepost.sources import documents
 from tests.rows import HOME_TO_AWAY
 
 
@@ -151,3 +153,33 @@ def test_blanking_values_leaves_keys_and_faults_alone(evaluate):
         tricky.replace("-1.25", "0").replace("on", ""),
         faulty,
     ]
+
+
+def test_randomly_damaged_texts_are_read_as_a_strict_parser_reads_them(spark):
+    rng = random.Random(0)
+    intact = '{"a":1.5,"o":{"b":-20,"x":[1,{"y":null}]},"s":"v\\n","skipped":{"k":"w","t":true}}'
+    texts = set()
+    for _ in range(20_000):
+        letters = list(intact)
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            place = rng.randrange(len(letters) + 1)
+            letters[place : place + rng.randrange(3)] = rng.choice(["", *'{}[]":,\\ \t0e.-+/\''])
+        texts.add("".join(letters))
+
+    def strictly(text: str) -> tuple:
+        try:
+            document = json.loads(text, parse_int=float)
+        except ValueError:
+            return text, False, False, None, None
+        inner, label = document.get("o"), document.get("s")
+        number = inner.get("b") if isinstance(inner, dict) else None
+        typed = zip((number, label), (float, str))
+        return text, True, True, *(v if isinstance(v, kind) else None for v, kind in typed)
+
+    rows = spark.createDataFrame(zip(texts), "t string")
+    rows = documents.with_fields(rows, "t", "a double, o struct<b double>, s variant")
+    rows = documents.with_document(rows.withColumn("blank", documents.blank_values("t")), "blank")
+    read = rows.select(
+        "t", "well_formed", F.isnotnull("doc"), "fields.o.b", documents.as_text(F.col("fields.s"))
+    )
+    assert set(map(tuple, read.collect())) == set(map(strictly, texts))

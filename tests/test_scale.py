@@ -67,7 +67,7 @@ def test_scans_do_not_depend_on_where_keys_are_cut(spark, min_slice_rows):
 
 def test_a_third_of_the_rows_on_one_stuck_clock_is_spread_evenly(spark):
     rows = spark.range(600_000).selectExpr(
-        "if(id % 3 = 0, -1, id % 1000) as key", "timestamp_seconds(0) as ts", "id as seq"
+        "if(id % 3 = 0, -1, id % 1000) as key", "timestamp_micros(1) as ts", "id as seq"
     )
     timeline = Timeline(rows, ["key"], ["ts", "seq"])
     sizes = timeline.sliced(rows).groupBy("key", timeline.slice).count()

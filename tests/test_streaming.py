@@ -122,14 +122,16 @@ def test_the_window_job_keeps_open_windows_through_a_crash(site, published):
     assert site.stored("seq", "reason", table="quarantine") == [(4, "fields")]
 
 
-def test_plain_summaries_count_a_late_report_until_the_window_closes(site):
+def test_plain_summaries_count_a_late_report_until_the_window_closes(site, caplog):
     def job():
         return windows.start_summaries(site.follow(), site.path(), site.run, time="ts")
 
     site.deliver(job, report(1, 1), report(2, 14))
     assert site.stored("ts") == []
     site.deliver(job, report(3, 2), report(4, 15))
+    assert "too late" not in caplog.text
     site.deliver(job, report(5, 3))
+    assert "too late" in caplog.text
     assert site.stored("ts", "payload.count") == [(at(10), 2)]
 
 

@@ -85,6 +85,32 @@ def test_a_day_with_many_writes_is_compacted(table, reports, monkeypatch):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_compaction_spares_what_it_merged_before_until_asked(table, reports, monkeypatch):
+    monkeypatch.setattr(tables, "_COMPACT_AT", 3)
+    for seq in range(5):
+        table.upsert(reports(report(seq, 0, tag=f"tag-{seq}"), report(10 + seq, 10 + seq)))
+    expected = [(4, "tag-0")] + [(seq, "d") for seq in range(10, 15)]
+    assert (values(table.read(), "seq", "tag"), len(table.read().inputFiles())) == (expected, 2)
+    table.compact()
+    assert (values(table.read(), "seq", "tag"), len(table.read().inputFiles())) == (expected, 1)
+
+
+def test_of_two_overlapping_writes_the_later_fails(spark, table, reports, monkeypatch):
+    table.append(reports(report(1, 0)))
+    rival, publish = Table(spark, table.path), Folder.publish_text
+
+    def overtaken(folder: Folder, name: str, text: str) -> None:
+        monkeypatch.undo()
+        assert rival.reclaim() == []
+        rival.append(reports(report(2, 1)))
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", overtaken)
+    with pytest.raises(FileExistsError):
+        table.replace(reports(report(3, 2)))
+    assert values(table.read(), "seq") == [1, 2]
+
+
 def test_a_table_remembers_its_layout_and_schema_even_if_empty(spark, table, reports):
     with pytest.raises(FileNotFoundError):
         Table.existing(spark, table.path)
