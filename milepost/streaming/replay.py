@@ -9,13 +9,14 @@ time, resuming from its checkpoint like a scheduled run would.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from milepost.session import settings, shuffle_partitions, workspace
+from milepost.session import settings, shared_folder, shuffle_partitions, workspace
 from milepost.sources import inputs
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
@@ -27,6 +28,14 @@ _BATCH_ROWS_PER_CORE = 2_000_000
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _MIN_ROWS_PER_TASK = 4_000
 
+# On a mounted disk, Spark's default way of saving progress starts several processes per file.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # Later than any time that a report can carry.
 _END_OF_TIME = 10**12
 
@@ -68,6 +77,8 @@ def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) ->
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
         }
+        if urlparse(shared_folder(spark)).scheme in ("", "file"):
+            conf |= _MOUNTED_DISK_SETTINGS
         with settings(spark, conf):
             started = job(*streams)
         finish(started)
