@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import EXACT_TIME_FORMAT
 from milepost.functions.nulls import or_zero
 from milepost.scale.evaluation import computed_once
-from milepost.session import checkpoint, shuffle_partitions
+from milepost.session import scratch_table, shuffle_partitions
 
 # Session setting: keys with fewer rows than this are not worth splitting.
 MIN_SLICE_ROWS_SETTING = "spark.milepost.minSliceRows"
@@ -182,7 +182,7 @@ class Timeline:
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Use within a long chain of scans, each of which reads its input twice if keys split."""
-        return checkpoint(rows) if self.is_split else rows
+        return scratch_table(rows) if self.is_split else rows
 
     def _choose_cuts(self, like: DataFrame) -> tuple[Column | None, list[int]]:
         """The sorted cuts as a constant list of positions, and the key hash of each."""

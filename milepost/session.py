@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,3 +76,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for large rows of which each reader needs a part."""
+    path = workspace(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
