@@ -161,6 +161,10 @@ def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Tab
     scale = metres_per_degree(np.median(degrees[:, 0]))
     places, roads = degrees * scale, edges * scale
     offsets, fractions = project(places[:, None], roads[:, 0], roads[:, 1])
+    # Grid cells bring in a wide strip of the network. Only edges close by can link candidates.
+    useful = offsets.min(axis=0) <= 2 * radius_m
+    edges, roads = edges[useful], roads[useful]
+    offsets, fractions = offsets[:, useful], fractions[:, useful]
     offsets[offsets > radius_m] = np.inf
 
     measures = np.full((len(block), len(_MEASURES)), np.nan)

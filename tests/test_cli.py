@@ -25,6 +25,7 @@ def test_ingest_feeds_the_window_job(spark, tmp_path, capsys):
     targets = {"raw": tmp_path / "raw", "envelopes": envelopes}
     run("ingest", source=landed, format="json", **targets, **own("ingest"))
     run("aggregate", source=envelopes, table=table, **own("aggregate"))
+    run("compact", table=table)
     run("history", table=table, start="2025-03-08", end="2025-03-09", output=tmp_path / "slice")
     stored = spark.read.parquet(str(tmp_path / "slice"))
     assert values(stored, "ts_unix", "payload.count") == [(EPOCH + 110, 10), (EPOCH + 120, 2)]
@@ -33,6 +34,30 @@ def test_ingest_feeds_the_window_job(spark, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("expired 2025-03-08\nunused ")
 
 
+# In these command lines <name is an input and >name a new folder.
+JOBS = [
+    "watch connectivity --source <connection_events --table >table --checkpoint >state",
+    "deadline --source <telemetry --table >table --late >late --checkpoint >state",
+    "tamper --reports <telemetry --events <connection_events --table >table --checkpoint >state",
+    "admit --source <messages --devices <devices --admitted >in --refused >out --checkpoint >state",
+    "relay --requests <api_requests --devices <devices --landing >in --refused >table",
+    "ingress --messages <messages --requests <api_requests --devices <devices --tables >all",
+    "backfill --messages <messages --archive <telemetry --raw >table",
+    "registry devices --seed <devices --changes <registry_changes --table >table",
+    "routes --plans <route_plans --addresses <geocode_replies --table >table --quarantine >failed",
+    "reports --samples <gps_samples --devices <devices --table >table --period-ms 500",
+    "archive --source <telemetry --table >table",
+]
+
+
+@pytest.mark.parametrize("line", JOBS, ids=lambda line: line.split()[0])
+def test_each_job_runs_from_the_command_line(spark, small_fleet, tmp_path, line):
+    places = {"<": f"{small_fleet}/{{}}.*", ">": f"{tmp_path}/{{}}"}
+    main([places[word[0]].format(word[1:]) if word[0] in places else word for word in line.split()])
+    targets = [word[1:] for word in line.split() if word[0] == ">" and word != ">state"]
+    assert all(any((tmp_path / target).rglob("*.parquet")) for target in targets)
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_fleet, capsys):
     run("list")
     assert "route_stats" in capsys.readouterr().out
