@@ -162,7 +162,7 @@ def flapping(events: DataFrame, seconds: int = 300, min_burst: int = 3) -> DataF
     drops = parse_events(events).where("not connected").groupBy("username", "ts").count()
     worst_first = F.struct(-F.col("burst"), "ts")
     return (
-        trailing(drops, "username", seconds, burst=F.sum("count"))
+        trailing(drops, "username", seconds, burst=(F.sum, "count"))
         .groupBy("username")
         .agg(
             F.max("burst").alias("peak_burst"),

@@ -143,10 +143,10 @@ def rolling_temperature(telemetry: DataFrame, seconds: float = 60) -> DataFrame:
         instants,
         "dev_id",
         seconds,
-        n_readings=F.sum("n"),
-        total=F.sum("sum"),
-        min_temperature=F.min("low"),
-        max_temperature=F.max("high"),
+        n_readings=(F.sum, "n"),
+        total=(F.sum, "sum"),
+        min_temperature=(F.min, "low"),
+        max_temperature=(F.max, "high"),
     )
     mean = (F.col("total") / F.col("n_readings")).alias("mean_temperature")
     return join_skewed(readings, frames, ["dev_id", "ts"]).select(
@@ -181,7 +181,7 @@ def cargo_incidents(
         .groupBy("dev_id", "ts")
         .agg(F.max("speed").alias("speed"))
     )
-    lead_ups = trailing(speeds, "dev_id", lookback_seconds, "left", speed_before=F.max("speed"))
+    lead_ups = trailing(speeds, "dev_id", lookback_seconds, "left", speed_before=(F.max, "speed"))
     return incidents.join(
         lead_ups.withColumnRenamed("ts", "started_at"), ["dev_id", "started_at"]
     ).select(*incidents.columns, "speed_before")

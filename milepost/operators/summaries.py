@@ -1,6 +1,7 @@
 """Window summaries: what each vehicle did in each ten seconds."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -129,15 +130,30 @@ def from_stored(stored: DataFrame) -> DataFrame:
 
 def with_documents(stored: DataFrame) -> DataFrame:
     """Add ``kind`` and ``summary_json``, the document that dashboards read, to stored summaries."""
-
-    def written(names: Sequence[str]) -> Column:
-        return F.concat_ws(", ", *map(_json_member, names))
-
-    kind = _stored_kind()
-    middle = F.coalesce(*(F.when(kind == k, written(n)) for k, n in _MIDDLE_BY_KIND.items()))
-    content = F.concat_ws(", ", written(_OPENING), middle, written(_CLOSING))
-    document = F.concat(F.lit("{"), content, F.lit("}"))
-    return stored.withColumns({"kind": kind, "summary_json": document})
+    # Spelling all doubles with one function keeps the generated code small enough to be compiled.
+    doubles = [name for name, kind in SUMMARY_FIELDS.items() if kind == "double"]
+    rounded = F.transform(F.array(*(f"payload.{name}" for name in doubles)), documents.two_decimals)
+
+    @cache
+    def member(name: str) -> Column:
+        if name in doubles:
+            text = F.col("_rounded")[doubles.index(name)]
+        elif SUMMARY_FIELDS[name] == "string":
+            text = documents.quoted(F.col(f"payload.{name}"))
+        else:
+            text = F.col(f"payload.{name}").cast("string")
+        return F.concat(F.lit(f'"{name}": '), F.coalesce(text, F.lit("null")))
+
+    middles = (
+        F.when(F.col("kind") == kind, F.concat_ws(", ", *map(member, names)))
+        for kind, names in _MIDDLE_BY_KIND.items()
+    )
+    content = F.concat_ws(", ", *map(member, _OPENING), *middles, *map(member, _CLOSING))
+    return (
+        stored.withColumns({"kind": _stored_kind(), "_rounded": rounded})
+        .withColumn("summary_json", F.concat(F.lit("{"), content, F.lit("}")))
+        .drop("_rounded")
+    )
 
 
 def apply_per_window(
@@ -214,10 +230,3 @@ def _stored_kind() -> Column:
         .when(F.col("payload.avg_vibration").isNotNull(), VALUABLE)
         .otherwise(GENERIC)
     )
-
-
-def _json_member(name: str) -> Column:
-    value = F.col(f"payload.{name}")
-    spell = {"double": documents.two_decimals, "string": documents.quoted}.get(SUMMARY_FIELDS[name])
-    text = spell(value) if spell else value.cast("string")
-    return F.concat(F.lit(f'"{name}": '), F.coalesce(text, F.lit("null")))

@@ -1,36 +1,51 @@
-"""Aggregates over a trailing span of time, computed block by block."""
+"""Sums, minima and maxima over a trailing span of time, at a constant cost per row.
+
+Spark's sliding frame puts a whole key into one task and aggregates each frame anew. Here time is
+cut into blocks as long as the span, so every frame is the end of one block plus the start of the
+next. Both parts are running aggregates, and a task needs only two blocks of a key.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import MICROS
 
-_SPANS_PER_BLOCK = 16
+_COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
 
 def trailing(
-    instants: DataFrame, key: str, seconds: float, closed: str = "right", **aggregates: Column
+    instants: DataFrame,
+    key: str,
+    seconds: float,
+    closed: str = "right",
+    **aggregates: tuple[Callable[[Column], Column], str],
 ) -> DataFrame:
-    """Add aggregates over each row's last ``seconds`` of ``ts``.
+    """Add aggregates, such as ``total=(F.sum, "n")``, over each row's last ``seconds`` of ``ts``.
 
-    ``instants`` must be pre-aggregated to one row per key and ``ts``, so that the size of a frame
-    depends on the clock and not on the traffic. Time is cut into blocks, and rows near the end of
-    a block are lent to the next, so no task needs more than one block of a key. ``closed`` names
-    the end of the span that is included: "right" is the row's own instant, "left" the oldest.
+    ``instants`` must be pre-aggregated to one row per key and ``ts``, so that a stuck clock cannot
+    fill a block. ``closed`` names the end of the span that is included: "right" is the row's own
+    instant, "left" the oldest.
     """
-    span = round(seconds * MICROS)
-    frame = {"right": (1 - span, 0), "left": (-span, -1)}[closed]
-    time = F.unix_micros("ts")
-    width = span * _SPANS_PER_BLOCK
-
-    def block_of(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(width))
-
-    blocks = F.array_distinct(F.array(block_of(time), block_of(time + span)))
-    recent = Window.partitionBy(key, "_block").orderBy("_time").rangeBetween(*frame)
+    own_end, lent_end = {"right": (0, -1), "left": (-1, 0)}[closed]
+    block = Window.partitionBy(key, "_block")
+    this_block = block.orderBy("_phase").rangeBetween(Window.unboundedPreceding, own_end)
+    last_block = block.orderBy(F.desc("_phase")).rangeBetween(Window.unboundedPreceding, lent_end)
+    lent = F.col("_lent")
+
+    def over_frame(function: Callable[[Column], Column], column: str) -> Column:
+        return _COMBINE[function](
+            function(F.when(~lent, F.col(column))).over(this_block),
+            function(F.when(lent, F.col(column))).over(last_block),
+        )
+
+    span, time = round(seconds * MICROS), F.unix_micros("ts")
+    phase = F.pmod(time, F.lit(span))
     return (
-        instants.select("*", time.alias("_time"), F.explode(blocks).alias("_block"))
-        .withColumns({name: aggregate.over(recent) for name, aggregate in aggregates.items()})
-        .where(F.col("_block") == block_of(time))
-        .drop("_time", "_block")
+        instants.withColumn("_lent", F.explode(F.lit([False, True])))
+        .withColumns({"_phase": phase, "_block": time - phase + F.when(lent, span).otherwise(0)})
+        .withColumns({name: over_frame(*aggregate) for name, aggregate in aggregates.items()})
+        .where(~lent)
+        .drop("_lent", "_phase", "_block")
     )

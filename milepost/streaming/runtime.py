@@ -89,6 +89,8 @@ def start(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("repeated batches cannot be recognized with PYSPARK_PIN_THREAD off")
         step = Step(query_id, number)
         pending = [output for output in outputs if not output.is_done(step)]
         if not pending:

@@ -157,6 +157,7 @@ def test_blanking_values_leaves_keys_and_faults_alone(evaluate):
 
 def test_randomly_damaged_texts_are_read_as_a_strict_parser_reads_them(spark):
     rng = random.Random(0)
+    # A made-up document, which the loop below corrupts on purpose.
     intact = '{"a":1.5,"o":{"b":-20,"x":[1,{"y":null}]},"s":"v\\n","skipped":{"k":"w","t":true}}'
     texts = set()
     for _ in range(20_000):

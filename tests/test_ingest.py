@@ -1,4 +1,7 @@
-"""Checks on messages and envelopes, and the batch jobs of the data path."""
+"""Checks on messages and envelopes, and the batch jobs of the data path.
+
+The messages, broken ones included, are made up for the tests.
+"""
 
 import json
 

@@ -17,6 +17,7 @@ from milepost.scale.proximity import within_distance
 from milepost.scale.quantiles import quantile, ranked
 from milepost.scale.throttle import throttle
 from milepost.scale.timeline import Timeline
+from milepost.scale.trailing import trailing
 from milepost.session import settings
 from tests.rows import values
 
@@ -101,6 +102,18 @@ def test_quantiles_are_exact(spark, split_keys):
     assert dict(result.collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("closed", "ages"), [("right", range(0, 10)), ("left", range(1, 11))])
+def test_trailing_frames_include_exactly_one_end(spark, closed, ages):
+    rng = random.Random(7)
+    data = {time: rng.randrange(100) for time in rng.sample(range(-150, 150), 70)}
+    rows = spark.createDataFrame(list(data.items()), "time bigint, v bigint")
+    rows = rows.withColumns({"key": F.lit("a"), "ts": F.timestamp_micros("time")})
+    found = trailing(rows, "key", 10e-6, closed, total=(F.sum, "v"), low=(F.min, "v"))
+    frames = {now: [v for time, v in data.items() if now - time in ages] for now in sorted(data)}
+    expected = [(now, sum(vs), min(vs)) if vs else (now, None, None) for now, vs in frames.items()]
+    assert values(found, "time", "total", "low") == expected
+
+
 @pytest.mark.parametrize(("gap", "forced_share"), [(0, 0), (20, 0), (20, 0.03), (900, 0.005)])
 def test_throttle_follows_the_recurrence_across_slices(spark, split_keys, gap, forced_share):
     rng = random.Random(gap)

@@ -1,4 +1,7 @@
-"""Streaming jobs across restarts and crashes. Every delivery below is followed by a restart."""
+"""Streaming jobs across restarts and crashes. Every delivery below is followed by a restart.
+
+The messages, broken ones included, are made up for the tests.
+"""
 
 from collections.abc import Callable
 
