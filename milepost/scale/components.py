@@ -1,6 +1,6 @@
-"""Connected components of a graph whose nodes are grid points, by repeated contraction.
+"""Connected components of a graph whose nodes are ids or grid points, by repeated contraction.
 
-Links are range-partitioned by position, each task merges what it sees into one node per local
+Links are range-partitioned by node, each task merges what it sees into one node per local
 component, and the links that remain between tasks form the next, much smaller graph. Because the
 surviving node is chosen by hash, a constant share of the nodes vanishes in every pass even
 without locality (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
@@ -14,25 +14,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from milepost.functions.geo import point
 from milepost.scale.joins import join_skewed
 from milepost.session import checkpoint
 
 LINKS_PER_TASK = 1_000_000
 
-_LOCAL_ROOTS = "lat bigint, lon bigint, root_lat bigint, root_lon bigint, at_home boolean"
-
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label every ``node`` with a ``component``: one of the nodes that it is connected with.
 
-    ``links`` has columns ``a`` and ``b``, both ``struct<lat bigint, lon bigint>``. Direction and
+    ``links`` has columns ``a`` and ``b``, both bigints or both structs of bigints. Direction and
     repeats do not matter. Link a node with itself to include it although it has no neighbour.
     """
     graph = _undirected(links)
-    parallelism = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(parallelism, math.ceil(graph.count() / links_per_task))
+    tasks = max(1, math.ceil(graph.count() / links_per_task))
     passes = []
     while tasks > 1:
         roots = checkpoint(_local_roots(graph.repartitionByRange(tasks, "a", "b")))
@@ -56,43 +53,47 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return checkpoint(result)
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find within a task: the smallest index in each component once ``a`` meets ``b``.
+
+    ``root`` is an earlier result, or ``arange(n)`` for nodes that have no links yet.
+    """
+    root = root.copy()
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(a, b), struct(b as a, a as b)))"
     return checkpoint(links.selectExpr(both_ways).distinct())
 
 
 def _local_roots(graph: DataFrame) -> DataFrame:
-    ends = graph.select(F.xxhash64("a"), "a.lat", "a.lon", F.xxhash64("b"), "b.lat", "b.lon")
-    return (
-        ends.toDF("a_rank", "a_lat", "a_lon", "b_rank", "b_lat", "b_lon")
-        .mapInArrow(_contract, _LOCAL_ROOTS)
-        .select(
-            point("lat", "lon").alias("node"),
-            point("root_lat", "root_lon").alias("root"),
-            "at_home",
-        )
-    )
+    node = graph.schema["a"].dataType
+    schema = StructType().add("node", node).add("root", node).add("at_home", "boolean")
+    ranked = graph.withColumns({"a_rank": F.xxhash64("a"), "b_rank": F.xxhash64("b")})
+    return ranked.mapInArrow(_contract, schema)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the links of one task, whose number the caller bounds."""
-    blocks = [np.column_stack([column.to_numpy() for column in b.columns]) for b in batches]
-    if not blocks:
+    """Merge the links of one task, whose number the caller bounds."""
+    batches = list(batches)
+    if not batches:
         return
-    ends = np.concatenate(blocks).reshape(-1, 3)
-    order = np.lexsort(ends.T[::-1])
-    is_new = np.append(True, (ends[order[1:]] != ends[order[:-1]]).any(axis=1))
-    nodes = ends[order[is_new], 1:]
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+    ranks = pa.concat_arrays([batch[end] for end in ("a_rank", "b_rank") for batch in batches])
+    fields = ends.flatten() if pa.types.is_struct(ends.type) else [ends]
+    keys = np.vstack([column.to_numpy() for column in (*fields, ranks)])
+    order = np.lexsort(keys)
+    is_new = np.append(True, (keys[:, order[1:]] != keys[:, order[:-1]]).any(axis=0))
+    nodes = ends.take(order[is_new])
     number = np.empty(len(ends), dtype=np.int64)
     number[order] = is_new.cumsum() - 1
-    a, b = number[0::2], number[1::2]
-
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
+    a, b = np.split(number, 2)
 
+    root = join_roots(np.arange(len(nodes)), a, b)
     at_home = np.bincount(a, minlength=len(nodes)) > 0
-    names = ["lat", "lon", "root_lat", "root_lon", "at_home"]
-    yield pa.record_batch([*nodes.T, *nodes[root].T, at_home], names=names)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "at_home": at_home})

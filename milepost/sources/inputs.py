@@ -13,12 +13,16 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`load`, for an input whose JSON is about to be parsed.
 
-    JSON compresses so well that a file which Spark reads as one split can take long to parse. An
-    input with fewer splits than the cluster has cores is dealt out by its first column, the key.
-    Larger inputs are not shuffled.
+    JSON compresses so well that a file which Spark reads as one split can take long to parse.
     """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+    rows = load(spark, data_dir, name)
+    return spread(rows, rows.columns[0])
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out by ``key`` a scan with fewer splits than cores. Others are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int) -> DataFrame:
