@@ -10,13 +10,17 @@ its groups with one pivot only, which joins most of a family with one verificati
 Then every remaining pair between *different* classes is verified, so that no class is left split.
 """
 
+import math
+from collections.abc import Callable
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.frames import broadcast_if_small, one_row_per_id, smallest_linked
-from milepost.llm.shingles import is_frequent, set_prefixes, shingle_sets
+from milepost.llm.frames import broadcast_if_small, cores, one_row_per_id, smallest_linked
+from milepost.llm.shingles import is_frequent, overlaps, set_prefixes
 from milepost.scale.joins import join_skewed
 from milepost.session import scratch_table
 
@@ -24,6 +28,7 @@ from milepost.session import scratch_table
 _BLOCK = 256
 # Pivots are drawn anew while more comparisons than this per posting remain, and that helps.
 _COMPARISONS_PER_POSTING = 64
+_SHINGLES_PER_TASK = 500_000
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -62,10 +67,8 @@ class _GroupJoin:
         self.texts, self.width, self.percent = texts, width, percent
         self.sets = scratch_table(set_prefixes(texts, width, percent))
         worded = self.sets.where("size > 0")
-        members = worded.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("member"))
-        leaders = worded.groupBy("group_key").agg(F.min("doc_id").alias("leader"))
-        self.members = scratch_table(join_skewed(members, leaders, "group_key").drop("group_key"))
-        self.postings = scratch_table(_shared_postings(worded))
+        self.members = scratch_table(_members(worded))
+        self.postings = scratch_table(_shared_postings(worded, percent))
 
     def classes(self) -> DataFrame:
         """The ``component_id`` of each ``node``, a member with a link."""
@@ -137,33 +140,85 @@ class _GroupJoin:
         ).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that do link. Only their documents are shingled again."""
-        pairs = scratch_table(pairs)
-        n_pairs = pairs.count()
-        if not n_pairs:
-            return pairs
-        ids = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) as doc_id"), 2 * n_pairs)
-        sets = scratch_table(shingle_sets(self.texts.join(ids, "doc_id", "semi"), self.width))
+        """The pairs of members ``a``, ``b`` that do link.
+
+        All pairs between two shelves are verified together, so that a text travels once for each
+        shelf that it meets, not once for each partner.
+        """
         for end in ("a", "b"):
-            pairs = join_skewed(pairs, sets.toDF(end, f"{end}_set"), end)
-        overlap = F.size(F.array_intersect("a_set", "b_set"))
-        similar = self._is_enough(overlap, F.size("a_set") + F.size("b_set"))
-        return scratch_table(pairs.where(similar).select("a", "b"))
+            known = self.members.selectExpr(f"member as {end}", f"struct(shelf, size) as of_{end}")
+            pairs = join_skewed(pairs, known, end)
+        tile = F.xxhash64(F.sort_array(F.array("of_a.shelf", "of_b.shelf")))
+        pairs = scratch_table(pairs.withColumn("tile", tile))
+        ends = (f"struct({end} as doc_id, of_{end}.size)" for end in ("a", "b"))
+        needed = pairs.selectExpr("tile", f"inline(array({', '.join(ends)}))")
+        n_needed, shingles = needed.distinct().agg(F.count("*"), F.sum(_bulk())).first()
+        if not n_needed:
+            return pairs.select("a", "b")
+
+        batches = max(cores(pairs), math.ceil(shingles / _SHINGLES_PER_TASK))
+        batch = F.pmod("tile", F.lit(batches))
+        needed = needed.select(batch.alias("batch"), "doc_id").distinct()
+        texts = self.texts.join(broadcast_if_small(needed, n_needed), "doc_id").groupBy("batch")
+        both_sizes = F.expr("of_a.size + of_b.size as both_sizes")
+        asked = pairs.select(batch.alias("pair_batch"), "a", "b", both_sizes).groupBy("pair_batch")
+        measured = asked.cogroup(texts).applyInArrow(
+            _measuring(self.width), "a long, b long, both_sizes long, overlap long"
+        )
+        similar = self._is_enough(F.col("overlap"), F.col("both_sizes"))
+        return scratch_table(measured.where(similar).select("a", "b"))
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """The distinct sets, each with its leader and a ``shelf``: a bounded share of its family."""
+    members = sets.groupBy("group_key", "set_key", "size", "landmark").agg(
+        F.min("doc_id").alias("member")
+    )
+    leaders = sets.groupBy("group_key").agg(F.min("doc_id").alias("leader"))
+    shelves = F.ceil(F.sum(_bulk()) / (_SHINGLES_PER_TASK / 2)).alias("shelves")
+    families = members.groupBy("landmark").agg(shelves)
+    shelf = F.xxhash64("landmark", F.pmod(F.xxhash64("member"), "shelves")).alias("shelf")
+    placed = join_skewed(join_skewed(members, leaders, "group_key"), families, "landmark")
+    return placed.select("set_key", "member", "leader", "size", shelf)
+
 
+def _bulk() -> Column:
+    """What a set counts towards the size of a task. The surcharge bounds the task's pairs."""
+    return F.col("size") + 256
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """Each group's prefix tokens, without those that no other member can have."""
+
+def _measuring(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def measure(pairs: pa.Table, docs: pa.Table) -> pa.Table:
+        a, b = (pc.index_in(pairs[end], docs["doc_id"]).to_numpy() for end in ("a", "b"))
+        shared = overlaps(docs["text"].combine_chunks(), a, b, width)
+        return pairs.select(["a", "b", "both_sizes"]).append_column("overlap", pa.array(shared))
+
+    return measure
+
+
+def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Each group's prefix tokens, without those at which it cannot meet a partner."""
     identity = F.xxhash64("set_key")
     groups = sets.groupBy("size", "prefix").agg(
         F.min("doc_id").alias("leader"), (F.min(identity) != F.max(identity)).alias("is_mixed")
     )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "token"))
-    # Frequent tokens are kept without being counted, and so are never gathered in one task.
+    # Frequent tokens are kept unseen, and so are never gathered in one task.
     is_kept = is_frequent("token") | (F.col("is_mixed") & (F.col("position") == 0))
-    salted = postings.withColumn("salt", F.when(is_kept, F.col("leader")))
-    counted = salted.withColumn("holders", F.count("*").over(Window.partitionBy("token", "salt")))
-    shared = counted.where("salt is not null or holders > 1")
-    return shared.select("token", "leader", "size", "position")
+    one_list = Window.partitionBy("token", "salt")
+    by_size = one_list.orderBy("size")
+    # The largest partner that a set can have if this is the first token that they share.
+    reach = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
+    reach_of_smaller = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    may_meet = (F.lead("size").over(by_size) <= reach) | (F.col("size") <= reach_of_smaller)
+    return (
+        postings.withColumn("salt", F.when(is_kept, F.col("leader")))
+        .withColumn("holders", F.count("*").over(one_list))
+        .where("salt is not null or holders > 1")
+        .withColumn("may_meet", may_meet)
+        .where("salt is not null or may_meet")
+        .select("token", "leader", "size", "position")
+    )
 
 
 def _open_lists(postings: DataFrame, pivot_order: Column) -> DataFrame:

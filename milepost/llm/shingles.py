@@ -31,23 +31,26 @@ _HASH_BITS = 59
 _SLOT_BITS = 22
 # A task counts shingles within this much text, and reports those of so many documents or more.
 _COUNTED_BYTES, _MIN_REPORTED = 1 << 23, 3
+_PREFIXES = """
+    doc_id long, size long, set_key binary, group_key binary, landmark long, prefix array<long>"""
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Return ``doc_id`` and ``shingles``, the hashes of its distinct shingles."""
+def overlaps(texts: pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    """How many shingles each pair of rows ``a``, ``b`` of some texts with words has in common."""
+    sets = list(_sets(texts, width))
 
-    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = list(_sets(batch["text"], width))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": _column(sets)})
+    def overlap(one: int, other: int) -> int:
+        nearest = sets[one].take(sets[one].searchsorted(sets[other]), mode="clip")
+        return np.count_nonzero(nearest == sets[other])
 
-    return docs.select("doc_id", "text").mapInArrow(hash_sets, "doc_id long, shingles array<long>")
+    return np.fromiter(map(overlap, a, b), np.int64, len(a))
 
 
 def set_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Describe each document's set by its ``size`` and the ``prefix`` that any partner must hit.
 
     ``set_key`` is a 128-bit digest of the whole set, and ``group_key`` one of size and prefix.
+    ``landmark`` is a token that most of a family of near copies have in common.
     """
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, width))
 
@@ -62,12 +65,12 @@ def set_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "size": sizes,
                     "set_key": list(map(xxhash.xxh128_digest, sets)),
                     "group_key": list(map(xxhash.xxh128_digest, prefixes, sizes)),
-                    "prefix": _column(prefixes),
+                    "landmark": list(map(_landmark, sets)),
+                    "prefix": lists(np.concatenate(prefixes), np.array(list(map(len, prefixes)))),
                 }
             )
 
-    schema = "doc_id long, size long, set_key binary, group_key binary, prefix array<long>"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    return docs.select("doc_id", "text").mapInArrow(describe, _PREFIXES)
 
 
 def is_frequent(token: str) -> Column:
@@ -107,9 +110,13 @@ def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iter
             yield ordered if is_new.all() else ordered[np.append(True, is_new)]
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> (_HASH_BITS - _SLOT_BITS)
+def _landmark(tokens: np.ndarray) -> int:
+    """The smallest token of the set's median level, which neither edits nor boilerplate have."""
+    if not len(tokens):
+        return 0
+    level = tokens[len(tokens) // 2] >> _HASH_BITS
+    return int(tokens[tokens.searchsorted(level << _HASH_BITS)])
 
 
-def _column(sets: list[np.ndarray]) -> pa.Array:
-    return lists(np.concatenate(sets), np.array([len(tokens) for tokens in sets]))
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (_HASH_BITS - _SLOT_BITS)
