@@ -20,15 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import broadcast_if_small, cores, one_row_per_id, smallest_linked
-from milepost.llm.shingles import is_frequent, overlaps, set_prefixes
+from milepost.llm.shingles import is_frequent, least_difference, overlaps, set_prefixes
 from milepost.scale.joins import join_skewed
 from milepost.session import scratch_table
 
 # A longer posting list is joined in blocks of about this size.
 _BLOCK = 256
-# Pivots are drawn anew while more comparisons than this per posting remain, and that helps.
-_COMPARISONS_PER_POSTING = 64
-_SHINGLES_PER_TASK = 500_000
+# Pivots are drawn anew while more pairs than this per posting remain, and that helps.
+_PAIRS_PER_POSTING = 64
+_SHINGLES_PER_BATCH = 100_000
 
 
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -67,7 +67,9 @@ class _GroupJoin:
         self.texts, self.width, self.percent = texts, width, percent
         self.sets = scratch_table(set_prefixes(texts, width, percent))
         worded = self.sets.where("size > 0")
-        self.members = scratch_table(_members(worded))
+        members = worded.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("member"))
+        leaders = worded.groupBy("group_key").agg(F.min("doc_id").alias("leader"))
+        self.members = scratch_table(join_skewed(members, leaders, "group_key").drop("group_key"))
         self.postings = scratch_table(_shared_postings(worded, percent))
 
     def classes(self) -> DataFrame:
@@ -84,12 +86,13 @@ class _GroupJoin:
             cells = members.groupBy("leader", "component_id").agg(F.min("member").alias("delegate"))
             posted = join_skewed(self.postings, cells, "leader")
             lists = scratch_table(_open_lists(posted, F.xxhash64("delegate", F.lit(attempt))))
-            comparisons = F.sum(F.when(_is_outsider(), F.col("list_length")))
-            n_postings, remaining = lists.agg(F.count("*"), comparisons).first()
+            # A random pivot stands for its whole list in this estimate of the pairs that remain.
+            partners = (_is_outsider() & _may_link("pivot")).cast("int") * F.col("list_length")
+            n_postings, remaining = lists.agg(F.count("*"), F.sum(partners)).first()
             if not n_postings:
                 return classes
             stalled = attempt >= 2 and remaining > work[-2] / 2
-            if stalled or remaining <= _COMPARISONS_PER_POSTING * n_postings:
+            if stalled or remaining <= _PAIRS_PER_POSTING * n_postings:
                 break
             work.append(remaining)
             links = links.union(self._verified(self._pivot_pairs(lists)))
@@ -102,20 +105,14 @@ class _GroupJoin:
         linked = self.members.join(classes.withColumnRenamed("node", "member"), "member", "left")
         return linked.withColumn("component_id", F.coalesce("component_id", "member"))
 
-    def _may_link(self, other: str) -> Column:
-        """Whether enough of both sets is left if this token is the first that they share."""
-        size, other_size = F.col("size"), F.col(f"{other}.size")
-        left = F.least(size - F.col("position"), other_size - F.col(f"{other}.position"))
-        return self._is_enough(left, size + other_size)
-
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
 
     def _pivot_pairs(self, lists: DataFrame) -> DataFrame:
-        """One pair per cell: with the first pivot of another class that passes the filter."""
-        hopeful = lists.where(_is_outsider() & self._may_link("pivot"))
+        """One pair per cell: with the pivot of its longest list, of those that pass the filter."""
+        hopeful = lists.where(_is_outsider() & _may_link("pivot"))
         pivots = hopeful.groupBy(F.col("delegate").alias("a"))
-        return pivots.agg(F.min_by("pivot.delegate", "token").alias("b"))
+        return pivots.agg(F.max_by("pivot.delegate", F.struct("list_length", "token")).alias("b"))
 
     def _cell_pairs(self, lists: DataFrame) -> DataFrame:
         """All pairs of cells of different classes that share a token and pass the filter."""
@@ -125,12 +122,12 @@ class _GroupJoin:
         everyone = lists.withColumn("block", F.pmod(F.xxhash64("delegate"), blocks))
         outsiders = lists.where("is_outsider").select(
             "token",
-            F.struct("leader", "component_id", "size", "position", "earlier").alias("other"),
+            F.struct("leader", "component_id", "size", "reach", "earlier").alias("other"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         )
         pairs = everyone.join(outsiders, ["token", "block"]).where(
             (~F.col("is_outsider") | (F.col("component_id") < F.col("other.component_id")))
-            & self._may_link("other")
+            & _may_link("other")
             # Cells that also share the token before this one have met there.
             & F.coalesce(F.col("earlier") != F.col("other.earlier"), F.lit(True))
         )
@@ -142,49 +139,32 @@ class _GroupJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of members ``a``, ``b`` that do link.
 
-        All pairs between two shelves are verified together, so that a text travels once for each
-        shelf that it meets, not once for each partner.
+        Bitmaps rule out nearly all others, so that few texts travel and are shingled again.
         """
         for end in ("a", "b"):
-            known = self.members.selectExpr(f"member as {end}", f"struct(shelf, size) as of_{end}")
+            known = self.sets.selectExpr(f"doc_id as {end}", f"struct(size, bitmap) as of_{end}")
             pairs = join_skewed(pairs, known, end)
-        tile = F.xxhash64(F.sort_array(F.array("of_a.shelf", "of_b.shelf")))
-        pairs = scratch_table(pairs.withColumn("tile", tile))
-        ends = (f"struct({end} as doc_id, of_{end}.size)" for end in ("a", "b"))
-        needed = pairs.selectExpr("tile", f"inline(array({', '.join(ends)}))")
-        n_needed, shingles = needed.distinct().agg(F.count("*"), F.sum(_bulk())).first()
-        if not n_needed:
+        pairs = pairs.withColumn("both_sizes", F.expr("of_a.size + of_b.size"))
+        both_sizes = F.col("both_sizes")
+        at_most = F.shiftright(both_sizes - least_difference("of_a.bitmap", "of_b.bitmap"), 1)
+        hopeful = pairs.where(self._is_enough(at_most, both_sizes))
+        pairs = scratch_table(hopeful.select("a", "b", both_sizes))
+        n_pairs, shingles = pairs.agg(F.count("*"), F.sum(both_sizes)).first()
+        if not n_pairs:
             return pairs.select("a", "b")
 
-        batches = max(cores(pairs), math.ceil(shingles / _SHINGLES_PER_TASK))
-        batch = F.pmod("tile", F.lit(batches))
-        needed = needed.select(batch.alias("batch"), "doc_id").distinct()
-        texts = self.texts.join(broadcast_if_small(needed, n_needed), "doc_id").groupBy("batch")
-        both_sizes = F.expr("of_a.size + of_b.size as both_sizes")
-        asked = pairs.select(batch.alias("pair_batch"), "a", "b", both_sizes).groupBy("pair_batch")
-        measured = asked.cogroup(texts).applyInArrow(
-            _measuring(self.width), "a long, b long, both_sizes long, overlap long"
+        batches = max(cores(pairs), math.ceil(shingles / _SHINGLES_PER_BATCH))
+        batch = F.pmod(F.xxhash64("a", "b"), F.lit(batches))
+        needed = pairs.select(batch.alias("batch"), F.explode(F.array("a", "b")).alias("doc_id"))
+        texts = self.texts.join(broadcast_if_small(needed.distinct(), 2 * n_pairs), "doc_id")
+        measured = (
+            pairs.withColumn("pair_batch", batch)
+            .groupBy("pair_batch")
+            .cogroup(texts.groupBy("batch"))
+            .applyInArrow(_measuring(self.width), "a long, b long, both_sizes long, overlap long")
         )
-        similar = self._is_enough(F.col("overlap"), F.col("both_sizes"))
-        return scratch_table(measured.where(similar).select("a", "b"))
-
-
-def _members(sets: DataFrame) -> DataFrame:
-    """The distinct sets, each with its leader and a ``shelf``: a bounded share of its family."""
-    members = sets.groupBy("group_key", "set_key", "size", "landmark").agg(
-        F.min("doc_id").alias("member")
-    )
-    leaders = sets.groupBy("group_key").agg(F.min("doc_id").alias("leader"))
-    shelves = F.ceil(F.sum(_bulk()) / (_SHINGLES_PER_TASK / 2)).alias("shelves")
-    families = members.groupBy("landmark").agg(shelves)
-    shelf = F.xxhash64("landmark", F.pmod(F.xxhash64("member"), "shelves")).alias("shelf")
-    placed = join_skewed(join_skewed(members, leaders, "group_key"), families, "landmark")
-    return placed.select("set_key", "member", "leader", "size", shelf)
-
-
-def _bulk() -> Column:
-    """What a set counts towards the size of a task. The surcharge bounds the task's pairs."""
-    return F.col("size") + 256
+        similar = measured.where(self._is_enough(F.col("overlap"), both_sizes))
+        return scratch_table(similar.select("a", "b"))
 
 
 def _measuring(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -217,25 +197,32 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
         .where("salt is not null or holders > 1")
         .withColumn("may_meet", may_meet)
         .where("salt is not null or may_meet")
-        .select("token", "leader", "size", "position")
+        .select("token", "leader", "size", "position", reach.alias("reach"))
     )
 
 
 def _open_lists(postings: DataFrame, pivot_order: Column) -> DataFrame:
     """The postings of tokens that span several classes, with their list's pivot and length."""
-    posting = F.struct(pivot_order.alias("order"), "delegate", "component_id", "size", "position")
+    posting = F.struct(pivot_order.alias("order"), "delegate", "component_id", "size", "reach")
     lists = postings.groupBy("token").agg(
         F.min(posting).alias("pivot"),
         F.count("*").alias("list_length"),
+        F.expr("named_struct('size', min(size), 'reach', max(reach)) as easiest"),
         (F.min("component_id") != F.max("component_id")).alias("is_open"),
     )
-    return join_skewed(postings, lists.where("is_open").drop("is_open"), "token")
+    listed = join_skewed(postings, lists.where("is_open"), "token")
+    return listed.where(_may_link("easiest")).drop("easiest", "is_open", "position")
 
 
 def _is_outsider() -> Column:
     return F.col("component_id") != F.col("pivot.component_id")
 
 
+def _may_link(other: str) -> Column:
+    """The size and position filter, for a posting and the one in the struct ``other``."""
+    return F.expr(f"size <= {other}.reach and {other}.size <= reach")
+
+
 def _expanded(cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
     pairs = cell_pairs
     for end in ("a", "b"):

@@ -32,7 +32,8 @@ _SLOT_BITS = 22
 # A task counts shingles within this much text, and reports those of so many documents or more.
 _COUNTED_BYTES, _MIN_REPORTED = 1 << 23, 3
 _PREFIXES = """
-    doc_id long, size long, set_key binary, group_key binary, landmark long, prefix array<long>"""
+    doc_id long, size long, set_key binary, group_key binary,
+    bitmap array<long>, prefix array<long>"""
 
 
 def overlaps(texts: pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
@@ -50,7 +51,7 @@ def set_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Describe each document's set by its ``size`` and the ``prefix`` that any partner must hit.
 
     ``set_key`` is a 128-bit digest of the whole set, and ``group_key`` one of size and prefix.
-    ``landmark`` is a token that most of a family of near copies have in common.
+    ``bitmap`` is for :func:`least_difference`.
     """
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, width))
 
@@ -65,8 +66,8 @@ def set_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "size": sizes,
                     "set_key": list(map(xxhash.xxh128_digest, sets)),
                     "group_key": list(map(xxhash.xxh128_digest, prefixes, sizes)),
-                    "landmark": list(map(_landmark, sets)),
-                    "prefix": lists(np.concatenate(prefixes), np.array(list(map(len, prefixes)))),
+                    "bitmap": _column(list(map(_bitmap, sets))),
+                    "prefix": _column(prefixes),
                 }
             )
 
@@ -78,6 +79,21 @@ def is_frequent(token: str) -> Column:
     return F.shiftright(token, _HASH_BITS) > 0
 
 
+def least_difference(one: str, other: str) -> Column:
+    """From two bitmaps, a lower bound on the shingles that only one of the two sets has.
+
+    Shared shingles cancel when the bitmaps are folded onto each other (Sandes et al., "Bitmap
+    Filter", 2017).
+    """
+    words = f"least(size({one}), size({other}))"
+    folded = (
+        f"aggregate(sequence(word, size({bitmap}) - 1, {words}), 0L, (x, at) -> x ^ {bitmap}[at])"
+        for bitmap in (one, other)
+    )
+    differing = f"bit_count({' ^ '.join(folded)})"
+    return F.expr(f"aggregate(sequence(0, {words} - 1), 0, (n, word) -> n + {differing})")
+
+
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     """A table of fixed size with the level of the commonest shingles of the whole corpus."""
 
@@ -110,12 +126,14 @@ def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iter
             yield ordered if is_new.all() else ordered[np.append(True, is_new)]
 
 
-def _landmark(tokens: np.ndarray) -> int:
-    """The smallest token of the set's median level, which neither edits nor boilerplate have."""
-    if not len(tokens):
-        return 0
-    level = tokens[len(tokens) // 2] >> _HASH_BITS
-    return int(tokens[tokens.searchsorted(level << _HASH_BITS)])
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A power of two of bits, two to four per token. Each token flips one of them."""
+    bits = max(64, 2 << len(tokens).bit_length())
+    return np.packbits(np.bincount(tokens & (bits - 1), minlength=bits) & 1).view(np.int64)
+
+
+def _column(rows: list[np.ndarray]) -> pa.Array:
+    return lists(np.concatenate(rows), np.array([len(row) for row in rows]))
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:

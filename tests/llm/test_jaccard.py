@@ -54,8 +54,8 @@ def test_awkward_texts_match_brute_force(spark):
 def test_groups_of_unlike_members_and_long_lists_match_brute_force(spark, monkeypatch):
     """Tiny sets over few words share prefixes by chance, so that pivots leave much to do."""
     monkeypatch.setattr(jaccard, "_BLOCK", 4)
-    monkeypatch.setattr(jaccard, "_COMPARISONS_PER_POSTING", 1)
-    monkeypatch.setattr(jaccard, "_SHINGLES_PER_TASK", 4_000)
+    monkeypatch.setattr(jaccard, "_PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_BATCH", 100)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     rng = random.Random(2)
     texts = {n: " ".join(rng.sample("abcdefghijklmn", rng.randint(3, 9))) for n in range(300)}
