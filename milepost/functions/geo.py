@@ -46,6 +46,19 @@ def interpolate(a: Column, b: Column, fraction: Column) -> Column:
     )
 
 
+def offset_from_piece(place: Column, a: Column, b: Column, lat: Column) -> tuple[Column, Column]:
+    """Metres from a place to the straight piece ``a``-``b``, and how far along it that is.
+
+    Both are measured in the plane that touches the globe at latitude ``lat``.
+    """
+    narrowing = F.cos(F.radians(lat))
+    north, east = b["lat"] - a["lat"], (b["lon"] - a["lon"]) * narrowing
+    y, x = place["lat"] - a["lat"], (place["lon"] - a["lon"]) * narrowing
+    along = F.try_divide(y * north + x * east, north * north + east * east)
+    fraction = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return METRES_PER_DEGREE * F.hypot(y - fraction * north, x - fraction * east), fraction
+
+
 def from_lon_lat(pair: Column) -> Column:
     """A GeoJSON ``[lon, lat]`` pair as a point."""
     return point(F.get(pair, 1), F.get(pair, 0))

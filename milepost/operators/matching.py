@@ -4,39 +4,52 @@ This is the hidden Markov model of Newson and Krumm, "Hidden Markov Map Matching
 Sparseness" (2009). A sample probably lies near its edge, and the way along the roads from one
 matched point to the next is probably not much longer than the straight line.
 
-Spark cuts each trace into overlapping blocks and joins every block, through a grid, with the
-corridor of road edges around it. A task then decodes one block against one corridor, so neither
-a whole trip nor the whole network is ever held in one place.
+A grid join finds each sample's candidate edges. Traces are then cut into blocks by rank, and each
+block meets the roads around it to weigh its moves. No weight depends on the cuts, and decoding
+carries the costs across them, so neither a whole trip nor the whole network is held in one place.
 """
 
 from collections import defaultdict
-from itertools import product, takewhile
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import haversine_km, interpolate, micro_degrees, on_globe, point, spread
+from milepost.functions.geo import (
+    haversine_km,
+    interpolate,
+    micro_degrees,
+    offset_from_piece,
+    on_globe,
+    point,
+    spread,
+)
 from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH, is_speeding
 from milepost.operators.routes import route_edges
-from milepost.operators.shapes import metres_per_degree, project
+from milepost.operators.shapes import metres_per_degree
+from milepost.scale.decoding import cheapest_states
 from milepost.scale.paths import nearest_first
 from milepost.scale.proximity import with_cell, with_nearby_cells
-from milepost.session import shuffle_partitions
-
-_BLOCK_SAMPLES = 512
-_OVERLAP_SAMPLES = 32
-_MOVES_AT_ONCE = 32
+from milepost.scale.timeline import Timeline, previous, running_sum
+from milepost.session import scratch_table, shuffle_partitions
 
 # Metres: the receiver's error, and the usual gap between road distance and straight line.
 _POSITION_NOISE_M = 8.0
 _DETOUR_SCALE_M = 10.0
 # A longer way round than this means that the vehicle left the known roads.
 _MAX_DETOUR_M = 500.0
+# Moves up to these lengths in km get the roads of ever wider circles. A longer one is a break in
+# the trace, across which no way is looked for.
+_MOVE_CLASSES_KM = (0.1, 0.5, 2.0)
+# Costs are multiples of this, so that their sums are the same in any order.
+_COST_UNIT = 2.0**-24
 
 _ENDS = ("from_lat", "from_lon", "to_lat", "to_lon")
-_MEASURES = (*_ENDS, "matched_lat", "matched_lon", "offset_m", "road_m")
+_WEIGHED = "trip_id bigint, block bigint, sample_no bigint, costs array<double>, ways array<double>"
 
 
 def road_edges(plans: DataFrame) -> DataFrame:
@@ -53,7 +66,9 @@ def road_edges(plans: DataFrame) -> DataFrame:
     )
 
 
-def match_traces(samples: DataFrame, roads: DataFrame, radius_m: float = 50.0) -> DataFrame:
+def match_traces(
+    samples: DataFrame, roads: DataFrame, radius_m: float = 50.0, samples_per_block: int = 512
+) -> DataFrame:
     """One row per sample with a position, snapped to an edge of ``roads`` within the radius.
 
     The edge runs from ``from_lat``, ``from_lon`` to ``to_lat``, ``to_lon``. ``offset_m`` is the
@@ -61,43 +76,35 @@ def match_traces(samples: DataFrame, roads: DataFrame, radius_m: float = 50.0) -
     matched sample; it is null at the start and where no known road connects the two. Samples away
     from every known road, such as spikes, have ``matched`` false and do not disturb the others.
     """
-    number = F.col("sample_no")
-    reach = (number - _OVERLAP_SAMPLES, number + _OVERLAP_SAMPLES)
-    blocks = F.array_distinct(F.array(*(F.floor(end / _BLOCK_SAMPLES) for end in reach)))
-    here = point("lat", "lon")
-    fixes = (
-        samples.where(on_globe(here))
-        .select("trip_id", "sample_no", "lat", "lon")
-        .distinct()
-        .withColumn("block", F.explode(blocks))
-    )
-
-    # Marks along each edge, at most two radii apart, make it findable from any sample near it.
-    radius_km = radius_m / 1000
-    a, b = F.col("a"), F.col("b")
-    marks = (
-        roads.withColumn("gaps", F.floor(haversine_km(a, b) / (2 * radius_km)) + 1)
-        .withColumn("mark", F.explode(F.sequence(F.lit(0), "gaps")))
-        .select(a, b, interpolate(a, b, F.col("mark") / F.col("gaps")).alias("mark"))
-    )
-    road_cells = with_nearby_cells(marks, F.col("mark"), 2 * radius_km).drop("mark").distinct()
-    block_cells = with_cell(fixes, here, 2 * radius_km).selectExpr(
-        "trip_id as trip", "block as part", "cell"
-    )
-    corridors = (
-        block_cells.distinct()
-        .join(road_cells, "cell")
-        .select("trip", "part", *spread("a", "from"), *spread("b", "to"))
+    key, roads = ["trip_id", "sample_no"], scratch_table(roads)
+    fixes = samples.select(*key, point("lat", "lon").alias("here"))
+    fixes = fixes.where(on_globe(F.col("here"))).distinct()
+    near = scratch_table(_with_candidates(fixes, roads, radius_m))
+    ranked = Timeline(near, ["trip_id"], ["sample_no"]).scan(
+        near, before=previous("here", "candidates"), place=running_sum(F.lit(1))
     )
+    block = F.ceil(F.col("place") / samples_per_block).alias("block")
+    moves = scratch_table(ranked.select(*key, block, "here", "candidates", "before"))
 
     tasks = shuffle_partitions(samples.sparkSession)
-    schema = "trip_id bigint, sample_no bigint, " + ", ".join(f"{n} double" for n in _MEASURES)
-    return (
-        fixes.repartition(tasks, "trip_id", "block")
+    corridors = _corridors(moves, roads, radius_m).repartition(tasks, "trip", "part")
+    weighed = (
+        moves.repartition(tasks, "trip_id", "block")
         .groupBy("trip_id", "block")
-        .cogroup(corridors.repartition(tasks, "trip", "part").distinct().groupBy("trip", "part"))
-        .applyInArrow(lambda block, corridor: _match_block(block, corridor, radius_m), schema)
-        .selectExpr("trip_id", "sample_no", "offset_m is not null as matched", *_MEASURES)
+        .cogroup(corridors.groupBy("trip", "part"))
+        .applyInArrow(_weigh_moves, _WEIGHED)
+    )
+    choices = moves.select(*key, "candidates", F.size("candidates").alias("n_states"))
+    steps = scratch_table(weighed.join(choices, key))
+    chosen = steps.join(cheapest_states(steps), key).selectExpr(
+        *key, "candidates[state] as edge", "ways[previous_state * n_states + state] as road_m"
+    )
+    snapped = interpolate(F.col("edge.a"), F.col("edge.b"), F.col("edge.fraction"))
+    return fixes.join(chosen.withColumn("snapped", snapped), key, "left").select(
+        *key,
+        F.col("edge").isNotNull().alias("matched"),
+        *spread("edge.a", "from"), *spread("edge.b", "to"), *spread("snapped", "matched"),
+        "edge.offset_m", "road_m",
     )
 
 
@@ -120,100 +127,145 @@ def road_speeds(samples: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
-class _Corridor:
-    """The edges around one block, in metres, and the distances along them up to ``reach``."""
-
-    def __init__(self, edges: np.ndarray, reach: float):
-        junctions, ends = np.unique(edges.reshape(-1, 2), axis=0, return_inverse=True)
-        self._ends = ends.reshape(-1, 2)
-        self._lengths = np.linalg.norm(edges[:, 1] - edges[:, 0], axis=1)
-        exits = defaultdict(list)
-        for (a, b), length in zip(self._ends.tolist(), self._lengths.tolist()):
-            exits[a].append((b, length))
-            exits[b].append((a, length))
-        self._distances = np.full((len(junctions), len(junctions)), np.inf)
-        for start, row in enumerate(self._distances):
-            reached = dict(takewhile(lambda found: found[1] <= reach, nearest_first(exits, start)))
-            row[list(reached)] = list(reached.values())
-
-    def ways(self, edges: np.ndarray, fractions: np.ndarray) -> np.ndarray:
-        """Road distances from each candidate of each sample to each candidate of the next."""
-        ends = self._ends[edges]
-        to_ends = np.abs(fractions[..., None] - (0, 1)) * self._lengths[edges][..., None]
-        here, there = np.s_[:-1, :, None], np.s_[1:, None, :]
-        via_junctions = np.minimum.reduce(
-            [
-                to_ends[here][..., leave]
-                + self._distances[ends[here][..., leave], ends[there][..., enter]]
-                + to_ends[there][..., enter]
-                for leave, enter in product((0, 1), repeat=2)
-            ]
+def _with_candidates(fixes: DataFrame, roads: DataFrame, radius_m: float) -> DataFrame:
+    """The samples that have edges within the radius, each with those edges in a fixed order."""
+    # Marks along each edge, at most two radii apart, make it findable from any sample near it.
+    spacing_km, here, a, b = 2 * radius_m / 1000, F.col("here"), F.col("a"), F.col("b")
+    marks = (
+        roads.withColumn("gaps", F.floor(haversine_km(a, b) / spacing_km) + 1)
+        .withColumn("mark", F.explode(F.sequence(F.lit(0), "gaps")))
+        .select(a, b, interpolate(a, b, F.col("mark") / F.col("gaps")).alias("mark"))
+    )
+    road_cells = with_nearby_cells(marks, F.col("mark"), spacing_km).drop("mark").distinct()
+    offset, fraction = offset_from_piece(here, a, b, here["lat"])
+    edge = F.struct(a, b, "fraction", "offset_m", F.hash(a, b, here).alias("lot"))
+    return (
+        with_cell(fixes, here, spacing_km)
+        .join(road_cells, "cell")
+        .withColumns({"offset_m": offset, "fraction": fraction})
+        .where(F.col("offset_m") <= radius_m)
+        .groupBy("trip_id", "sample_no", "here")
+        .agg(F.sort_array(F.collect_list(edge)).alias("candidates"))
+    )
+
+
+def _corridors(moves: DataFrame, roads: DataFrame, radius_m: float) -> DataFrame:
+    """For each block, every edge that a way without too long a detour could take."""
+    start, end = F.col("before.here"), F.col("here")
+    located = moves.select(
+        F.col("trip_id").alias("trip"),
+        F.col("block").alias("part"),
+        interpolate(start, end, F.lit(0.5)).alias("middle"),
+        haversine_km(start, end).alias("km"),
+    )
+
+    def of_class(shortest: float, longest: float) -> DataFrame:
+        # The last factor allows for the difference between the globe and the plane.
+        reach_km = (longest / 2 + (_MAX_DETOUR_M / 2 + 2 * radius_m) / 1000) * 1.02
+        alike = located.where((F.col("km") > shortest) & (F.col("km") <= longest * 1.01))
+        cells = with_nearby_cells(alike, F.col("middle"), reach_km).select("trip", "part", "cell")
+        return cells.distinct().join(with_cell(roads, F.col("a"), reach_km), "cell").drop("cell")
+
+    return reduce(DataFrame.union, map(of_class, (-1, *_MOVE_CLASSES_KM), _MOVE_CLASSES_KM))
+
+
+class _Candidates:
+    """A column of candidate lists as flat arrays. A junction is the complex number lat + i lon."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        self.firsts = self.counts.cumsum() - self.counts
+        edges = pc.list_flatten(lists).combine_chunks()
+        self.ends = [_junctions(edges.field(end)) for end in "ab"]
+        fraction, self.offsets, self.lots = (
+            edges.field(name).to_numpy() for name in ("fraction", "offset_m", "lot")
         )
-        along_edge = np.abs(to_ends[here][..., 0] - to_ends[there][..., 0])
-        return np.where(edges[here] == edges[there], along_edge, via_junctions)
-
-
-def _match_block(block: pa.Table, corridor: pa.Table, radius_m: float) -> pa.Table:
-    block = block.sort_by("sample_no")
-    corridor = corridor.sort_by([(name, "ascending") for name in _ENDS])
-    degrees = np.column_stack([block["lat"], block["lon"]])
-    edges = np.column_stack([corridor[name].to_numpy() for name in _ENDS]).reshape(-1, 2, 2)
-    scale = metres_per_degree(np.median(degrees[:, 0]))
-    places, roads = degrees * scale, edges * scale
-    offsets, fractions = project(places[:, None], roads[:, 0], roads[:, 1])
-    # Grid cells bring in a wide strip of the network. Only edges close by can link candidates.
-    useful = offsets.min(axis=0) <= 2 * radius_m
-    edges, roads = edges[useful], roads[useful]
-    offsets, fractions = offsets[:, useful], fractions[:, useful]
-    offsets[offsets > radius_m] = np.inf
-
-    measures = np.full((len(block), len(_MEASURES)), np.nan)
-    near = np.flatnonzero(np.isfinite(offsets).any(axis=1))
-    if near.size:
-        chosen, road_m = _viterbi(roads, offsets[near], fractions[near])
-        a, b = edges[chosen, 0], edges[chosen, 1]
-        matched = a + fractions[near, chosen, None] * (b - a)
-        measures[near] = np.column_stack([a, b, matched, offsets[near, chosen], road_m])
-
-    result = block.select(["trip_id", "sample_no"])
-    for name, values in zip(_MEASURES, measures.T):
-        result = result.append_column(name, pa.array(values, mask=np.isnan(values)))
-    is_own = block["sample_no"].to_numpy() // _BLOCK_SAMPLES == block["block"].to_numpy()
-    return result.filter(is_own)
-
-
-def _viterbi(
-    roads: np.ndarray, offsets: np.ndarray, fractions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest edge for each sample, and the road distance from the sample before."""
-    counts = np.isfinite(offsets).sum(axis=1)
-    candidates = offsets.argsort(axis=1, kind="stable")[:, : counts.max()]
-    fractions = np.take_along_axis(fractions, candidates, axis=1)
-    misfits = 0.5 * (np.take_along_axis(offsets, candidates, axis=1) / _POSITION_NOISE_M) ** 2
-    a, b = roads[candidates, 0], roads[candidates, 1]
-    snapped = a + fractions[..., None] * (b - a)
-    longest_move = np.linalg.norm(np.diff(snapped[:, 0], axis=0), axis=1).max(initial=0)
-    corridor = _Corridor(roads, reach=longest_move + 2 * _MAX_DETOUR_M)
-
-    came_from, road_m = np.zeros_like(candidates), np.full(candidates.shape, np.nan)
-    costs = misfits[0, : counts[0]]
-    for first in range(0, len(counts) - 1, _MOVES_AT_ONCE):
-        span = slice(first, first + _MOVES_AT_ONCE + 1)
-        width = counts[span].max()
-        ways = corridor.ways(candidates[span, :width], fractions[span, :width])
-        points = snapped[span, :width]
-        detours = ways - np.linalg.norm(points[:-1, :, None] - points[1:, None, :], axis=-1)
-        ways[detours > _MAX_DETOUR_M] = np.nan
-        penalties = np.minimum(detours, _MAX_DETOUR_M) / _DETOUR_SCALE_M
-        for sample, (way, penalty) in enumerate(zip(ways, penalties), start=first + 1):
-            n = counts[sample]
-            totals = costs[:, None] + penalty[: len(costs), :n]
-            came_from[sample, :n] = best = totals.argmin(axis=0)
-            road_m[sample, :n] = way[best, range(n)]
-            costs = totals.min(axis=0) + misfits[sample, :n]
-
-    choices = [costs.argmin()]
-    for sample in range(len(counts) - 1, 0, -1):
-        choices.append(came_from[sample, choices[-1]])
-    path = (range(len(counts)), choices[::-1])
-    return candidates[path], road_m[path]
+        self.snapped = self.ends[0] + fraction * (self.ends[1] - self.ends[0])
+        self.to_ends = np.array([fraction, 1 - fraction]) * _metres(*self.ends)
+
+
+def _weigh_moves(moves: pa.Table, corridor: pa.Table) -> pa.Table:
+    """For each sample, the cost and the way from each earlier candidate to each of its own."""
+    old = _Candidates(pc.struct_field(moves["before"], "candidates"))
+    new = _Candidates(moves["candidates"])
+    sizes = np.maximum(old.counts, 1) * new.counts
+    bounds, move = np.append(0, sizes.cumsum()), np.repeat(np.arange(len(moves)), sizes)
+    leaves, enters = np.divmod(np.arange(len(move)) - bounds[move], new.counts[move])
+    leaves, enters = leaves + old.firsts[move], enters + new.firsts[move]
+
+    leap = _metres(_junctions(pc.struct_field(moves["before"], "here")), _junctions(moves["here"]))
+    linked = leap[move] <= 1000 * _MOVE_CLASSES_KM[-1]
+    a, b = leaves[linked], enters[linked]
+    straight = _metres(old.snapped[a], new.snapped[b])
+    ways, detours = np.full(len(move), np.inf), np.full(len(move), np.inf)
+    ways[linked] = _ways(corridor, old, a, new, b, straight + _MAX_DETOUR_M)
+    detours[linked] = ways[linked] - straight
+
+    costs = 0.5 * (new.offsets[enters] / _POSITION_NOISE_M) ** 2
+    costs += np.minimum(detours, _MAX_DETOUR_M) / _DETOUR_SCALE_M
+    # A tiny fixed surcharge per candidate decides between equally good sequences.
+    costs = ((costs / _COST_UNIT).round() + new.lots[enters] % 1024) * _COST_UNIT
+    ways = pa.array(ways, mask=detours > _MAX_DETOUR_M)
+    weighed = moves.select(["trip_id", "block", "sample_no"])
+    for name, values in {"costs": costs, "ways": ways}.items():
+        weighed = weighed.append_column(name, pa.ListArray.from_arrays(bounds, values))
+    return weighed
+
+
+def _ways(
+    corridor: pa.Table,
+    old: _Candidates,
+    a: np.ndarray,
+    new: _Candidates,
+    b: np.ndarray,
+    limits: np.ndarray,
+) -> np.ndarray:
+    """Road distances from the candidates ``a`` to ``b``; true at least up to ``limits``."""
+    sides = list(product((0, 1), repeat=2))
+    origins = np.concatenate([old.ends[leave][a] for leave, _ in sides])
+    targets = np.concatenate([new.ends[enter][b] for _, enter in sides])
+    ramps = [old.to_ends[leave, a] + new.to_ends[enter, b] for leave, enter in sides]
+    between = _junction_distances(corridor, origins, targets, np.tile(limits, len(sides)))
+    around = (between.reshape(len(sides), -1) + ramps).min(axis=0)
+    same_edge = (old.ends[0][a] == new.ends[0][b]) & (old.ends[1][a] == new.ends[1][b])
+    return np.where(same_edge, np.abs(old.to_ends[0, a] - new.to_ends[0, b]), around)
+
+
+def _junction_distances(
+    corridor: pa.Table, origins: np.ndarray, targets: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Search from each origin only, and only until its targets are found or out of reach."""
+    exits, (a, b) = defaultdict(list), (_junctions(corridor[end]) for end in "ab")
+    junctions, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
+    for one, other, length in zip(*numbers.reshape(2, -1).tolist(), _metres(a, b).tolist()):
+        exits[one].append((other, length))
+        exits[other].append((one, length))
+
+    distances = np.where(origins == targets, 0, np.inf)
+    if not len(junctions):
+        return distances
+    ends = np.searchsorted(junctions, [origins, targets]).clip(max=len(junctions) - 1)
+    asked = (junctions[ends] == [origins, targets]).all(axis=0)
+    pairs, which = np.unique(ends[0, asked] * len(junctions) + ends[1, asked], return_inverse=True)
+    reach, found, wanted = np.zeros(len(junctions)), np.full(len(pairs), np.inf), defaultdict(dict)
+    np.maximum.at(reach, ends[0, asked], limits[asked])
+    for place, pair in enumerate(pairs.tolist()):
+        wanted[pair // len(junctions)][pair % len(junctions)] = place
+    for origin, missing in wanted.items():
+        for junction, distance in nearest_first(exits, origin):
+            if junction in missing:
+                found[missing.pop(junction)] = distance
+            if not missing or distance > reach[origin]:
+                break
+    distances[asked] = found[which]
+    return distances
+
+
+def _junctions(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    lat, lon = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
+    return lat + 1j * lon
+
+
+def _metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    north, east = metres_per_degree((a.real + b.real) / 2).T
+    return np.hypot((b - a).real * north, (b - a).imag * east)

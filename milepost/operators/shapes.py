@@ -4,6 +4,8 @@ Spark cuts the traces into bounded pieces, and numpy does the plane geometry wit
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -11,16 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import METRES_PER_DEGREE, is_complete
+from milepost.functions.geo import METRES_PER_DEGREE, is_complete, offset_from_piece
 from milepost.operators.routes import edges_of, with_segments
-from milepost.operators.traces import HAS_POSITION, along_trips
+from milepost.operators.traces import HAS_POSITION
 from milepost.scale.evaluation import computed_once
 from milepost.scale.groups import Group, map_groups
 from milepost.scale.joins import join_skewed
-from milepost.scale.timeline import first_of_key, running_sum
+from milepost.session import scratch_table
 
 _SAMPLES_PER_BLOCK = 256
 _EDGES_PER_BOX = 16
+# On a spiral the rule sheds a few samples per level. Pieces that are still too long after this many
+# levels are halved instead, which keeps the tolerance at the price of one more sample per piece.
+_MAX_UNEVEN_LEVELS = 40
 
 
 def simplify(
@@ -28,14 +33,23 @@ def simplify(
 ) -> DataFrame:
     """Keep only the samples needed to stay within ``tolerance_m`` of each trace.
 
-    This is the Douglas-Peucker rule. An overlong trip is thinned piece by piece, and as each piece
-    keeps its own ends, the tolerance holds across the cuts too.
+    This is the Douglas-Peucker rule. For an overlong trip its first levels are aggregations, until
+    every piece fits into a task. So the pieces end at samples that the rule keeps anyway.
     """
-    fixes, timeline = along_trips(samples.where(HAS_POSITION), "lat", "lon")
-    columns = fixes.columns
-    pieces = timeline.scan(
-        fixes, first_lat=first_of_key(F.col("lat")), place=running_sum(F.lit(1))
-    ).select(*columns, "first_lat", F.ceil(F.col("place") / samples_per_piece).alias("piece"))
+    fixes = samples.where(HAS_POSITION).select("trip_id", "sample_no", "lat", "lon").distinct()
+    trips = fixes.groupBy("trip_id").agg(
+        F.min_by("lat", "sample_no").alias("first_lat"),
+        F.min("sample_no").alias("piece"),
+        F.count("*").alias("size"),
+    )
+    pending, fits = join_skewed(fixes, trips, "trip_id"), F.col("size") <= max(samples_per_piece, 2)
+    pieces = []
+    for level in count():
+        pending = scratch_table(pending)
+        pieces.append(pending.where(fits))
+        if pending.where(~fits).isEmpty():
+            break
+        pending = _split_pieces(pending.where(~fits), tolerance_m, level >= _MAX_UNEVEN_LEVELS)
 
     def thin(traces: list[Group]) -> pd.DataFrame:
         kept = []
@@ -43,9 +57,10 @@ def simplify(
             degrees = np.column_stack([trace["lat"], trace["lon"]])
             metres = degrees * metres_per_degree(trace["first_lat"].to_numpy())
             kept.append(trace[_needed(metres, tolerance_m)])
-        return pd.concat(kept)[columns]
+        return pd.concat(kept)[["trip_id", "sample_no", "lat", "lon"]]
 
-    return map_groups(pieces, ["trip_id", "piece"], ["sample_no"], thin, fixes.schema)
+    bounded = reduce(DataFrame.unionByName, pieces)
+    return map_groups(bounded, ["trip_id", "piece"], ["sample_no"], thin, fixes.schema).distinct()
 
 
 def route_offsets(samples: DataFrame, plans: DataFrame) -> DataFrame:
@@ -103,6 +118,24 @@ def project(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarra
     return np.linalg.norm(towards - fraction[..., None] * along, axis=-1), fraction
 
 
+def _split_pieces(samples: DataFrame, tolerance_m: float, in_halves: bool) -> DataFrame:
+    """Reduce each piece to its ends if they suffice, else cut it at the sample farthest off."""
+    key, number, fix = ["trip_id", "piece"], F.col("sample_no"), F.struct("sample_no", "lat", "lon")
+    ends = samples.groupBy(*key).agg(F.min(fix).alias("a"), F.max(fix).alias("b"))
+    offset, _ = offset_from_piece(fix, F.col("a"), F.col("b"), F.col("first_lat"))
+    farthest = F.min_by(number, F.struct(-offset, number))
+    cut = F.percentile_approx(number, 0.5) if in_halves else farthest
+    verdicts = join_skewed(samples, ends, key).groupBy(*key).agg(
+        F.when(F.max(offset) > tolerance_m, cut).alias("cut"), F.max(number).alias("last")
+    )
+    successors = """filter(array(
+        if(sample_no <= cut or cut is null and sample_no in (piece, last), piece, null),
+        if(sample_no >= cut, cut, null)), piece -> piece is not null)"""
+    judged = join_skewed(samples, verdicts, key).withColumn("piece", F.explode(F.expr(successors)))
+    split = scratch_table(judged.drop("cut", "last", "size"))
+    return join_skewed(split, split.groupBy(*key).agg(F.count("*").alias("size")), key)
+
+
 def _needed(points: np.ndarray, tolerance: float) -> np.ndarray:
     keep = np.zeros(len(points), dtype=bool)
     keep[[0, -1]] = True

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.functions.nulls import is_true
 from milepost.scale.timeline import Timeline
 
 _SUMMARY = """
@@ -36,7 +37,7 @@ def throttle(
         raise ValueError("the gap between passed rows cannot be negative")
     (order,) = timeline.order
     sliced = timeline.sliced(rows).withColumns(
-        {"_id": F.col(order).cast("bigint"), "_time": F.unix_micros(time), "_forced": forced}
+        {"_id": F.col(order).cast("long"), "_time": F.unix_micros(time), "_forced": is_true(forced)}
     )
     if timeline.is_split:
         sliced = timeline.receive(sliced, _starting_states(timeline, sliced, gap_micros))
@@ -68,20 +69,41 @@ def _starting_states(timeline: Timeline, sliced: DataFrame, gap: int) -> DataFra
 
 def _mark(batches: Iterator[pa.RecordBatch], keep: list[str], gap: int) -> Iterator[pa.RecordBatch]:
     """Apply the rule to sorted slices, one Arrow batch at a time."""
-    inputs = ("_id", "_time", "_forced", "_opens")
-    last_time = last_id = None
+    last_time = last_id = 0
     for batch in batches:
-        passes, after = [], []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-        for place, (row_id, time, forced, opens) in enumerate(zip(*columns)):
-            if opens:
-                last_time, last_id = (batch[c][place].as_py() for c in ("_last_time", "_last_id"))
-            after.append(last_id)
-            passes.append(forced or last_time is None or time - last_time > gap)
-            if passes[-1]:
-                last_time, last_id = time, row_id
-        marked = batch.select(keep).append_column("passes", pa.array(passes, pa.bool_()))
-        yield marked.append_column("after", pa.array(after, pa.int64()))
+        ids, times, forced, opens = (
+            batch[name].to_numpy(zero_copy_only=False)
+            for name in ("_id", "_time", "_forced", "_opens")
+        )
+        # The row that last passed before a slice or a batch goes in front of it as a forced one.
+        inherits = opens & batch["_last_id"].is_valid().to_numpy(zero_copy_only=False)
+        at, states = np.flatnonzero(inherits), batch.filter(inherits)
+        old_ids, old_times = (states[name].to_numpy() for name in ("_last_id", "_last_time"))
+        if not opens[0]:
+            at = np.append(0, at)
+            old_ids, old_times = np.append(last_id, old_ids), np.append(last_time, old_times)
+        ids, times = np.insert(ids, at, old_ids), np.insert(times, at, old_times)
+        is_first = opens & ~inherits
+        passes = _passing(times, np.insert(forced | is_first, at, True), gap)
+
+        latest = np.maximum.accumulate(np.where(passes, np.arange(len(passes)), 0))
+        last_time, last_id = times[latest[-1]], ids[latest[-1]]
+        own = np.flatnonzero(np.insert(np.ones(len(batch), dtype=bool), at, False))
+        marked = batch.select(keep).append_column("passes", pa.array(passes[own]))
+        yield marked.append_column("after", pa.array(ids[latest[own - 1]], mask=is_first))
+
+
+def _passing(times: np.ndarray, forced: np.ndarray, gap: int) -> np.ndarray:
+    """Find for every row the one that would pass next, and follow those links by doubling."""
+    distinct, ranks = np.unique(times, return_inverse=True)
+    stretch = forced.cumsum() * (len(distinct) + 1)
+    due = stretch + np.searchsorted(distinct, times + gap, side="right")
+    successor = np.append(np.searchsorted(np.maximum.accumulate(stretch + ranks), due), len(times))
+    passes = np.append(forced, True)
+    while not passes[reached := successor[passes]].all():
+        passes[reached] = True
+        successor = successor[successor]
+    return passes[:-1]
 
 
 def _summarize(rows: pa.Table, gap: int) -> pa.Table:
