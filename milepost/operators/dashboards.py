@@ -123,7 +123,8 @@ def speeding_leaderboard(summaries: DataFrame, devices: DataFrame, top: int = 10
 def consumption_vs_peers(summaries: DataFrame, devices: DataFrame) -> DataFrame:
     """Each vehicle's distance-weighted consumption on a route beside that of others of its type.
 
-    The peers' figure is the group's total less the vehicle's own, so vehicles are never paired.
+    Vehicles are never paired. Each group is totalled without its largest contribution, and every
+    other vehicle swaps its own for that one, so no small total is a difference of large ones.
     """
     group = ["route_hash", "device_type"]
     own = (
@@ -132,15 +133,15 @@ def consumption_vs_peers(summaries: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(_distance_km(), F.expr("sum(payload.avg_consumption * payload.delta_sum) as used"))
         .join(devices.where("device_type is not null"), "dev_id")
     )
-    everyone = own.groupBy(*group).agg(
-        (F.count("*") - 1).alias("n_peers"),
-        F.sum("distance_km").alias("all_km"),
-        F.sum("used").alias("all_used"),
-    )
-    return join_skewed(own, everyone, group).selectExpr(
+    measures = ("distance_km", "used")
+    tops = (F.expr(f"max(struct(abs({m}), dev_id, {m} as value)) as top_{m}") for m in measures)
+    own = join_skewed(own, own.groupBy(*group).agg(*tops), group)
+    rests = (F.expr(f"sum(if(dev_id = top_{m}.dev_id, 0, {m})) as rest_{m}") for m in measures)
+    others = own.groupBy(*group).agg((F.count("*") - 1).alias("n_peers"), *rests)
+    km, used = (f"rest_{m} + if(dev_id = top_{m}.dev_id, 0, top_{m}.value - {m})" for m in measures)
+    return join_skewed(own, others, group).selectExpr(
         "dev_id", *group, "distance_km", "used / distance_km as consumption", "n_peers",
-        "if(n_peers > 0, try_divide(all_used - used, all_km - distance_km), null)"
-        " as peer_consumption",
+        f"if(n_peers > 0, try_divide({used}, {km}), null) as peer_consumption",
     )
 
 

@@ -76,11 +76,12 @@ def site_visits(
 
 
 def encounters(
-    telemetry: DataFrame, radius_m: float = 100, seconds: int = WINDOW_SECONDS
+    telemetry: DataFrame, radius_m: float = 100, seconds: int = WINDOW_SECONDS, crowd: int = 500
 ) -> DataFrame:
     """Pairs of vehicles whose last positions in the same window lie within the radius.
 
-    Only vehicles that share a window and a neighbourhood are ever compared.
+    Only vehicles that share a window and a neighbourhood are ever compared. A neighbourhood with
+    more than ``crowd`` vehicles, such as a depot, is shared out among several tasks.
     """
     positions = (
         located(telemetry)
@@ -90,7 +91,7 @@ def encounters(
     one = positions.selectExpr("ts_unix", "dev_id as dev_a", "pos as here")
     other = positions.selectExpr("ts_unix", "dev_id as dev_b", "pos as there")
     return (
-        within_distance(one, "here", other, "there", radius_m / 1000, on=["ts_unix"])
+        within_distance(one, "here", other, "there", radius_m / 1000, ["ts_unix"], crowd)
         .where("dev_a < dev_b")
         .groupBy("dev_a", "dev_b")
         .agg(

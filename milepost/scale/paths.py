@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import point
 from milepost.functions.nulls import or_zero
+from milepost.scale.components import connected_components
 from milepost.scale.joins import join_skewed
 from milepost.session import checkpoint
 
@@ -57,7 +58,9 @@ def least_costs(
     searched = reduce(DataFrame.unionByName, searches)
     costs = searched.where("cost is not null").drop("outcome")
     crowded = searched.where(outcome == _TOO_CROWDED).select("origin", "destination")
-    return costs if crowded.isEmpty() else costs.unionByName(_relax_with_joins(links, crowded))
+    if crowded.isEmpty():
+        return costs
+    return costs.unionByName(_relax_with_joins(links, _in_one_component(links, crowded)))
 
 
 def nearest_first(exits: Mapping[Any, list[tuple[Any, float]]], origin: Any) -> Iterator[tuple]:
@@ -80,7 +83,8 @@ def _search_by_tile(links: DataFrame, pairs: DataFrame, bits: int, max_links: in
     lat, lon = F.col("tile.lat"), F.col("tile.lon")
     nine = F.array(*(point(lat + up, lon + right) for up, right in product((-1, 0, 1), repeat=2)))
     pairs = pairs.withColumn("tile", tile_of("origin"))
-    nearby = links.withColumn("tile", tile_of("a")).withColumn("tile", F.explode(nine))
+    around = pairs.select("tile").distinct().withColumn("home", F.explode(nine))
+    nearby = join_skewed(links.withColumn("home", tile_of("a")), around, "home")
 
     # The origins of a busy tile are shared out among several tasks.
     tiles = checkpoint(
@@ -94,11 +98,11 @@ def _search_by_tile(links: DataFrame, pairs: DataFrame, bits: int, max_links: in
     asked = pairs.where("fits").select("tile", share, "origin", "destination")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     roads = join_skewed(nearby, tiles.where("fits"), "tile").select(
-        "tile", every_share, "a", "b", "cost"
+        F.col("tile").alias("centre"), every_share, "a", "b", "cost"
     )
     searched = (
         asked.groupBy("tile", "share")
-        .cogroup(roads.groupBy("tile", "share"))
+        .cogroup(roads.groupBy("centre", "share"))
         .applyInArrow(lambda some_pairs, around: _search(some_pairs, around, bits), _OUTCOME)
     )
     crowded = pairs.where("not fits").select(
@@ -136,6 +140,15 @@ def _nodes(column: pa.ChunkedArray) -> list[tuple[int, int]]:
     return list(zip(*(axis.to_pylist() for axis in column.flatten())))
 
 
+def _in_one_component(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A destination that no road leads to would make its origin search the whole network."""
+    components = connected_components(links.select("a", "b"))
+    for end in ("origin", "destination"):
+        pairs = join_skewed(pairs, components.toDF(end, f"{end}_area"), end, "left")
+    joined = pairs.where("origin_area = destination_area or origin = destination")
+    return checkpoint(joined.select("origin", "destination"))
+
+
 def _relax_with_joins(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """Bellman-Ford from all origins at once, extending only the costs that just improved."""
     targets = pairs.withColumnRenamed("destination", "node")

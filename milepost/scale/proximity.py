@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import EARTH_RADIUS_KM, haversine_km
+from milepost.session import shuffle_partitions
 
 _AXES = ("_x", "_y", "_z")
 _RADII_PER_CELL = 3
 # With cells of this size or more, three cell indices of 21 bits fit into one integer.
 _MIN_CELL_KM = 0.01
+_MAX_CROWDS = 100_000
 
 
 def with_cell(rows: DataFrame, place: Column, radius_km: float) -> DataFrame:
@@ -41,21 +43,47 @@ def within_distance(
     right_place: str,
     radius_km: float,
     on: Sequence[str] = (),
+    crowd: int | None = None,
 ) -> DataFrame:
     """Each pair of rows that agree in ``on`` and lie within the radius, with ``distance_km``.
 
     The right side is repeated for its nearby cells, so it should be the smaller one.
+
+    Where both sides crowd into the same cells, few bytes make many pairs, which adaptive execution
+    does not foresee. Pass ``crowd`` to share such cells out, that many left rows to a task.
     """
     here, there = F.col(left_place), F.col(right_place)
+    left, right = with_cell(left, here, radius_km), with_nearby_cells(right, there, radius_km)
+    keys = ["cell", *on]
+    if crowd:
+        left, right = _shared_out(left, right, keys, crowd)
+        keys.append("_share")
     return (
-        with_cell(left, here, radius_km)
-        .join(with_nearby_cells(right, there, radius_km), ["cell", *on])
+        left.join(right, keys)
         .withColumn("distance_km", haversine_km(here, there))
         .where(F.col("distance_km") <= radius_km)
-        .drop("cell")
+        .drop("cell", "_share")
     )
 
 
+def _shared_out(
+    left: DataFrame, right: DataFrame, keys: list[str], crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    sizes = left.groupBy(F.xxhash64(*keys).alias("_crowd")).count().where(F.col("count") > crowd)
+    largest = sizes.orderBy(F.desc("count"), "_crowd").limit(_MAX_CROWDS)
+    crowds = F.broadcast(largest.select("_crowd", F.ceil(F.col("count") / crowd).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        sized = rows.withColumn("_crowd", F.xxhash64(*keys)).join(crowds, "_crowd", "left")
+        return sized.withColumn("_share", share).drop("_crowd", "_shares")
+
+    one, every = F.pmod(F.xxhash64(*left.columns), shares), F.sequence(F.lit(0), shares - 1)
+    # A fixed number of partitions keeps adaptive execution from merging the shares again.
+    tasks = shuffle_partitions(left.sparkSession)
+    return dealt(left, one).repartition(tasks, *keys, "_share"), dealt(right, F.explode(every))
+
+
 def _cell_km(radius_km: float) -> float:
     return max(_RADII_PER_CELL * radius_km, _MIN_CELL_KM)
 
