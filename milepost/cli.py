@@ -3,13 +3,13 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.topics import DEVICE_TOPICS, STREAM_TOPICS
-from milepost.jobs import ingest, registry, routes, storage
+from milepost.jobs import exports, ingest, registry, routes, storage
 from milepost.operators.history import stored_history
 from milepost.operators.summaries import WINDOW_SECONDS
 from milepost.operators.traces import PUBLISH_PERIOD_MS
@@ -36,6 +36,11 @@ _WATCHERS = {
     "revised-windows": (windows.start_revised_windows, "telemetry"),
 }
 _REGISTRIES = {"devices": registry.maintain_devices, "accounts": registry.maintain_accounts}
+_EXPORTS = {
+    "summaries": exports.export_summaries,
+    "status-cache": exports.export_status_cache,
+    "endpoints": exports.export_endpoints,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -85,7 +90,6 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
         Run(args.checkpoint, args.every),
         args.topic_pattern,
         args.window_seconds,
-        args.lateness_seconds,
         order,
         args.strict,
     )
@@ -111,7 +115,8 @@ def _deadline(spark: SparkSession, args: Namespace) -> None:
     """Emit each device-time window once, and divert the reports that miss it."""
     reports = follow(spark, args.source, "telemetry", args.format)
     run = Run(args.checkpoint, args.every)
-    finish(windows.start_deadline_windows(reports, args.table, run, args.late))
+    waiting = {"disorder_seconds": args.disorder_seconds}
+    finish(windows.start_deadline_windows(reports, args.table, run, args.late, **waiting))
 
 
 def _tamper(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +154,41 @@ def _registry(spark: SparkSession, args: Namespace) -> None:
     _REGISTRIES[args.kind](read(spark, args.seed, args.kind), changes, args.table)
 
 
+def _import_devices(spark: SparkSession, args: Namespace) -> None:
+    """Load the backend's JSON export into a registry and a status table, without key material."""
+    registry.import_devices(spark, args.export, args.registry, args.status, args.quarantine)
+
+
+def _device_history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version of every device, with the number of its reports."""
+    registry.store_device_history(
+        read(spark, args.seed, "devices"),
+        read(spark, args.changes, "registry_changes"),
+        read(spark, args.reports, "telemetry"),
+        args.table,
+    )
+
+
+def _listing(spark: SparkSession, args: Namespace) -> None:
+    """Renew the JSON device listing from the stored registry and status tables."""
+    exports.renew_listing(spark, args.registry, args.status, args.table)
+
+
+def _live_listing(spark: SparkSession, args: Namespace) -> None:
+    """Keep registry, statuses and listing current from landed changes and connection events."""
+    changes = follow(spark, args.changes, "registry_changes", args.format)
+    events = follow(spark, args.events, "connection_events", args.format)
+    run, seed = Run(args.checkpoint, args.every), read(spark, args.seed, "devices")
+    tables = args.registry, args.status
+    finish(status.start_device_listing(changes, events, args.table, run, seed, *tables))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export a stored table as JSON: summary documents, the status cache or device endpoints."""
+    options = {"host": args.host} if args.kind == "endpoints" else {}
+    _EXPORTS[args.kind](Table.existing(spark, args.table).read(), args.output, **options)
+
+
 def _routes(spark: SparkSession, args: Namespace) -> None:
     """Resolve and check route plans, and store the good ones with their segments."""
     replies = read(spark, args.addresses, "geocode_replies")
@@ -177,9 +217,9 @@ def _retention(spark: SparkSession, args: Namespace) -> None:
         print("unused", path)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table so that reading it needs no merge."""
-    Table.existing(spark, args.table).compact()
+def _rewrite(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite some days of a table, or all of it, as few files."""
+    storage.rewrite_days(Table.existing(spark, args.table), args.day)
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +228,7 @@ def _read(spark: SparkSession, args: Namespace) -> None:
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
-    """Read a time slice of a table, optionally for one device, tag or route."""
+    """Read the rows of a table for a span of time, a device, a tag or a route."""
     table = Table.existing(spark, args.table)
     rows = stored_history(table, args.start, args.end, args.device, args.tag, args.route)
     _deliver(rows, args.output)
@@ -227,7 +267,7 @@ def _parser() -> ArgumentParser:
     results.add_argument("--output", help="new folder for the result; by default show its start")
 
     def command(run: Callable, *paths: str, like: ArgumentParser | None = None) -> ArgumentParser:
-        name, about = run.__name__.lstrip("_"), _summary(run)
+        name, about = run.__name__.lstrip("_").replace("_", "-"), _summary(run)
         parents = [like] if like else []
         sub = commands.add_parser(name, help=about, description=about, parents=parents)
         sub.set_defaults(run=run)
@@ -252,33 +292,41 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--jdbc-url", help="upsert into this database; --table is then a table name")
     sub.add_argument("--topic-pattern", default=STREAM_TOPICS)
     sub.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
-    sub.add_argument("--lateness-seconds", type=int, default=windows.SOURCE_DISORDER_SECONDS)
     sub.add_argument("--strict", action="store_true", help="reject envelopes with unknown keys")
 
     command(_watch, "source", "table", like=streams).add_argument("job", choices=_WATCHERS)
     command(_admit, "source", "devices", "admitted", "refused", like=streams)
-    command(_deadline, "source", "table", "late", like=streams)
+    sub = command(_deadline, "source", "table", "late", like=streams)
+    sub.add_argument("--disorder-seconds", type=int, default=windows.SOURCE_DISORDER_SECONDS)
     command(_tamper, "reports", "events", "table", like=streams)
     command(_relay, "requests", "devices", "landing", "refused")
     command(_ingress, "messages", "requests", "devices", "tables")
     command(_backfill, "messages", "archive", "raw")
     command(_registry, "seed", "changes", "table").add_argument("kind", choices=_REGISTRIES)
+    command(_import_devices, "export", "registry", "status", "quarantine")
+    command(_device_history, "seed", "changes", "reports", "table")
+    command(_listing, "registry", "status", "table")
+    command(_live_listing, "seed", "changes", "events", "registry", "status", "table", like=streams)
     command(_routes, "plans", "addresses", "table", "quarantine")
     command(_archive, "source", "table")
 
     sub = command(_reports, "samples", "devices", "table")
     sub.add_argument("--period-ms", type=int, default=PUBLISH_PERIOD_MS)
 
+    sub = command(_export, "table", "output")
+    sub.add_argument("kind", choices=_EXPORTS)
+    sub.add_argument("--host", default="localhost", help="the broker that endpoints name")
+
     sub = command(_retention, "table")
     sub.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     sub.add_argument("--days", type=float, default=storage.RETENTION.days)
 
-    command(_compact, "table")
+    command(_rewrite, "table").add_argument("--day", type=date.fromisoformat, action="append")
     command(_read, "table", like=results)
 
     sub = command(_history, "table", like=results)
     for bound in ("--start", "--end"):
-        sub.add_argument(bound, type=datetime.fromisoformat, required=True)
+        sub.add_argument(bound, type=datetime.fromisoformat)
     for narrowing in ("--device", "--tag", "--route"):
         sub.add_argument(narrowing)
     return parser

@@ -44,6 +44,11 @@ def stream_topic(topic: Column | str) -> Column:
     return F.translate(topic, "/", "-")
 
 
+def is_legal_topic(topic: Column) -> Column:
+    """Whether a log broker accepts this topic name."""
+    return matches_pattern(topic, "[A-Za-z0-9._-]{1,249}")
+
+
 def connection_ip(name: Column | str, side: str = "right") -> Column:
     """The host on one side of a connection name ``a:1 -> b:2``, or '' if it has another form."""
     ends = F.split(name, "->")

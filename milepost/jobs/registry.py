@@ -1,14 +1,23 @@
-"""Applying the log of requested changes to the stored registries."""
+"""Upkeep of the stored registries: requested changes, their history, and imports."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.registry import apply_account_changes, apply_device_changes
+from milepost.operators.connectivity import STATUS_COLUMNS
+from milepost.operators.registry import (
+    apply_account_changes,
+    apply_device_changes,
+    device_versions,
+    with_report_counts,
+)
 from milepost.schemas import INPUTS
-from milepost.sources.tables import Step, Table
+from milepost.session import scratch_table
+from milepost.sources import layouts
+from milepost.sources.registry_export import read_device_export
+from milepost.sources.tables import Layout, Step, Table
 
 _WRITER = "change-log"
 
@@ -23,6 +32,39 @@ def maintain_accounts(seed: DataFrame, changes: DataFrame, path: str) -> Table:
     return _maintain(_declared(seed, "accounts"), changes, path, apply_account_changes)
 
 
+def seed_devices(seed: DataFrame, path: str) -> None:
+    """Create the device registry at ``path`` unless it exists."""
+    table = Table(seed.sparkSession, path)
+    if not table.exists():
+        table.replace(_declared(seed, "devices"))
+
+
+def store_device_history(
+    devices: DataFrame, changes: DataFrame, telemetry: DataFrame, path: str
+) -> Table:
+    """Replace the table of all versions of all devices, each with its number of reports."""
+    table = Table(devices.sparkSession, path)
+    table.replace(with_report_counts(scratch_table(device_versions(devices, changes)), telemetry))
+    return table
+
+
+def import_devices(
+    spark: SparkSession, export: str, registry_table: str, status_table: str, quarantine: str
+) -> None:
+    """Replace the registry and the statuses by those of the backend's JSON export.
+
+    A broken document may hold a private key anywhere. So the quarantine gets only its reason, its
+    SHA-256 and, if one can be made out, its id.
+    """
+    devices = scratch_table(read_device_export(spark, export))
+    rejects = devices.where("reason is not null").select("reason", "dev_id", "sha256").distinct()
+    Table(spark, quarantine, Layout(key=("sha256",))).append_new(rejects)
+    newest = F.max_by(F.struct("*"), F.struct("created_at", "sha256")).alias("device")
+    good = devices.where("reason is null").groupBy("dev_id").agg(newest).select("device.*")
+    Table(spark, status_table, layouts.PER_DEVICE).replace(good.select("dev_id", *STATUS_COLUMNS))
+    Table(spark, registry_table).replace(_declared(good, "devices"))
+
+
 def _maintain(
     seed: DataFrame,
     changes: DataFrame,

@@ -16,9 +16,10 @@ def store_routes(
     spark = plans.sparkSession
     prepared = checkpoint(routes.prepare_routes(plans, routes.address_book(geocode_replies)))
     is_good = F.col("outcome") == "ok"
-    Table(spark, route_table, layouts.PER_TRIP).upsert(prepared.where(is_good).drop("outcome"))
+    good = prepared.where(is_good).drop("outcome")
     failed = prepared.where(~is_good).selectExpr("trip_id", "outcome as reason")
-    Table(spark, quarantine, layouts.PER_TRIP).upsert(failed)
+    for path, rows, others in ((route_table, good, failed), (quarantine, failed, good)):
+        Table(spark, path, layouts.PER_TRIP).upsert(rows, retracted=others.select("trip_id"))
     return prepared
 
 

@@ -1,6 +1,6 @@
 """Time slices of the archive and of the summary table."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,17 @@ def in_utc(moment: datetime) -> datetime:
 
 def history(
     rows: DataFrame,
-    start: datetime,
-    end: datetime,
+    start: datetime | None = None,
+    end: datetime | None = None,
     dev_id: str | None = None,
     tag: str | None = None,
     route_hash: str | None = None,
 ) -> DataFrame:
     """The rows from ``start`` up to but excluding ``end``. All filters reach the Parquet scan."""
-    rows = rows.where((F.col("ts") >= in_utc(start)) & (F.col("ts") < in_utc(end)))
+    if start:
+        rows = rows.where(F.col("ts") >= in_utc(start))
+    if end:
+        rows = rows.where(F.col("ts") < in_utc(end))
     for column, value in {"dev_id": dev_id, "tag": tag, "route_hash": route_hash}.items():
         if value is not None:
             rows = rows.where(F.col(column) == value)
@@ -31,24 +34,25 @@ def history(
 
 def stored_history(
     table: Table,
-    start: datetime,
-    end: datetime,
+    start: datetime | None = None,
+    end: datetime | None = None,
     dev_id: str | None = None,
     tag: str | None = None,
     route_hash: str | None = None,
 ) -> DataFrame:
     """:func:`history` of a stored table, opening only the days and the bucket concerned."""
-    first, last = in_utc(start).date(), (in_utc(end) - datetime.resolution).date()
+    first = in_utc(start).date() if start else date.min
+    last = (in_utc(end) - datetime.resolution).date() if end else date.max
     rows = table.read([day for day in table.days() if first <= day <= last])
     if dev_id is not None and table.layout.buckets:
         rows = rows.where(F.col("bucket") == table.layout.bucket_of(F.lit(dev_id)))
     return history(rows, start, end, dev_id, tag, route_hash)
 
 
-def busiest_device(rows: DataFrame) -> str | None:
-    """The id with the most rows; of several, the smallest."""
-    busiest = rows.groupBy("dev_id").count().orderBy(F.desc("count"), "dev_id").first()
-    return busiest["dev_id"] if busiest else None
+def busiest(rows: DataFrame, column: str) -> str | None:
+    """The value with the most rows; of several, the smallest."""
+    top = rows.groupBy(column).count().orderBy(F.desc("count"), column).first()
+    return top[column] if top else None
 
 
 def last_instant(rows: DataFrame, time: str) -> Column:

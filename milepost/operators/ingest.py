@@ -113,8 +113,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def is_ingested() -> Column:
-    """Whether a decoded message passed the checks of ingest, which asks less than a summary."""
-    return F.col("reason").isNull() | F.col("reason").isin("device", "fields")
+    """Whether a message reaches the raw table, which asks less than a broker or a summary does."""
+    return F.col("reason").isNull() | F.col("reason").isin("stream_topic", "device", "fields")
 
 
 def dead_letters(decoded: DataFrame, *keep: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from milepost.functions.nulls import is_true, or_empty, or_zero
 from milepost.functions.vehicle import new_device_id
 from milepost.scale.joins import join_skewed
-from milepost.scale.timeline import Timeline, running_sum
+from milepost.scale.timeline import Timeline, following, last_known, running_sum
 
 # The broker's port for each connection mode.
 MQTT_PORTS = {"insecure": 1883, "secure": 8883}
 
+_DEVICE_FIELDS = ("device_name", "device_type")
+
 
 def insert_records(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add the rows, one per key, whose key is new. Columns that they lack are null."""
@@ -77,21 +79,62 @@ def apply_changes(
 
 def apply_device_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
     """Register, update and delete devices. A registration gets its id from its ``change_id``."""
-    creates = F.col("op") == "create"
+    return apply_changes(devices, _device_log(changes), "dev_id", _DEVICE_FIELDS)
 
-    def value(name: str) -> Column:
-        return F.when(creates, or_empty(name)).otherwise(F.col(name))
 
-    dev_id = F.when(creates, new_device_id(F.col("change_id"))).otherwise(F.col("target_id"))
-    log = changes.where(F.col("entity") == "device").select(
-        "change_id",
-        "op",
-        dev_id.alias("dev_id"),
-        value("new_name").alias("device_name"),
-        value("new_kind").alias("device_type"),
-        F.col("ts").alias("created_at"),
+def device_versions(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every device, deleted ones too, with the changes that open and close it.
+
+    A version opens with a row of ``devices``, a registration, or an update that alters something.
+    """
+    seeds = devices.select("dev_id", *_DEVICE_FIELDS, F.lit("create").alias("op"))
+    log = _device_log(changes).withColumnRenamed("created_at", "ts")
+    log = log.where("dev_id is not null and op in ('create', 'update', 'delete')")
+    log = log.unionByName(seeds, allowMissingColumns=True)
+    # A seed has no change_id and so comes first.
+    timeline, op = Timeline(log, ["dev_id"], ["change_id"]), F.col("op")
+
+    lives = last_known(F.when(op != "update", op == "create"), include_current=False)
+    effective = timeline.scan(log, existed=lives).where(is_true("existed") != (op == "create"))
+
+    def sets(name: str) -> Column:
+        return (op == "create") | ((op == "update") & F.col(name).isNotNull())
+
+    old = {f"old_{n}": last_known(F.when(sets(n), F.struct(n)), False) for n in _DEVICE_FIELDS}
+    new = {n: F.when(sets(n), F.col(n)).otherwise(F.col(f"old_{n}.{n}")) for n in _DEVICE_FIELDS}
+    is_same = " and ".join(f"{name} <=> old_{name}.{name}" for name in _DEVICE_FIELDS)
+    compared = timeline.scan(timeline.settle(effective), **old).withColumns(new)
+    turns = timeline.settle(compared.where(f"op != 'update' or not ({is_same})"))
+    numbered = running_sum((op != "delete").cast("bigint"))
+    versions = timeline.scan(turns, version_no=numbered, closing=following("ts", "op"))
+    return versions.where(op != "delete").selectExpr(
+        "dev_id", "version_no", *_DEVICE_FIELDS, "change_id",
+        "ts as valid_from", "closing.ts as valid_to", "closing.op as closed_by",
     )
-    return apply_changes(devices, log, "dev_id", ["device_name", "device_type"])
+
+
+def with_report_counts(versions: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Add ``n_reports``: the reports of the device that arrived while each version was in force.
+
+    Both bounds of a version read a running count, so versions and reports are never paired.
+    """
+    never = 2**63 - 1
+    bounds = versions.selectExpr(
+        "dev_id",
+        "version_no as id",
+        f"""stack(2, -1, coalesce(unix_micros(valid_from), -{never}),
+            1, coalesce(unix_micros(valid_to), {never})) as (sign, time)""",
+    )
+    reports = telemetry.selectExpr("dev_id", "seq", "0", "unix_micros(ingest_ts)")
+    marks = bounds.union(reports).withColumn("is_report", F.col("sign") == 0)
+    timeline = Timeline(marks, ["dev_id"], ["time", "is_report", "id", "sign"])
+    counts = (
+        timeline.scan(marks, so_far=running_sum(F.col("is_report").cast("bigint")))
+        .where("not is_report")
+        .groupBy("dev_id", F.col("id").alias("version_no"))
+        .agg(F.expr("greatest(sum(sign * so_far), 0) as n_reports"))
+    )
+    return versions.join(counts, ["dev_id", "version_no"])
 
 
 def apply_account_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -174,3 +217,20 @@ def drift(devices: DataFrame, telemetry: DataFrame) -> DataFrame:
         "registered_name", "registered_type", "reported_name", "reported_type",
         or_zero("n_reports").alias("n_reports"),
     )
+
+
+def _device_log(changes: DataFrame) -> DataFrame:
+    creates = F.col("op") == "create"
+
+    def value(name: str) -> Column:
+        return F.when(creates, or_empty(name)).otherwise(F.col(name))
+
+    dev_id = F.when(creates, new_device_id(F.col("change_id"))).otherwise(F.col("target_id"))
+    return changes.where(F.col("entity") == "device").select(
+        "change_id",
+        "op",
+        dev_id.alias("dev_id"),
+        value("new_name").alias("device_name"),
+        value("new_kind").alias("device_type"),
+        F.col("ts").alias("created_at"),
+    )

@@ -37,6 +37,10 @@ _MIDDLE_BY_KIND = {
     GENERIC: ("max_speed", "min_speed"),
 }
 
+# The sensors that are averaged, with the cargo that they belong to, and those that raise a flag.
+_MEANS = {"temperature": FOOD, "humidity": FOOD, "pressure": FOOD, "vibration": VALUABLE}
+_FLAGS = ("alarm", "collision")
+
 WindowFunction = Callable[[tuple, pd.DataFrame], Mapping[str, Any] | None]
 
 
@@ -51,7 +55,6 @@ def summarize_windows(
     time: str = "ts",
     order: Sequence[str] = ("ts", "seq"),
     seconds: int = WINDOW_SECONDS,
-    by: Sequence[str] = ("dev_id",),
     **extra: Column,
 ) -> DataFrame:
     """One summary per vehicle and epoch-aligned window of ``time``; ``ts_unix`` is its end.
@@ -63,48 +66,74 @@ def summarize_windows(
 
     This is a single aggregation with map-side combining, on a batch or on a stream.
     """
-    position = F.struct(*order)
-    opening = F.struct("tag", "device_name", "speed_limit", "route_start", "route_end")
-    closing = F.struct("status", "speed_stats", "consumption_stats")
-    means = {"temperature": FOOD, "humidity": FOOD, "pressure": FOOD, "vibration": VALUABLE}
-    flags = ("alarm", "collision")
+    return finish_windows(partial_windows(reports, time, order, seconds, **extra), *extra)
+
+
+def partial_windows(
+    reports: DataFrame, time: str, order: Sequence[str], seconds: int, **extra: Column
+) -> DataFrame:
+    """Windows by ``dev_id`` and end ``ts``, in a form to which further reports can be added."""
+    place = F.struct(*order).alias("place")
+    opening = F.struct(place, "tag", "device_name", "speed_limit", "route_start", "route_end")
+    closing = F.struct(place, "status", "speed_stats", "consumption_stats")
 
     def has_sensors_of(kind: str) -> Column:
         return F.bool_or((F.col("device_type") == kind) & F.col("sensors").isNotNull())
 
-    cargo = F.when(has_sensors_of(FOOD), FOOD).when(has_sensors_of(VALUABLE), VALUABLE)
-    windows = reports.groupBy(*by, F.window(time, f"{seconds} seconds")).agg(
-        F.min_by(opening, position).alias("first"),
-        F.max_by(closing, position).alias("last"),
+    windows = reports.groupBy("dev_id", F.window(time, f"{seconds} seconds")).agg(
+        F.min(opening).alias("first"),
+        F.max(closing).alias("last"),
         F.count("*").alias("count"),
-        or_zero(F.sum("delta_distance")).alias("delta_sum"),
+        F.sum("delta_distance").alias("delta_sum"),
         F.bool_or(is_speeding()).alias("is_pirate"),
-        cargo.otherwise(GENERIC).alias("kind"),
-        *((or_zero(F.sum(sensor(name))) / F.count("*")).alias(name) for name in means),
-        *(is_true(F.bool_or(sensor(name))).alias(name) for name in flags),
+        *(has_sensors_of(kind).alias(kind) for kind in (FOOD, VALUABLE)),
+        *(F.sum(sensor(name)).alias(name) for name in _MEANS),
+        *(F.bool_or(sensor(name)).alias(name) for name in _FLAGS),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
+    return windows.withColumn("ts", F.col("window.end")).drop("window")
 
-    def only_for(kind: str, name: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col(name))
 
+def merge_partials(parts: DataFrame, **extra: Column) -> DataFrame:
+    """Join several results of :func:`partial_windows` into one row per window."""
+    return parts.groupBy("dev_id", "ts").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        *(F.sum(name).alias(name) for name in ("count", "delta_sum", *_MEANS)),
+        *(F.bool_or(name).alias(name) for name in ("is_pirate", FOOD, VALUABLE, *_FLAGS)),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
+    )
+
+
+def finish_windows(windows: DataFrame, *extra: str) -> DataFrame:
+    """Partial windows as the summaries that :func:`summarize_windows` describes."""
+    cargo = F.when(F.col(FOOD), FOOD).when(F.col(VALUABLE), VALUABLE).otherwise(GENERIC)
     return windows.select(
-        *by,
-        F.unix_seconds("window.end").alias("ts_unix"),
-        route_hash(F.col("first.route_start"), F.col("first.route_end")).alias("route_hash"),
-        "first.tag", "first.device_name", "first.speed_limit", "count", "delta_sum",
+        "dev_id",
+        F.unix_seconds("ts").alias("ts_unix"),
+        route_of("first").alias("route_hash"),
+        "first.tag", "first.device_name", "first.speed_limit", "count",
+        or_zero("delta_sum").alias("delta_sum"),
         *(
             or_zero(f"last.{measure}_stats.{stat}").alias(f"{stat}_{measure}")
             for measure in ("speed", "consumption")
             for stat in ("avg", "min", "max")
         ),
-        "last.status", "is_pirate", "kind",
-        *(only_for(kind, name).alias(f"avg_{name}") for name, kind in means.items()),
-        *(only_for(VALUABLE, name).alias(name) for name in flags),
+        "last.status", "is_pirate", cargo.alias("kind"),
+        *(
+            F.when(cargo == kind, or_zero(name) / F.col("count")).alias(f"avg_{name}")
+            for name, kind in _MEANS.items()
+        ),
+        *(F.when(cargo == VALUABLE, is_true(name)).alias(name) for name in _FLAGS),
         *extra,
     )
 
 
+def route_of(report: str) -> Column:
+    """The route hash of the report in a struct column."""
+    return route_hash(F.col(f"{report}.route_start"), F.col(f"{report}.route_end"))
+
+
 def to_stored(summaries: DataFrame) -> DataFrame:
     """Summaries as rows of the summary table, stamped with the current time."""
     return summaries.select(

@@ -1,5 +1,7 @@
 """Connections to the broker: current status, sessions, uptime and trouble."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from milepost.operators import connectivity
 from milepost.session import workspace
 from milepost.sources.inputs import load
 from milepost.streaming.replay import Feed, rebuild
-from milepost.streaming.status import start_connectivity
+from milepost.streaming.status import start_connectivity, start_device_listing
 
 
 def track_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,18 @@ def list_devices_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.select(*devices.columns, "status.*")
 
 
+def live_device_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device listing after streaming both the registry changes and the connection log."""
+    devices = load(spark, data_dir, "devices")
+    tables = {name: workspace(spark, name) for name in ("registry_table", "status_table")}
+    listing = rebuild(
+        partial(start_device_listing, seed=devices, **tables),
+        Feed(spark, data_dir, "registry_changes", order=F.col("change_id")),
+        Feed(spark, data_dir, "connection_events", order=F.col("seq")),
+    )
+    return listing.select(*devices.columns, "status.*")
+
+
 def export_status_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the status cache, after its export was written and read back."""
     path = workspace(spark, "status-cache")

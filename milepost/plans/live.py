@@ -1,13 +1,9 @@
 """What the live jobs produce when the report archive is streamed through them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.history import last_instant
 from milepost.operators.summaries import from_stored
-from milepost.session import workspace
 from milepost.streaming import alerts, status, thinning, windows
 from milepost.streaming.replay import Feed, rebuild
 
@@ -35,15 +31,17 @@ def stream_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windows_with_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-time windows that were emitted once, five seconds after their end."""
-    job = partial(windows.start_deadline_windows, late_path=workspace(spark, "late-reports"))
     reports = _by_arrival_time(spark, data_dir, "ts", "delta_distance", *_SPEEDS)
-    table = rebuild(job, reports, close=True)
+    table = rebuild(windows.start_deadline_windows, reports, close=True)
     return table.select("dev_id", "ts_unix", "count", "delta_sum", "is_pirate")
 
 
 def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion per route: speed against the limit over five minutes, for every minute."""
-    return rebuild(windows.start_route_speeds, _by_arrival_time(spark, data_dir, *_SPEEDS, *_ROUTE))
+    table = rebuild(windows.start_route_speeds, _by_seq(spark, data_dir, *_SPEEDS, *_ROUTE))
+    return table.select(
+        "route_hash", "window_end", "n_reports", "mean_speed", "mean_ratio", "n_stopped"
+    )
 
 
 def stream_fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +62,13 @@ def stream_thin_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for vehicles that fell silent for over two minutes before arriving."""
-    reports = _by_arrival_time(spark, data_dir, "status")
-    job = partial(alerts.start_silence_alerts, until=last_instant(reports.rows, "ingest_ts"))
-    return rebuild(job, reports, close=True)
+    return rebuild(alerts.start_silence_alerts, _by_arrival_time(spark, data_dir, "status"))
 
 
 def stream_alarm_then_disconnect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible tampering: cargo alarms followed within a minute by a disconnect."""
-    reports = _by_arrival_time(spark, data_dir, "ts", "device_type", "sensors")
-    events = Feed(spark, data_dir, "connection_events", order=F.unix_micros("ts"))
+    reports = _by_seq(spark, data_dir, "ts", "device_type", "sensors")
+    events = Feed(spark, data_dir, "connection_events", order=F.col("seq"))
     return rebuild(alerts.start_tamper_watch, reports, events)
 
 

@@ -18,6 +18,12 @@ def maintain_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.maintain_devices(devices, changes, workspace(spark, "devices")).read()
 
 
+def device_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every registered device, with the reports that arrived while it held."""
+    inputs = (load(spark, data_dir, name) for name in ("devices", "registry_changes", "telemetry"))
+    return jobs.store_device_history(*inputs, workspace(spark, "device-history")).read()
+
+
 def maintain_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user list after the pending inserts, updates and deletions."""
     accounts, changes = load(spark, data_dir, "accounts"), load(spark, data_dir, "registry_changes")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import utc_day
 from milepost.functions.nulls import or_zero
 from milepost.jobs import storage
-from milepost.operators.history import busiest_device, history
+from milepost.operators import ingest
+from milepost.operators.history import busiest, history, stored_history
 from milepost.session import workspace
-from milepost.sources.inputs import load
+from milepost.sources import layouts
+from milepost.sources.inputs import load, load_for_parsing
 from milepost.sources.tables import Layout, Table
 
 RETENTION_AS_OF = datetime(2025, 3, 10, 12, tzinfo=UTC)
@@ -58,12 +60,43 @@ def expire_old_rows(
 def telemetry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three typical reads of the archive: a span of time, one tag, and the busiest device."""
     telemetry = load(spark, data_dir, "telemetry")
-    busiest = busiest_device(telemetry)
+    dev_id = busiest(telemetry, "dev_id")
     requests = {
         "slice": history(telemetry, datetime(2025, 3, 5, 6), datetime(2025, 3, 7, 18)),
         "tag": history(telemetry, datetime(2025, 3, 4), datetime(2025, 3, 9), tag="evt"),
-        "device": history(telemetry, datetime(2025, 3, 3), datetime(2025, 3, 10), busiest, "d"),
+        "device": history(telemetry, datetime(2025, 3, 3), datetime(2025, 3, 10), dev_id, "d"),
     }
     shown = ("seq", "dev_id", "tag", "ts", "status", "speed", "pos.lat", "pos.lon")
     answers = (rows.select(F.lit(name).alias("request"), *shown) for name, rows in requests.items())
     return reduce(DataFrame.unionByName, answers)
+
+
+def serve_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard reads by time, device, tag and route from the stored raw and summary tables."""
+    work = workspace(spark, "history")
+    messages = ingest.screen_messages(load_for_parsing(spark, data_dir, "messages"))
+    raw_rows = ingest.to_raw_rows(ingest.accepted(messages))
+    Table(spark, f"{work}/raw", layouts.RAW).append_new(raw_rows)
+    Table(spark, f"{work}/summaries", layouts.SUMMARIES).upsert(load(spark, data_dir, "summaries"))
+
+    def answers(name: str, *shown: str) -> DataFrame:
+        table = Table.existing(spark, f"{work}/{name}")
+        dev_id = busiest(table.read(), "dev_id")
+        requests = {
+            "time": stored_history(table, datetime(2025, 3, 8, 12), datetime(2025, 3, 9, 9)),
+            "device": stored_history(table, datetime(2025, 3, 4), datetime(2025, 3, 9, 18), dev_id),
+            "tag": stored_history(table, tag="evt"),
+        }
+        if "route_hash" in table.layout.key:
+            route = busiest(table.read(), "route_hash")
+            requests["route"] = stored_history(table, route_hash=route)
+        labelled = (
+            rows.selectExpr(f"'{name}' as table_name", f"'{request}' as request", *shown)
+            for request, rows in requests.items()
+        )
+        return reduce(DataFrame.unionByName, labelled)
+
+    raw = answers("raw", "dev_id", "ts", "'' as route_hash", "tag", "payload as raw_payload")
+    metrics = (f"payload.{name}" for name in ("count", "delta_sum", "max_speed"))
+    summaries = answers("summaries", "dev_id", "ts", "route_hash", "tag", *metrics)
+    return raw.unionByName(summaries, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.summaries import with_documents
 from milepost.sources.tables import Step
 
 _COLUMNS = ("ts_unix", "ts", "dev_id", "route_hash", "insertion_time", "tag", "payload")
@@ -25,7 +26,8 @@ class _Dialect(NamedTuple):
     merge: tuple[str, ...]
 
 
-# A retried task may stage its rows twice, so both dialects merge the distinct rows.
+# A retried task may stage its rows twice, so both dialects merge the distinct rows. A staged row
+# with an empty payload retracts its key.
 _DIALECTS = {
     "postgresql": _Dialect(
         staging_columns="""ts_unix BIGINT, ts TIMESTAMPTZ, dev_id TEXT, route_hash TEXT,
@@ -35,9 +37,11 @@ _DIALECTS = {
             "ALTER TABLE {table} ALTER payload TYPE JSONB USING payload::jsonb",
         ),
         merge=(
+            """DELETE FROM {table} t USING {staging} s WHERE s.payload = ''
+            AND (t.ts, t.route_hash, t.dev_id) = (s.ts, s.route_hash, s.dev_id)""",
             """INSERT INTO {table} ({columns})
             SELECT DISTINCT ts_unix, ts, dev_id, route_hash, insertion_time, tag, payload::jsonb
-            FROM {staging}
+            FROM {staging} WHERE payload <> ''
             ON CONFLICT (ts, route_hash, dev_id) DO UPDATE
             SET (ts_unix, insertion_time, payload)
                 = (excluded.ts_unix, excluded.insertion_time, excluded.payload)""",
@@ -53,6 +57,11 @@ _DIALECTS = {
             "CREATE INDEX {table}_key ON {table} (ts_unix, route_hash, dev_id)",
         ),
         merge=(
+            """DELETE FROM {table} t WHERE EXISTS (
+                SELECT 1 FROM {staging} s WHERE s.payload = ''
+                AND t.ts_unix = s.ts_unix AND t.route_hash = s.route_hash
+                AND t.dev_id = s.dev_id AND LENGTH(t.dev_id) = LENGTH(s.dev_id))""",
+            "DELETE FROM {staging} WHERE payload = ''",
             "CREATE TABLE {staging}_once ({staging_columns}, id_length INT)",
             "INSERT INTO {staging}_once SELECT DISTINCT {columns}, LENGTH(dev_id) FROM {staging}",
             """MERGE INTO {table} t USING {staging}_once s
@@ -97,13 +106,18 @@ class SummaryDatabase:
         """Steps are not recorded: repeating an upsert changes no key, tag or payload."""
         return False
 
-    def upsert(self, documents: DataFrame, step: Step | None = None) -> None:
-        """Store summaries that have a ``summary_json``. A row that exists keeps its tag."""
+    def upsert(
+        self, stored: DataFrame, step: Step | None = None, retracted: DataFrame | None = None
+    ) -> None:
+        """Remove the ``retracted`` keys and store summaries as JSON. A stored row keeps its tag."""
         staging = f"staging_{uuid.uuid4().hex}"
-        rows = documents.withColumn("payload", F.col("summary_json")).fillna("", "tag")
+        rows = with_documents(stored).withColumn("payload", F.col("summary_json"))
+        if retracted is not None:
+            retracted = retracted.withColumn("ts_unix", F.unix_seconds("ts"))
+            rows = rows.unionByName(retracted, allowMissingColumns=True)
         self._execute("CREATE TABLE {staging} ({staging_columns})", staging=staging)
         try:
-            writer = rows.select(*_COLUMNS).write.options(
+            writer = rows.select(*_COLUMNS).fillna("").write.options(
                 batchsize=_INSERT_BATCH_ROWS, numPartitions=self._connections
             )
             writer.jdbc(self.url, staging, "append", self._properties)

@@ -4,6 +4,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from milepost.functions.clock import EXACT_TIME_FORMAT
+
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": EXACT_TIME_FORMAT,
+}
+
+# The unique names that this program gave to what it wrote. Nothing else is ever removed.
+_OWN_NAMES: set[str] = set()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -12,7 +23,6 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here: set[str] = set()
 
     def create(self) -> str:
         """Make sure that the folder exists, and return its path."""
@@ -29,9 +39,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))
 
-    def size(self) -> int:
-        """Total bytes of everything in the folder."""
-        return self._fs.getContentSummary(self._child("")).getLength()
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a pattern with wildcards."""
+        levels, found = pattern.count("/") + 1, self._fs.globStatus(self._child(pattern)) or []
+        return sorted("/".join(each.getPath().toString().split("/")[-levels:]) for each in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -63,12 +74,12 @@ class Folder:
     def new_name(self, prefix: str) -> str:
         """Invent the name of an entry that the caller is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._made_here.add(name)
+        _OWN_NAMES.add(name)
         return name
 
     def remove_own(self, name: str) -> bool:
-        """Remove an entry if it lies in one that this object made, and say whether it did."""
-        if name.split("/")[0] not in self._made_here:
+        """Remove an entry if it lies in one that this program made, and say whether it did."""
+        if name.split("/")[0] not in _OWN_NAMES:
             return False
         return self._fs.delete(self._child(name), True)
 

@@ -1,15 +1,22 @@
 """The layouts of the tables that the jobs maintain.
 
-Tables fed by streams are divided by day only, so that a micro-batch is not shattered into many
-small files. Within a file, rows are sorted by device and time.
+The long-lived time series are divided by day and device bucket, all others by day at most. Within
+a file, rows are sorted by device and time.
 """
 
 from milepost.sources.tables import DEVICE_BUCKETS, Layout
 
 ARCHIVE = Layout(time="ts", buckets=DEVICE_BUCKETS)
-RAW = Layout(key=("dev_id", "ts"), time="ts")
-SUMMARIES = Layout(key=("dev_id", "ts", "route_hash"), time="ts", keep=("tag",))
-REVISED_WINDOWS = Layout(key=("dev_id", "ts"), time="ts")
+RAW = Layout(key=("dev_id", "ts"), time="ts", buckets=DEVICE_BUCKETS, searched=("tag",))
+SUMMARIES = Layout(
+    key=("dev_id", "ts", "route_hash"),
+    time="ts",
+    buckets=DEVICE_BUCKETS,
+    keep=("tag",),
+    searched=("tag", "route_hash"),
+)
+PARTIAL_WINDOWS = Layout(key=("dev_id", "ts"), time="ts")
+LISTING = Layout(file_format="json")
 ROUTE_SPEEDS = Layout(key=("route_hash", "window_end"), time="window_end")
 PER_DEVICE = Layout(key=("dev_id",))
 PER_TRIP = Layout(key=("trip_id",))

@@ -1,20 +1,22 @@
-"""Stored Parquet tables whose writes take effect all at once, or not at all.
+"""Partitioned Parquet tables whose writes take effect all at once, or not at all.
 
 Overwriting Parquet in place loses rows if a job stops half way. Here every write is an ordinary
-Spark write to a new folder, followed by a small JSON manifest that lists the folders in use::
+Spark write to a new folder, followed by a small pointer file that names the folders in use::
 
     <table>/write=0000000002-<id>/utc_day=2025-03-08/bucket=3/part-...parquet
-    <table>/_manifests/0000000002.json
+    <table>/_current/0000000002.json
 
-An upsert writes only its own rows, so a micro-batch costs what it changes; reading picks the
-latest row of each key. A table has any number of readers and one writer at a time: of two writes
-that overlap, the later fails and leaves the table as it was.
+Those folders hold exactly the table's rows, so a read is a plain scan. A table has any number of
+readers and one writer at a time: of two writes that overlap, the later fails and changes nothing.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,20 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.clock import utc_day
-from milepost.session import settings
-from milepost.sources.files import Folder
+from milepost.session import checkpoint, settings
+from milepost.sources.files import JSON_OPTIONS, Folder
 
 DEVICE_BUCKETS = 16
 
 _WRITE = "write={:010d}"
-_MANIFEST = "_manifests/{:010d}.json"
-# A day that has gathered this many writes is compacted.
-_COMPACT_AT = 64
-_COMPACTED = "-compacted"
-# The manifest entry of a table that is not divided by day.
-_WHOLE = "all"
-# Unlike Spark's default, this encoding has row-group statistics, so time filters skip data.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_POINTER = "_current/{:010d}.json"
+# Rows that span more days than this are matched without a time filter for each day.
+_MAX_TIME_RANGES = 64
+_WRITE_SETTINGS = {
+    # Unlike Spark's default, this encoding has row-group statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Even a small batch has a file for each day and bucket, so all cores should write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,14 @@ class Layout:
 
     key: Sequence[str] = ()
     time: str | None = None
-    """The column whose UTC day divides the table. All versions of a key must share it."""
+    """The column whose UTC day divides the table. All versions of a key must share its value."""
     buckets: int = 0
     """The number of device buckets within a day, if any."""
     keep: Sequence[str] = ()
     """Columns that an upsert leaves as they were first stored."""
+    searched: Sequence[str] = ()
+    """Columns with Bloom filters, so that a read by value skips row groups without it."""
+    file_format: str = "parquet"
 
     def day(self) -> Column:
         """The day under which a row is stored. Absurd clocks go to the calendar's ends."""
@@ -64,6 +71,11 @@ class Layout:
         by_day = {"utc_day": self.day()} if self.time else {}
         return by_day | ({"bucket": self.bucket_of(F.col("dev_id"))} if self.buckets else {})
 
+    def options(self) -> dict[str, str]:
+        """The options of the reader and the writer."""
+        filters = {f"parquet.bloom.filter.expected.ndv#{name}": "50000" for name in self.searched}
+        return JSON_OPTIONS if self.file_format == "json" else filters
+
 
 class Step(NamedTuple):
     """A numbered step of some writer, such as a micro-batch. A table takes each step once."""
@@ -73,13 +85,11 @@ class Step(NamedTuple):
 
 
 @dataclass
-class _Manifest:
+class _Pointer:
     number: int = 0
     schema: dict | None = None
     layout: dict = field(default_factory=dict)
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    revised: list[str] = field(default_factory=list)
-    """Days in which a key may occur in more than one write."""
+    folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
 
@@ -93,9 +103,9 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        numbers = (int(name.removesuffix(".json")) for name in self._folder.names("_manifests"))
-        self._newest = max(numbers, default=0)
-        stored = self._manifest().layout
+        self._seen = _Pointer()
+        self._superseded: set[str] = set()
+        stored = self._current().layout
         self.layout = Layout(**stored) if stored else layout
 
     @classmethod
@@ -108,195 +118,196 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return self._manifest().number > 0
+        return self._current().number > 0
 
     def days(self) -> list[date]:
         """The days that hold rows."""
-        return sorted(date.fromisoformat(day) for day in self._manifest().writes if day != _WHOLE)
+        return sorted(set(map(_day_of, self._current().folders))) if self.layout.time else []
 
-    def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The days on which ``rows`` would be stored; None if the table is not divided by day."""
-        if not self.layout.time:
-            return None
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days on which ``rows`` would be stored."""
         return [row[0] for row in rows.select(self.layout.day()).distinct().collect()]
 
     def last_step(self, writer: str) -> int | None:
         """The number of the last step that ``writer`` stored."""
-        return self._manifest().steps.get(writer)
+        return self._current().steps.get(writer)
 
     def has(self, step: Step | None) -> bool:
         """Whether ``step`` is already stored."""
         last = self.last_step(step.writer) if step else None
         return last is not None and last >= step.number
 
-    def read(self, days: Collection[date] | None = None, merge_result: bool = False) -> DataFrame:
-        """The current rows, or those of some days, with their partition columns.
-
-        ``merge_result`` adds what the latest write did to a row: kept, inserted or updated.
-        """
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        wanted = set(manifest.writes)
-        if days is not None:
-            wanted &= {str(day) for day in days}
-        revised = {day: manifest.writes[day] for day in wanted & set(manifest.revised)}
-        plain = {day: manifest.writes[day] for day in wanted - revised.keys()}
-        rows = self._scan(manifest, plain).withColumn("first_write", F.col("write"))
-        if revised:
-            rows = rows.unionByName(self._latest(self._scan(manifest, revised)))
-        if merge_result:
-            latest = f"{manifest.number:010d}"
-            change = F.when(F.col("first_write").startswith(latest), "inserted")
-            change = change.when(F.col("write").startswith(latest), "updated").otherwise("kept")
-            rows = rows.withColumn("merge_result", change)
-        return rows.drop("write", "first_write")
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or those of some days, with their partition columns."""
+        folders = self._current().folders
+        return self._scan([f for f in folders if days is None or _day_of(f) in days]).drop("write")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions of ``rows``, within their span of time on each day."""
+        folders, time = self._current().folders, self.layout.time
+        if not (folders and time):
+            return self._scan(folders)
+        micros, partition = F.unix_micros(time), _as_path(self.layout.divisions())
+        per_day = F.collect_set(partition), F.min(micros), F.max(micros)
+        spans = rows.groupBy(self.layout.day()).agg(*per_day).collect()
+        touched = {name for _, names, _, _ in spans for name in names}
+        stored = self._scan([f for f in folders if f.partition("/")[2] in touched])
+        if not 0 < len(spans) <= _MAX_TIME_RANGES:
+            return stored
+        between = f"{time} between timestamp_micros({{}}) and timestamp_micros({{}})"
+        return stored.where(reduce(or_, (F.expr(between.format(*span[2:])) for span in spans)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of ``rows``. Only their days are read."""
-        key = list(self.layout.key)
-        return self.read(self.days_of(rows)).join(rows.select(*key).distinct(), key, "semi")
+        """The stored rows that have the key of one of ``rows``, with the same columns."""
+        keys = rows.select(*self.layout.key).distinct()
+        return self.near(rows).join(keys, keys.columns, "semi").select(*rows.columns)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows without looking at their keys."""
-        self._write(self._manifest(), rows, step)
+        if not self.has(step):
+            self._commit(self._current(), [rows], step)
 
     def append_new(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows whose key is not stored yet."""
-        manifest = self._manifest()
-        if manifest.writes:
+        if self.has(step):
+            return
+        before = self._current()
+        if before.folders:
+            rows = checkpoint(rows)
             stored = self.matching(rows)
             rows = rows.join(stored, list(self.layout.key), "anti").select(*rows.columns)
-        self._write(manifest, rows, step)
+        self._commit(before, [rows], step)
 
-    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows, one per key, in place of stored rows with the same key."""
-        if not self.layout.key:
+    def upsert(
+        self, rows: DataFrame, step: Step | None = None, retracted: DataFrame | None = None
+    ) -> None:
+        """Remove the ``retracted`` keys, and put ``rows`` in place of stored rows with their keys.
+
+        Only folders that hold such a key are written anew. Their other rows go to folders of their
+        own, so that a stream which keeps revising its latest rows does not copy them again.
+        """
+        key, keep = list(self.layout.key), self.layout.keep
+        if not key:
             raise ValueError(f"the table at {self.path} has no key to upsert on")
-        self._write(self._manifest(), rows, step, revises=True)
+        if self.has(step):
+            return
+        before, hit = self._current(), []
+        if before.folders:
+            rows = changed = checkpoint(rows)
+            if retracted is not None:
+                changed = rows.unionByName(retracted, allowMissingColumns=True)
+            folder = _as_path({name: F.col(name) for name in ("write", *self.layout.divisions())})
+            holders = self.near(changed).join(changed, key, "semi").select(folder).distinct()
+            hit = [row[0] for row in holders.collect()]
+        if not hit:
+            self._commit(before, [rows], step)
+            return
+
+        stored = self._scan(hit)
+        if keep:
+            valid = stored if retracted is None else stored.join(retracted, key, "anti")
+            old = valid.select(*key, F.struct(*keep).alias("_old"))
+            kept = {name: F.expr(f"if(_old is null, {name}, _old.{name})") for name in keep}
+            rows = rows.join(old, key, "left").withColumns(kept).select(*rows.columns)
+        others = stored.join(changed, key, "anti").select(*rows.columns)
+        self._commit(before, [others, rows], step, replaced=lambda _: hit)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace the days that ``rows`` touch, or everything if the table has no days."""
-        self._write(self._manifest(), rows, step, replaces=lambda write: True)
+        before = self._current()
 
-    def compact(self) -> None:
-        """Rewrite each day as a single write, so that reading it needs no merge."""
-        for day, writes in self._manifest().writes.items():
-            if len(writes) > 1:
-                self._compact(day, entirely=True)
+        def same_days(written: list[str]) -> list[str]:
+            days = set(map(_day_of, written))
+            return [f for f in before.folders if not self.layout.time or _day_of(f) in days]
 
-    def drop_days(self, days: Iterable[date]) -> None:
+        if not self.has(step):
+            self._commit(before, [rows], step, same_days)
+
+    def drop_days(self, days: Collection[date]) -> None:
         """Take whole days out of the table without rewriting the others."""
-        manifest = self._manifest()
-        dropped = manifest.writes.keys() & {str(day) for day in days}
-        if dropped:
-            manifest.writes = {d: w for d, w in manifest.writes.items() if d not in dropped}
-            manifest.revised = sorted(set(manifest.revised) - dropped)
-            self._publish(manifest)
+        before = self._current()
+        if dropped := [folder for folder in before.folders if _day_of(folder) in days]:
+            self._commit(before, [], replaced=lambda _: dropped)
 
     def reclaim(self) -> list[str]:
         """Free the space of folders that the table no longer uses.
 
-        Only folders written through this object are removed. The paths of all others are
-        returned, for whoever owns the storage to delete once no reader needs them.
+        Only folders that this program wrote are removed. The paths of all others are returned, for
+        whoever owns the storage to delete once no reader needs them.
         """
-        manifest = self._manifest()
-        in_use = {self._part(w, day) for day, writes in manifest.writes.items() for w in writes}
+        current = self._current()
         # Later writes may still be under way.
-        upcoming = _WRITE.format(manifest.number + 1)
-        stored = [n for n in self._folder.names() if n.startswith("write=") and n < upcoming]
-        if self.layout.time:
-            stored = [self._part(write, day) for write in stored for day in self._days_in(write)]
-        unused = (name for name in stored if name not in in_use)
+        upcoming, in_use = _WRITE.format(current.number + 1), set(current.folders)
+        unused = (f for f in self._folders_of("write=*") if f < upcoming and f not in in_use)
         return [f"{self.path}/{name}" for name in unused if not self._folder.remove_own(name)]
 
-    def _write(
+    def _commit(
         self,
-        manifest: _Manifest,
-        rows: DataFrame,
+        before: _Pointer,
+        parts: list[DataFrame],
         step: Step | None = None,
-        revises: bool = False,
-        replaces: Callable[[str], bool] = lambda write: False,
-        label: str = "",
+        replaced: Callable[[list[str]], Iterable[str]] = lambda written: (),
     ) -> None:
-        """Write rows and publish the successor of ``manifest``; fail if it already has one."""
-        if self.has(step):
-            return
-        write = self._folder.new_name(_WRITE.format(manifest.number + 1) + label)
-        divisions = self.layout.divisions()
-        if divisions:
-            # Rebalancing gathers small days and buckets into few files and splits hot ones.
-            order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
-            rows = rows.withColumns(divisions).hint("rebalance", *divisions)
-            rows = rows.sortWithinPartitions(*divisions, *order)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(*divisions).parquet(f"{self.path}/{write}")
-
-        revised = set(manifest.revised)
-        for day in self._days_in(write):
-            earlier = [other for other in manifest.writes.get(day, []) if not replaces(other)]
-            manifest.writes[day] = [*earlier, write]
-            if not earlier:
-                revised.discard(day)
-            elif revises:
-                revised.add(day)
-        manifest.revised = sorted(revised)
-        manifest.schema = rows.schema.jsonValue()
-        manifest.layout = asdict(self.layout)
-        if step:
-            manifest.steps[step.writer] = step.number
-        self._publish(manifest)
-
-        for day, writes in manifest.writes.items():
-            if len(writes) >= _COMPACT_AT and writes[-1] == write:
-                self._compact(day)
-
-    def _compact(self, day: str, entirely: bool = False) -> None:
-        """Merge a day's recent writes. What was merged before is rewritten only now and then."""
-        manifest = self._manifest()
-        merged = [write for write in manifest.writes[day] if _COMPACTED not in write]
-        if entirely or len(merged) <= _COMPACT_AT // 2:
-            merged = manifest.writes[day]
-        rows = self._scan(manifest, {day: merged})
-        if day in manifest.revised:
-            rows = self._latest(rows)
-        rows = rows.drop("write", "first_write")
-        self._write(manifest, rows, replaces=lambda write: write in merged, label=_COMPACTED)
-
-    def _scan(self, manifest: _Manifest, writes: Mapping[str, list[str]]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).add("write", "string")
-        parts = [self._part(write, day) for day in writes for write in writes[day]]
-        if not parts:
+        """Write each part and point to the result; fail if ``before`` has been succeeded."""
+        divisions, written, schema = self.layout.divisions(), [], before.schema
+        for rows in parts:
+            write = self._folder.new_name(_WRITE.format(before.number + 1))
+            if divisions:
+                # Rebalancing gathers small days and buckets into few files and splits hot ones.
+                order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
+                rows = rows.withColumns(divisions).hint("rebalance", *divisions)
+                rows = rows.sortWithinPartitions(*divisions, *order)
+            writer = rows.write.format(self.layout.file_format).options(**self.layout.options())
+            with settings(rows.sparkSession, _WRITE_SETTINGS):
+                writer.partitionBy(*divisions).save(f"{self.path}/{write}")
+            written += self._folders_of(write)
+            schema = rows.schema.jsonValue()
+
+        superseded = set(replaced(written))
+        folders = [f for f in before.folders if f not in superseded] + written
+        steps = before.steps | dict([step] if step else [])
+        after = _Pointer(before.number + 1, schema, asdict(self.layout), folders, steps)
+        self._folder.publish_text(_POINTER.format(after.number), json.dumps(vars(after)))
+        # Readers of the version before this one may still finish.
+        for name in self._superseded:
+            self._folder.remove_own(name)
+        self._superseded = superseded
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if self._seen.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(self._seen.schema).add("write", "string")
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        key = [*self.layout.key, *self.layout.divisions()]
-        renewed = [c for c in versions.columns if c not in (*key, *self.layout.keep)]
-        merged = versions.groupBy(*key).agg(
-            F.max_by(F.struct(*renewed), "write").alias("latest"),
-            F.min(F.struct(F.col("write").alias("first_write"), *self.layout.keep)).alias("first"),
-        )
-        return merged.select(*key, "latest.*", "first.*")
-
-    def _days_in(self, write: str) -> list[str]:
-        if not self.layout.time:
-            return [_WHOLE]
-        names = self._folder.names(write)
-        return [name.removeprefix("utc_day=") for name in names if name.startswith("utc_day=")]
-
-    @staticmethod
-    def _part(write: str, day: str) -> str:
-        return write if day == _WHOLE else f"{write}/utc_day={day}"
-
-    def _manifest(self) -> _Manifest:
-        while self._folder.holds(_MANIFEST.format(self._newest + 1)):
-            self._newest += 1
-        if not self._newest:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(_MANIFEST.format(self._newest))))
-
-    def _publish(self, manifest: _Manifest) -> None:
-        manifest.number += 1
-        self._folder.publish_text(_MANIFEST.format(manifest.number), json.dumps(asdict(manifest)))
+        reader = self.spark.read.format(self.layout.file_format).options(**self.layout.options())
+        with settings(self.spark, _READ_SETTINGS):
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            return reader.schema(schema).option("basePath", self.path).load(paths)
+
+    def _folders_of(self, write: str) -> list[str]:
+        levels = ["utc_day=*"] * bool(self.layout.time) + ["bucket=*"] * bool(self.layout.buckets)
+        return self._folder.find("/".join([write, *levels]))
+
+    def _current(self) -> _Pointer:
+        """Pointers are numbered without gaps, so a few probes find the latest."""
+        seen, reach = self._seen.number, 1
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.holds(_POINTER.format(number))
+
+        while not is_missing(seen + reach):
+            reach *= 2
+        if reach > 1:
+            latest = seen + bisect_left(range(seen + 1, seen + reach), True, key=is_missing)
+            self._seen = _Pointer(**json.loads(self._folder.read_text(_POINTER.format(latest))))
+        return self._seen
+
+
+def _day_of(folder: str) -> date | None:
+    day = folder.partition("/utc_day=")[2].partition("/")[0]
+    return date.fromisoformat(day) if day else None
+
+
+def _as_path(columns: dict[str, Column]) -> Column:
+    levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in columns.items())
+    return F.concat_ws("/", *levels)

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.clock import DAY, MICROS, floor_epoch, plus_seconds, seconds_between
+from milepost.functions.clock import (
+    DAY,
+    MICROS,
+    floor_epoch,
+    period_start,
+    plus_seconds,
+    seconds_between,
+)
 from milepost.functions.vehicle import ARRIVED, is_speeding, sensor
 from milepost.operators.connectivity import CLOSED
 from milepost.scale.throttle import throttle
@@ -12,6 +19,7 @@ from milepost.scale.timeline import Timeline
 from milepost.session import settings
 from milepost.sources.tables import Layout, Table
 from milepost.streaming.carryover import latest_per, start_with_carryover
+from milepost.streaming.closing import Closing, start_closing
 from milepost.streaming.runtime import Run, append_to, start
 
 
@@ -53,37 +61,40 @@ def start_silence_alerts(
     run: Run,
     silence_seconds: int = 120,
     lateness_seconds: int = 0,
-    until: Column | None = None,
+    late_path: str | None = None,
 ) -> StreamingQuery:
     """Alert when a vehicle that has not arrived is not heard for over ``silence_seconds``.
 
     The clock is the arrival time of the whole fleet's reports, so an alert does not wait for the
-    silent vehicle. A row without ``dev_id`` is a heartbeat that only tells the time. For a finite
-    input, ``until`` is its last instant: a silence must have run its course before then.
+    silent vehicle. Reports that are over ``lateness_seconds`` behind it go to ``late_path``.
     """
-    spells = (
-        # The extra millisecond keeps a spell open for a report that comes exactly on time.
-        reports.withWatermark("ingest_ts", f"{lateness_seconds * 1000 + 1} milliseconds")
-        .groupBy("dev_id", F.session_window("ingest_ts", f"{silence_seconds} seconds"))
-        .agg(F.max(F.struct("ingest_ts", "seq", "status")).alias("last"))
-        .select(
-            "last.seq",
-            "dev_id",
-            F.col("last.status").alias("last_status"),
-            F.col("last.ingest_ts").alias("last_heard"),
-            plus_seconds("last.ingest_ts", silence_seconds).alias("alert_at"),
-        )
-    )
 
-    def silences(ended: DataFrame) -> DataFrame:
-        under_way = F.col("dev_id").isNotNull() & ~F.col("last_status").eqNullSafe(ARRIVED)
-        return ended.where(under_way if until is None else under_way & (F.col("alert_at") < until))
+    def split(held: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
+        spells = (
+            held.groupBy("dev_id", F.session_window("ingest_ts", f"{silence_seconds} seconds"))
+            .agg(F.max(F.struct("ingest_ts", "seq", "status")).alias("last"))
+            .select(
+                "last.seq",
+                "dev_id",
+                F.col("last.status").alias("last_status"),
+                F.col("last.ingest_ts").alias("last_heard"),
+                plus_seconds("last.ingest_ts", silence_seconds).alias("alert_at"),
+            )
+        )
+        is_silent = (F.col("alert_at") < watermark) & ~F.col("last_status").eqNullSafe(ARRIVED)
+        is_recent = plus_seconds("ingest_ts", silence_seconds) >= watermark
+        return spells.where(is_silent), held.where(is_recent)
 
+    rule = Closing(
+        lambda watermark: F.col("ingest_ts") < watermark,
+        lambda rows: rows.select("dev_id", "ingest_ts", "seq", "status"),
+        split,
+    )
     table = Table(reports.sparkSession, path, Layout(time="alert_at"))
     # Merging sessions before the shuffle keeps a busy device from flooding one task.
     premerge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with settings(reports.sparkSession, premerge):
-        return start(spells, run, append_to(table, silences))
+        return start_closing(reports, table, late_path, run, rule, "ingest_ts", lateness_seconds)
 
 
 def start_tamper_watch(
@@ -96,37 +107,46 @@ def start_tamper_watch(
 ) -> StreamingQuery:
     """Match each cargo alarm with the disconnects of its device in the next ``within_seconds``.
 
-    Either side may arrive first. Alarms whose clock is off by more than ``max_skew_seconds`` are
-    ignored. The others are therefore at most twice that far out of order, which is how long both
-    sides are remembered, and how late a disconnect may be.
+    Alarms whose clock is off by more than ``max_skew_seconds`` are ignored. Either side may arrive
+    first, and by any margin: both are kept in a table by day, ``<checkpoint>/seen``, of which each
+    batch reads only the times around its own rows.
     """
-    memory = f"{2 * max_skew_seconds + 1} seconds"
+    spark = reports.sparkSession
+    target = Table(spark, path, Layout(time="alarm_at"))
+    seen = Table(spark, f"{run.checkpoint}/seen", Layout(time="ts"))
+    trusted = F.abs(seconds_between("ingest_ts", "ts")) <= max_skew_seconds
+    alarms = reports.where(sensor("alarm") & trusted).select("seq", "dev_id", "ts", F.lit(True))
+    disconnects = events.where(F.col("routing_key") == CLOSED)
+    signs = alarms.union(disconnects.select("seq", "username", "ts", F.lit(False)))
+
+    def new_matches(batch: DataFrame) -> DataFrame:
+        known = batch.withColumn("is_new", F.lit(True))
+        if seen.exists():
+            shifts = (plus_seconds("ts", step * within_seconds) for step in (-1, 1))
+            # A span that crosses midnight is named on both of its days.
+            midnight = period_start(plus_seconds("ts", within_seconds), DAY)
+            crossed = F.when(midnight > plus_seconds("ts", -within_seconds), midnight)
+            reach = F.array_compact(F.array(*shifts, crossed, plus_seconds(crossed, -1 / MICROS)))
+            earlier = seen.near(batch.select(F.explode(reach).alias("ts")))
+            known = known.union(earlier.select(*batch.columns, F.lit(False)))
+        return _tamper_matches(known, within_seconds)
+
+    outputs = append_to(target, new_matches), append_to(seen)
+    return start(signs.toDF("seq", "dev_id", "ts", "is_alarm"), run, *outputs)
+
+
+def _tamper_matches(signs: DataFrame, within_seconds: int) -> DataFrame:
+    """The time slot in the join key keeps a busy device's alarms from meeting all its events."""
     slot = floor_epoch("ts", within_seconds)
-    # Spark would find the time nullable in some batches only, and then refuse its own saved state.
-    time = F.coalesce("ts", F.timestamp_seconds(F.lit(0)))
-    # The time slot in the join key spreads a busy device over the cluster and keeps each of its
-    # alarms from being compared with all of its disconnects.
-    alarms = (
-        reports.where(sensor("alarm"))
-        .where(F.abs(seconds_between("ingest_ts", "ts")) <= max_skew_seconds)
-        .withColumn("slot", F.explode(F.array(slot, slot + within_seconds)))
-        .withColumn("alarm_at", time)
-        .selectExpr("seq as alarm_seq", "dev_id", "alarm_at", "slot as alarm_slot")
-        .withWatermark("alarm_at", memory)
-    )
-    disconnects = (
-        events.where(F.col("routing_key") == CLOSED)
-        .withColumns({"slot": slot, "disconnected_at": time})
-        .selectExpr("seq as event_seq", "username", "disconnected_at", "slot")
-        .withWatermark("disconnected_at", memory)
-    )
-    follows = F.expr(
-        f"""dev_id = username and alarm_slot = slot and disconnected_at >= alarm_at
-        and disconnected_at <= alarm_at + interval {within_seconds:d} seconds"""
+    alarms = signs.where("is_alarm").select(
+        "dev_id",
+        F.explode(F.array(slot, slot + within_seconds)).alias("slot"),
+        F.struct("seq", "ts", "is_new").alias("alarm"),
     )
-    matches = alarms.join(disconnects, follows).select(
-        "alarm_seq", "event_seq", "dev_id", "alarm_at", "disconnected_at"
+    return (
+        alarms.join(signs.where("not is_alarm").withColumn("slot", slot), ["dev_id", "slot"])
+        .where(seconds_between("alarm.ts", "ts").between(0, within_seconds))
+        .where("alarm.is_new or is_new")
+        .select("alarm.seq", "seq", "dev_id", "alarm.ts", "ts")
+        .toDF("alarm_seq", "event_seq", "dev_id", "alarm_at", "disconnected_at")
     )
-    table = Table(reports.sparkSession, path, Layout(time="alarm_at"))
-    with settings(reports.sparkSession, {"spark.sql.streaming.multipleWatermarkPolicy": "min"}):
-        return start(matches, run, append_to(table))

@@ -9,35 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.sources.tables import Step, Table
-from milepost.streaming.runtime import Output, Run, Transform, append_to, start
+from milepost.sources import layouts
+from milepost.sources.tables import Table
+from milepost.streaming.runtime import Run, Transform, append_to, start, upsert_into
 
 
 def start_with_carryover(
     rows: DataFrame, target: Table, run: Run, advance: Transform, carry: Transform
 ) -> StreamingQuery:
-    """Run ``advance`` on each batch plus the rows that ``carry`` kept of the previous result.
+    """Run ``advance`` on each batch plus the rows that ``carry`` last kept of its devices.
 
     Both see a flag ``carried``. New rows that ``advance`` marks with ``passes`` are appended to
     ``target``. The state is saved last, so a repeated batch starts from the same state.
     """
-    state = Table(rows.sparkSession, f"{run.checkpoint}/carryover")
+    state = Table(rows.sparkSession, f"{run.checkpoint}/carryover", layouts.PER_DEVICE)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        batch = batch.withColumn("carried", F.lit(False))
+        flagged = batch.withColumn("carried", F.lit(False))
         if state.exists():
-            batch = batch.unionByName(state.read().withColumn("carried", F.lit(True)))
-        return advance(batch)
+            flagged = flagged.unionByName(state.matching(batch).withColumn("carried", F.lit(True)))
+        return advance(flagged)
 
     def passed(result: DataFrame) -> DataFrame:
         return result.where("passes and not carried").select(*rows.columns)
 
-    def save(kept: DataFrame, step: Step) -> None:
-        state.replace(kept.select(*rows.columns), step)
-        state.reclaim()
-
-    outputs = append_to(target, passed), Output(state.has, save, carry)
-    return start(rows, run, *outputs, prepare=prepare)
+    save = upsert_into(state, lambda result: carry(result).select(*rows.columns))
+    return start(rows, run, append_to(target, passed), save, prepare=prepare)
 
 
 def latest_per(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Starting a stream that feeds several outputs, each exactly once."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -13,7 +12,6 @@ from milepost.sources.tables import Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_LOG = logging.getLogger(__name__)
 _POLL_SECONDS = 10
 
 
@@ -40,12 +38,8 @@ class Appendable(Protocol):
     def append(self, rows: DataFrame, step: Step) -> None: ...
 
 
-class Upsertable(Protocol):
-    """A target that takes new versions of its rows."""
-
-    def has(self, step: Step) -> bool: ...
-
-    def upsert(self, rows: DataFrame, step: Step) -> None: ...
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Output(NamedTuple):
@@ -53,11 +47,7 @@ class Output(NamedTuple):
 
     is_done: Callable[[Step], bool]
     write: Callable[[DataFrame, Step], None]
-    select: Transform
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+    select: Transform = _unchanged
 
 
 def append_to(target: Appendable, select: Transform = _unchanged) -> Output:
@@ -70,7 +60,7 @@ def append_new_to(table: Table, select: Transform = _unchanged) -> Output:
     return Output(table.has, table.append_new, select)
 
 
-def upsert_into(target: Upsertable, select: Transform = _unchanged) -> Output:
+def upsert_into(target: Table, select: Transform = _unchanged) -> Output:
     """Upsert ``select`` of each batch into ``target``."""
     return Output(target.has, target.upsert, select)
 
@@ -81,10 +71,12 @@ def start(
     *outputs: Output,
     mode: str = "append",
     prepare: Transform = _unchanged,
+    afterwards: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch, after ``prepare``, to the outputs in their order.
 
-    Spark repeats a batch that was cut short. Outputs that already hold it are then skipped.
+    Spark repeats a batch that was cut short. Outputs that already hold it are then skipped;
+    ``afterwards`` is called in any case.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
@@ -93,14 +85,16 @@ def start(
             raise RuntimeError("repeated batches cannot be recognized with PYSPARK_PIN_THREAD off")
         step = Step(query_id, number)
         pending = [output for output in outputs if not output.is_done(step)]
-        if not pending:
+        if pending:
+            # Spark turns adaptive execution off for a stateful stream. The writes are plain batch
+            # work, and need it to avoid one small file per state partition.
+            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                _write_all(prepare(batch), pending, step)
+        else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        # Spark turns adaptive execution off for a stateful stream. The writes are plain batch
-        # work, and need it to avoid one small file per state partition.
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            _write_all(prepare(batch), pending, step)
+        if afterwards:
+            afterwards()
 
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
@@ -108,18 +102,11 @@ def start(
 
 
 def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error.
-
-    Spark drops rows behind a watermark silently; this logs a warning when that happens.
-    """
-    checked: dict[str, int] = {}
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
     running = [started] if isinstance(started, StreamingQuery) else started
     try:
         while running:
-            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
-            for query in running:
-                checked[query.id] = _warn_of_dropped_rows(query, after=checked.get(query.id, -1))
-            running = [query for query in running if query not in ended]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:
             query.stop()
@@ -133,13 +120,3 @@ def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step) -> None:
             output.write(output.select(rows), step)
     finally:
         rows.unpersist()
-
-
-def _warn_of_dropped_rows(query: StreamingQuery, after: int) -> int:
-    """Look at the batches after the given one, and return the number of the last."""
-    for progress in query.recentProgress:
-        if progress.batchId > after and progress.numInputRows:
-            after = progress.batchId
-            if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                _LOG.warning("batch %d of query %s dropped rows as too late", after, query.id)
-    return after

@@ -1,13 +1,18 @@
 """Tables with one current row per device. Their state grows with the fleet, not with time."""
 
+from collections.abc import Callable
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.jobs.exports import renew_listing
+from milepost.jobs.registry import maintain_devices, seed_devices
 from milepost.operators.connectivity import device_status
 from milepost.operators.dashboards import fleet_snapshot
 from milepost.sources import layouts
 from milepost.sources.tables import Table
-from milepost.streaming.runtime import Run, start, upsert_into
+from milepost.streaming.runtime import Output, Run, start, upsert_into
 
 
 def start_connectivity(events: DataFrame, status_table: str, run: Run) -> StreamingQuery:
@@ -20,6 +25,36 @@ def start_fleet_snapshot(reports: DataFrame, snapshot_table: str, run: Run) -> S
     return _keep_current(fleet_snapshot(reports), snapshot_table, run)
 
 
-def _keep_current(per_device: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_device_listing(
+    changes: DataFrame,
+    events: DataFrame,
+    listing: str,
+    run: Run,
+    seed: DataFrame,
+    registry_table: str,
+    status_table: str,
+) -> list[StreamingQuery]:
+    """Keep the registry and the statuses current, and renew the listing whenever either changes.
+
+    A new registry starts from ``seed``. Changes must come in ``change_id`` order.
+    """
+    spark, one_at_a_time = seed.sparkSession, Lock()
+    seed_devices(seed, registry_table)
+
+    def renew() -> None:
+        with one_at_a_time:
+            renew_listing(spark, registry_table, status_table, listing)
+
+    # The registry knows by itself which changes it has taken.
+    apply = Output(lambda _: False, lambda batch, _: maintain_devices(seed, batch, registry_table))
+    return [
+        start(changes, run.branch("registry"), apply, afterwards=renew),
+        _keep_current(device_status(events), status_table, run.branch("status"), renew),
+    ]
+
+
+def _keep_current(
+    per_device: DataFrame, path: str, run: Run, afterwards: Callable[[], None] | None = None
+) -> StreamingQuery:
     table = Table(per_device.sparkSession, path, layouts.PER_DEVICE)
-    return start(per_device, run, upsert_into(table), mode="update")
+    return start(per_device, run, upsert_into(table), mode="update", afterwards=afterwards)

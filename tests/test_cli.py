@@ -5,7 +5,8 @@ import json
 import pytest
 
 from milepost.cli import main
-from tests.rows import EPOCH, message, payload, values
+from milepost.sources.tables import Table
+from tests.rows import EPOCH, at, message, payload, values
 
 
 def run(command: str, *words: str, **options) -> None:
@@ -25,13 +26,43 @@ def test_ingest_feeds_the_window_job(spark, tmp_path, capsys):
     targets = {"raw": tmp_path / "raw", "envelopes": envelopes}
     run("ingest", source=landed, format="json", **targets, **own("ingest"))
     run("aggregate", source=envelopes, table=table, **own("aggregate"))
-    run("compact", table=table)
+    run("rewrite", table=table, day="2025-03-08")
+    run("export", "summaries", table=table, output=tmp_path / "documents")
+    assert spark.read.text(str(tmp_path / "documents")).count() == 2
     run("history", table=table, start="2025-03-08", end="2025-03-09", output=tmp_path / "slice")
     stored = spark.read.parquet(str(tmp_path / "slice"))
     assert values(stored, "ts_unix", "payload.count") == [(EPOCH + 110, 10), (EPOCH + 120, 2)]
 
     run("retention", table=table, as_of="2025-03-12")
-    assert capsys.readouterr().out.startswith("expired 2025-03-08\nunused ")
+    assert capsys.readouterr().out == "expired 2025-03-08\n"
+    assert not any(table.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("as_array", [False, True])
+def test_an_imported_registry_is_listed_and_exported_without_keys(spark, tmp_path, as_array):
+    # Not a real key; made up to show that it is left behind.
+    key, seen = {"private_key": "made-up-key"}, "2025-03-08T01:00:00.5+01:00"
+    never = "0001-01-01T00:00:00Z"
+    status = {"connected": True, "last_connection": seen, "last_disconnection": never}
+    documents = [{"id": "van", "name": " Öl ", "status": status, **key}, {"_id": "bus", **key}, key]
+    lines = [*map(json.dumps, documents), json.dumps({"id": "cut", **key})[:-1]]
+    export, out = tmp_path / "export.json", tmp_path / "out"
+    export.write_text(json.dumps([*documents, 7], indent=1) if as_array else "\n".join(lines))
+
+    tables = {name: out / name for name in ("registry", "status")}
+    run("import-devices", export=export, quarantine=out / "quarantine", **tables)
+    run("listing", table=out / "listing", **tables)
+    run("export", "endpoints", table=tables["registry"], output=out / "endpoints")
+    run("export", "status-cache", table=tables["status"], output=out / "cache")
+
+    listing = Table(spark, str(out / "listing")).read().select("dev_id", "device_name", "status.*")
+    assert values(listing, *listing.columns) == [
+        ("bus", "", False, None, None, ""),
+        ("van", " Öl ", True, at(0.5), None, ""),
+    ]
+    assert values(Table(spark, str(out / "quarantine")).read(), "reason") == ["json", "no_id"]
+    assert [spark.read.text(str(out / name)).count() for name in ("endpoints", "cache")] == [4, 2]
+    assert not any(b"made-up" in path.read_bytes() for path in out.rglob("part-*"))
 
 
 # In these command lines <name is an input and >name a new folder.
@@ -44,6 +75,7 @@ JOBS = [
     "ingress --messages <messages --requests <api_requests --devices <devices --tables >all",
     "backfill --messages <messages --archive <telemetry --raw >table",
     "registry devices --seed <devices --changes <registry_changes --table >table",
+    "device-history --seed <devices --changes <registry_changes --reports <telemetry --table >all",
     "routes --plans <route_plans --addresses <geocode_replies --table >table --quarantine >failed",
     "reports --samples <gps_samples --devices <devices --table >table --period-ms 500",
     "archive --source <telemetry --table >table",

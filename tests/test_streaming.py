@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.plans.catalog import sql_statement
 from milepost.session import settings
+from milepost.sources import kafka
 from milepost.sources.files import Folder
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
@@ -94,6 +95,68 @@ def test_ingest_neither_loses_nor_doubles_rows_when_it_stops_between_outputs(sit
     assert site.stored("seq", "reason", table="quarantine") == [(5, "json"), (6, "topic")]
 
 
+def test_a_topic_name_that_a_broker_refuses_holds_up_nothing(site):
+    def job():
+        targets = site.path(), site.landing("envelopes"), site.path("quarantine"), site.run
+        return ingest.start_ingest(site.follow("messages"), *targets, check_topic_names=True)
+
+    ids = ["two words", "x" * 240, "x" * 241, "van"]
+    rows = (message(seq, payload(), f"j/data/{dev_id}/d") for seq, dev_id in enumerate(ids))
+    site.deliver(job, *rows, name="messages")
+    assert site.stored("seq") == [0, 1, 2, 3]
+    assert values(site.landing("envelopes").read(), "seq") == [1, 3]
+    refused = site.stored("seq", "reason", table="quarantine")
+    assert refused == [(0, "stream_topic"), (2, "stream_topic")]
+
+
+def test_the_subscription_keeps_looking_for_new_topics():
+    options = kafka.subscription("broker.example:9092", "j-data-.*", "latest")
+    assert options["subscribePattern"] == "j-data-.*"
+    assert (options["startingOffsets"], options["kafka.metadata.max.age.ms"]) == ("latest", "5000")
+
+
+def test_forwarding_resumes_without_sending_a_message_twice(site):
+    def job():
+        return ingest.start_forwarding(site.follow("messages"), site.landing("envelopes"), site.run)
+
+    def stop_after(landing: Landing, rows, step=None, append=Landing.append) -> None:
+        append(landing, rows, step)
+        if step:
+            raise OSError("power cut")
+
+    with site.monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Landing, "append", stop_after)
+        site.deliver(job, message(1, payload()), name="messages")
+    site.deliver(job, message(2, payload()), name="messages")
+    assert values(site.landing("envelopes").read(), "seq") == [1, 2]
+
+
+def test_the_snapshot_survives_a_crash_and_a_late_report(site):
+    def job():
+        return status.start_fleet_snapshot(site.follow(), site.path(), site.run)
+
+    site.deliver(job, report(1, 10, speed=70), report(2, 0, "bus"))
+    site.deliver_and_crash(job, "table", False, report(3, 5))
+    assert site.stored("dev_id", "speed", "n_reports") == [("bus", 40, 1), ("van", 70, 2)]
+
+
+def test_the_listing_follows_either_stream_through_a_crash(spark, site):
+    def job():
+        streams = site.follow("registry_changes"), site.follow("connection_events")
+        seed = frame(spark, "devices", [{"dev_id": "van"}, {"dev_id": "bus"}])
+        tables = site.path("registry"), site.path("status")
+        return status.start_device_listing(*streams, site.path(), site.run, seed, *tables)
+
+    site.deliver(job, event(1, 5, "created"), name="connection_events")
+    assert site.stored("dev_id", "status.connected") == [("bus", False), ("van", True)]
+    changes = [
+        {"change_id": 1, "entity": "device", "op": "update", "target_id": "van", "new_name": "Ott"},
+        {"change_id": 2, "entity": "device", "op": "delete", "target_id": "bus"},
+    ]
+    site.deliver_and_crash(job, "registry", True, *changes, name="registry_changes")
+    assert site.stored("device_name", "status.last_connection") == [("Ott", at(5))]
+
+
 def test_admission_puts_each_message_in_exactly_one_output(spark, site):
     def job():
         outputs = (Table(spark, site.path(name)) for name in ("admitted", "refused"))
@@ -125,17 +188,44 @@ def test_the_window_job_keeps_open_windows_through_a_crash(site, published):
     assert site.stored("seq", "reason", table="quarantine") == [(4, "fields")]
 
 
-def test_plain_summaries_count_a_late_report_until_the_window_closes(site, caplog):
+def test_the_window_job_takes_records_however_far_behind_and_in_any_order(site):
+    def job():
+        source = site.follow("envelopes")
+        return windows.start_aggregation(source, site.path(), site.path("quarantine"), site.run)
+
+    later = envelope(2, 2, tag="evt", end=HOME), envelope(5, 2, "bus", "evt"), envelope(9, 2_000)
+    site.deliver(job, *later, name="envelopes")
+    # The first two bring topics that are new since the restart.
+    earlier = envelope(1, 1), envelope(4, 1, "bus"), envelope(3, 3, speed=None)
+    site.deliver_and_crash(job, "windows", False, *earlier, name="envelopes")
+    assert site.stored("dev_id", "ts", "route_hash", "tag", "payload.count") == [
+        ("bus", at(10), HOME_TO_AWAY, "d", 2),
+        ("van", at(10), HOME_TO_AWAY, "d", 2),
+        ("van", at(2_010), HOME_TO_AWAY, "d", 1),
+    ]
+    assert site.stored("seq", "reason", table="quarantine") == [(3, "fields")]
+
+
+def test_plain_summaries_count_a_late_report_until_the_window_closes(site):
     def job():
         return windows.start_summaries(site.follow(), site.path(), site.run, time="ts")
 
     site.deliver(job, report(1, 1), report(2, 14))
     assert site.stored("ts") == []
-    site.deliver(job, report(3, 2), report(4, 15))
-    assert "too late" not in caplog.text
+    site.deliver_and_crash(job, "open", False, report(3, 2), report(4, 15))
     site.deliver(job, report(5, 3))
-    assert "too late" in caplog.text
     assert site.stored("ts", "payload.count") == [(at(10), 2)]
+    assert site.stored("seq", table="table-late") == [5]
+
+
+def test_route_speeds_count_every_row_in_five_windows_through_a_crash(site):
+    def job():
+        return windows.start_route_speeds(site.follow(), site.path(), site.run)
+
+    site.deliver(job, report(1, 1, speed=0), report(2, 90_000))
+    site.deliver_and_crash(job, "table", True, report(3, 2, speed=50))
+    shown = site.stored("n_reports", "mean_speed", "mean_ratio", "n_stopped")
+    assert shown == [(1, 40, 0.8, 0)] * 5 + [(2, 25, 0.5, 1)] * 5
 
 
 def test_a_late_report_revises_its_window_and_route(site):
@@ -156,11 +246,13 @@ def test_a_clock_in_the_future_cannot_bring_a_deadline_forward(site):
         return windows.start_deadline_windows(site.follow(), site.path(), site.run, late)
 
     site.deliver(job, report(1, 1), report(2, 10**8, "bus", ingest_ts=at(2)))
-    site.deliver(job, report(3, 9, ingest_ts=at(14.999)))
+    site.deliver(job, report(3, 9, ingest_ts=at(14.999)), report(4, 9, ingest_ts=at(15)))
     assert site.stored("count") == []
-    site.deliver(job, report(4, 9, ingest_ts=at(15)))
-    assert site.stored("dev_id", "ts_unix", "count") == [("van", EPOCH + 10, 2)]
-    assert site.stored("seq", table="late") == [4]
+    # A slow source delivers an on-time report after the deadline, and one after all patience.
+    site.deliver_and_crash(job, "table", True, report(5, 2), report(6, 75, "bus"))
+    site.deliver(job, report(7, 3))
+    assert site.stored("dev_id", "ts_unix", "count") == [("van", EPOCH + 10, 3)]
+    assert site.stored("seq", table="late") == [4, 7]
 
 
 def test_a_late_event_never_overrides_a_newer_status(site):
@@ -220,12 +312,12 @@ def test_alarm_and_disconnect_match_whichever_comes_first(site):
 
     def alarm(seq, second):
         raised = {"device_type": "valuable", "sensors": {"alarm": True}}
-        return report(seq, second, ingest_ts=at(40_000), **raised)
+        return report(seq, second, ingest_ts=at(second + 40_000), **raised)
 
-    site.deliver(job, event(1, 90, "closed"), event(2, 40_000, "closed"), name="connection_events")
-    site.deliver(job, alarm(10, 29), alarm(11, 30), alarm(12, 500))
-    site.deliver(job, event(3, 500, "closed"), name="connection_events")
-    assert site.stored("alarm_seq", "event_seq") == [(11, 1), (12, 3)]
+    site.deliver(job, event(1, 90, "closed"), event(2, 10**7, "closed"), name="connection_events")
+    site.deliver(job, alarm(10, 29), alarm(11, 30), alarm(12, -1), alarm(13, 10**7 + 1))
+    site.deliver_and_crash(job, "seen", False, event(3, 59, "closed"), name="connection_events")
+    assert site.stored("alarm_seq", "event_seq") == [(10, 3), (11, 1), (11, 3), (12, 3)]
 
 
 @pytest.mark.parametrize("batches", [1, 5])

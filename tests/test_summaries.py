@@ -97,13 +97,14 @@ def test_an_oversized_window_is_condensed_without_changing_the_result(spark, spl
 
 def test_database_upsert_keeps_the_tag_and_tolerates_rows_staged_twice(spark, summarize):
     def documents(*rows):
-        return summaries.with_documents(summaries.to_stored(summarize(rows)))
+        return summaries.to_stored(summarize(rows))
 
     with embedded_database(spark) as url:
-        SummaryDatabase(spark, url).upsert(documents(report(0, 0, tag="a")))
+        SummaryDatabase(spark, url).upsert(documents(report(0, 0, tag="a"), report(9, 0, "bus")))
         fresh = documents(report(1, 1, tag="b"), report(2, 2), report(3, 3, "van ", tag="c"))
         database = SummaryDatabase(spark, url)
-        database.upsert(fresh.union(fresh))
+        retracted = documents(report(9, 0, "bus")).select("dev_id", "ts", "route_hash")
+        database.upsert(fresh.union(fresh), retracted=retracted)
         stored = values(database.read(), "dev_id", "tag", "payload")
     counts = [(dev_id, tag, json.loads(text)["count"]) for dev_id, tag, text in stored]
     assert counts == [("van", "a", 2), ("van ", "c", 1)]

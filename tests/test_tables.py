@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.jobs.storage import apply_retention, archive
+from milepost.jobs.storage import apply_retention, archive, rewrite_days
 from milepost.operators.history import stored_history
 from milepost.plans.storage import write_timeseries_layout
-from milepost.sources import tables
+from milepost.sources import files
 from milepost.sources.files import Folder
 from milepost.sources.tables import Layout, Step, Table
 from tests.compare import assert_same, run_sql
@@ -36,12 +36,17 @@ def data_files(table: Table) -> set[Path]:
 def test_upsert_renews_all_but_the_kept_columns(table, reports):
     table.append(reports(report(1, 0, tag="old"), report(2, 1), report(3, DAY)))
     table.upsert(reports(report(4, 0, tag="new", speed=None), report(5, 2, tag="new")))
-    assert values(table.read(merge_result=True), "seq", "tag", "speed", "merge_result") == [
-        (2, "d", 40.0, "kept"),
-        (3, "d", 40.0, "kept"),
-        (4, "old", None, "updated"),
-        (5, "new", 40.0, "inserted"),
-    ]
+    expected = [(2, "d", 40.0), (3, "d", 40.0), (4, "old", None), (5, "new", 40.0)]
+    assert values(table.read(), "seq", "tag", "speed") == expected
+    assert table.reclaim() == []
+    assert values(table.spark.read.parquet(table.path), "seq", "tag", "speed") == expected
+
+
+def test_a_retracted_key_goes_and_keeps_nothing(table, reports):
+    table.append(reports(report(1, 0, tag="old"), report(2, DAY), report(3, 1)))
+    retracted = reports(report(0, 0), report(0, DAY)).select("dev_id", "ts")
+    table.upsert(reports(report(4, 0, tag="new")), retracted=retracted)
+    assert values(table.read(), "seq", "tag") == [(3, "d"), (4, "new")]
 
 
 def test_append_new_leaves_stored_keys_alone(table, reports):
@@ -77,22 +82,31 @@ def test_a_reader_keeps_its_snapshot_while_days_are_replaced(table, reports):
     assert values(table.read(), "seq") == [2, 3]
 
 
-def test_a_day_with_many_writes_is_compacted(table, reports, monkeypatch):
-    monkeypatch.setattr(tables, "_COMPACT_AT", 3)
-    for seq in range(3):
-        table.upsert(reports(report(seq, 0, tag=f"tag-{seq}")))
-    assert values(table.read(), "seq", "tag") == [(2, "tag-0")]
-    assert len(table.read().inputFiles()) == 1
-
-
-def test_compaction_spares_what_it_merged_before_until_asked(table, reports, monkeypatch):
-    monkeypatch.setattr(tables, "_COMPACT_AT", 3)
-    for seq in range(5):
-        table.upsert(reports(report(seq, 0, tag=f"tag-{seq}"), report(10 + seq, 10 + seq)))
-    expected = [(4, "tag-0")] + [(seq, "d") for seq in range(10, 15)]
-    assert (values(table.read(), "seq", "tag"), len(table.read().inputFiles())) == (expected, 2)
-    table.compact()
-    assert (values(table.read(), "seq", "tag"), len(table.read().inputFiles())) == (expected, 1)
+def test_a_stream_of_upserts_leaves_older_files_alone_and_reads_as_a_scan(table, reports, capsys):
+    settled = []
+    for seq in range(4):
+        table.upsert(reports(report(seq, seq), report(seq, seq + 1)))
+        settled += table.read().where("seq = 0").select(F.input_file_name()).distinct().collect()
+    assert values(Table.existing(table.spark, table.path).read(), "seq") == [0, 1, 2, 3, 3]
+    assert len(set(settled[1:])) == 1
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    rewrite_days(table)
+    assert (values(table.read(), "seq"), len(data_files(table))) == ([0, 1, 2, 3, 3], 1)
+
+
+def test_a_batch_reads_no_more_rows_as_its_day_fills(table, reports):
+    rows_read = []
+    for first in range(0, 1_000, 50):
+        batch = reports(*(report(second, second) for second in range(first, first + 51)))
+        if table.exists():
+            execution = table.near(batch)._jdf.queryExecution()
+            execution.toRdd().count()
+            scan = execution.executedPlan().collectLeaves().head()
+            assert "GreaterThanOrEqual(ts," in scan.metadata().apply("PushedFilters")
+            rows_read.append(scan.metrics().apply("numOutputRows").value())
+        table.append(batch)
+    assert rows_read == [51] * 19
 
 
 def test_of_two_overlapping_writes_the_later_fails(spark, table, reports, monkeypatch):
@@ -135,8 +149,15 @@ def test_a_clock_beyond_the_calendar_does_not_break_upkeep(table, reports):
     assert values(table.read(table.days()), "seq") == [1]
 
 
-def test_retention_only_reports_folders_that_another_run_wrote(spark, table, reports):
+def test_retention_frees_the_space_of_a_reopened_table(spark, table, reports):
+    table.append(reports(report(1, -1), report(2, 0)))
+    assert apply_retention(Table.existing(spark, table.path), as_of=at(3 * DAY)).leftovers == []
+    assert [path.parent.name for path in data_files(table)] == ["utc_day=2025-03-08"]
+
+
+def test_retention_only_reports_folders_that_another_run_wrote(spark, table, reports, monkeypatch):
     table.append(reports(report(1, -1), report(2, 0)))
+    monkeypatch.setattr(files, "_OWN_NAMES", set())
     before = data_files(table)
     expiry = apply_retention(Table.existing(spark, table.path), as_of=at(3 * DAY))
     assert [Path(path).name for path in expiry.leftovers] == ["utc_day=2025-03-07"]

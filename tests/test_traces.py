@@ -64,6 +64,7 @@ def test_densifying_conserves_distance(spark, degrees, points):
 def test_each_plan_is_stored_or_quarantined(spark, odd_fleet, tmp_path):
     planned = load(spark, odd_fleet, "route_plans")
     paths = str(tmp_path / "routes"), str(tmp_path / "quarantine")
+    store_routes(planned, frame(spark, "geocode_replies", []), *paths)
     store_routes(planned, load(spark, odd_fleet, "geocode_replies"), *paths)
     good, failed = (Table(spark, path).read() for path in paths)
     assert sorted(values(good, "trip_id") + values(failed, "trip_id")) == values(planned, "trip_id")
@@ -109,18 +110,25 @@ def test_simplified_traces_stay_within_ten_metres(spark, fleet):
 
 def test_simplified_traces_stay_within_ten_metres_across_cuts(spark, odd_fleet, split_keys):
     samples = load(spark, odd_fleet, "gps_samples")
-    assert_simplified(samples, shapes.simplify(samples, samples_per_piece=16))
+    in_pieces = shapes.simplify(samples, samples_per_piece=16)
+    assert_simplified(samples, in_pieces)
+    assert in_pieces.count() == shapes.simplify(samples).count()
+
+
+def test_a_long_straight_trip_keeps_only_its_ends(spark):
+    trip = spark.range(100_000).selectExpr("1L trip_id", "id sample_no", "0d lat", "id / 1e5 lon")
+    assert values(shapes.simplify(trip), "sample_no") == [0, 99_999]
 
 
 def street(*corners: tuple[float, float]) -> dict:
     return step([(north * METRE, east * METRE) for north, east in corners])
 
 
-def match(spark, streets: list[dict], positions: list[tuple[float, float]]) -> list:
+def match(spark, streets: list[dict], positions: list, number=int, **options) -> list:
     planned = frame(spark, "route_plans", [plan(n, road) for n, road in enumerate(streets, 1)])
-    rows = [sample(n, lat=y * METRE, lon=x * METRE) for n, (y, x) in enumerate(positions)]
-    matched = matching.match_traces(frame(spark, "gps_samples", rows), matching.road_edges(planned))
-    return matched.orderBy("sample_no").collect()
+    rows = [sample(number(n), lat=y * METRE, lon=x * METRE) for n, (y, x) in enumerate(positions)]
+    samples, roads = frame(spark, "gps_samples", rows), matching.road_edges(planned)
+    return matching.match_traces(samples, roads, **options).orderBy("sample_no").collect()
 
 
 def test_matching_does_not_hop_to_a_nearer_unconnected_street(spark):
@@ -136,6 +144,22 @@ def test_matching_does_not_hop_to_a_nearer_unconnected_street(spark):
     assert sum(row.road_m or 0 for row in rows) == pytest.approx(5 * 1_199, abs=1)
 
 
+def test_matches_depend_on_neither_numbering_nor_blocks(spark):
+    rng = random.Random(3)
+    positions = [(rng.gauss(9, 7), 5 * n) for n in range(200)]
+    streets = [street(*((north, east) for east in range(0, 1_001, 250))) for north in (0, 20)]
+    whole = match(spark, streets, positions)
+    cut_up = match(spark, streets, positions, number=lambda n: n**3, samples_per_block=3)
+    assert [row[2:] for row in cut_up] == [row[2:] for row in whole]
+    assert len({row.matched_lat for row in whole}) == 1
+
+
+def test_sparse_fixes_are_linked_by_a_road_that_passes_far_from_both(spark):
+    bend = street((0, 0), (0, 50), (200, 300), (200, 700), (0, 950), (0, 1_000))
+    rows = match(spark, [bend], [(0, 10), (0, 990)])
+    assert rows[1].road_m == pytest.approx(480 + 2 * math.hypot(200, 250), abs=1)
+
+
 def test_matching_follows_a_detour_over_the_roads_of_another_plan(spark):
     rng = random.Random(2)
     own = street((0, 0), (0, 200), (0, 600), (0, 800))
