@@ -89,6 +89,12 @@ SHAPES = {
     "ip": _Shape(r"(?<![0-9])([0-9]++(?:\.[0-9]++){3})", r"[0-9]\.[0-9]+\.[0-9]", _is_ip),
     "card": _Shape(r"([0-9](?:[\x20-]?[0-9]){12,}+)", r"[0-9](?:[ -]?[0-9]){12}", _is_card),
     "phone": _Shape(r"(\+[0-9][\x20().0-9-]+[0-9])", r"\+[0-9]", _is_phone),
+    # A card that stands next to another number, with which the base pattern runs it together.
+    "bare_card": _Shape(
+        r"(?<![0-9])(?=([0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))",
+        "(?:[0-9]{4}[ -]?){3}",
+        _is_card,
+    ),
     "spelled_email": _Shape(
         rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}})", _AT
     ),

@@ -37,6 +37,7 @@ CARD_ISSUERS = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011
 _MAIL_CUES = "contact correo courriel email mail write"
 _PHONE_CUES = "call cell fax mobile phone tel telefon teléfono téléphone"
 _HOST_CUES = "address client from host ip login"
+_CARD_CUES = "amex card carte credit karte mastercard tarjeta visa"
 CUES = {
     kind: frozenset(words.split())
     for kind, words in {
@@ -46,7 +47,8 @@ CUES = {
         "local_phone": _PHONE_CUES,
         "ip": _HOST_CUES,
         "ipv6": _HOST_CUES,
-        "card": "amex card carte credit karte mastercard tarjeta visa",
+        "card": _CARD_CUES,
+        "bare_card": _CARD_CUES,
         "national_id": "security social ssn taxpayer",
         "iban": "account compte cuenta iban konto",
         "birth_date": "birth birthday born dob geboren nacida nacido né née",
@@ -57,6 +59,7 @@ CUES = {
 COUNTER_CUES = frozenset("build invoice isbn order part release serial sku version".split())
 
 _AMBIGUOUS_SHAPES = ("birth_date", "address", "name")
+_WITH_CHECK_DIGIT = ("card", "bare_card", "iban")
 _CUE_DISTANCE = 3
 
 
@@ -72,7 +75,7 @@ def distinctive_format(candidate: Candidate) -> int:
 
 def passes_check(candidate: Candidate) -> int:
     """Pattern: a right check digit speaks for it, and any failed check against it."""
-    return -1 if candidate.valid is False else int(candidate.span.kind in ("card", "iban"))
+    return -1 if candidate.valid is False else int(candidate.span.kind in _WITH_CHECK_DIGIT)
 
 
 def filler(candidate: Candidate) -> int:
@@ -89,7 +92,7 @@ def listed_start(candidate: Candidate) -> int:
     kind, words = candidate.span.kind, words_of(candidate.value)
     if kind in ("email", "spelled_email"):
         return -bool(ROLE_MAILBOXES.intersection(words[:1]))
-    if kind == "card":
+    if kind in ("card", "bare_card"):
         return int(candidate.value.startswith(CARD_ISSUERS))
     return int(kind == "name" and not GIVEN_NAMES.isdisjoint(set(words) - {words[-1]}))
 

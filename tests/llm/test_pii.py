@@ -27,6 +27,7 @@ PERSONAL = [
     ("name", "ask Mrs. ", "Robinson"),
     ("address", "the family lives at ", "12 Maple Street"),
     ("local_phone", "call ", "(415) 555-0134"),
+    ("bare_card", "in 2025 ", "4111111111111111"),
     ("national_id", "with SSN ", "219-09-9999"),
     ("iban", "pay to ", "GB82 WEST 1234 5698 7654 32"),
     ("ipv6", "login from ", "2001:db8::8a2e:370:7334"),
