@@ -16,7 +16,12 @@ from milepost.llm.language import fit_languages, keep_identified
 from milepost.llm.mixing import mix
 from milepost.llm.queries import load_documents, packing_index
 from milepost.llm.secret_scan import redact_secrets
-from milepost.session import build_session, scratch_table
+from milepost.session import build_session, scratch_table, settings
+
+# Text reaches Python in batches outside the heap, of up to 64 MB by default. The join of the second
+# stage fills an executor's heap for good, so the stages set smaller ones for the session.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH, _COUNTING_BATCH = "2m", "8m"
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +29,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without a letter go. A null ``lang`` or id is no reason to go.
     """
+    spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -32,11 +38,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text or one without words is nobody's copy.
     """
+    spark.conf.set(_BATCH_BYTES, _COUNTING_BATCH)
     return drop_near_duplicates(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret with a placeholder. Every row stays, and a null text stays null."""
+    spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return redact_secrets(docs)
 
 
@@ -50,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. A null text counts as empty."""
+    spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return packing_index(docs)
 
 
@@ -63,10 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, storing each result as Parquet."""
+    """Apply the stages to the documents of a data folder, storing each result as Parquet.
+
+    The session's settings are as before afterwards.
+    """
     docs = load_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    with settings(spark, {_BATCH_BYTES: _SMALL_BATCH}):
+        for _, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
 
 

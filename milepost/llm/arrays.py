@@ -79,6 +79,8 @@ def portions(
     texts: pa.Array, max_bytes: int = _PORTION_BYTES, row_bytes: int = 64
 ) -> Iterator[slice]:
     """Cut a column into stretches of about ``max_bytes``, charging ``row_bytes`` for each row."""
+    # Workers outlive their tasks, and Arrow would hold on to the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
     costs = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
     starts, _ = runs(bounds_of(costs)[:-1] // max_bytes)
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
