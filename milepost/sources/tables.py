@@ -13,9 +13,10 @@ readers and one writer at a time: of two writes that overlap, the later fails an
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.clock import utc_day
-from milepost.session import checkpoint, settings
+from milepost.session import checkpoint, settings, side_by_side
 from milepost.sources.files import JSON_OPTIONS, Folder
 
 DEVICE_BUCKETS = 16
@@ -33,7 +34,7 @@ _WRITE = "write={:010d}"
 _POINTER = "_current/{:010d}.json"
 # Rows that span more days than this are matched without a time filter for each day.
 _MAX_TIME_RANGES = 64
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     # Unlike Spark's default, this encoding has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Even a small batch has a file for each day and bucket, so all cores should write.
@@ -249,20 +250,15 @@ class Table:
         replaced: Callable[[list[str]], Iterable[str]] = lambda written: (),
     ) -> None:
         """Write each part and point to the result; fail if ``before`` has been succeeded."""
-        divisions, written, schema = self.layout.divisions(), [], before.schema
-        for rows in parts:
-            write = self._folder.new_name(_WRITE.format(before.number + 1))
-            if divisions:
-                # Rebalancing gathers small days and buckets into few files and splits hot ones.
-                order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
-                rows = rows.withColumns(divisions).hint("rebalance", *divisions)
-                rows = rows.sortWithinPartitions(*divisions, *order)
-            writer = rows.write.format(self.layout.file_format).options(**self.layout.options())
-            with settings(rows.sparkSession, _WRITE_SETTINGS):
-                writer.partitionBy(*divisions).save(f"{self.path}/{write}")
-            written += self._folders_of(write)
-            schema = rows.schema.jsonValue()
-
+        parts = [self._arranged(rows) for rows in parts]
+        writes = [self._folder.new_name(_WRITE.format(before.number + 1)) for _ in parts]
+        with ExitStack() as scopes:
+            for rows in parts:
+                scopes.enter_context(settings(rows.sparkSession, WRITE_SETTINGS))
+            side_by_side(self.spark, [partial(self._save, *each) for each in zip(parts, writes)])
+
+        written = [folder for write in writes for folder in self._folders_of(write)]
+        schema = parts[-1].schema.jsonValue() if parts else before.schema
         superseded = set(replaced(written))
         folders = [f for f in before.folders if f not in superseded] + written
         steps = before.steps | dict([step] if step else [])
@@ -273,6 +269,18 @@ class Table:
             self._folder.remove_own(name)
         self._superseded = superseded
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers small days and buckets into few files and splits hot ones."""
+        if not (divisions := self.layout.divisions()):
+            return rows
+        order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
+        divided = rows.withColumns(divisions).hint("rebalance", *divisions)
+        return divided.sortWithinPartitions(*divisions, *order)
+
+    def _save(self, rows: DataFrame, write: str) -> None:
+        writer = rows.write.format(self.layout.file_format).options(**self.layout.options())
+        writer.partitionBy(*self.layout.divisions()).save(f"{self.path}/{write}")
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if self._seen.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")

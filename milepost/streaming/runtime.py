@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.session import settings
-from milepost.sources.tables import Step, Table
+from milepost.session import settings, side_by_side
+from milepost.sources.tables import WRITE_SETTINGS, Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _POLL_SECONDS = 10
+# Spark turns adaptive execution off for a stateful stream. The writes are plain batch work, and
+# need it to avoid one small file per state partition.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", **WRITE_SETTINGS}
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,9 @@ def start(
     mode: str = "append",
     prepare: Transform = _unchanged,
     afterwards: Callable[[], None] | None = None,
+    in_order: bool = True,
 ) -> StreamingQuery:
-    """Write each micro-batch, after ``prepare``, to the outputs in their order.
+    """Write each micro-batch, after ``prepare``, to the outputs: in their order, or all at once.
 
     Spark repeats a batch that was cut short. Outputs that already hold it are then skipped;
     ``afterwards`` is called in any case.
@@ -86,10 +91,8 @@ def start(
         step = Step(query_id, number)
         pending = [output for output in outputs if not output.is_done(step)]
         if pending:
-            # Spark turns adaptive execution off for a stateful stream. The writes are plain batch
-            # work, and need it to avoid one small file per state partition.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                _write_all(prepare(batch), pending, step)
+            with settings(batch.sparkSession, _BATCH_SETTINGS):
+                _write_all(prepare(batch), pending, step, in_order)
         else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -112,11 +115,17 @@ def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step) -> None:
+def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step, in_order: bool) -> None:
+    def write(output: Output) -> None:
+        output.write(output.select(rows), step)
+
     if len(outputs) > 1:
         rows.persist()
     try:
-        for output in outputs:
-            output.write(output.select(rows), step)
+        if in_order:
+            for output in outputs:
+                write(output)
+        else:
+            side_by_side(rows.sparkSession, [partial(write, output) for output in outputs])
     finally:
         rows.unpersist()
