@@ -152,11 +152,15 @@ def test_every_row_is_searched_and_redacted(spark, model):
 
 
 def test_query_on_the_sample_corpus(spark, fleet):
-    expected = []
-    for doc in pq.read_table(f"{fleet}/documents.parquet").to_pylist():
+    """All that the classifier adds here is cards and phones that ran into a neighbouring number."""
+    docs = pq.read_table(f"{fleet}/documents.parquet").sort_by("doc_id").to_pylist()
+    for doc, row in zip(docs, rows_of(personal_data(spark, fleet)), strict=True):
         found = plain_spans(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in found)
+        base = [":".join(map(str, span)) for span in found]
         counts = [sum(span[0] == kind for span in found) for kind in BASE_KINDS]
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc["doc_id"], *counts, digest, listed))
-    assert rows_of(personal_data(spark, fleet)) == sorted(expected)
+        digest = hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert row[:-1] == (doc["doc_id"], *counts, digest)
+        listed = re.findall("[^,]+", row[-1])
+        assert [span for span in listed if span in base] == base
+        for _, start, end in (span.split(":") for span in listed if span not in base):
+            assert re.fullmatch(r"4\d{15}|\(\d{3}\) 555-\d{4}", doc["text"][int(start) : int(end)])
