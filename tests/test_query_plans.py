@@ -27,7 +27,7 @@ def operators(plan: str) -> list[str]:
 def test_window_summaries_are_one_combined_aggregation_in_the_jvm(spark, fleet, plan_of):
     plan = plan_of(QUERIES["window_summaries"](spark, fleet))
     assert operators(plan).count("Exchange") == 1
-    assert "partial_min_by" in plan and "Python" not in plan
+    assert "partial_min(" in plan and "Python" not in plan
     assert "Not(EqualTo(dev_id,unknown))" in plan
     assert "pos:" not in plan and "instant_consumption" not in plan
 
