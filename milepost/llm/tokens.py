@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from milepost.llm.arrays import binaries, bounds_of, list_sizes, lists, owners, places, portions
+from milepost.llm.arrays import (
+    binaries,
+    bounds_of,
+    list_sizes,
+    lists,
+    owners,
+    places,
+    portions,
+    utf8_bytes,
+)
 
 MAX_CACHE_BYTES = 48 << 20
 
 _BATCH_BYTES = 1 << 22
 _ENCODED_BYTES = 1 << 19
-_PROBE = "It's  a\ttest:\n\nTwo lines, 12 345 words — très bien . 日本 語 "
+_PROBE = "It's  a\ttest:\n\nTwo lines, 12 345 words... — très bien . Oui!! No?, 日本 語 "
 
 
 def cut_pieces(
@@ -66,6 +77,16 @@ def _pieces(docs: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
     )
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Split at white space, and between an ASCII letter and the mark that ends its clause."""
+    data, bounds = utf8_bytes(texts)
+    marks = np.flatnonzero(reduce(or_, (data[1:] == mark for mark in b".,!?"))) + 1
+    letter = data[marks - 1] | 0x20
+    marks = marks[(letter >= ord("a")) & (letter <= ord("z"))]
+    spaced = binaries(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if white space only separates words to it.
 
@@ -77,7 +98,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._ids(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
+        probe = pa.array([_PROBE])
+        whole, by_word = self._ids(probe), self._ids(_words(probe).flatten())
         self._drops_white_space = whole.flatten().equals(by_word.flatten())
         self._cache: list[tuple[pa.Array, pa.ListArray]] = []
         self._cache_bytes = 0
@@ -87,7 +109,7 @@ class _Encoder:
         if not self._drops_white_space:
             encoded = self._ids(texts)
             return encoded.flatten().to_numpy(), list_sizes(encoded).astype(np.int64)
-        split = pc.ascii_split_whitespace(texts)
+        split = _words(texts)
         words = split.flatten().dictionary_encode()
         encoded = self._cached_ids(words.dictionary).take(words.indices)
         ends = bounds_of(list_sizes(encoded))[bounds_of(list_sizes(split))]
@@ -112,7 +134,7 @@ class _Encoder:
         for part in portions(texts, _ENCODED_BYTES):
             batch = texts[part].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            rows = [encoding.ids for encoding in encodings]
+            rows = (encoding.ids for encoding in encodings)
             ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
-            counts += map(len, rows)
+            counts += map(len, encodings)
         return lists(np.concatenate(ids), np.array(counts, dtype=np.int64))

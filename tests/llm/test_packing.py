@@ -97,6 +97,15 @@ def test_the_word_cache_changes_no_id(monkeypatch, cache_bytes):
         assert (ids.tolist(), counts.tolist()) == (2 * expected, [len(expected), 0, len(expected)])
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    tokenizer, rng = Tokenizer.from_file(tokenizer_path()), random.Random(3)
+    parts = [*"aZs.,!?' \n7é[@`{\u0301", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5_000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = tokens._Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == expected
+
+
 @given(st.lists(st.integers(1, 30), max_size=120), st.integers(1, 12))
 def test_every_plan_places_each_piece_once(lengths, groups):
     plan = plan_packing(Counter(lengths), 30, groups, 1 / 5)
