@@ -203,7 +203,7 @@ def apply_per_window(
     rows = reports.withColumn("ts_unix", window_end("ts", seconds))
     timeline = Timeline(rows, key, order) if condense else None
     if timeline and timeline.is_split:
-        oversized = timeline.sliced(rows.where(timeline.is_hot))
+        oversized = timeline.sliced(timeline.hot_rows(rows))
         condensed = map_groups(
             oversized,
             [timeline.slice],

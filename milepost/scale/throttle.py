@@ -56,7 +56,7 @@ def _starting_states(timeline: Timeline, sliced: DataFrame, gap: int) -> DataFra
     """The last row that passed before each slice of a hot key."""
     names = (timeline.key_hash.alias("_owner"), F.col(timeline.slice).alias("_slice"))
     return (
-        sliced.where(timeline.is_hot)
+        timeline.hot_rows(sliced)
         .select(*names, "_id", "_time", "_forced")
         .groupBy("_owner", "_slice")
         .applyInArrow(lambda rows: _summarize(rows, gap), _SUMMARY)

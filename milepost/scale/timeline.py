@@ -5,15 +5,20 @@ first looks at a bounded sample to find the keys that are too large for that, an
 rows into consecutive slices. Each slice is scanned by its own task, and one summary row per
 slice carries the result across the cuts. Cuts fall between any two rows of the ordering, so
 even a stuck clock is split. The sample only balances the work: results are exact for any cuts.
+
+All rows are read and shuffled once. The summaries come from a further read that names the hot keys
+in its filter, so a table that is sorted by key yields only their row groups.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from milepost.functions.clock import EXACT_TIME_FORMAT
 from milepost.functions.nulls import or_zero
@@ -29,6 +34,8 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 12
 _SLICES_PER_TASK = 4
 _LARGE_SLICE_ROWS = 2_000_000
+# With more hot keys than this, naming them would skip too little to repay the longer filter.
+_MAX_NAMED_KEYS = 32
 
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": EXACT_TIME_FORMAT}
 _TIMELINE_NUMBERS = count()
@@ -114,7 +121,7 @@ class Timeline:
         self.slice = f"_slice_{next(_TIMELINE_NUMBERS)}"
         self.key_hash = F.xxhash64(F.lit(0), *self.keys, *map(F.isnull, self.keys))
         self._position = F.struct(self.key_hash.alias("_key"), *self.order)
-        self._cuts, self._cut_keys = self._choose_cuts(like)
+        self._cuts, self._cut_keys, self._hot_names = self._choose_cuts(like)
 
     @property
     def is_split(self) -> bool:
@@ -126,6 +133,12 @@ class Timeline:
         """Whether a row's key is one of those that are cut."""
         return self.key_hash.isin(set(self._cut_keys))
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are cut, by a filter that can reach the file reader."""
+        if 0 < len(self._hot_names) <= _MAX_NAMED_KEYS:
+            rows = rows.where(reduce(or_, map(F.col(self.keys[0]).eqNullSafe, self._hot_names)))
+        return rows.where(self.is_hot)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column ``self.slice``: 0 for keys that stay whole, else rising with the order.
 
@@ -166,7 +179,7 @@ class Timeline:
         over_slices = Window.partitionBy(*self.keys).orderBy(self.slice)
         received = F.struct(*(s.across(F.col(n), over_slices).alias(n) for n, s in scans.items()))
         handover = (
-            sliced.where(self.is_hot)
+            self.hot_rows(sliced)
             .groupBy(self.slice, *self.keys)
             .agg(*(s.summary(s.value, position).alias(n) for n, s in scans.items()))
             .select(self.slice, received.alias("_received"))
@@ -184,21 +197,25 @@ class Timeline:
         """Use within a long chain of scans, each of which reads its input twice if keys split."""
         return scratch_table(rows) if self.is_split else rows
 
-    def _choose_cuts(self, like: DataFrame) -> tuple[Column | None, list[int]]:
-        """The sorted cuts as a constant list of positions, and the key hash of each."""
+    def _choose_cuts(self, like: DataFrame) -> tuple[Column | None, list[int], list]:
+        """The sorted cuts as a constant list, the key hash of each, and those keys' names."""
         spark = like.sparkSession
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         smallest = smallest if self.keys else 1
         total = like.count()
         if total <= smallest:
-            return None, []
+            return None, [], []
 
         wanted = max(_SLICES_PER_TASK * shuffle_partitions(spark), total // _LARGE_SLICE_ROWS)
         slices = min(wanted, _MAX_SLICES)
         slice_rows = max(smallest, -(-total // slices))
         step = min(_SAMPLES_PER_SLICE, slice_rows)
+        # A key's name is its first column, if that is of a type that file statistics can rule out.
+        first_type = like.schema[self.keys[0]].dataType if self.keys else None
+        is_named = isinstance(first_type, StringType | IntegralType)
+        name = F.col(self.keys[0]) if is_named else F.lit(0)
         sample = (
-            like.select(self._position.alias("position"))
+            like.select(self._position.withField("_name", name).alias("position"))
             .sample(step / slice_rows, seed=0)
             .limit(2 * _SAMPLES_PER_SLICE * slices)
             .agg(F.sort_array(F.collect_list("position")).alias("sample"))
@@ -208,9 +225,12 @@ class Timeline:
             "sample",
             lambda row, i: (i % step == 0) & (F.get("sample", i - step)["_key"] == row["_key"]),
         )
-        text, hashes = sample.select(F.to_json(cuts, _EXACT_TIMES), cuts["_key"]).first()
-        constant = F.from_json(F.lit(text), sample.schema["sample"].dataType, _EXACT_TIMES)
-        return F.sort_array(constant), hashes
+        listed = F.to_json(F.transform(cuts, lambda cut: cut.dropFields("_name")), _EXACT_TIMES)
+        names = F.array_distinct(cuts["_name"])
+        text, hashes, names = sample.select(listed, cuts["_key"], names).first()
+        positions = like.select(F.array(self._position)).schema[0].dataType
+        constant = F.from_json(F.lit(text), positions, _EXACT_TIMES)
+        return F.sort_array(constant), hashes, names if is_named else []
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

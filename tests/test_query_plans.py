@@ -6,6 +6,8 @@ import pytest
 
 from milepost.operators import envelopes, ingest
 from milepost.plans.catalog import named_queries
+from milepost.scale.timeline import MIN_SLICE_ROWS_SETTING
+from milepost.session import settings
 from milepost.sources.inputs import load
 
 QUERIES = named_queries()
@@ -36,6 +38,16 @@ def test_trips_take_one_shuffle_while_no_device_is_hot(spark, fleet, plan_of):
     assert operators(plan_of(QUERIES["split_trips"](spark, fleet))).count("Exchange") == 1
 
 
+def test_with_a_hot_device_only_one_scan_reads_the_other_devices(spark, fleet, plan_of):
+    hot = load(spark, fleet, "telemetry").selectExpr("mode(dev_id)").first()[0]
+    conf = {MIN_SLICE_ROWS_SETTING: "500", "spark.sql.maxMetadataStringLength": "2000"}
+    with settings(spark, conf):
+        plan = plan_of(QUERIES["split_trips"](spark, fleet))
+    pushed = re.findall(r"^PushedFilters: .*", plan, re.MULTILINE)
+    assert len(pushed) > 1
+    assert sum(f"EqualNullSafe(dev_id,{hot})" not in filters for filters in pushed) == 1
+
+
 def test_filters_on_parsed_envelopes_do_not_repeat_the_parse(spark, fleet, plan_of):
     parsed = envelopes.parse_envelopes(load(spark, fleet, "envelopes"))
     assert plan_of(ingest.accepted(parsed).where("speed > 0")).count("from_json(") == 1

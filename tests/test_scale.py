@@ -66,6 +66,15 @@ def test_scans_do_not_depend_on_where_keys_are_cut(spark, min_slice_rows):
     assert values(scanned, *columns) == sorted(expected)
 
 
+@pytest.mark.parametrize("key", ["nullif(id % 2, 0)", "nullif(string(id % 2), '0')", "id % 2 = 0"])
+def test_null_keys_and_keys_of_any_type_are_carried_across_cuts(spark, split_keys, key):
+    rows = spark.range(400).selectExpr("id", f"{key} as key")
+    timeline = Timeline(rows, ["key"], ["id"])
+    counted = timeline.scan(rows, place=scans.running_sum(F.lit(1)))
+    assert timeline.is_split
+    assert values(counted, "id", "place") == [(n, n // 2 + 1) for n in range(400)]
+
+
 def test_a_third_of_the_rows_on_one_stuck_clock_is_spread_evenly(spark):
     rows = spark.range(600_000).selectExpr(
         "if(id % 3 = 0, -1, id % 1000) as key", "timestamp_micros(1) as ts", "id as seq"
