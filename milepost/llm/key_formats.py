@@ -9,6 +9,14 @@ _TAGGED = (0xA0, 0xA1, 0x81)
 # The arcs of the password-based ciphers of PKCS #5 and PKCS #12.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP (RFC 9580): the tag of a secret-key packet, the key versions and the key algorithms.
+_PGP_SECRET_KEY = 5
+_PGP_VERSIONS = (4, 5, 6)
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+_MIN_PGP_KEY_BYTES = 64
+# Block sizes in bytes of the ciphers that a DEK-Info header (RFC 1421) may name.
+_BLOCK_BYTES = {"DES-CBC": 8, "DES-EDE3-CBC": 8, **{f"AES-{n}-CBC": 16 for n in (128, 192, 256)}}
+_MIN_ENCRYPTED_BYTES = 48
 # Signature sizes in bytes of the token algorithms of RFC 7518 and RFC 8037.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -40,16 +48,24 @@ def from_hex(text: str) -> bytes:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one whole key in PKCS #1, PKCS #8, SEC 1, DSA or OpenSSH form.
+    """Whether ``data`` is one whole key in PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or OpenPGP form.
 
     Every nested length must fit exactly. Public keys and certificates are no secrets and fail.
     """
     try:
-        return _is_openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _is_der_key(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _is_openssh_key(data)
+        return _is_pgp_key(data) if data[0] & 0x80 else _is_der_key(data)
     except (ValueError, IndexError):
         return False
 
 
+def is_encrypted_key(cipher: str, vector: bytes, data: bytes) -> bool:
+    """Whether ``data`` and its initialisation ``vector`` fit the cipher that a PEM header names."""
+    block = _BLOCK_BYTES.get(cipher)
+    return len(vector) == block and len(data) >= _MIN_ENCRYPTED_BYTES and not len(data) % block
+
+
 def is_signed_token(token: str) -> bool:
     """Whether the header of a three-part token names an algorithm that its signature fits."""
     header, payload, signature = map(from_base64, token.split("."))
@@ -111,6 +127,32 @@ def _is_openssh_key(data: bytes) -> bool:
     return at == len(data) and checks_agree and _ssh_string(private, 8)[0] == key_type
 
 
+def _is_pgp_key(data: bytes) -> bool:
+    tag, key, at = _pgp_packet(data, 0)
+    if tag != _PGP_SECRET_KEY or len(key) < _MIN_PGP_KEY_BYTES:
+        return False
+    while at < len(data):
+        _, _, at = _pgp_packet(data, at)
+    return key[0] in _PGP_VERSIONS and key[5] in _PGP_ALGORITHMS
+
+
+def _pgp_packet(data: bytes, at: int) -> tuple[int, bytes, int]:
+    """The tag and body of a packet with the old or the new kind of header, and where it ends."""
+    header, first = data[at], data[at + 1]
+    if header >> 6 == 0b10 and header & 3 != 3:
+        size, at = _take(data, at + 1, 1 << (header & 3))
+        return header >> 2 & 0x0F, *_take(data, at, int.from_bytes(size))
+    if header >> 6 != 0b11 or 224 <= first < 255:
+        raise ValueError("not a packet of a stated length")
+    if first < 192:
+        size, at = first, at + 2
+    elif first < 224:
+        size, at = ((first - 192) << 8) + data[at + 2] + 192, at + 3
+    else:
+        size, at = int.from_bytes(data[at + 2 : at + 6]), at + 6
+    return header & 0x3F, *_take(data, at, size)
+
+
 def _ssh_string(data: bytes, at: int) -> tuple[bytes, int]:
     size, at = _take(data, at, 4)
     return _take(data, at, int.from_bytes(size))

@@ -11,7 +11,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from milepost.llm.key_formats import from_base64, from_hex, is_private_key, is_signed_token
+from milepost.llm.key_formats import (
+    from_base64,
+    from_hex,
+    is_encrypted_key,
+    is_private_key,
+    is_signed_token,
+)
 from milepost.llm.spans import Span, redact, spans_in, texts_matching
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -26,7 +32,15 @@ _MIN_ASSIGNED = 8
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]+-----")
+# Header lines, and then the body. Line breaks may be escaped, as in a JSON string.
+_ARMOURED = re.compile(
+    r"-----BEGIN [A-Z0-9 ]+-----"
+    r"(?P<headers>(?:(?:\s|\\[rn])++[A-Za-z-]++: [^\r\n\\]{0,200}+){0,8}+)"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]++)"
+    r"-----END [A-Z0-9 ]+-----"
+)
+_ENCRYPTION = re.compile(r"DEK-Info: ([A-Z0-9-]+),([0-9A-Fa-f]+)")
+_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
 _LINE_BREAKS = re.compile(r"\s|\\[rn]|\\")
 _DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{15,}+\.[\w-]++\.[\w-]{40,}+))", re.ASCII)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
@@ -36,7 +50,7 @@ _WRAPPED_BASE64 = re.compile(
 _ANY_HEX = re.compile(r"[0-9A-Fa-f]{28,}")
 
 # Every finding holds a match of one of these.
-_ANY_CANDIDATE = "|".join(each.pattern for each in (_ASSIGN, _ACCESS, _BASE64, _ARMOURED))
+_ANY_CANDIDATE = "|".join(each.pattern for each in (_ASSIGN, _ACCESS, _BASE64)) + "|-----BEGIN "
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -76,6 +90,10 @@ def _confirmed(text: str) -> Iterator[Span]:
     for match in _DOTTED.finditer(text):
         if is_signed_token(match[1]):
             yield Span("signed_token", *match.span(1))
+    for match in _ARMOURED.finditer(text):
+        stated = _ENCRYPTION.search(match["headers"])
+        if stated and is_encrypted_key(stated[1], from_hex(stated[2]), _unarmoured(match)):
+            yield Span("private_key", *match.span())
     for start, end, data in _decoded(text):
         if is_private_key(data):
             yield Span("private_key", start, end)
@@ -85,7 +103,7 @@ def _confirmed(text: str) -> Iterator[Span]:
 
 def _decoded(text: str) -> Iterator[tuple[int, int, bytes]]:
     for match in _ARMOURED.finditer(text):
-        yield *match.span(), from_base64(_LINE_BREAKS.sub("", match[1]))
+        yield *match.span(), _unarmoured(match)
     for match in _WRAPPED_BASE64.finditer(text):
         # What follows the last full line may be the rest of the block or the next word.
         for block in (match[0].rstrip(), match[1].rstrip()):
@@ -95,6 +113,10 @@ def _decoded(text: str) -> Iterator[tuple[int, int, bytes]]:
             yield *match.span(), decode(match[0])
 
 
+def _unarmoured(block: re.Match) -> bytes:
+    return from_base64(_CHECKSUM.sub("", _LINE_BREAKS.sub("", block["body"])))
+
+
 def _holds_secret(data: bytes) -> bool:
     """Decoding shortens a text, so the descent ends. An encoded digest is not a secret."""
     try:
