@@ -22,16 +22,15 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import (
     haversine_km,
     interpolate,
-    micro_degrees,
     offset_from_piece,
     on_globe,
     point,
     spread,
 )
 from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH, is_speeding
-from milepost.operators.routes import route_edges
 from milepost.operators.shapes import metres_per_degree
 from milepost.scale.decoding import cheapest_states
+from milepost.scale.joins import join_skewed
 from milepost.scale.paths import nearest_first
 from milepost.scale.proximity import with_cell, with_nearby_cells
 from milepost.scale.timeline import Timeline, previous, running_sum
@@ -52,20 +51,6 @@ _ENDS = ("from_lat", "from_lon", "to_lat", "to_lon")
 _WEIGHED = "trip_id bigint, block bigint, sample_no bigint, costs array<double>, ways array<double>"
 
 
-def road_edges(plans: DataFrame) -> DataFrame:
-    """The distinct straight pieces of all plans, from ``a`` to ``b``. All count as two-way."""
-    a, b = F.col("a"), F.col("b")
-    ends = [micro_degrees(a), micro_degrees(b)]
-    return (
-        route_edges(plans)
-        .where(on_globe(a) & on_globe(b))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .where(a != b)
-        .distinct()
-        .select(*(point(F.col(e)["lat"] / 1e6, F.col(e)["lon"] / 1e6).alias(e) for e in "ab"))
-    )
-
-
 def match_traces(
     samples: DataFrame, roads: DataFrame, radius_m: float = 50.0, samples_per_block: int = 512
 ) -> DataFrame:
@@ -75,8 +60,11 @@ def match_traces(
     distance to the matched point, and ``road_m`` the distance along the roads from the previous
     matched sample; it is null at the start and where no known road connects the two. Samples away
     from every known road, such as spikes, have ``matched`` false and do not disturb the others.
+
+    ``roads`` are distinct pieces from ``a`` to ``b``. Their further columns are passed on.
     """
-    key, roads = ["trip_id", "sample_no"], scratch_table(roads)
+    described = scratch_table(roads)
+    key, roads = ["trip_id", "sample_no"], described.select("a", "b")
     fixes = samples.select(*key, point("lat", "lon").alias("here"))
     fixes = fixes.where(on_globe(F.col("here"))).distinct()
     near = scratch_table(_with_candidates(fixes, roads, radius_m))
@@ -99,12 +87,15 @@ def match_traces(
     chosen = steps.join(cheapest_states(steps), key).selectExpr(
         *key, "candidates[state] as edge", "ways[previous_state * n_states + state] as road_m"
     )
-    snapped = interpolate(F.col("edge.a"), F.col("edge.b"), F.col("edge.fraction"))
+    chosen = chosen.select(*key, "edge.*", "road_m")
+    if details := _details(described):
+        chosen = join_skewed(chosen, described, ["a", "b"])
+    snapped = interpolate(F.col("a"), F.col("b"), F.col("fraction"))
     return fixes.join(chosen.withColumn("snapped", snapped), key, "left").select(
         *key,
-        F.col("edge").isNotNull().alias("matched"),
-        *spread("edge.a", "from"), *spread("edge.b", "to"), *spread("snapped", "matched"),
-        "edge.offset_m", "road_m",
+        F.col("snapped").isNotNull().alias("matched"),
+        *spread("a", "from"), *spread("b", "to"), *spread("snapped", "matched"),
+        "offset_m", "road_m", *details,
     )
 
 
@@ -116,7 +107,7 @@ def road_speeds(samples: DataFrame, roads: DataFrame) -> DataFrame:
         match_traces(samples, roads)
         .where("matched")
         .join(speeds.select(*key, "speed", "speed_limit").distinct(), key)
-        .groupBy(*_ENDS)
+        .groupBy(*_ENDS, *_details(roads))
         .agg(
             F.count_distinct("trip_id").alias("n_trips"),
             F.count("*").alias("n_samples"),
@@ -127,6 +118,10 @@ def road_speeds(samples: DataFrame, roads: DataFrame) -> DataFrame:
     )
 
 
+def _details(roads: DataFrame) -> list[str]:
+    return roads.drop("a", "b").columns
+
+
 def _with_candidates(fixes: DataFrame, roads: DataFrame, radius_m: float) -> DataFrame:
     """The samples that have edges within the radius, each with those edges in a fixed order."""
     # Marks along each edge, at most two radii apart, make it findable from any sample near it.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.routes import store_reports
-from milepost.operators import matching, shapes, summaries, traces
+from milepost.operators import matching, roads, shapes, summaries, traces
 from milepost.session import workspace
 from milepost.sources.inputs import load, load_for_parsing
 
@@ -74,15 +74,13 @@ def simplify_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_match_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample snapped to its most likely edge among the roads of all plans."""
-    roads = matching.road_edges(_plans(spark, data_dir))
-    return matching.match_traces(_samples(spark, data_dir), roads)
+    """Each sample snapped to its most likely edge among the roads of the map and of all plans."""
+    return matching.match_traces(_samples(spark, data_dir), _roads(spark, data_dir))
 
 
 def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each road edge is really driven, from the map-matched traces."""
-    roads = matching.road_edges(_plans(spark, data_dir))
-    return matching.road_speeds(_samples(spark, data_dir), roads)
+    return matching.road_speeds(_samples(spark, data_dir), _roads(spark, data_dir))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +89,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_for_parsing(spark, data_dir, "route_plans")
+
+
+def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roads.known_roads(load(spark, data_dir, "road_edges"), _plans(spark, data_dir))

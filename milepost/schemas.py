@@ -89,6 +89,10 @@ INPUTS = {
     "route_plans": """
         trip_id bigint, dev_id string, planned_at timestamp, waypoints array<string>,
         body string""",
+    "road_edges": """
+        edge_id bigint, from_node bigint, to_node bigint,
+        from_lat double, from_lon double, to_lat double, to_lon double,
+        street string, speed_limit double""",
     "geocode_replies": "lookup_id bigint, address string, fetched_at timestamp, body string",
     "connection_events": """
         seq bigint, routing_key string, username string, conn_name string, ts timestamp""",

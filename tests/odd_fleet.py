@@ -212,6 +212,15 @@ class OddFleet(random.Random):
             }
             yield from [row] * self.choice([1, 1, 1, 2])
 
+    def road_edges(self) -> Iterator[dict]:
+        places = [self.place(TOWNS[0]) for _ in range(12)]
+        for edge_id in range(40):
+            edge = {"edge_id": edge_id, "street": self.choice(NAMES)}
+            for end in ("from", "to"):
+                node = edge[f"{end}_node"] = self.randrange(len(places))
+                edge |= {f"{end}_{axis}": self.maybe(x) for axis, x in places[node].items()}
+            yield edge
+
     def devices(self) -> Iterator[dict]:
         for dev_id in ["hot", "a", "a ", "ab", "", "unknown", "silent", IDS[-1], _issued_id(7)]:
             kind = "food" if dev_id == "hot" else self.choice(TYPES)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.jobs.routes import store_routes
-from milepost.operators import matching, routes, shapes, traces
+from milepost.operators import matching, roads, routes, shapes, traces
 from milepost.plans import traces as plans
 from milepost.sources.inputs import load
 from milepost.sources.tables import Table
@@ -124,11 +124,21 @@ def street(*corners: tuple[float, float]) -> dict:
     return step([(north * METRE, east * METRE) for north, east in corners])
 
 
-def match(spark, streets: list[dict], positions: list, number=int, **options) -> list:
+def map_edge(edge_id: int, start: tuple, end: tuple, **fields) -> dict:
+    """An end is a node with its metres north and east, or a node alone."""
+    for side, (node, *place) in (("from", start), ("to", end)):
+        fields[f"{side}_node"] = node
+        fields |= {f"{side}_{axis}": x * METRE for axis, x in zip(("lat", "lon"), place)}
+    return {"edge_id": edge_id, **fields}
+
+
+def match(spark, streets: list, positions: list, number=int, road_map=None, **options) -> list:
     planned = frame(spark, "route_plans", [plan(n, road) for n, road in enumerate(streets, 1)])
     rows = [sample(number(n), lat=y * METRE, lon=x * METRE) for n, (y, x) in enumerate(positions)]
-    samples, roads = frame(spark, "gps_samples", rows), matching.road_edges(planned)
-    return matching.match_traces(samples, roads, **options).orderBy("sample_no").collect()
+    samples, known = frame(spark, "gps_samples", rows), roads.planned_roads(planned)
+    if road_map is not None:
+        known = roads.known_roads(frame(spark, "road_edges", road_map), planned)
+    return matching.match_traces(samples, known, **options).orderBy("sample_no").collect()
 
 
 def test_matching_does_not_hop_to_a_nearer_unconnected_street(spark):
@@ -176,6 +186,35 @@ def test_matching_follows_a_detour_over_the_roads_of_another_plan(spark):
     assert all(row.road_m is not None for row in rows[1:])
 
 
+def test_a_map_is_repaired_from_its_own_nodes(spark):
+    road_map = [
+        map_edge(7, (1, 0, 0), (2, 0, 100), street="drawn again"),
+        map_edge(3, (2, 0, 100), (1, 0, 0), street="Quay", speed_limit=30),
+        map_edge(4, (2,), (3, 0, 200)),
+        map_edge(5, (3, 0, 200), (3, 0, 200), street="no length"),
+        map_edge(6, (3, 0, 200), (4,), street="ends nowhere"),
+    ]
+    pieces = roads.mapped_roads(frame(spark, "road_edges", road_map))
+    shown = values(pieces, "edge_id", "street", "posted_limit", "a.lon", "b.lon")
+    assert shown == [(3, "Quay", 30, 0, 0.000899), (4, None, None, 0.000899, 0.001799)]
+
+
+def test_matching_leaves_its_plan_for_a_street_that_only_the_map_has(spark):
+    own = street((0, 0), (0, 200), (0, 600), (0, 800))
+    corners = [(1, 0, 0), (2, 0, 200), (3, 200, 200), (4, 200, 600), (5, 0, 600)]
+    road_map = [map_edge(n, *ends) for n, ends in enumerate(pairwise(corners), 1)]
+    positions = [(3, 100), (100, 197), (204, 400), (100, 602), (-2, 700)]
+    rows = match(spark, [own], positions, road_map=road_map)
+    assert [row.edge_id for row in rows] == [1, 2, 3, 4, None]
+    assert [row.road_m for row in rows[1:]] == pytest.approx([200, 300, 300, 200], abs=1)
+
+
+def test_no_way_leads_from_a_bridge_to_the_road_below(spark):
+    road_map = [map_edge(1, (1, 0, 0), (2, 0, 400)), map_edge(2, (3, -200, 200), (4, 200, 200))]
+    rows = match(spark, [], [(0, 100), (100, 200)], road_map=road_map)
+    assert [(row.edge_id, row.road_m) for row in rows] == [(1, None), (2, None)]
+
+
 def test_matching_without_roads_keeps_every_sample(spark):
     assert [row.matched for row in match(spark, [], [(0, 0), (0, 9)])] == [False, False]
 
@@ -198,7 +237,7 @@ def test_road_speeds_average_the_plausible_speeds_of_each_edge(spark):
         sample(n, lat=0, lon=east * METRE, speed=speed, speed_limit=50)
         for n, (east, speed) in enumerate(readings)
     ]
-    roads = matching.road_edges(planned)
-    speeds = matching.road_speeds(frame(spark, "gps_samples", rows * 2), roads)
+    known = roads.planned_roads(planned)
+    speeds = matching.road_speeds(frame(spark, "gps_samples", rows * 2), known)
     shown = ("mean_speed", "n_trips", "n_samples", "stopped_share", "speeding_share")
     assert values(speeds, *shown) == [(30, 1, 2, 0, 0), (45, 1, 2, 0.5, 0.5)]
