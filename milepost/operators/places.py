@@ -83,7 +83,7 @@ def encounters(
     Only vehicles that share a window and a neighbourhood are ever compared. A neighbourhood with
     more than ``crowd`` vehicles, such as a depot, is shared out among several tasks.
     """
-    positions = (
+    positions = checkpoint(
         located(telemetry)
         .groupBy("dev_id", window_end("ts", seconds).alias("ts_unix"))
         .agg(F.max_by("pos", F.struct("ts", "seq")).alias("pos"))
