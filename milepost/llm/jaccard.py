@@ -1,18 +1,21 @@
-"""Exact near-duplicate classes of documents, by a grouped prefix join on word shingles.
+"""Exact near duplicates among documents, by a grouped prefix join on word shingles.
 
 Two sets can be similar only if their prefixes share a token. Documents with the same prefix and
 size pass or fail every such filter together, so they are posted once, as a *group* (Bouros, Ge and
 Mamoulis, "Spatio-Textual Similarity Joins", 2012). Pairs of groups are filtered by size and
 position, expanded to their *members*, the distinct sets, and verified on the whole sets.
 
-A family of a million near copies must not become all its pairs. So each posting list first pairs
-its groups with one pivot only, which joins most of a family with one verification per member.
-Then every remaining pair between *different* classes is verified, so that no class is left split.
+:func:`similarity_join` reports every link between different sets. Classes need far fewer, and a
+family of a million near copies must not become all its pairs for them. So for
+:func:`near_duplicate_documents` each posting list first pairs its groups with one pivot only, which
+joins most of a family with one verification per member. Then every remaining pair between
+*different* classes is verified, so that no class is left split.
 """
 
 import math
 from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,13 +27,54 @@ from milepost.llm.shingles import is_frequent, least_difference, overlaps, set_p
 from milepost.scale.joins import join_skewed
 from milepost.session import scratch_table
 
-# A longer posting list is joined in blocks of about this size.
+# A longer posting list, or a larger group, is joined in blocks of about this size.
 _BLOCK = 256
 # Pivots are drawn anew while more pairs than this per posting remain, and that helps.
 _PAIRS_PER_POSTING = 64
 _SHINGLES_PER_BATCH = 100_000
 
 
+class Links(NamedTuple):
+    """The result of a similarity join, in which documents with equal sets stand as one."""
+
+    pairs: DataFrame
+    """Each linked pair of representatives ``a`` < ``b``, with their Jaccard ``similarity``."""
+    membership: DataFrame
+    """``doc_id``, ``n_shingles`` and ``representative``: the smallest id with the same set."""
+
+
+def similarity_join(docs: DataFrame, width: int = 5, percent: int = 80) -> Links:
+    """Find every link, under the rules of :func:`near_duplicate_documents`.
+
+    A text that is null or has no words represents only itself. Exact copies add no pairs, but a
+    family of different near copies has as many as the square of its size. They are made in blocks.
+    """
+    join = _GroupJoin(docs, width, percent)
+    named = join_skewed(join.sets, join.members.select("set_key", "member"), "set_key", "left")
+    return Links(
+        join.links().selectExpr("least(a, b) as a", "greatest(a, b) as b", "similarity"),
+        named.selectExpr(
+            "doc_id", "size as n_shingles", "coalesce(member, doc_id) as representative"
+        ),
+    )
+
+
+def count_links(links: Links) -> DataFrame:
+    """Return ``doc_id``, ``n_shingles``, ``n_links`` and ``component_id`` for each document.
+
+    ``n_links`` counts the other documents that it links with directly, copies included.
+    """
+    documents = links.membership.withColumnRenamed("representative", "node")
+    copies = scratch_table(documents.groupBy("node").agg(F.count("*").alias("copies")))
+    ends = links.pairs.selectExpr("stack(2, a, b, b, a) as (holder, node)")
+    partners = join_skewed(ends, copies, "node").selectExpr("holder as node", "copies")
+    degrees = partners.union(copies).groupBy("node").agg((F.sum("copies") - 1).alias("n_links"))
+    nodes = degrees.join(smallest_linked(links.pairs), "node", "left")
+    return join_skewed(documents, nodes, "node").selectExpr(
+        "doc_id", "n_shingles", "n_links", "coalesce(component_id, node) as component_id"
+    )
+
+
 def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -39,10 +83,7 @@ def near_duplicate_documents(docs: DataFrame, width: int = 5, percent: int = 80)
     union. A null text or one without words links with nothing. Rows without an id are left out,
     and of rows that share one the greatest text counts.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must lie between 1 and 100")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
-    join = _GroupJoin(texts, width, percent)
+    join = _GroupJoin(docs, width, percent)
     classes = join.labelled_members(join.classes()).select("set_key", "component_id")
     return join_skewed(join.sets, classes, "set_key", "left").select(
         "doc_id",
@@ -63,7 +104,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 class _GroupJoin:
     """A member is named by the smallest id with its set, a group by its ``leader``, its first."""
 
-    def __init__(self, texts: DataFrame, width: int, percent: int):
+    def __init__(self, docs: DataFrame, width: int, percent: int):
+        if not 0 < percent <= 100:
+            raise ValueError("percent must lie between 1 and 100")
+        texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
         self.texts, self.width, self.percent = texts, width, percent
         self.sets = scratch_table(set_prefixes(texts, width, percent))
         worded = self.sets.where("size > 0")
@@ -72,6 +116,20 @@ class _GroupJoin:
         self.members = scratch_table(join_skewed(members, leaders, "group_key").drop("group_key"))
         self.postings = scratch_table(_shared_postings(worded, percent))
 
+    def links(self) -> DataFrame:
+        """All pairs of members that link, each once."""
+        sizes = self.members.groupBy("leader").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+        # Each block of a group poses as a class, so that it is paired with all the others.
+        one_block = Window.partitionBy("leader", F.pmod(F.xxhash64("member"), F.col("blocks")))
+        sized = join_skewed(self.members, sizes, "leader")
+        members = scratch_table(sized.withColumn("component_id", F.min("member").over(one_block)))
+        cells = _cells(members)
+        posted = join_skewed(self.postings, cells, "leader")
+        between = self._cell_pairs(scratch_table(_open_lists(posted, F.col("position"))))
+        cell = F.struct("leader", "component_id")
+        within = _expanded(cells.select(cell.alias("a"), cell.alias("b")), members).where("a < b")
+        return self._verified(_expanded(between, members).unionByName(within))
+
     def classes(self) -> DataFrame:
         """The ``component_id`` of each ``node``, a member with a link."""
         groups = self.postings.selectExpr("*", "leader as delegate", "leader as component_id")
@@ -82,9 +140,7 @@ class _GroupJoin:
         for attempt in count():
             classes = scratch_table(smallest_linked(links))
             members = self.labelled_members(classes)
-            # A cell is the members of one group in one class; its delegate stands for them.
-            cells = members.groupBy("leader", "component_id").agg(F.min("member").alias("delegate"))
-            posted = join_skewed(self.postings, cells, "leader")
+            posted = join_skewed(self.postings, _cells(members), "leader")
             lists = scratch_table(_open_lists(posted, F.xxhash64("delegate", F.lit(attempt))))
             # A random pivot stands for its whole list in this estimate of the pairs that remain.
             partners = (_is_outsider() & _may_link("pivot")).cast("int") * F.col("list_length")
@@ -137,7 +193,7 @@ class _GroupJoin:
         ).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of members ``a``, ``b`` that do link.
+        """The pairs of members ``a``, ``b`` that do link, with their ``similarity``.
 
         Bitmaps rule out nearly all others, so that few texts travel and are shingled again.
         """
@@ -151,7 +207,7 @@ class _GroupJoin:
         pairs = scratch_table(hopeful.select("a", "b", both_sizes))
         n_pairs, shingles = pairs.agg(F.count("*"), F.sum(both_sizes)).first()
         if not n_pairs:
-            return pairs.select("a", "b")
+            return pairs.selectExpr("a", "b", "double(null) as similarity")
 
         batches = max(cores(pairs), math.ceil(shingles / _SHINGLES_PER_BATCH))
         batch = F.pmod(F.xxhash64("a", "b"), F.lit(batches))
@@ -164,7 +220,8 @@ class _GroupJoin:
             .applyInArrow(_measuring(self.width), "a long, b long, both_sizes long, overlap long")
         )
         similar = measured.where(self._is_enough(F.col("overlap"), both_sizes))
-        return scratch_table(similar.select("a", "b"))
+        similarity = F.expr("overlap / (both_sizes - overlap) as similarity")
+        return scratch_table(similar.select("a", "b", similarity))
 
 
 def _measuring(width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -201,6 +258,11 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """A cell is the members of one group in one class; its ``delegate`` stands for them."""
+    return members.groupBy("leader", "component_id").agg(F.min("member").alias("delegate"))
+
+
 def _open_lists(postings: DataFrame, pivot_order: Column) -> DataFrame:
     """The postings of tokens that span several classes, with their list's pivot and length."""
     posting = F.struct(pivot_order.alias("order"), "delegate", "component_id", "size", "reach")

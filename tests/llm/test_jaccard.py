@@ -1,31 +1,63 @@
 """The grouped prefix join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from milepost.llm import frames, jaccard
-from milepost.llm.jaccard import drop_near_duplicates, near_duplicate_documents
+from milepost.llm.jaccard import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_documents,
+    similarity_join,
+)
 from milepost.llm.queries import jaccard_classes, sql_statement
 from tests.llm.corpus import documents, duckdb_rows, prose, rows_of, smallest_reachable
 
 
-def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+def shingle_sets(texts: dict[int, str | None], width: int) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
-    links = [
+    return sets
+
+
+def all_links(sets: dict[int, set], percent: int) -> list[tuple[int, int]]:
+    return [
         (a, b)
-        for a, b in combinations(sets, 2)
+        for a, b in combinations(sorted(sets), 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
-    component = smallest_reachable(sets, links)
+
+
+def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple]:
+    sets = shingle_sets(texts, width)
+    component = smallest_reachable(sets, all_links(sets, percent))
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
 
 
+def assert_joined_like_brute_force(spark, texts: dict, width: int = 5, percent: int = 80) -> None:
+    sets = shingle_sets(texts, width)
+    links = all_links(sets, percent)
+    copies = {b for a, b in links if sets[a] == sets[b]}
+    degrees = Counter(end for link in links for end in link)
+    rows = [*texts.items(), *[*texts.items()][:3], (None, "no id")]
+    found = similarity_join(documents(spark, rows), width, percent)
+    assert rows_of(found.pairs) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if not {a, b} & copies
+    ]
+    assert rows_of(count_links(found)) == [
+        (doc_id, size, degrees[doc_id], component)
+        for doc_id, size, component in brute_force(texts, width, percent)
+    ]
+
+
 def numbered(first: int, last: int) -> str:
     return " ".join(f"w{n}" for n in range(first, last))
 
@@ -37,7 +69,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-def test_awkward_texts_match_brute_force(spark):
+def awkward_texts() -> dict[int, str | None]:
     rng = random.Random(1)
     long_text, base = prose(rng, 120_000), prose(rng, 120)
     texts = [None, None, "", "", " \t\n", "One", "one", "ONE\x0b", "a b", "b a", "É x", "é x"]
@@ -47,10 +79,26 @@ def test_awkward_texts_match_brute_force(spark):
     texts += [numbered(1_000 + 10 * step, 1_104 + 10 * step) for step in range(15)]
     texts += [edited(rng, base, rng.randint(0, 4)) for _ in range(60)]
     texts += [long_text, edited(rng, long_text, 300), long_text[:400_000]]
-    by_id = dict(zip(rng.sample(range(-100, 10**12), len(texts)), texts))
+    return dict(zip(rng.sample(range(-100, 10**12), len(texts)), texts))
+
+
+def test_awkward_texts_match_brute_force(spark):
+    by_id = awkward_texts()
     assert rows_of(near_duplicate_documents(documents(spark, by_id.items()))) == brute_force(by_id)
 
 
+def test_the_join_finds_and_counts_every_link_of_awkward_texts(spark):
+    assert_joined_like_brute_force(spark, awkward_texts())
+
+
+@pytest.mark.parametrize("percent", [60, 80, 100])
+def test_the_join_loses_no_link_between_the_blocks_of_a_group(spark, monkeypatch, percent):
+    monkeypatch.setattr(jaccard, "_BLOCK", 3)
+    rng = random.Random(percent)
+    texts = {n: " ".join(rng.sample("abcdefghijkl", rng.randint(3, 10))) for n in range(300)}
+    assert_joined_like_brute_force(spark, texts, 1, percent)
+
+
 def test_groups_of_unlike_members_and_long_lists_match_brute_force(spark, monkeypatch):
     """Tiny sets over few words share prefixes by chance, so that pivots leave much to do."""
     monkeypatch.setattr(jaccard, "_BLOCK", 4)
@@ -89,6 +137,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_empty_table(spark):
     assert rows_of(near_duplicate_documents(documents(spark, []))) == []
+    assert rows_of(count_links(similarity_join(documents(spark, [])))) == []
 
 
 def test_a_threshold_out_of_range_is_refused(spark):
