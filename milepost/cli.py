@@ -16,10 +16,11 @@ from milepost.operators.traces import PUBLISH_PERIOD_MS
 from milepost.plans.catalog import named_queries
 from milepost.session import build_session
 from milepost.sources import kafka
-from milepost.sources.database import SummaryDatabase
+from milepost.sources.database import RawDatabase, SummaryDatabase
 from milepost.sources.inputs import follow, read
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
+from milepost.sources.topic_log import TopicLog
 from milepost.streaming import alerts, status, thinning, windows
 from milepost.streaming.ingest import start_admission, start_ingest
 from milepost.streaming.runtime import Run, finish
@@ -67,11 +68,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream landed messages into the raw table and forward their envelopes."""
     if args.kafka:
         envelopes = kafka.EnvelopeTopics(args.kafka)
+    elif args.log:
+        envelopes = TopicLog(spark, args.log)
     else:
         envelopes = Landing(spark, args.envelopes, "envelopes")
     messages = follow(spark, args.source, "messages", args.format)
     run = Run(args.checkpoint, args.every)
-    targets = (args.raw, envelopes, args.quarantine)
+    raw = RawDatabase(spark, args.jdbc_url, args.raw) if args.jdbc_url else args.raw
+    targets = (raw, envelopes, args.quarantine)
     finish(start_ingest(messages, *targets, run, args.topic_filter, args.clock))
 
 
@@ -281,7 +285,9 @@ def _parser() -> ArgumentParser:
     sub = command(_ingest, "source", "raw", "quarantine", like=streams)
     target = sub.add_mutually_exclusive_group(required=True)
     target.add_argument("--envelopes", help="folder to forward envelopes to")
+    target.add_argument("--log", help="folder for a log that numbers each topic's envelopes")
     target.add_argument("--kafka", help="Kafka servers to forward envelopes to")
+    sub.add_argument("--jdbc-url", help="insert into this database; --raw is then a table name")
     sub.add_argument("--topic-filter", default=DEVICE_TOPICS)
     sub.add_argument("--clock", choices=("device", "arrival"), default="device")
 

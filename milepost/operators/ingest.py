@@ -155,6 +155,30 @@ def to_envelopes(accepted_messages: DataFrame) -> DataFrame:
     )
 
 
+def message_outcomes(raw: DataFrame, published: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Reconcile the three outputs of ingest into one row per accepted message.
+
+    ``stored`` says whether the raw table holds this very message, and ``stored_tag`` which tag it
+    holds for that device and second. ``topic_offset`` is null if the topic's name was refused.
+    """
+    header = F.json_tuple("body", "dev_id", "ts_unix").alias("dev_id", "ts_unix")
+    sent = published.select("seq", "topic", "topic_offset", header)
+    sent = sent.withColumn("ts_unix", F.col("ts_unix").cast("bigint"))
+    refused = screen_messages(quarantined.where(F.col("reason") == "stream_topic"))
+    refused = refused.select("seq", stream_topic("topic").alias("topic"), "dev_id", "ts_unix")
+    holders = raw.selectExpr("dev_id", "ts_unix", "seq as stored_seq", "tag as stored_tag")
+    messages = sent.unionByName(refused, allowMissingColumns=True)
+    return join_skewed(messages, holders, ["dev_id", "ts_unix"], "left").selectExpr(
+        "seq",
+        "dev_id",
+        "ts_unix",
+        "seq <=> stored_seq as stored",
+        "stored_tag",
+        "topic as stream_topic",
+        "topic_offset",
+    )
+
+
 def mark_registered(rows: DataFrame, devices: DataFrame, sender: str = "dev_id") -> DataFrame:
     """Add ``admitted``, whether the sender is registered, and its registered ``device_type``."""
     registry = devices.select(

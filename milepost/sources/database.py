@@ -1,12 +1,12 @@
-"""The summary table in a SQL database: PostgreSQL, or Derby for trials on one machine.
+"""The raw and summary tables in a SQL database: PostgreSQL, or Derby for trials on one machine.
 
 Spark's JDBC writer can only insert. So the executors load each batch into a staging table, and
-one transaction in the database then merges it into the summary table.
+one transaction in the database then merges it into its target.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,81 +16,80 @@ from pyspark.sql import functions as F
 from milepost.operators.summaries import with_documents
 from milepost.sources.tables import Step
 
-_COLUMNS = ("ts_unix", "ts", "dev_id", "route_hash", "insertion_time", "tag", "payload")
-_INSERT_BATCH_ROWS = 1_000
+# Session setting: the JDBC URL of a database that all executors can reach.
+DATABASE_URL_SETTING = "spark.milepost.databaseUrl"
+
+_BATCH_ROWS = 1_000
 
 
 class _Dialect(NamedTuple):
-    staging_columns: str
-    create: tuple[str, ...]
-    merge: tuple[str, ...]
+    types: Mapping[str, str]
+    """The SQL type of each kind of column."""
+    from_staged: Mapping[str, str]
+    """How a staged text becomes a value of its kind, where that takes a cast."""
+    merge: str
+    update: str
+    leave: str
+    """What a merge does with a stored key: ``update`` some of its columns, or ``leave`` it."""
+    no_such_table: str
+    compares_texts: bool
 
 
-# A retried task may stage its rows twice, so both dialects merge the distinct rows. A staged row
-# with an empty payload retracts its key.
 _DIALECTS = {
     "postgresql": _Dialect(
-        staging_columns="""ts_unix BIGINT, ts TIMESTAMPTZ, dev_id TEXT, route_hash TEXT,
-            insertion_time TIMESTAMPTZ, tag TEXT, payload TEXT""",
-        create=(
-            "CREATE TABLE {table} ({staging_columns}, PRIMARY KEY (ts, route_hash, dev_id))",
-            "ALTER TABLE {table} ALTER payload TYPE JSONB USING payload::jsonb",
-        ),
-        merge=(
-            """DELETE FROM {table} t USING {staging} s WHERE s.payload = ''
-            AND (t.ts, t.route_hash, t.dev_id) = (s.ts, s.route_hash, s.dev_id)""",
-            """INSERT INTO {table} ({columns})
-            SELECT DISTINCT ts_unix, ts, dev_id, route_hash, insertion_time, tag, payload::jsonb
-            FROM {staging} WHERE payload <> ''
-            ON CONFLICT (ts, route_hash, dev_id) DO UPDATE
-            SET (ts_unix, insertion_time, payload)
-                = (excluded.ts_unix, excluded.insertion_time, excluded.payload)""",
-        ),
+        types={"number": "BIGINT", "time": "TIMESTAMPTZ", "text": "TEXT", "json": "JSONB"},
+        from_staged={"json": "{}::jsonb"},
+        merge="""INSERT INTO {table} ({columns}) SELECT {values} FROM {staging} s
+            ON CONFLICT (row_key) {if_stored}""",
+        update="DO UPDATE SET ({updated}) = ROW ({excluded})",
+        leave="DO NOTHING",
+        no_such_table="42P01",
+        compares_texts=True,
     ),
-    # Derby ignores trailing blanks when it compares text, so ids are compared by length as well.
     "derby": _Dialect(
-        staging_columns="""ts_unix BIGINT, ts TIMESTAMP, dev_id VARCHAR(1024),
-            route_hash VARCHAR(64), insertion_time TIMESTAMP, tag VARCHAR(1024),
-            payload VARCHAR(32672)""",
-        create=(
-            "CREATE TABLE {table} ({staging_columns})",
-            "CREATE INDEX {table}_key ON {table} (ts_unix, route_hash, dev_id)",
-        ),
-        merge=(
-            """DELETE FROM {table} t WHERE EXISTS (
-                SELECT 1 FROM {staging} s WHERE s.payload = ''
-                AND t.ts_unix = s.ts_unix AND t.route_hash = s.route_hash
-                AND t.dev_id = s.dev_id AND LENGTH(t.dev_id) = LENGTH(s.dev_id))""",
-            "DELETE FROM {staging} WHERE payload = ''",
-            "CREATE TABLE {staging}_once ({staging_columns}, id_length INT)",
-            "INSERT INTO {staging}_once SELECT DISTINCT {columns}, LENGTH(dev_id) FROM {staging}",
-            """MERGE INTO {table} t USING {staging}_once s
-            ON t.ts_unix = s.ts_unix AND t.route_hash = s.route_hash
-                AND t.dev_id = s.dev_id AND LENGTH(t.dev_id) = s.id_length
-            WHEN MATCHED THEN UPDATE SET insertion_time = s.insertion_time, payload = s.payload
-            WHEN NOT MATCHED THEN INSERT ({columns})
-                VALUES (s.ts_unix, s.ts, s.dev_id, s.route_hash, s.insertion_time, s.tag, s.payload)
-            """,
-            "DROP TABLE {staging}_once",
-        ),
+        types={"number": "BIGINT", "time": "TIMESTAMP", "text": "CLOB", "json": "CLOB"},
+        from_staged={},
+        merge="""MERGE INTO {table} t USING {staging} s ON t.row_key = s.row_key {if_stored}
+            WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})""",
+        update="WHEN MATCHED THEN UPDATE SET {assignments}",
+        leave="",
+        no_such_table="42X05",
+        compares_texts=False,
     ),
 }
 
+# A retried task may have staged its rows twice. Only the first row of each key is merged.
+_BEFORE_MERGE = (
+    "DELETE FROM {table} WHERE row_key IN (SELECT row_key FROM {staging} WHERE is_retracted)",
+    "DELETE FROM {staging} WHERE is_retracted",
+    "ALTER TABLE {staging} ADD COLUMN row_no BIGINT GENERATED ALWAYS AS IDENTITY",
+    "CREATE INDEX {staging}_key ON {staging} (row_key, row_no)",
+    """DELETE FROM {staging} s WHERE s.row_no > (
+        SELECT MIN(o.row_no) FROM {staging} o WHERE o.row_key = s.row_key)""",
+)
+
+
+class _SqlTable:
+    """The table ``table`` in the database at the JDBC ``url``; it is created if missing.
 
-class SummaryDatabase:
-    """The table ``table`` in the database at the JDBC ``url``; it is created if missing."""
+    Its primary key ``row_key`` is a digest of the key columns. So an id of any length can be
+    stored, and no collation takes two different ids for one.
+    """
+
+    columns: Mapping[str, str]
+    key: Sequence[str]
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
-        table: str = "summaries",
+        table: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
         if not all(part.isidentifier() for part in table.split(".")):
             raise ValueError(f"not a plain table name: {table!r}")
-        product = url.split(":")[1]
+        product = url.removeprefix("jdbc:").partition(":")[0]
         if product not in _DIALECTS:
             raise ValueError(f"unsupported database {product!r}; use one of {sorted(_DIALECTS)}")
         self.spark = spark
@@ -100,70 +99,137 @@ class SummaryDatabase:
         self._connections = connections
         self._dialect = _DIALECTS[product]
         if not self._table_exists():
-            self._execute(*self._dialect.create)
+            self._execute(
+                f"CREATE TABLE {table} ({self._definitions()}, row_key CHAR(64) PRIMARY KEY)",
+                f"CREATE INDEX {table.rpartition('.')[2]}_by_time ON {table} (ts_unix)",
+            )
 
     def has(self, step: Step | None) -> bool:
-        """Steps are not recorded: repeating an upsert changes no key, tag or payload."""
+        """Steps are not recorded: repeating a merge changes no key, tag or payload."""
         return False
 
-    def upsert(
-        self, stored: DataFrame, step: Step | None = None, retracted: DataFrame | None = None
+    def read(self) -> DataFrame:
+        """The stored rows, fetched in parallel by ranges of digests, which no wrong clock skews."""
+        cuts = [f"{(part << 16) // self._connections:04x}" for part in range(self._connections)]
+        ranges = [f"row_key >= '{a}' AND row_key < '{b}'" for a, b in zip(cuts, [*cuts[1:], "g"])]
+        reader = self.spark.read.options(
+            fetchsize=_BATCH_ROWS, pushDownPredicate=self._dialect.compares_texts
+        )
+        rows = reader.jdbc(self.url, self.table, predicates=ranges, properties=self._properties)
+        return rows.toDF(*map(str.lower, rows.columns)).select(*self.columns)
+
+    def _merge(
+        self, rows: DataFrame, updated: Sequence[str] = (), retracted: DataFrame | None = None
     ) -> None:
-        """Remove the ``retracted`` keys and store summaries as JSON. A stored row keeps its tag."""
-        staging = f"staging_{uuid.uuid4().hex}"
-        rows = with_documents(stored).withColumn("payload", F.col("summary_json"))
+        """Remove the ``retracted`` keys, insert new ones, and set ``updated`` in stored rows."""
+        rows = rows.select(*self.columns, F.lit(False).alias("is_retracted"))
         if retracted is not None:
-            retracted = retracted.withColumn("ts_unix", F.unix_seconds("ts"))
-            rows = rows.unionByName(retracted, allowMissingColumns=True)
-        self._execute("CREATE TABLE {staging} ({staging_columns})", staging=staging)
+            gone = retracted.select(*self.key, F.lit(True).alias("is_retracted"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        writer = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*self.key)), 256)).write
+        writer = writer.options(batchsize=_BATCH_ROWS, numPartitions=self._connections)
+
+        staging = f"staging_{uuid.uuid4().hex}"
+        staged = f"{self._definitions(json='text')}, is_retracted BOOLEAN, row_key CHAR(64)"
+        self._execute(f"CREATE TABLE {staging} ({staged})")
         try:
-            writer = rows.select(*_COLUMNS).fillna("").write.options(
-                batchsize=_INSERT_BATCH_ROWS, numPartitions=self._connections
-            )
             writer.jdbc(self.url, staging, "append", self._properties)
-            self._execute(*self._dialect.merge, staging=staging)
+            prepare = (each.format(table=self.table, staging=staging) for each in _BEFORE_MERGE)
+            self._execute(*prepare, self._merge_statement(staging, updated))
         finally:
-            self._execute("DROP TABLE {staging}", staging=staging)
+            self._execute(f"DROP TABLE {staging}")
 
-    def read(self) -> DataFrame:
-        """The stored rows, fetched in parallel by ranges of time."""
-        span = f"(SELECT MIN(ts_unix) AS low, MAX(ts_unix) AS high FROM {self.table}) span"
-        low, high = self.spark.read.jdbc(self.url, span, properties=self._properties).first()
-        rows = self.spark.read.jdbc(
-            self.url,
-            self.table,
-            column="ts_unix",
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self._connections,
-            properties=self._properties,
+    def _definitions(self, **stand_ins: str) -> str:
+        kinds = {name: stand_ins.get(kind, kind) for name, kind in self.columns.items()}
+        return ", ".join(f"{name} {self._dialect.types[kind]}" for name, kind in kinds.items())
+
+    def _merge_statement(self, staging: str, updated: Sequence[str]) -> str:
+        dialect, columns = self._dialect, {**self.columns, "row_key": "text"}
+        values = (dialect.from_staged.get(k, "{}").format(f"s.{c}") for c, k in columns.items())
+        update = dialect.update.format(
+            updated=", ".join(updated),
+            excluded=", ".join(f"excluded.{name}" for name in updated),
+            assignments=", ".join(f"{name} = s.{name}" for name in updated),
+        )
+        return dialect.merge.format(
+            table=self.table,
+            staging=staging,
+            columns=", ".join(columns),
+            values=", ".join(values),
+            if_stored=update if updated else dialect.leave,
         )
-        return rows.toDF(*map(str.lower, rows.columns))
 
     def _table_exists(self) -> bool:
         try:
-            self._execute("SELECT 1 FROM {table} WHERE 1 = 0")
+            self._execute(f"SELECT 1 FROM {self.table} WHERE 1 = 0")
         except Py4JJavaError as error:
-            if _sql_state(error) not in ("42P01", "42X05"):
+            if _sql_state(error) != self._dialect.no_such_table:
                 raise
             return False
         return True
 
-    def _execute(self, *statements: str, staging: str = "") -> None:
+    def _execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
-        names = {"table": self.table, "staging": staging, "columns": ", ".join(_COLUMNS)}
         connection = _connect(self.spark, self.url, self._properties)
         try:
             connection.setAutoCommit(False)
             for statement in statements:
-                text = statement.format(staging_columns=self._dialect.staging_columns, **names)
-                connection.createStatement().execute(text)
+                connection.createStatement().execute(statement)
             connection.commit()
         finally:
             connection.rollback()
             connection.close()
 
 
+class RawDatabase(_SqlTable):
+    """A SQL table with the first message of each device and second, its payload as it was sent."""
+
+    columns = {
+        "ts_unix": "number",
+        "ts": "time",
+        "dev_id": "text",
+        "insertion_time": "time",
+        "tag": "text",
+        "payload": "text",
+        "seq": "number",
+    }
+    key = ("ts_unix", "dev_id")
+
+    def append_new(self, raw_rows: DataFrame, step: Step | None = None) -> None:
+        """Insert the rows whose key is not stored yet."""
+        self._merge(raw_rows)
+
+
+class SummaryDatabase(_SqlTable):
+    """A SQL table with the summary of each device, window and route as a JSON document."""
+
+    columns = {
+        "ts_unix": "number",
+        "ts": "time",
+        "dev_id": "text",
+        "route_hash": "text",
+        "insertion_time": "time",
+        "tag": "text",
+        "payload": "json",
+    }
+    key = ("ts_unix", "route_hash", "dev_id")
+
+    def upsert(
+        self, stored: DataFrame, step: Step | None = None, retracted: DataFrame | None = None
+    ) -> None:
+        """Remove the ``retracted`` keys and store the summaries. A stored row keeps its tag."""
+        rows = with_documents(stored).withColumn("payload", F.col("summary_json"))
+        if retracted is not None:
+            retracted = retracted.withColumn("ts_unix", F.unix_seconds("ts"))
+        self._merge(rows, ("insertion_time", "payload"), retracted)
+
+
+def session_database(spark: SparkSession) -> AbstractContextManager[str]:
+    """The URL of the database that the session names, or else of an embedded one."""
+    configured = spark.conf.get(DATABASE_URL_SETTING, None)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a throwaway in-memory database. Only a single-process session can reach it."""

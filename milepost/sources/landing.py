@@ -45,10 +45,10 @@ class Landing:
         """Deliver a staged draft."""
         self._folder.rename(draft, self._folder.new_name("rows"))
 
-    def read(self) -> DataFrame:
-        """Everything delivered so far."""
-        reader = self.spark.read.schema(INPUTS[self.name]).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+    def read(self, *further: str) -> DataFrame:
+        """Everything delivered so far, with ``further`` columns given as name and type."""
+        reader = self.spark.read.schema(", ".join([INPUTS[self.name], *further]))
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def follow(self) -> DataFrame:
         """The deliveries as a stream."""

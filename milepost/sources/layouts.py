@@ -19,6 +19,7 @@ PARTIAL_WINDOWS = Layout(key=("dev_id", "ts"), time="ts")
 LISTING = Layout(file_format="json")
 ROUTE_SPEEDS = Layout(key=("route_hash", "window_end"), time="window_end")
 PER_DEVICE = Layout(key=("dev_id",))
+PER_TOPIC = Layout(key=("topic",))
 PER_TRIP = Layout(key=("trip_id",))
 BY_ARRIVAL = Layout(key=("seq",), time="ingest_ts")
 BY_SOURCE_AND_ARRIVAL = Layout(key=("relayed", "seq"), time="ingest_ts")

@@ -67,6 +67,7 @@ def test_an_imported_registry_is_listed_and_exported_without_keys(spark, tmp_pat
 
 # In these command lines <name is an input and >name a new folder.
 JOBS = [
+    "ingest --source <messages --raw >table --log >log --quarantine >failed --checkpoint >state",
     "watch connectivity --source <connection_events --table >table --checkpoint >state",
     "deadline --source <telemetry --table >table --late >late --checkpoint >state",
     "tamper --reports <telemetry --events <connection_events --table >table --checkpoint >state",

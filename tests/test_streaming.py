@@ -3,18 +3,22 @@
 The messages, broken ones included, are made up for the tests.
 """
 
+import json
 from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from milepost.operators.ingest import message_outcomes
 from milepost.plans.catalog import sql_statement
 from milepost.session import settings
 from milepost.sources import kafka
+from milepost.sources.database import RawDatabase, embedded_database
 from milepost.sources.files import Folder
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
+from milepost.sources.topic_log import TopicLog
 from milepost.streaming import alerts, ingest, status, thinning, windows
 from milepost.streaming.replay import Feed, rebuild
 from milepost.streaming.runtime import Run, finish
@@ -109,6 +113,50 @@ def test_a_topic_name_that_a_broker_refuses_holds_up_nothing(site):
     assert refused == [(0, "stream_topic"), (2, "stream_topic")]
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_ingest_fills_a_database_and_numbers_each_topic_through_a_crash(spark, site, published):
+    log, long = TopicLog(spark, site.path("log")), payload(1, note="x" * 100_000)
+    first = message(1, payload(0), "j/data/van/evt"), message(2, payload(0))
+    refused = message(4, payload(0), "j/data/van /d")
+    second = message(3, payload(0)), refused, message(5, "{bad"), message(6, long)
+    with embedded_database(spark) as url:
+
+        def job():
+            targets = RawDatabase(spark, url, "raw"), log, site.path("quarantine")
+            return ingest.start_ingest(site.follow("messages"), *targets, site.run)
+
+        site.deliver(job, *first, name="messages")
+        site.deliver_and_crash(job, "ends", published, *second, name="messages")
+        site.deliver(job, message(7, payload(1)), name="messages")
+        raw, quarantine = RawDatabase(spark, url, "raw"), Table(spark, site.path("quarantine"))
+        assert values(raw.read().where("seq = 6"), "payload") == [json.dumps(long)]
+        assert values(raw.read().where("dev_id = 'van'"), "seq") == [1, 6]
+        outcomes = message_outcomes(raw.read(), log.read(), quarantine.read())
+        assert values(outcomes, "seq", "stored", "stored_tag", "topic_offset") == [
+            (1, True, "evt", 0),
+            (2, False, "evt", 0),
+            (3, False, "evt", 1),
+            (4, True, "d", None),
+            (6, True, "d", 2),
+            (7, False, "d", 3),
+        ]
+    assert site.stored("seq", "reason", table="quarantine") == [(4, "stream_topic"), (5, "json")]
+
+
+def test_nothing_is_published_while_the_database_is_down(spark, site):
+    log = TopicLog(spark, site.path("log"))
+    with embedded_database(spark) as url:
+        gone = RawDatabase(spark, url, "raw")
+
+    def job():
+        targets = gone, log, site.path("quarantine")
+        return ingest.start_ingest(site.follow("messages"), *targets, site.run)
+
+    with pytest.raises(StreamingQueryException):
+        site.deliver(job, message(1, payload()), name="messages")
+    assert log.read().isEmpty()
+
+
 def test_the_subscription_keeps_looking_for_new_topics():
     options = kafka.subscription("broker.example:9092", "j-data-.*", "latest")
     assert options["subscribePattern"] == "j-data-.*"

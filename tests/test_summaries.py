@@ -100,9 +100,10 @@ def test_database_upsert_keeps_the_tag_and_tolerates_rows_staged_twice(spark, su
         return summaries.to_stored(summarize(rows))
 
     with embedded_database(spark) as url:
-        SummaryDatabase(spark, url).upsert(documents(report(0, 0, tag="a"), report(9, 0, "bus")))
+        first = documents(report(0, 0, tag="a"), report(9, 0, "bus"))
+        SummaryDatabase(spark, url, "summaries").upsert(first)
         fresh = documents(report(1, 1, tag="b"), report(2, 2), report(3, 3, "van ", tag="c"))
-        database = SummaryDatabase(spark, url)
+        database = SummaryDatabase(spark, url, "summaries")
         retracted = documents(report(9, 0, "bus")).select("dev_id", "ts", "route_hash")
         database.upsert(fresh.union(fresh), retracted=retracted)
         stored = values(database.read(), "dev_id", "tag", "payload")
@@ -110,6 +111,17 @@ def test_database_upsert_keeps_the_tag_and_tolerates_rows_staged_twice(spark, su
     assert counts == [("van", "a", 2), ("van ", "c", 1)]
 
 
+def test_database_takes_ids_tags_and_documents_of_any_length(spark, summarize):
+    long = "é" * 70_000
+    with embedded_database(spark) as url:
+        database = SummaryDatabase(spark, url, "app.summaries")
+        for name in (f"{long} old", f"{long} new"):
+            rows = summarize([report(0, 0, long, tag=long, device_name=name)])
+            database.upsert(summaries.to_stored(rows))
+        [(dev_id, tag, document)] = values(database.read(), "dev_id", "tag", "payload")
+    assert (dev_id, tag, json.loads(document)["device_name"]) == (long, long, f"{long} new")
+
+
 def test_database_refuses_table_names_that_need_quoting(spark):
     with pytest.raises(ValueError, match="plain table name"):
         SummaryDatabase(spark, "jdbc:derby:unused", "two words")
