@@ -44,6 +44,7 @@ _CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}$")
 _LINE_BREAKS = re.compile(r"\s|\\[rn]|\\")
 _DOTTED = re.compile(r"(?<![\w-])(?=([\w-]{15,}+\.[\w-]++\.[\w-]{40,}+))", re.ASCII)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_LONGEST_LINE = 76
 _WRAPPED_BASE64 = re.compile(
     r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{60,76}\r?\n)++)[A-Za-z0-9+/]*+={0,2}"
 )
@@ -94,11 +95,23 @@ def _confirmed(text: str) -> Iterator[Span]:
         stated = _ENCRYPTION.search(match["headers"])
         if stated and is_encrypted_key(stated[1], from_hex(stated[2]), _unarmoured(match)):
             yield Span("private_key", *match.span())
-    for start, end, data in _decoded(text):
+    yield from _encoded(text)
+
+
+def _encoded(text: str) -> Iterator[Span]:
+    """Runs that decode to a key, or to a text that holds a secret. An encoded digest is none.
+
+    Decoding shortens a text, so the descent ends. A block is searched in its longest reading and
+    line by line only; searching all overlapping readings would double the work with each layer.
+    """
+    searched = 0
+    for start, end, data in sorted(_decoded(text), key=lambda run: (run[0], -run[1])):
         if is_private_key(data):
             yield Span("private_key", start, end)
-        elif _holds_secret(data):
-            yield Span("encoded_secret", start, end)
+        elif (end > searched or end - start <= _LONGEST_LINE) and (inner := _as_text(data)):
+            searched = max(searched, end)
+            if any(span.kind != "hex" for span in secrets_in(inner)):
+                yield Span("encoded_secret", start, end)
 
 
 def _decoded(text: str) -> Iterator[tuple[int, int, bytes]]:
@@ -117,10 +130,8 @@ def _unarmoured(block: re.Match) -> bytes:
     return from_base64(_CHECKSUM.sub("", _LINE_BREAKS.sub("", block["body"])))
 
 
-def _holds_secret(data: bytes) -> bool:
-    """Decoding shortens a text, so the descent ends. An encoded digest is not a secret."""
+def _as_text(data: bytes) -> str:
     try:
-        inner = data.decode()
+        return data.decode()
     except UnicodeDecodeError:
-        return False
-    return bool(inner) and any(span.kind != "hex" for span in secrets_in(inner))
+        return ""
