@@ -187,10 +187,9 @@ class _GroupJoin:
             # Cells that also share the token before this one have met there.
             & F.coalesce(F.col("earlier") != F.col("other.earlier"), F.lit(True))
         )
-        return pairs.select(
-            F.struct("leader", "component_id").alias("a"),
-            F.struct("other.leader", "other.component_id").alias("b"),
-        ).distinct()
+        # Lists with different pivots give the same pair in either order.
+        ends = F.struct("leader", "component_id"), F.struct("other.leader", "other.component_id")
+        return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of members ``a``, ``b`` that do link, with their ``similarity``.
