@@ -58,14 +58,13 @@ _DIALECTS = {
     ),
 }
 
-# A retried task may have staged its rows twice. Only the first row of each key is merged.
+# A retried task may have staged its rows twice. Only one copy of each key is merged.
 _BEFORE_MERGE = (
     "DELETE FROM {table} WHERE row_key IN (SELECT row_key FROM {staging} WHERE is_retracted)",
     "DELETE FROM {staging} WHERE is_retracted",
-    "ALTER TABLE {staging} ADD COLUMN row_no BIGINT GENERATED ALWAYS AS IDENTITY",
-    "CREATE INDEX {staging}_key ON {staging} (row_key, row_no)",
-    """DELETE FROM {staging} s WHERE s.row_no > (
-        SELECT MIN(o.row_no) FROM {staging} o WHERE o.row_key = s.row_key)""",
+    "CREATE INDEX {staging}_key ON {staging} (row_key, copy_id)",
+    """DELETE FROM {staging} s WHERE s.copy_id > (
+        SELECT MIN(o.copy_id) FROM {staging} o WHERE o.row_key = s.row_key)""",
 )
 
 
@@ -126,12 +125,15 @@ class _SqlTable:
         if retracted is not None:
             gone = retracted.select(*self.key, F.lit(True).alias("is_retracted"))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        writer = rows.withColumn("row_key", F.sha2(F.to_json(F.struct(*self.key)), 256)).write
+        row_key = F.sha2(F.to_json(F.struct(*self.key)), 256)
+        # Unlike Spark's own uuid(), this differs between the attempts of a task.
+        copy_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+        writer = rows.withColumns({"row_key": row_key, "copy_id": copy_id}).write
         writer = writer.options(batchsize=_BATCH_ROWS, numPartitions=self._connections)
 
         staging = f"staging_{uuid.uuid4().hex}"
-        staged = f"{self._definitions(json='text')}, is_retracted BOOLEAN, row_key CHAR(64)"
-        self._execute(f"CREATE TABLE {staging} ({staged})")
+        labels = "is_retracted BOOLEAN, row_key CHAR(64), copy_id CHAR(36)"
+        self._execute(f"CREATE TABLE {staging} ({self._definitions(json='text')}, {labels})")
         try:
             writer.jdbc(self.url, staging, "append", self._properties)
             prepare = (each.format(table=self.table, staging=staging) for each in _BEFORE_MERGE)
