@@ -240,6 +240,8 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
     )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "token"))
     # Frequent tokens are kept unseen, and so are never gathered in one task.
+    salt = F.when(is_frequent("token"), F.col("leader"))
+    # A mixed group's members meet each other at its first token, where partners must see it too.
     is_kept = is_frequent("token") | (F.col("is_mixed") & (F.col("position") == 0))
     one_list = Window.partitionBy("token", "salt")
     by_size = one_list.orderBy("size")
@@ -248,11 +250,11 @@ def _shared_postings(sets: DataFrame, percent: int) -> DataFrame:
     reach_of_smaller = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     may_meet = (F.lead("size").over(by_size) <= reach) | (F.col("size") <= reach_of_smaller)
     return (
-        postings.withColumn("salt", F.when(is_kept, F.col("leader")))
+        postings.withColumns({"salt": salt, "is_kept": is_kept})
         .withColumn("holders", F.count("*").over(one_list))
-        .where("salt is not null or holders > 1")
+        .where("is_kept or holders > 1")
         .withColumn("may_meet", may_meet)
-        .where("salt is not null or may_meet")
+        .where("is_kept or may_meet")
         .select("token", "leader", "size", "position", reach.alias("reach"))
     )
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from milepost.llm import frames, jaccard
+from milepost.llm import frames, jaccard, shingles
 from milepost.llm.jaccard import (
     count_links,
     drop_near_duplicates,
@@ -111,6 +111,17 @@ def test_groups_of_unlike_members_and_long_lists_match_brute_force(spark, monkey
     assert rows_of(found) == brute_force(texts, width=1)
 
 
+def test_a_group_of_unlike_members_meets_a_lone_partner_at_its_first_token(spark, monkeypatch):
+    """The first and last text lie exactly at the threshold, so no later token lets them pass."""
+    monkeypatch.setattr(shingles, "MAX_FREQUENT", 0)
+    texts = {1: numbered(0, 84), 2: numbered(0, 83) + " other", 3: numbered(0, 104)}
+    docs = documents(spark, texts.items())
+    groups = dict(rows_of(shingles.set_prefixes(docs, 5, 80).select("doc_id", "group_key")))
+    assert groups[1] == groups[2] != groups[3]
+    assert rows_of(near_duplicate_documents(docs)) == brute_force(texts)
+    assert_joined_like_brute_force(spark, texts)
+
+
 def test_a_large_family_is_joined_without_verifying_its_pairs(spark, monkeypatch):
     verified, verify = [], jaccard._GroupJoin._verified
 
