@@ -24,13 +24,19 @@ from milepost.llm.arrays import (
     word_grams,
 )
 from milepost.llm.frames import fetch_first
+from milepost.session import scratch_table
 
 MAX_FREQUENT = 1 << 18
 
 _HASH_BITS = 59
 _SLOT_BITS = 22
-# A task counts shingles within this much text, and reports those of so many documents or more.
-_COUNTED_BYTES, _MIN_REPORTED = 1 << 23, 3
+# A task counts the shingles of this much text at a time.
+_COUNTED_BYTES = 1 << 23
+# Counts travel as one row for each range of hashes, which costs far less than one for each shingle.
+_RANGE_BITS = 12
+# A shingle can be frequent if so many documents of the whole corpus hold it.
+_MIN_HOLDERS = 3
+_COUNTS = "range long, hashes array<long>, holders array<int>"
 _PREFIXES = """
     doc_id long, size long, set_key binary, group_key binary,
     bitmap array<long>, prefix array<long>"""
@@ -100,13 +106,29 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _COUNTED_BYTES):
             hashes = np.sort(np.concatenate(list(_sets(batch["text"], width))))
-            extra = hashes[_MIN_REPORTED - 1 :]
-            extra = extra[extra == hashes[: len(extra)]]
-            starts, sizes = runs(extra)
-            yield pa.record_batch({"hash": extra[starts], "n": sizes + _MIN_REPORTED - 1})
+            starts, holders = runs(hashes)
+            distinct = hashes[starts]
+            ranges = distinct >> (_HASH_BITS - _RANGE_BITS)
+            firsts, sizes = runs(ranges)
+            yield pa.record_batch(
+                {
+                    "range": ranges[firsts],
+                    "hashes": lists(distinct, sizes),
+                    "holders": lists(holders.astype(np.int32), sizes),
+                }
+            )
 
-    counts = docs.select("text").mapInArrow(count, "hash long, n long")
-    totals = counts.groupBy("hash").agg(F.sum("n").alias("n"))
+    def total(counts: pa.Table) -> pa.Table:
+        hashes, holders = (pc.list_flatten(counts[c]).to_numpy() for c in ("hashes", "holders"))
+        order = hashes.argsort()
+        starts, _ = runs(hashes[order])
+        n = np.add.reduceat(holders[order], starts, dtype=np.int64)
+        is_common = n >= _MIN_HOLDERS
+        return pa.table({"hash": hashes[order[starts[is_common]]], "n": n[is_common]})
+
+    counts = docs.select("text").mapInArrow(count, _COUNTS)
+    # Storing the totals frees the disk that the shuffle of all counts takes.
+    totals = scratch_table(counts.groupBy("range").applyInArrow(total, "hash long, n long"))
     top = fetch_first(totals, MAX_FREQUENT, F.desc("n"), "hash")
     levels = np.zeros(1 << _SLOT_BITS, dtype=np.uint8)
     level = np.log2(top["n"].to_numpy()).clip(max=15).astype(np.uint8)
