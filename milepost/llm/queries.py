@@ -7,6 +7,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.byte_pairs import decode, encode, read_ranks
 from milepost.llm.embedding_dedup import near_duplicate_vectors
 from milepost.llm.jaccard import near_duplicate_documents
 from milepost.llm.language import fit_languages, identify_languages
@@ -22,6 +23,7 @@ from milepost.llm.tokens import cut_pieces
 from milepost.sources.inputs import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 QUERY_EVERY = 50
 GOOD_SCORE = 0.7
 
@@ -92,6 +94,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's byte-level BPE ids, and of the bytes that these decode to.
+
+    The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return decode(encode(load_documents(spark, data_dir), ranks), ranks).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) as n_tokens",
+        "sha2(array_join(cast(ids as array<string>), ','), 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
+    )
+
+
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder, in enough partitions to keep all cores busy."""
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
