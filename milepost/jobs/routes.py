@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from milepost.operators import routes, traces
 from milepost.session import checkpoint
 from milepost.sources import layouts
-from milepost.sources.tables import Layout, Table
+from milepost.sources.layouts import Layout
+from milepost.sources.tables import Table
 
 
 def store_routes(

@@ -8,7 +8,8 @@ from milepost.operators import dashboards, sketches
 from milepost.operators.history import history
 from milepost.session import workspace
 from milepost.sources.inputs import load
-from milepost.sources.tables import Layout, Table
+from milepost.sources.layouts import Layout
+from milepost.sources.tables import Table
 
 CHART_START = datetime(2025, 3, 4, tzinfo=UTC)
 CHART_END = datetime(2025, 3, 10, tzinfo=UTC)

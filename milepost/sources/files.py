@@ -1,5 +1,6 @@
 """Small file operations on whichever Hadoop file system a path belongs to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ JSON_OPTIONS = {
     "timestampFormat": EXACT_TIME_FORMAT,
 }
 
-# The unique names that this program gave to what it wrote. Nothing else is ever removed.
+# The unique ids in the names that this program gave to what it wrote. Nothing else is ever removed.
 _OWN_NAMES: set[str] = set()
 
 
@@ -21,12 +22,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> str:
-        """Make sure that the folder exists, and return its path."""
-        self._fs.mkdirs(self._child(""))
+    def uri(self) -> str:
+        """The folder's absolute address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._child("")).toString()
+
+    def create(self, name: str = "") -> str:
+        """Make sure that the folder, or one within it, exists. Returns the folder's own path."""
+        self._fs.mkdirs(self._child(name))
         return self.path
 
     def holds(self, name: str) -> bool:
@@ -39,10 +45,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a pattern with wildcards."""
-        levels, found = pattern.count("/") + 1, self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(each.getPath().toString().split("/")[-levels:]) for each in found)
+    def find(self, *patterns: str) -> list[str]:
+        """The sorted relative paths that match one of some equally deep patterns with wildcards."""
+        found = patterns and self._fs.globStatus(self._child("{" + ",".join(patterns) + "}"))
+        if not found:
+            return []
+        # All paths are fetched as one text, because each call into the JVM takes a while.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        levels = patterns[0].count("/") + 1
+        return sorted("/".join(path.split("/")[-levels:]) for path in text.split("\n"))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -73,13 +85,13 @@ class Folder:
 
     def new_name(self, prefix: str) -> str:
         """Invent the name of an entry that the caller is about to write."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        _OWN_NAMES.add(name)
-        return name
+        unique = uuid.uuid4().hex
+        _OWN_NAMES.add(unique)
+        return f"{prefix}-{unique}"
 
     def remove_own(self, name: str) -> bool:
         """Remove an entry if it lies in one that this program made, and say whether it did."""
-        if name.split("/")[0] not in _OWN_NAMES:
+        if _OWN_NAMES.isdisjoint(re.split("[-/]", name)):
             return False
         return self._fs.delete(self._child(name), True)
 

@@ -1,24 +1,81 @@
-"""The layouts of the tables that the jobs maintain.
+"""How stored tables are keyed and divided, and the layouts of those that the jobs maintain.
 
-The long-lived time series are divided by day and device bucket, all others by day at most. Within
-a file, rows are sorted by device and time.
+Within a file, rows are sorted by device and time.
 """
 
-from milepost.sources.tables import DEVICE_BUCKETS, Layout
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from milepost.functions.clock import hour_of_day, utc_day
+from milepost.sources.files import JSON_OPTIONS
+
+DEVICE_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is keyed and divided."""
+
+    key: Sequence[str] = ()
+    time: str | None = None
+    """The column whose UTC day divides the table. All versions of a key must share its value."""
+    hourly: bool = False
+    """Whether days are divided into hours and slots, so that a stream can look up keys cheaply."""
+    buckets: int = 0
+    """The number of device buckets, if any."""
+    keep: Sequence[str] = ()
+    """Columns that an upsert leaves as they were first stored."""
+    searched: Sequence[str] = ()
+    """Columns with Bloom filters, so that a read by value skips row groups without it."""
+    file_format: str = "parquet"
+
+    def day(self) -> Column:
+        """The day under which a row is stored. Absurd clocks go to the calendar's ends."""
+        first, last = (F.expr(f"date'{end}'") for end in (date.min, date.max))
+        return F.least(F.greatest(utc_day(self.time), first), last)
+
+    def bucket_of(self, dev_id: Column) -> Column:
+        """The bucket in which a device is stored."""
+        return F.pmod(F.xxhash64(dev_id), F.lit(self.buckets)).cast("int")
+
+    def levels(self) -> dict[str, str]:
+        """The partition columns and their types, outermost first."""
+        used = {"utc_day": self.time, "utc_hour": self.hourly, "bucket": self.buckets}
+        return {name: "date" if name == "utc_day" else "integer" for name in used if used[name]}
+
+    def divisions(self) -> dict[str, Column]:
+        """The partition columns and how they follow from a row."""
+        rules = {
+            "utc_day": self.day,
+            "utc_hour": lambda: F.coalesce(hour_of_day(self.time), F.lit(0)),
+            "bucket": lambda: self.bucket_of(F.col("dev_id")),
+        }
+        return {name: rules[name]() for name in self.levels()}
+
+    def options(self) -> dict[str, str]:
+        """The options of the reader and the writer."""
+        filters = {f"parquet.bloom.filter.expected.ndv#{name}": "50000" for name in self.searched}
+        return JSON_OPTIONS if self.file_format == "json" else filters
+
 
 ARCHIVE = Layout(time="ts", buckets=DEVICE_BUCKETS)
-RAW = Layout(key=("dev_id", "ts"), time="ts", buckets=DEVICE_BUCKETS, searched=("tag",))
+RAW = Layout(("dev_id", "ts"), "ts", hourly=True, buckets=DEVICE_BUCKETS, searched=("tag",))
 SUMMARIES = Layout(
     key=("dev_id", "ts", "route_hash"),
     time="ts",
+    hourly=True,
     buckets=DEVICE_BUCKETS,
     keep=("tag",),
     searched=("tag", "route_hash"),
 )
-PARTIAL_WINDOWS = Layout(key=("dev_id", "ts"), time="ts")
-LISTING = Layout(file_format="json")
-ROUTE_SPEEDS = Layout(key=("route_hash", "window_end"), time="window_end")
-PER_DEVICE = Layout(key=("dev_id",))
+PARTIAL_WINDOWS = Layout(key=("dev_id", "ts"), time="ts", hourly=True)
+ROUTE_SPEEDS = Layout(key=("route_hash", "window_end"), time="window_end", hourly=True)
+PER_DEVICE = Layout(key=("dev_id",), buckets=DEVICE_BUCKETS)
+LISTING = Layout(key=("dev_id",), buckets=DEVICE_BUCKETS, file_format="json")
 PER_TOPIC = Layout(key=("topic",))
 PER_TRIP = Layout(key=("trip_id",))
 BY_ARRIVAL = Layout(key=("seq",), time="ingest_ts")

@@ -1,81 +1,44 @@
 """Partitioned Parquet tables whose writes take effect all at once, or not at all.
 
 Overwriting Parquet in place loses rows if a job stops half way. Here every write is an ordinary
-Spark write to a new folder, followed by a small pointer file that names the folders in use::
+partitioned append whose last partition column names the write, and counts once its record exists::
 
-    <table>/write=0000000002-<id>/utc_day=2025-03-08/bucket=3/part-...parquet
+    <table>/utc_day=2025-03-08/utc_hour=7/bucket=3/write=0000000002-<id>-<slots>/part-...parquet
     <table>/_current/0000000002.json
 
-Those folders hold exactly the table's rows, so a read is a plain scan. A table has any number of
-readers and one writer at a time: of two writes that overlap, the later fails and changes nothing.
+A read is a plain scan of the folders that count. A table has any number of readers and one writer
+at a time: of two writes that overlap, the later fails.
 """
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+import re
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict
 from datetime import date
-from functools import partial, reduce
-from operator import or_
+from posixpath import basename, dirname, join
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.functions.clock import utc_day
-from milepost.session import checkpoint, settings, side_by_side
-from milepost.sources.files import JSON_OPTIONS, Folder
+from milepost.session import checkpoint, settings
+from milepost.sources.commits import Commit, Commits
+from milepost.sources.files import Folder
+from milepost.sources.footprint import Footprint
+from milepost.sources.layouts import Layout
 
-DEVICE_BUCKETS = 16
-
-_WRITE = "write={:010d}"
-_POINTER = "_current/{:010d}.json"
-# Rows that span more days than this are matched without a time filter for each day.
-_MAX_TIME_RANGES = 64
+# A write leaves an empty mark in each partition in which it retires rows, so that a reader of that
+# partition alone learns of it.
+_ENTRY = re.compile(r"(?P<kind>write=|_mark-)(?P<write>(?P<number>\d+)-\w+)-?(?P<mask>\w*)")
 WRITE_SETTINGS = {
     # Unlike Spark's default, this encoding has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Even a small batch has a file for each day and bucket, so all cores should write.
+    # Even a small batch has a file for each partition, so all cores should write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.variant.writeShredding.enabled": "true",
+    "spark.sql.variant.inferShreddingSchema": "true",
 }
-_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is keyed and divided."""
-
-    key: Sequence[str] = ()
-    time: str | None = None
-    """The column whose UTC day divides the table. All versions of a key must share its value."""
-    buckets: int = 0
-    """The number of device buckets within a day, if any."""
-    keep: Sequence[str] = ()
-    """Columns that an upsert leaves as they were first stored."""
-    searched: Sequence[str] = ()
-    """Columns with Bloom filters, so that a read by value skips row groups without it."""
-    file_format: str = "parquet"
-
-    def day(self) -> Column:
-        """The day under which a row is stored. Absurd clocks go to the calendar's ends."""
-        first, last = (F.expr(f"date'{end}'") for end in (date.min, date.max))
-        return F.least(F.greatest(utc_day(self.time), first), last)
-
-    def bucket_of(self, dev_id: Column) -> Column:
-        """The bucket in which a device is stored."""
-        return F.pmod(F.xxhash64(dev_id), F.lit(self.buckets)).cast("int")
-
-    def divisions(self) -> dict[str, Column]:
-        """The partition columns and how they follow from a row."""
-        by_day = {"utc_day": self.day()} if self.time else {}
-        return by_day | ({"bucket": self.bucket_of(F.col("dev_id"))} if self.buckets else {})
-
-    def options(self) -> dict[str, str]:
-        """The options of the reader and the writer."""
-        filters = {f"parquet.bloom.filter.expected.ndv#{name}": "50000" for name in self.searched}
-        return JSON_OPTIONS if self.file_format == "json" else filters
+READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 
 class Step(NamedTuple):
@@ -85,15 +48,6 @@ class Step(NamedTuple):
     number: int
 
 
-@dataclass
-class _Pointer:
-    number: int = 0
-    schema: dict | None = None
-    layout: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-
-
 class Table:
     """A stored table at ``path``. It comes into being with its first write.
 
@@ -104,9 +58,9 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._seen = _Pointer()
-        self._superseded: set[str] = set()
-        stored = self._current().layout
+        self._commits = Commits(self._folder)
+        self._superseded: tuple[Collection[str], ...] = ()
+        stored = self._commits.latest().layout
         self.layout = Layout(**stored) if stored else layout
 
     @classmethod
@@ -119,11 +73,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return self._current().number > 0
+        return self._commits.latest().number > 0
+
+    def days_written(self) -> list[date]:
+        """The days that hold rows or once did, found without looking into any of them."""
+        return list(map(_day_of, self._folder.find("utc_day=*")))
 
     def days(self) -> list[date]:
         """The days that hold rows."""
-        return sorted(set(map(_day_of, self._current().folders))) if self.layout.time else []
+        return sorted(set(map(_day_of, self._of_days(self.days_written()))))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which ``rows`` would be stored."""
@@ -131,7 +89,7 @@ class Table:
 
     def last_step(self, writer: str) -> int | None:
         """The number of the last step that ``writer`` stored."""
-        return self._current().steps.get(writer)
+        return self._commits.latest().steps.get(writer)
 
     def has(self, step: Step | None) -> bool:
         """Whether ``step`` is already stored."""
@@ -139,96 +97,87 @@ class Table:
         return last is not None and last >= step.number
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows, or those of some days, with their partition columns."""
-        folders = self._current().folders
-        return self._scan([f for f in folders if days is None or _day_of(f) in days]).drop("write")
+        """The current rows, or those of some days. A time series also shows day and bucket."""
+        rows = self._scan(self._of_days(days)).drop("write", "utc_hour")
+        return rows if self.layout.time else rows.drop(*self.layout.levels())
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions of ``rows``, within their span of time on each day."""
-        folders, time = self._current().folders, self.layout.time
-        if not (folders and time):
-            return self._scan(folders)
-        micros, partition = F.unix_micros(time), _as_path(self.layout.divisions())
-        per_day = F.collect_set(partition), F.min(micros), F.max(micros)
-        spans = rows.groupBy(self.layout.day()).agg(*per_day).collect()
-        touched = {name for _, names, _, _ in spans for name in names}
-        stored = self._scan([f for f in folders if f.partition("/")[2] in touched])
-        if not 0 < len(spans) <= _MAX_TIME_RANGES:
-            return stored
-        between = f"{time} between timestamp_micros({{}}) and timestamp_micros({{}})"
-        return stored.where(reduce(or_, (F.expr(between.format(*span[2:])) for span in spans)))
+        """The stored rows in the partitions and time slots of ``rows``, and possibly some more.
+
+        ``is_latest`` tells those of the last write.
+        """
+        footprint, latest = Footprint(rows, self.layout), self._commits.latest().write
+        stored = self._scan(self._meeting(footprint)).where(footprint.time_filter())
+        return stored.withColumn("is_latest", F.col("write").startswith(latest))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of ``rows``, with the same columns."""
+        """The stored rows that have the key of one of ``rows``."""
         keys = rows.select(*self.layout.key).distinct()
-        return self.near(rows).join(keys, keys.columns, "semi").select(*rows.columns)
+        return self.near(rows).join(keys, keys.columns, "semi").select(*self._schema().names)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows without looking at their keys."""
+        """Add rows without looking at their keys. An hourly table reads their times first."""
         if not self.has(step):
-            self._commit(self._current(), [rows], step)
+            self._commit(self._commits.latest(), Footprint(rows, self.layout).placed(rows), step)
 
     def append_new(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows whose key is not stored yet."""
         if self.has(step):
             return
-        before = self._current()
-        if before.folders:
-            rows = checkpoint(rows)
-            stored = self.matching(rows)
-            rows = rows.join(stored, list(self.layout.key), "anti").select(*rows.columns)
-        self._commit(before, [rows], step)
+        before, key = self._commits.latest(), list(self.layout.key)
+        rows = checkpoint(rows) if before.number or self.layout.hourly else rows
+        footprint = Footprint(rows, self.layout)
+        if before.number and (folders := self._meeting(footprint)):
+            stored = self._scan(folders).where(footprint.time_filter()).join(rows, key, "semi")
+            rows = rows.join(stored, key, "anti").select(*rows.columns)
+        self._commit(before, footprint.placed(rows), step)
 
     def upsert(
         self, rows: DataFrame, step: Step | None = None, retracted: DataFrame | None = None
     ) -> None:
         """Remove the ``retracted`` keys, and put ``rows`` in place of stored rows with their keys.
 
-        Only folders that hold such a key are written anew. Their other rows go to folders of their
-        own, so that a stream which keeps revising its latest rows does not copy them again.
+        Only folders that hold such a key are written anew. In a time series their other rows stay
+        apart, so that a stream which keeps revising its latest rows does not copy them again.
         """
-        key, keep = list(self.layout.key), self.layout.keep
+        key, levels = list(self.layout.key), list(self.layout.levels())
         if not key:
             raise ValueError(f"the table at {self.path} has no key to upsert on")
         if self.has(step):
             return
-        before, hit = self._current(), []
-        if before.folders:
-            rows = changed = checkpoint(rows)
-            if retracted is not None:
-                changed = rows.unionByName(retracted, allowMissingColumns=True)
-            folder = _as_path({name: F.col(name) for name in ("write", *self.layout.divisions())})
-            holders = self.near(changed).join(changed, key, "semi").select(folder).distinct()
-            hit = [row[0] for row in holders.collect()]
-        if not hit:
-            self._commit(before, [rows], step)
-            return
-
-        stored = self._scan(hit)
-        if keep:
-            valid = stored if retracted is None else stored.join(retracted, key, "anti")
-            old = valid.select(*key, F.struct(*keep).alias("_old"))
-            kept = {name: F.expr(f"if(_old is null, {name}, _old.{name})") for name in keep}
-            rows = rows.join(old, key, "left").withColumns(kept).select(*rows.columns)
-        others = stored.join(changed, key, "anti").select(*rows.columns)
-        self._commit(before, [others, rows], step, replaced=lambda _: hit)
+        before = self._commits.latest()
+        rows = checkpoint(rows) if before.number or self.layout.hourly else rows
+        changed = rows if retracted is None else rows.unionByName(retracted, True)
+        footprint = Footprint(changed, self.layout)
+        hit = self._meeting(footprint) if before.number else []
+        # A bucket of devices is always merged whole, and so stays a single folder.
+        if hit and levels != ["bucket"]:
+            holders = self._scan(hit).where(footprint.time_filter()).join(changed, key, "semi")
+            path = "/".join(f"{name}={{}}" for name in (*levels, "write"))
+            hit = [path.format(*row) for row in holders[*levels, "write"].distinct().collect()]
+        rows = footprint.placed(rows)
+        if hit:
+            stored = self._scan(hit)
+            stored = stored if retracted is None else stored.join(retracted, key, "anti")
+            rows = self._merged(stored, rows)
+        self._commit(before, rows, step, lambda _: hit)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace the days that ``rows`` touch, or everything if the table has no days."""
-        before = self._current()
 
-        def same_days(written: list[str]) -> list[str]:
-            days = set(map(_day_of, written))
-            return [f for f in before.folders if not self.layout.time or _day_of(f) in days]
+        def same_days(write: str) -> list[str]:
+            written = self._folder.find(join(self._pattern(), f"write={write}*"))
+            return self._of_days(set(map(_day_of, written)) if self.layout.time else None)
 
         if not self.has(step):
-            self._commit(before, [rows], step, same_days)
+            before = self._commits.latest()
+            self._commit(before, Footprint(rows, self.layout).placed(rows), step, same_days)
 
-    def drop_days(self, days: Collection[date]) -> None:
+    def drop_days(self, days: Collection[date], step: Step | None = None) -> None:
         """Take whole days out of the table without rewriting the others."""
-        before = self._current()
-        if dropped := [folder for folder in before.folders if _day_of(folder) in days]:
-            self._commit(before, [], replaced=lambda _: dropped)
+        before, dropped = self._commits.latest(), self._of_days(days)
+        if dropped or step:
+            self._commit(before, None, step, lambda _: dropped)
 
     def reclaim(self) -> list[str]:
         """Free the space of folders that the table no longer uses.
@@ -236,86 +185,105 @@ class Table:
         Only folders that this program wrote are removed. The paths of all others are returned, for
         whoever owns the storage to delete once no reader needs them.
         """
-        current = self._current()
         # Later writes may still be under way.
-        upcoming, in_use = _WRITE.format(current.number + 1), set(current.folders)
-        unused = (f for f in self._folders_of("write=*") if f < upcoming and f not in in_use)
+        last, folders = self._commits.latest(), self._folder.find(join(self._pattern(), "write=*"))
+        settled = {folder for folder in folders if int(_parse(folder)["number"]) <= last.number}
+        unused = sorted(settled - set(self._of_days(None)))
         return [f"{self.path}/{name}" for name in unused if not self._folder.remove_own(name)]
 
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        mask = "split_part(write, '-', 3) || '-kept'" if self.layout.time else "''"
+        key, stored = list(self.layout.key), stored.withColumn("_mask", F.expr(mask))
+        if not self.layout.keep:
+            return stored.join(rows, key, "anti").select(*rows.columns).union(rows)
+        old, new = (
+            side.select(*key, F.struct(*rows.columns).alias(name))
+            for name, side in {"_old": stored, "_new": rows}.items()
+        )
+        joined = old.join(new, key, "full")
+        both = joined.selectExpr("coalesce(_old, _new) as first", "coalesce(_new, _old) as last")
+        sides = {name: "first" if name in self.layout.keep else "last" for name in rows.columns}
+        return both.select(*(f"{side}.{name}" for name, side in sides.items()))
+
     def _commit(
         self,
-        before: _Pointer,
-        parts: list[DataFrame],
-        step: Step | None = None,
-        replaced: Callable[[list[str]], Iterable[str]] = lambda written: (),
+        before: Commit,
+        placed: DataFrame | None,
+        step: Step | None,
+        retires: Callable[[str], list[str]] = lambda write: [],
     ) -> None:
-        """Write each part and point to the result; fail if ``before`` has been succeeded."""
-        parts = [self._arranged(rows) for rows in parts]
-        writes = [self._folder.new_name(_WRITE.format(before.number + 1)) for _ in parts]
-        with ExitStack() as scopes:
-            for rows in parts:
-                scopes.enter_context(settings(rows.sparkSession, WRITE_SETTINGS))
-            side_by_side(self.spark, [partial(self._save, *each) for each in zip(parts, writes)])
-
-        written = [folder for write in writes for folder in self._folders_of(write)]
-        schema = parts[-1].schema.jsonValue() if parts else before.schema
-        superseded = set(replaced(written))
-        folders = [f for f in before.folders if f not in superseded] + written
-        steps = before.steps | dict([step] if step else [])
-        after = _Pointer(before.number + 1, schema, asdict(self.layout), folders, steps)
-        self._folder.publish_text(_POINTER.format(after.number), json.dumps(vars(after)))
-        # Readers of the version before this one may still finish.
-        for name in self._superseded:
-            self._folder.remove_own(name)
-        self._superseded = superseded
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers small days and buckets into few files and splits hot ones."""
-        if not (divisions := self.layout.divisions()):
-            return rows
-        order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
-        divided = rows.withColumns(divisions).hint("rebalance", *divisions)
-        return divided.sortWithinPartitions(*divisions, *order)
-
-    def _save(self, rows: DataFrame, write: str) -> None:
+        """Write the rows and publish their record; fail if ``before`` has been succeeded."""
+        write = self._folder.new_name(f"{before.number + 1:010d}")
+        schema = before.schema if placed is None else self._save(placed, write)
+        retired, steps = retires(write), before.steps | dict([step] if step else [])
+        marks = {join(dirname(folder), f"_mark-{write}") for folder in retired}
+        for mark in marks:
+            self._folder.create(mark)
+        layout = asdict(self.layout)
+        self._commits.publish(Commit(before.number + 1, write, schema, layout, steps, retired))
+        # Readers of the version before this one may still finish. A mark must outlast its folders.
+        for names in self._superseded:
+            if not all([self._folder.remove_own(name) for name in names]):
+                break
+        self._superseded = retired, marks
+
+    def _save(self, placed: DataFrame, write: str) -> dict:
+        """Rebalancing gathers small partitions into few files and splits hot ones."""
+        levels = [*self.layout.levels(), "write"]
+        rows = placed.withColumn("write", F.concat_ws("-", F.lit(write), "_mask")).drop("_mask")
+        if self.layout.levels():
+            order = [name for name in ("dev_id", self.layout.time) if name in rows.columns]
+            rows = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *order)
         writer = rows.write.format(self.layout.file_format).options(**self.layout.options())
-        writer.partitionBy(*self.layout.divisions()).save(f"{self.path}/{write}")
+        with settings(rows.sparkSession, WRITE_SETTINGS):
+            writer.partitionBy(*levels).mode("append").save(self.path)
+        return rows.drop(*levels).schema.jsonValue()
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if self._seen.schema is None:
+    def _schema(self) -> StructType:
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(self._seen.schema).add("write", "string")
+        return StructType.fromJson(self._commits.latest().schema)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = self._schema()
+        for name, kind in {**self.layout.levels(), "write": "string"}.items():
+            schema.add(name, kind)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(self.layout.file_format).options(**self.layout.options())
-        with settings(self.spark, _READ_SETTINGS):
+        with settings(self.spark, READ_SETTINGS):
             paths = [f"{self.path}/{folder}" for folder in folders]
             return reader.schema(schema).option("basePath", self.path).load(paths)
 
-    def _folders_of(self, write: str) -> list[str]:
-        levels = ["utc_day=*"] * bool(self.layout.time) + ["bucket=*"] * bool(self.layout.buckets)
-        return self._folder.find("/".join([write, *levels]))
+    def _pattern(self, day: date | str = "*") -> str:
+        return "/".join(f"{n}={day if n == 'utc_day' else '*'}" for n in self.layout.levels())
+
+    def _of_days(self, days: Collection[date] | None) -> list[str]:
+        return self._live(map(self._pattern, ["*"] if days is None else set(days)))
+
+    def _meeting(self, footprint: Footprint) -> list[str]:
+        partitions = footprint.partitions()
+        return self._live(partitions, lambda f: footprint.meets(dirname(f), _parse(f)["mask"]))
 
-    def _current(self) -> _Pointer:
-        """Pointers are numbered without gaps, so a few probes find the latest."""
-        seen, reach = self._seen.number, 1
+    def _live(self, partitions: Iterable[str], is_wanted: Callable = bool) -> list[str]:
+        """The folders that count within some partitions. No other partition is listed."""
+        last = self._commits.latest().number
 
-        def is_missing(number: int) -> bool:
-            return not self._folder.holds(_POINTER.format(number))
+        def commit_of(entry: str) -> Commit | None:
+            number, write = int(_parse(entry)["number"]), _parse(entry)["write"]
+            commit = self._commits.numbered(number) if number <= last else Commit()
+            return commit if commit.write == write else None
 
-        while not is_missing(seen + reach):
-            reach *= 2
-        if reach > 1:
-            latest = seen + bisect_left(range(seen + 1, seen + reach), True, key=is_missing)
-            self._seen = _Pointer(**json.loads(self._folder.read_text(_POINTER.format(latest))))
-        return self._seen
+        entries = list(filter(_parse, self._folder.find(*(join(p, "*") for p in partitions))))
+        marks = {basename(entry) for entry in entries if _parse(entry)["kind"] == "_mark-"}
+        retired = {name for commit in map(commit_of, marks) if commit for name in commit.retired}
+        folders = (entry for entry in entries if basename(entry) not in marks)
+        return [f for f in folders if f not in retired and is_wanted(f) and commit_of(f)]
 
 
-def _day_of(folder: str) -> date | None:
-    day = folder.partition("/utc_day=")[2].partition("/")[0]
-    return date.fromisoformat(day) if day else None
+def _parse(entry: str) -> re.Match | None:
+    return _ENTRY.match(basename(entry))
 
 
-def _as_path(columns: dict[str, Column]) -> Column:
-    levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in columns.items())
-    return F.concat_ws("/", *levels)
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.removeprefix("utc_day=").partition("/")[0])

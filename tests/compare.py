@@ -40,3 +40,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             raise AssertionError(
                 f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}"
             )
+
+
+def scan_metrics(rows: DataFrame) -> dict[str, int]:
+    """Run a plan that has one file scan, and return the files it opened and the rows it read."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    metrics = execution.executedPlan().collectLeaves().head().metrics()
+    return {name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

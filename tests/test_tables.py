@@ -1,5 +1,6 @@
 """Stored tables: atomic writes, upserts, repeated steps, layout and retention."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from milepost.jobs.storage import apply_retention, archive, rewrite_days
 from milepost.operators.history import stored_history
 from milepost.plans.storage import write_timeseries_layout
-from milepost.sources import files
+from milepost.sources import files, layouts
 from milepost.sources.files import Folder
-from milepost.sources.tables import Layout, Step, Table
-from tests.compare import assert_same, run_sql
+from milepost.sources.layouts import Layout
+from milepost.sources.tables import Step, Table
+from tests.compare import assert_same, run_sql, scan_metrics
 from tests.rows import at, frame, report, values
 
 DAY = 86_400
+KEY_AND_TAG = ("dev_id", "ts", "tag")
 KEYED = Layout(key=("dev_id", "ts"), time="ts", keep=("tag",))
 
 
@@ -109,6 +112,57 @@ def test_a_batch_reads_no_more_rows_as_its_day_fills(table, reports):
     assert rows_read == [51] * 19
 
 
+def test_a_batch_with_a_late_row_costs_the_same_however_many_came_before(spark, tmp_path, reports):
+    table = Table(spark, str(tmp_path / "raw"), replace(layouts.RAW, buckets=2))
+    files_opened, rows_read = [], []
+    for number in range(1, 51):
+        current = [report(number, 10 * number, f"van-{n}") for n in range(8)]
+        late = report(0, 10 * (number // 2) + number % 2, "bus")
+        batch = reports(*current, late, report(0, 10 * number - 10, "van-0")).select(*KEY_AND_TAG)
+        if table.exists():
+            metrics = scan_metrics(table.near(batch))
+            files_opened.append(metrics["numFiles"])
+            rows_read.append(metrics["numOutputRows"])
+        table.append_new(batch)
+    assert table.read().count() == 50 * 9 + 1
+    assert max(files_opened[10:]) <= max(files_opened[:10]) <= 5
+    assert max(rows_read[10:]) <= max(rows_read[:10]) <= 20
+    records = [path.stat().st_size for path in Path(table.path, "_current").glob("*.json")]
+    assert len(records) == 50 and max(records) - min(records) < 10
+
+
+def test_an_upsert_rewrites_only_the_hour_and_the_bucket_of_its_key(spark, tmp_path, reports):
+    table = Table(spark, str(tmp_path / "raw"), layouts.RAW)
+    table.append(reports(*(report(n, n % 3 * 3_600, ("van", "bus")[n // 3]) for n in range(6))))
+    before = set(table.read().inputFiles())
+    table.upsert(reports(report(9, 3_600)))
+    assert values(table.read(), "seq") == [0, 2, 3, 4, 5, 9]
+    [rewritten] = before - set(table.read().inputFiles())
+    assert len(before) == 6 and "utc_hour=1/" in rewritten
+
+
+def test_a_thin_load_of_a_whole_day_is_one_file_whose_keys_are_found(spark, tmp_path, reports):
+    table = Table(spark, str(tmp_path / "raw"), layouts.RAW)
+    table.append(reports(*(report(n, 200 * n) for n in range(400))))
+    assert len(data_files(table)) == 1
+    table.append_new(reports(report(400, 200), report(401, 201)))
+    table.upsert(reports(report(402, 400), report(403, 201)))
+    assert values(table.read(), "seq") == [0, 1, *range(3, 400), 402, 403]
+
+
+def test_rows_that_another_run_wrote_stay_retired_when_their_day_returns(
+    spark, table, reports, monkeypatch
+):
+    table.append(reports(report(1, 0), report(2, DAY)))
+    monkeypatch.setattr(files, "_OWN_NAMES", set())
+    table.drop_days([date(2025, 3, 8)])
+    for seq in (3, 4, 5):
+        table.upsert(reports(report(seq, DAY)))
+    table.append_new(reports(report(6, 0)))
+    table.reclaim()
+    assert values(Table.existing(spark, table.path).read(), "seq") == [5, 6]
+
+
 def test_of_two_overlapping_writes_the_later_fails(spark, table, reports, monkeypatch):
     table.append(reports(report(1, 0)))
     rival, publish = Table(spark, table.path), Folder.publish_text
@@ -152,7 +206,7 @@ def test_a_clock_beyond_the_calendar_does_not_break_upkeep(table, reports):
 def test_retention_frees_the_space_of_a_reopened_table(spark, table, reports):
     table.append(reports(report(1, -1), report(2, 0)))
     assert apply_retention(Table.existing(spark, table.path), as_of=at(3 * DAY)).leftovers == []
-    assert [path.parent.name for path in data_files(table)] == ["utc_day=2025-03-08"]
+    assert [path.parents[1].name for path in data_files(table)] == ["utc_day=2025-03-08"]
 
 
 def test_retention_only_reports_folders_that_another_run_wrote(spark, table, reports, monkeypatch):
@@ -160,7 +214,7 @@ def test_retention_only_reports_folders_that_another_run_wrote(spark, table, rep
     monkeypatch.setattr(files, "_OWN_NAMES", set())
     before = data_files(table)
     expiry = apply_retention(Table.existing(spark, table.path), as_of=at(3 * DAY))
-    assert [Path(path).name for path in expiry.leftovers] == ["utc_day=2025-03-07"]
+    assert [Path(path).parent.name for path in expiry.leftovers] == ["utc_day=2025-03-07"]
     assert values(table.read(), "seq") == [2]
     assert data_files(table) == before
 
