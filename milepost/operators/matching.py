@@ -1,51 +1,52 @@
 """Map matching: the most likely connected sequence of known road edges under each trace.
 
-This is the hidden Markov model of Newson and Krumm, "Hidden Markov Map Matching Through Noise and
-Sparseness" (2009). A sample probably lies near its edge, and the way along the roads from one
-matched point to the next is probably not much longer than the straight line.
-
-A grid join finds each sample's candidate edges. Traces are then cut into blocks by rank, and each
-block meets the roads around it to weigh its moves. No weight depends on the cuts, and decoding
-carries the costs across them, so neither a whole trip nor the whole network is held in one place.
+This follows the hidden Markov model of Newson and Krumm, "Hidden Markov Map Matching Through Noise
+and Sparseness" (2009). A matching costs each sample's distance from its edge, and for each move
+the difference between the way along the roads and the straight line. Of the matchings with the
+fewest breaks, which are moves between unconnected roads, the cheapest is chosen.
+
+A grid join finds each sample's candidate edges. The ways between their junctions are then looked up
+once for all trips, however long they are. Traces are cut into blocks by rank, and decoding carries
+the costs across the cuts, so neither a whole trip nor the whole network is held in one place.
 """
 
-from collections import defaultdict
-from functools import reduce
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import (
+    EARTH_RADIUS_KM,
     haversine_km,
     interpolate,
+    is_complete,
+    micro_degrees,
     offset_from_piece,
     on_globe,
     point,
     spread,
 )
 from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH, is_speeding
-from milepost.operators.shapes import metres_per_degree
+from milepost.scale.components import connected_components
 from milepost.scale.decoding import cheapest_states
 from milepost.scale.joins import join_skewed
-from milepost.scale.paths import nearest_first
+from milepost.scale.paths import least_costs
 from milepost.scale.proximity import with_cell, with_nearby_cells
 from milepost.scale.timeline import Timeline, previous, running_sum
 from milepost.session import scratch_table, shuffle_partitions
 
-# Metres: the receiver's error, and the usual gap between road distance and straight line.
-_POSITION_NOISE_M = 8.0
-_DETOUR_SCALE_M = 10.0
-# A longer way round than this means that the vehicle left the known roads.
-_MAX_DETOUR_M = 500.0
-# Moves up to these lengths in km get the roads of ever wider circles. A longer one is a break in
-# the trace, across which no way is looked for.
-_MOVE_CLASSES_KM = (0.1, 0.5, 2.0)
+# Above 1, so that cutting a corner never pays for leaving the nearest edge.
+_OFFSET_WEIGHT = 1.2
+# A break costs more metres than any way round.
+_BREAK_COST = 2.0**24
 # Costs are multiples of this, so that their sums are the same in any order.
-_COST_UNIT = 2.0**-24
+_COST_UNIT = 2.0**-20
+# Nearly all ways are a few edges long, so one task can search for very many.
+_WAYS_PER_TASK = 50_000
 
 _ENDS = ("from_lat", "from_lon", "to_lat", "to_lon")
 _WEIGHED = "trip_id bigint, block bigint, sample_no bigint, costs array<double>, ways array<double>"
@@ -56,30 +57,30 @@ def match_traces(
 ) -> DataFrame:
     """One row per sample with a position, snapped to an edge of ``roads`` within the radius.
 
-    The edge runs from ``from_lat``, ``from_lon`` to ``to_lat``, ``to_lon``. ``offset_m`` is the
-    distance to the matched point, and ``road_m`` the distance along the roads from the previous
-    matched sample; it is null at the start and where no known road connects the two. Samples away
-    from every known road, such as spikes, have ``matched`` false and do not disturb the others.
+    The edge runs from ``from_lat``, ``from_lon`` to ``to_lat``, ``to_lon``. Its nearest point,
+    ``road_lat``, ``road_lon``, is ``offset_m`` away. ``road_m`` is the shortest way there from the
+    previous matched sample; it is null at the start and where no road connects the two. Samples
+    away from every known road, such as spikes, have ``matched`` false and disturb no others.
 
     ``roads`` are distinct pieces from ``a`` to ``b``. Their further columns are passed on.
     """
-    described = scratch_table(roads)
-    key, roads = ["trip_id", "sample_no"], described.select("a", "b")
+    key, roads, here = ["trip_id", "sample_no"], scratch_table(roads), F.col("here")
     fixes = samples.select(*key, point("lat", "lon").alias("here"))
-    fixes = fixes.where(on_globe(F.col("here"))).distinct()
-    near = scratch_table(_with_candidates(fixes, roads, radius_m))
+    fixes = fixes.where(is_complete(here)).distinct()
+    near = _with_candidates(fixes.where(on_globe(here)), _with_areas(roads), radius_m)
+    near = scratch_table(near)
     ranked = Timeline(near, ["trip_id"], ["sample_no"]).scan(
-        near, before=previous("here", "candidates"), place=running_sum(F.lit(1))
+        near, before=previous("here", "candidates", "junctions"), place=running_sum(F.lit(1))
     )
     block = F.ceil(F.col("place") / samples_per_block).alias("block")
-    moves = scratch_table(ranked.select(*key, block, "here", "candidates", "before"))
+    moves = scratch_table(ranked.select(*near.columns, block, "before"))
 
     tasks = shuffle_partitions(samples.sparkSession)
-    corridors = _corridors(moves, roads, radius_m).repartition(tasks, "trip", "part")
+    ways = _ways_between_junctions(moves, roads).repartition(tasks, "trip", "part")
     weighed = (
         moves.repartition(tasks, "trip_id", "block")
         .groupBy("trip_id", "block")
-        .cogroup(corridors.groupBy("trip", "part"))
+        .cogroup(ways.groupBy("trip", "part"))
         .applyInArrow(_weigh_moves, _WEIGHED)
     )
     choices = moves.select(*key, "candidates", F.size("candidates").alias("n_states"))
@@ -87,15 +88,13 @@ def match_traces(
     chosen = steps.join(cheapest_states(steps), key).selectExpr(
         *key, "candidates[state] as edge", "ways[previous_state * n_states + state] as road_m"
     )
-    chosen = chosen.select(*key, "edge.*", "road_m")
-    if details := _details(described):
-        chosen = join_skewed(chosen, described, ["a", "b"])
+    chosen = chosen.select(*key, "edge.a", "edge.b", "edge.fraction", "edge.offset_m", "road_m")
+    if details := _details(roads):
+        chosen = join_skewed(chosen, roads, ["a", "b"])
     snapped = interpolate(F.col("a"), F.col("b"), F.col("fraction"))
     return fixes.join(chosen.withColumn("snapped", snapped), key, "left").select(
-        *key,
-        F.col("snapped").isNotNull().alias("matched"),
-        *spread("a", "from"), *spread("b", "to"), *spread("snapped", "matched"),
-        "offset_m", "road_m", *details,
+        *key, F.col("snapped").isNotNull().alias("matched"), *details,
+        *spread("a", "from"), *spread("b", "to"), *spread("snapped", "road"), "offset_m", "road_m",
     )
 
 
@@ -129,57 +128,76 @@ def _with_candidates(fixes: DataFrame, roads: DataFrame, radius_m: float) -> Dat
     marks = (
         roads.withColumn("gaps", F.floor(haversine_km(a, b) / spacing_km) + 1)
         .withColumn("mark", F.explode(F.sequence(F.lit(0), "gaps")))
-        .select(a, b, interpolate(a, b, F.col("mark") / F.col("gaps")).alias("mark"))
+        .select(a, b, "area", interpolate(a, b, F.col("mark") / F.col("gaps")).alias("mark"))
     )
     road_cells = with_nearby_cells(marks, F.col("mark"), spacing_km).drop("mark").distinct()
     offset, fraction = offset_from_piece(here, a, b, here["lat"])
     edge = F.struct(a, b, "fraction", "offset_m", F.hash(a, b, here).alias("lot"))
+    ends = F.array(*(F.struct(micro_degrees(end).alias("node"), "area") for end in (a, b)))
     return (
         with_cell(fixes, here, spacing_km)
         .join(road_cells, "cell")
         .withColumns({"offset_m": offset, "fraction": fraction})
         .where(F.col("offset_m") <= radius_m)
         .groupBy("trip_id", "sample_no", "here")
-        .agg(F.sort_array(F.collect_list(edge)).alias("candidates"))
+        .agg(
+            F.sort_array(F.collect_list(edge)).alias("candidates"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list(ends)))).alias("junctions"),
+        )
     )
 
 
-def _corridors(moves: DataFrame, roads: DataFrame, radius_m: float) -> DataFrame:
-    """For each block, every edge that a way without too long a detour could take."""
-    start, end = F.col("before.here"), F.col("here")
-    located = moves.select(
-        F.col("trip_id").alias("trip"),
-        F.col("block").alias("part"),
-        interpolate(start, end, F.lit(0.5)).alias("middle"),
-        haversine_km(start, end).alias("km"),
-    )
+def _links(roads: DataFrame) -> DataFrame:
+    """The roads between junctions in millionths of a degree, each costing its length."""
+    a, b = F.col("a"), F.col("b")
+    links = roads.select(micro_degrees(a), micro_degrees(b), 1000 * haversine_km(a, b))
+    return links.toDF("a", "b", "cost")
+
+
+def _with_areas(roads: DataFrame) -> DataFrame:
+    """The pieces, with an ``area`` that is equal for those that are connected."""
+    areas = connected_components(_links(roads).drop("cost")).toDF("node", "area")
+    pieces = roads.select("a", "b", micro_degrees(F.col("a")).alias("node"))
+    return join_skewed(pieces, areas, "node").drop("node")
 
-    def of_class(shortest: float, longest: float) -> DataFrame:
-        # The last factor allows for the difference between the globe and the plane.
-        reach_km = (longest / 2 + (_MAX_DETOUR_M / 2 + 2 * radius_m) / 1000) * 1.02
-        alike = located.where((F.col("km") > shortest) & (F.col("km") <= longest * 1.01))
-        cells = with_nearby_cells(alike, F.col("middle"), reach_km).select("trip", "part", "cell")
-        return cells.distinct().join(with_cell(roads, F.col("a"), reach_km), "cell").drop("cell")
 
-    return reduce(DataFrame.union, map(of_class, (-1, *_MOVE_CLASSES_KM), _MOVE_CLASSES_KM))
+def _ways_between_junctions(moves: DataFrame, roads: DataFrame) -> DataFrame:
+    """For each block, the ``cost`` between the connected junctions that its moves may use."""
+
+    def each_of(junctions: str, name: str) -> Column:
+        return F.inline(junctions).alias(name, f"{name}_area")
+
+    pair = ["origin", "destination"]
+    wanted = (
+        moves.selectExpr("trip_id as trip", "block as part", "before.junctions as old", "junctions")
+        .distinct()
+        .select("trip", "part", "junctions", each_of("old", "origin"))
+        .select("*", each_of("junctions", "destination"))
+        .where("origin_area = destination_area")
+    )
+    wanted = scratch_table(wanted.select("trip", "part", *pair).distinct())
+    one_way = _links(roads).where("a != b")
+    links = one_way.union(one_way.select("b", "a", "cost"))
+    costs = least_costs(links, wanted, pairs_per_task=_WAYS_PER_TASK)
+    return join_skewed(wanted, costs, pair)
 
 
 class _Candidates:
-    """A column of candidate lists as flat arrays. A junction is the complex number lat + i lon."""
+    """A column of candidate lists as flat arrays. A place is the complex number lat + i lon."""
 
     def __init__(self, lists: pa.ChunkedArray):
         self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         self.firsts = self.counts.cumsum() - self.counts
         edges = pc.list_flatten(lists).combine_chunks()
-        self.ends = [_junctions(edges.field(end)) for end in "ab"]
+        ends = np.array([_places(edges.field(end)) for end in "ab"])
         fraction, self.offsets, self.lots = (
             edges.field(name).to_numpy() for name in ("fraction", "offset_m", "lot")
         )
-        self.snapped = self.ends[0] + fraction * (self.ends[1] - self.ends[0])
-        self.to_ends = np.array([fraction, 1 - fraction]) * _metres(*self.ends)
+        self.snapped = ends[0] + fraction * (ends[1] - ends[0])
+        self.junctions, self.to_ends = (ends * 1e6).round(), _metres(self.snapped, ends)
 
 
-def _weigh_moves(moves: pa.Table, corridor: pa.Table) -> pa.Table:
+def _weigh_moves(moves: pa.Table, known_ways: pa.Table) -> pa.Table:
     """For each sample, the cost and the way from each earlier candidate to each of its own."""
     old = _Candidates(pc.struct_field(moves["before"], "candidates"))
     new = _Candidates(moves["candidates"])
@@ -188,79 +206,41 @@ def _weigh_moves(moves: pa.Table, corridor: pa.Table) -> pa.Table:
     leaves, enters = np.divmod(np.arange(len(move)) - bounds[move], new.counts[move])
     leaves, enters = leaves + old.firsts[move], enters + new.firsts[move]
 
-    leap = _metres(_junctions(pc.struct_field(moves["before"], "here")), _junctions(moves["here"]))
-    linked = leap[move] <= 1000 * _MOVE_CLASSES_KM[-1]
-    a, b = leaves[linked], enters[linked]
-    straight = _metres(old.snapped[a], new.snapped[b])
-    ways, detours = np.full(len(move), np.inf), np.full(len(move), np.inf)
-    ways[linked] = _ways(corridor, old, a, new, b, straight + _MAX_DETOUR_M)
-    detours[linked] = ways[linked] - straight
-
-    costs = 0.5 * (new.offsets[enters] / _POSITION_NOISE_M) ** 2
-    costs += np.minimum(detours, _MAX_DETOUR_M) / _DETOUR_SCALE_M
+    leap = _metres(_places(pc.struct_field(moves["before"], "here")), _places(moves["here"]))
+    follows, ways = old.counts[move] > 0, np.full(len(move), np.inf)
+    ways[follows] = _ways(known_ways, old, leaves[follows], new, enters[follows])
+    surprise = np.where(np.isinf(ways), _BREAK_COST, np.abs(ways - leap[move]))
+    costs = _OFFSET_WEIGHT * new.offsets[enters] + np.where(follows, surprise, 0)
     # A tiny fixed surcharge per candidate decides between equally good sequences.
     costs = ((costs / _COST_UNIT).round() + new.lots[enters] % 1024) * _COST_UNIT
-    ways = pa.array(ways, mask=detours > _MAX_DETOUR_M)
     weighed = moves.select(["trip_id", "block", "sample_no"])
-    for name, values in {"costs": costs, "ways": ways}.items():
+    for name, values in {"costs": costs, "ways": pa.array(ways, mask=np.isinf(ways))}.items():
         weighed = weighed.append_column(name, pa.ListArray.from_arrays(bounds, values))
     return weighed
 
 
 def _ways(
-    corridor: pa.Table,
-    old: _Candidates,
-    a: np.ndarray,
-    new: _Candidates,
-    b: np.ndarray,
-    limits: np.ndarray,
-) -> np.ndarray:
-    """Road distances from the candidates ``a`` to ``b``; true at least up to ``limits``."""
-    sides = list(product((0, 1), repeat=2))
-    origins = np.concatenate([old.ends[leave][a] for leave, _ in sides])
-    targets = np.concatenate([new.ends[enter][b] for _, enter in sides])
-    ramps = [old.to_ends[leave, a] + new.to_ends[enter, b] for leave, enter in sides]
-    between = _junction_distances(corridor, origins, targets, np.tile(limits, len(sides)))
-    around = (between.reshape(len(sides), -1) + ramps).min(axis=0)
-    same_edge = (old.ends[0][a] == new.ends[0][b]) & (old.ends[1][a] == new.ends[1][b])
-    return np.where(same_edge, np.abs(old.to_ends[0, a] - new.to_ends[0, b]), around)
-
-
-def _junction_distances(
-    corridor: pa.Table, origins: np.ndarray, targets: np.ndarray, limits: np.ndarray
+    known: pa.Table, old: _Candidates, a: np.ndarray, new: _Candidates, b: np.ndarray
 ) -> np.ndarray:
-    """Search from each origin only, and only until its targets are found or out of reach."""
-    exits, (a, b) = defaultdict(list), (_junctions(corridor[end]) for end in "ab")
-    junctions, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
-    for one, other, length in zip(*numbers.reshape(2, -1).tolist(), _metres(a, b).tolist()):
-        exits[one].append((other, length))
-        exits[other].append((one, length))
-
-    distances = np.where(origins == targets, 0, np.inf)
-    if not len(junctions):
-        return distances
-    ends = np.searchsorted(junctions, [origins, targets]).clip(max=len(junctions) - 1)
-    asked = (junctions[ends] == [origins, targets]).all(axis=0)
-    pairs, which = np.unique(ends[0, asked] * len(junctions) + ends[1, asked], return_inverse=True)
-    reach, found, wanted = np.zeros(len(junctions)), np.full(len(pairs), np.inf), defaultdict(dict)
-    np.maximum.at(reach, ends[0, asked], limits[asked])
-    for place, pair in enumerate(pairs.tolist()):
-        wanted[pair // len(junctions)][pair % len(junctions)] = place
-    for origin, missing in wanted.items():
-        for junction, distance in nearest_first(exits, origin):
-            if junction in missing:
-                found[missing.pop(junction)] = distance
-            if not missing or distance > reach[origin]:
-                break
-    distances[asked] = found[which]
-    return distances
-
-
-def _junctions(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Road distances from the candidates ``a`` to ``b``; infinite where there is no way."""
+    pairs = pd.MultiIndex.from_arrays([_places(known[end]) for end in ("origin", "destination")])
+    costs, ways = np.append(known["cost"].to_numpy(), np.inf), np.inf
+    for leave, enter in product((0, 1), repeat=2):
+        asked = pd.MultiIndex.from_arrays([old.junctions[leave, a], new.junctions[enter, b]])
+        ramps = old.to_ends[leave, a] + new.to_ends[enter, b]
+        ways = np.minimum(ways, ramps + costs[pairs.get_indexer(asked)])
+    same_edge = (old.junctions[:, a] == new.junctions[:, b]).all(axis=0)
+    return np.where(same_edge, _metres(old.snapped[a], new.snapped[b]), ways)
+
+
+def _places(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lat, lon = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
     return lat + 1j * lon
 
 
 def _metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    north, east = metres_per_degree((a.real + b.real) / 2).T
-    return np.hypot((b - a).real * north, (b - a).imag * east)
+    """Great-circle distance."""
+    a, b = a * (np.pi / 180), b * (np.pi / 180)
+    narrowing = np.cos(a.real) * np.cos(b.real)
+    share = np.sin((b - a).real / 2) ** 2 + narrowing * np.sin((b - a).imag / 2) ** 2
+    return 2000 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(share.clip(0, 1)))

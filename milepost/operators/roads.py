@@ -28,23 +28,28 @@ def planned_roads(plans: DataFrame) -> DataFrame:
 def mapped_roads(road_map: DataFrame) -> DataFrame:
     """The distinct pieces of a road map, with ``edge_id``, ``street`` and ``posted_limit``.
 
-    An edge that lacks the place of a node takes it from the other edges of that node. Edges without
-    length, or with an end that no edge places, are left out. Of a piece that is drawn twice, the
-    smallest ``edge_id`` counts.
+    Edges that lack a coordinate are left out; :func:`repaired` may supply it. Of a piece that is
+    drawn twice, the smallest ``edge_id`` counts.
     """
+    described = F.struct("edge_id", "street", F.col("speed_limit").alias("posted_limit"))
+    ends = (point(f"{end}_lat", f"{end}_lon").alias(name) for end, name in _MAP_ENDS.items())
+    edges = _two_way(road_map.select(*ends, described.alias("edge")))
+    return edges.groupBy("a", "b").agg(F.min("edge").alias("edge")).select("a", "b", "edge.*")
+
+
+def repaired(road_map: DataFrame) -> DataFrame:
+    """The map, in which an edge that lacks the place of a node has it from that node's others."""
     ends = (
         F.struct(F.col(f"{e}_node").alias("node"), point(f"{e}_lat", f"{e}_lon").alias("place"))
         for e in _MAP_ENDS
     )
     placed = road_map.select(F.inline(F.array(*ends))).where(on_globe(F.col("place")))
-    nodes = placed.groupBy("node").agg(F.min("place"))
-
-    described = F.struct("edge_id", "street", F.col("speed_limit").alias("posted_limit"))
-    edges = road_map.select("from_node", "to_node", described.alias("edge"))
-    for end, name in _MAP_ENDS.items():
-        edges = join_skewed(edges, nodes.toDF(f"{end}_node", name), f"{end}_node")
-    pieces = _two_way(edges).groupBy("a", "b").agg(F.min("edge").alias("edge"))
-    return pieces.select("a", "b", "edge.*")
+    nodes, edges = placed.groupBy("node").agg(F.min("place")), road_map
+    for end in _MAP_ENDS:
+        filled = {f"{end}_{x}": F.coalesce(f"{end}_{x}", f"place.{x}") for x in ("lat", "lon")}
+        edges = join_skewed(edges, nodes.toDF(f"{end}_node", "place"), f"{end}_node", "left")
+        edges = edges.withColumns(filled).drop("place")
+    return edges
 
 
 def _two_way(pieces: DataFrame) -> DataFrame:
@@ -54,6 +59,5 @@ def _two_way(pieces: DataFrame) -> DataFrame:
     return (
         pieces.where(on_globe(a) & on_globe(b))
         .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-        .where(a != b)
         .withColumns({e: point(F.col(e)["lat"] / 1e6, F.col(e)["lon"] / 1e6) for e in "ab"})
     )

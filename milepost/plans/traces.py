@@ -75,7 +75,8 @@ def simplify_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_match_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample snapped to its most likely edge among the roads of the map and of all plans."""
-    return matching.match_traces(_samples(spark, data_dir), _roads(spark, data_dir))
+    known = _roads(spark, data_dir).select("a", "b", "edge_id")
+    return matching.match_traces(_samples(spark, data_dir), known)
 
 
 def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ from milepost.scale.joins import join_skewed
 from milepost.session import checkpoint
 
 MAX_TASK_LINKS = 500_000
+PAIRS_PER_TASK = 256
 
 # Tile sides as powers of two. In millionths of a degree the first is about 15 km, and nine of the
 # last hold every possible node.
 _TILE_BITS = range(17, 64, 2)
-_PAIRS_PER_TASK = 256
 
 _NODE = "struct<lat bigint, lon bigint>"
 _OUTCOME = f"origin {_NODE}, destination {_NODE}, cost double, outcome string"
@@ -39,7 +39,10 @@ _SETTLED, _TOO_NARROW, _TOO_CROWDED = "settled", "too narrow", "too crowded"
 
 
 def least_costs(
-    links: DataFrame, pairs: DataFrame, max_task_links: int = MAX_TASK_LINKS
+    links: DataFrame,
+    pairs: DataFrame,
+    max_task_links: int = MAX_TASK_LINKS,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """The least ``cost`` for each distinct ``origin`` and ``destination`` that has a path.
 
@@ -50,7 +53,8 @@ def least_costs(
     outcome = F.col("outcome")
     unsettled, searches = pairs.select("origin", "destination").distinct(), []
     for bits in _TILE_BITS:
-        searches.append(checkpoint(_search_by_tile(links, unsettled, bits, max_task_links)))
+        search = _search_by_tile(links, unsettled, bits, max_task_links, pairs_per_task)
+        searches.append(checkpoint(search))
         unsettled = searches[-1].where(outcome == _TOO_NARROW).select("origin", "destination")
         if unsettled.isEmpty():
             break
@@ -76,7 +80,9 @@ def nearest_first(exits: Mapping[Any, list[tuple[Any, float]]], origin: Any) ->
                     heapq.heappush(queue, (cost + step, neighbour))
 
 
-def _search_by_tile(links: DataFrame, pairs: DataFrame, bits: int, max_links: int) -> DataFrame:
+def _search_by_tile(
+    links: DataFrame, pairs: DataFrame, bits: int, max_links: int, pairs_per_task: int
+) -> DataFrame:
     def tile_of(node: str) -> Column:
         return point(*(F.shiftright(f"{node}.{axis}", bits) for axis in ("lat", "lon")))
 
@@ -89,7 +95,7 @@ def _search_by_tile(links: DataFrame, pairs: DataFrame, bits: int, max_links: in
     # The origins of a busy tile are shared out among several tasks.
     tiles = checkpoint(
         pairs.groupBy("tile")
-        .agg(F.ceil(F.count("*") / _PAIRS_PER_TASK).alias("shares"))
+        .agg(F.ceil(F.count("*") / pairs_per_task).alias("shares"))
         .join(nearby.groupBy("tile").count(), "tile", "left")
         .select("tile", "shares", (or_zero("count") <= max_links).alias("fits"))
     )

@@ -150,7 +150,7 @@ def test_matching_does_not_hop_to_a_nearer_unconnected_street(spark):
     rows = match(spark, streets, positions)
     assert [row.sample_no for row in rows] == list(range(1_200))
     assert [row.sample_no for row in rows if not row.matched] == [700]
-    assert {row.matched_lat for row in rows if row.matched} == {0}
+    assert {row.road_lat for row in rows if row.matched} == {0}
     assert sum(row.road_m or 0 for row in rows) == pytest.approx(5 * 1_199, abs=1)
 
 
@@ -161,7 +161,7 @@ def test_matches_depend_on_neither_numbering_nor_blocks(spark):
     whole = match(spark, streets, positions)
     cut_up = match(spark, streets, positions, number=lambda n: n**3, samples_per_block=3)
     assert [row[2:] for row in cut_up] == [row[2:] for row in whole]
-    assert len({row.matched_lat for row in whole}) == 1
+    assert len({row.road_lat for row in whole}) == 1
 
 
 def test_sparse_fixes_are_linked_by_a_road_that_passes_far_from_both(spark):
@@ -170,6 +170,21 @@ def test_sparse_fixes_are_linked_by_a_road_that_passes_far_from_both(spark):
     assert rows[1].road_m == pytest.approx(480 + 2 * math.hypot(200, 250), abs=1)
 
 
+def test_fixes_stay_on_their_connected_road_across_any_gap(spark):
+    highway = street(*((0, east) for east in range(0, 63_001, 1_000)))
+    stops = (100, 2_200, 22_200, 62_200)
+    lanes = [street((6, east - 80), (6, east + 80)) for east in stops[1:]]
+    rows = match(spark, [highway, *lanes], [(5, east) for east in stops])
+    assert {row.road_lat for row in rows} == {0}
+    assert [row.road_m for row in rows[1:]] == pytest.approx([2_100, 20_000, 40_000], abs=1)
+
+
+def test_a_long_way_round_is_preferred_to_a_break(spark):
+    hairpin = street((0, 0), (0, 3_000), (120, 3_000), (120, 0))
+    rows = match(spark, [hairpin, street((150, 0), (150, 200))], [(0, 100), (149, 100)])
+    assert (rows[1].road_m, rows[1].offset_m) == pytest.approx((5_920, 29), abs=1)
+
+
 def test_matching_follows_a_detour_over_the_roads_of_another_plan(spark):
     rng = random.Random(2)
     own = street((0, 0), (0, 200), (0, 600), (0, 800))
@@ -181,7 +196,7 @@ def test_matching_follows_a_detour_over_the_roads_of_another_plan(spark):
         for n in range(20)
     ]
     rows = match(spark, [own, bypass], [(rng.gauss(y, 4), rng.gauss(x, 4)) for y, x in truth])
-    snapped = [(row.matched_lat / METRE, row.matched_lon / METRE) for row in rows]
+    snapped = [(row.road_lat / METRE, row.road_lon / METRE) for row in rows]
     assert max(map(math.dist, snapped, truth)) < 20
     assert all(row.road_m is not None for row in rows[1:])
 
@@ -194,7 +209,9 @@ def test_a_map_is_repaired_from_its_own_nodes(spark):
         map_edge(5, (3, 0, 200), (3, 0, 200), street="no length"),
         map_edge(6, (3, 0, 200), (4,), street="ends nowhere"),
     ]
-    pieces = roads.mapped_roads(frame(spark, "road_edges", road_map))
+    edges = frame(spark, "road_edges", road_map)
+    assert values(roads.mapped_roads(edges), "edge_id") == [3, 5]
+    pieces = roads.mapped_roads(roads.repaired(edges)).where("a != b")
     shown = values(pieces, "edge_id", "street", "posted_limit", "a.lon", "b.lon")
     assert shown == [(3, "Quay", 30, 0, 0.000899), (4, None, None, 0.000899, 0.001799)]
 
