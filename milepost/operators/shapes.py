@@ -5,7 +5,6 @@ Spark cuts the traces into bounded pieces, and numpy does the plane geometry wit
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,6 @@ from milepost.session import scratch_table
 
 _SAMPLES_PER_BLOCK = 256
 _EDGES_PER_BOX = 16
-# On a spiral the rule sheds a few samples per level. Pieces that are still too long after this many
-# levels are halved instead, which keeps the tolerance at the price of one more sample per piece.
-_MAX_UNEVEN_LEVELS = 40
 
 
 def simplify(
@@ -34,7 +30,8 @@ def simplify(
     """Keep only the samples needed to stay within ``tolerance_m`` of each trace.
 
     This is the Douglas-Peucker rule. For an overlong trip its first levels are aggregations, until
-    every piece fits into a task. So the pieces end at samples that the rule keeps anyway.
+    every piece fits into a task. So the pieces end at samples that the rule keeps anyway. Each
+    level is one pass over the overlong pieces, and a spiral takes about two for each of its turns.
     """
     fixes = samples.where(HAS_POSITION).select("trip_id", "sample_no", "lat", "lon").distinct()
     trips = fixes.groupBy("trip_id").agg(
@@ -44,12 +41,12 @@ def simplify(
     )
     pending, fits = join_skewed(fixes, trips, "trip_id"), F.col("size") <= max(samples_per_piece, 2)
     pieces = []
-    for level in count():
+    while True:
         pending = scratch_table(pending)
         pieces.append(pending.where(fits))
         if pending.where(~fits).isEmpty():
             break
-        pending = _split_pieces(pending.where(~fits), tolerance_m, level >= _MAX_UNEVEN_LEVELS)
+        pending = _split_pieces(pending.where(~fits), tolerance_m)
 
     def thin(traces: list[Group]) -> pd.DataFrame:
         kept = []
@@ -118,13 +115,12 @@ def project(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarra
     return np.linalg.norm(towards - fraction[..., None] * along, axis=-1), fraction
 
 
-def _split_pieces(samples: DataFrame, tolerance_m: float, in_halves: bool) -> DataFrame:
+def _split_pieces(samples: DataFrame, tolerance_m: float) -> DataFrame:
     """Reduce each piece to its ends if they suffice, else cut it at the sample farthest off."""
     key, number, fix = ["trip_id", "piece"], F.col("sample_no"), F.struct("sample_no", "lat", "lon")
     ends = samples.groupBy(*key).agg(F.min(fix).alias("a"), F.max(fix).alias("b"))
     offset, _ = offset_from_piece(fix, F.col("a"), F.col("b"), F.col("first_lat"))
-    farthest = F.min_by(number, F.struct(-offset, number))
-    cut = F.percentile_approx(number, 0.5) if in_halves else farthest
+    cut = F.min_by(number, F.struct(-offset, number))
     verdicts = join_skewed(samples, ends, key).groupBy(*key).agg(
         F.when(F.max(offset) > tolerance_m, cut).alias("cut"), F.max(number).alias("last")
     )
