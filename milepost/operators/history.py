@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.sources.clustered import ClusteredTable
 from milepost.sources.tables import Table
 
 
@@ -43,12 +44,26 @@ def stored_history(
     """:func:`history` of a stored table, opening only the days and the bucket concerned."""
     first = in_utc(start).date() if start else date.min
     last = (in_utc(end) - datetime.resolution).date() if end else date.max
-    rows = table.read([day for day in table.days() if first <= day <= last])
+    rows = table.read([day for day in table.days_written() if first <= day <= last])
     if dev_id is not None and table.layout.buckets:
         rows = rows.where(F.col("bucket") == table.layout.bucket_of(F.lit(dev_id)))
     return history(rows, start, end, dev_id, tag, route_hash)
 
 
+def clustered_history(
+    table: ClusteredTable,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    dev_id: str | None = None,
+    tag: str | None = None,
+    route_hash: str | None = None,
+) -> DataFrame:
+    """:func:`history` of a clustered table, opening only the files that can hold a match."""
+    values = {"dev_id": dev_id, "tag": tag, "route_hash": route_hash}
+    times = start and in_utc(start), end and in_utc(end) - datetime.resolution
+    return table.read(ts=times, **{column: (value, value) for column, value in values.items()})
+
+
 def busiest(rows: DataFrame, column: str) -> str | None:
     """The value with the most rows; of several, the smallest."""
     top = rows.groupBy(column).count().orderBy(F.desc("count"), column).first()

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import utc_day
 from milepost.functions.nulls import or_zero
-from milepost.jobs import storage
+from milepost.jobs import locating, storage
 from milepost.operators import ingest
 from milepost.operators.history import busiest, history, stored_history
 from milepost.session import workspace
 from milepost.sources import layouts
+from milepost.sources.clustered import ClusteredTable
 from milepost.sources.inputs import load, load_for_parsing
-from milepost.sources.tables import Layout, Table
+from milepost.sources.layouts import Layout
+from milepost.sources.tables import Table
 
 RETENTION_AS_OF = datetime(2025, 3, 10, 12, tzinfo=UTC)
+SEARCHED_COLUMNS = ("route_hash", "tag", "ts")
 
 
 def write_timeseries_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +103,18 @@ def serve_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = (f"payload.{name}" for name in ("count", "delta_sum", "max_speed"))
     summaries = answers("summaries", "dev_id", "ts", "route_hash", "tag", *metrics)
     return raw.unionByName(summaries, allowMissingColumns=True)
+
+
+def cluster_summaries(spark: SparkSession, data_dir: str, files: int = 256) -> DataFrame:
+    """Each summary and its file, once the table is clustered for reads by route, tag and time."""
+    table = ClusteredTable(spark, workspace(spark, "clustered"))
+    table.rewrite(load(spark, data_dir, "summaries"), SEARCHED_COLUMNS, files)
+    shown = ("dev_id", "ts", "route_hash", "tag", "payload.count", "payload.delta_sum", "file_no")
+    return table.read().select(*shown)
+
+
+def locate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each summary with its place and its first speeding report, joined without a shuffle."""
+    tables = workspace(spark, "raw"), workspace(spark, "summaries")
+    locating.store_for_locating(load(spark, data_dir, "telemetry"), *tables)
+    return locating.locate_summaries(spark, *tables)
