@@ -1,11 +1,12 @@
 """Window summaries: what each vehicle did in each ten seconds."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +41,13 @@ _MIDDLE_BY_KIND = {
 # The sensors that are averaged, with the cargo that they belong to, and those that raise a flag.
 _MEANS = {"temperature": FOOD, "humidity": FOOD, "pressure": FOOD, "vibration": VALUABLE}
 _FLAGS = ("alarm", "collision")
+# The columns of a partial window, and how each follows from those of its parts.
+_MERGES = {
+    "first": F.min,
+    "last": F.max,
+    **dict.fromkeys(("count", "delta_sum", *_MEANS), F.sum),
+    **dict.fromkeys(("is_pirate", FOOD, VALUABLE, *_FLAGS), F.bool_or),
+}
 
 WindowFunction = Callable[[tuple, pd.DataFrame], Mapping[str, Any] | None]
 
@@ -64,7 +72,7 @@ def summarize_windows(
     report was speeding. Sensor means divide by all reports, so a missing reading counts as 0.
     ``extra`` names further aggregates.
 
-    This is a single aggregation with map-side combining, on a batch or on a stream.
+    This is a single aggregation with map-side combining.
     """
     return finish_windows(partial_windows(reports, time, order, seconds, **extra), *extra)
 
@@ -73,38 +81,51 @@ def partial_windows(
     reports: DataFrame, time: str, order: Sequence[str], seconds: int, **extra: Column
 ) -> DataFrame:
     """Windows by ``dev_id`` and end ``ts``, in a form to which further reports can be added."""
-    place = F.struct(*order).alias("place")
-    opening = F.struct(place, "tag", "device_name", "speed_limit", "route_start", "route_end")
-    closing = F.struct(place, "status", "speed_stats", "consumption_stats")
-
-    def has_sensors_of(kind: str) -> Column:
-        return F.bool_or((F.col("device_type") == kind) & F.col("sensors").isNotNull())
-
-    windows = reports.groupBy("dev_id", F.window(time, f"{seconds} seconds")).agg(
-        F.min(opening).alias("first"),
-        F.max(closing).alias("last"),
-        F.count("*").alias("count"),
-        F.sum("delta_distance").alias("delta_sum"),
-        F.bool_or(is_speeding()).alias("is_pirate"),
-        *(has_sensors_of(kind).alias(kind) for kind in (FOOD, VALUABLE)),
-        *(F.sum(sensor(name)).alias(name) for name in _MEANS),
-        *(F.bool_or(sensor(name)).alias(name) for name in _FLAGS),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    return windows.withColumn("ts", F.col("window.end")).drop("window")
+    singles = _single_windows(time, order, seconds)
+    totals = (merge(singles[name]).alias(name) for name, merge in _MERGES.items())
+    windows = reports.where(F.col(time).isNotNull()).groupBy("dev_id", singles["ts"].alias("ts"))
+    return windows.agg(*totals, *(aggregate.alias(name) for name, aggregate in extra.items()))
 
 
 def merge_partials(parts: DataFrame, **extra: Column) -> DataFrame:
     """Join several results of :func:`partial_windows` into one row per window."""
     return parts.groupBy("dev_id", "ts").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        *(F.sum(name).alias(name) for name in ("count", "delta_sum", *_MEANS)),
-        *(F.bool_or(name).alias(name) for name in ("is_pirate", FOOD, VALUABLE, *_FLAGS)),
+        *(merge(name).alias(name) for name, merge in _MERGES.items()),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 
+def combine_in_tasks(reports: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Like :func:`partial_windows` in order of ``time`` and ``seq``, but of each task's own rows.
+
+    A stream cannot aggregate without keeping state, so this is done on Arrow batches. ``clock`` is
+    the latest :func:`trusted_clock` of a window's rows.
+    """
+    columns = _single_windows(time, (time, "seq"), seconds)
+    columns["clock"] = trusted_clock(reports, time)
+    singles = reports.select("dev_id", *(value.alias(name) for name, value in columns.items()))
+    key, ends = ["dev_id", "ts"], {"first": "min", "last": "max"}
+    totals = {name: "sum" if merge is F.sum else "any" for name, merge in _MERGES.items()}
+    totals |= ends | {"clock": "max"}
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.take(np.lexsort(batch["first"].field("place").flatten()[::-1]))
+            numbered = dict(zip(rows.column_names, rows.columns))
+            numbered |= dict.fromkeys(ends, np.arange(len(rows)))
+            windows = pa.table(numbered).group_by(key, False).aggregate(list(totals.items()))
+            found = {name: windows[f"{name}_{total}"] for name, total in totals.items()}
+            found |= {name: rows[name].take(found[name]) for name in ends}
+            yield from pa.table({name: windows[name] for name in key} | found).to_batches()
+
+    return singles.dropna(subset="ts").mapInArrow(combine, singles.schema.toNullable())
+
+
+def trusted_clock(reports: DataFrame, time: str) -> Column:
+    """The column ``time``, but never later than a report's arrival, if that is known."""
+    return F.least(time, "ingest_ts") if "ingest_ts" in reports.columns else F.col(time)
+
+
 def finish_windows(windows: DataFrame, *extra: str) -> DataFrame:
     """Partial windows as the summaries that :func:`summarize_windows` describes."""
     cargo = F.when(F.col(FOOD), FOOD).when(F.col(VALUABLE), VALUABLE).otherwise(GENERIC)
@@ -198,6 +219,9 @@ def apply_per_window(
     a whole window at once, which for an id shared by many units can be a great many rows. Pass
     ``condense`` to keep those windows distributed: it shrinks any ordered stretch of a window to
     the few rows that ``function`` needs from it, and is run on slices of oversized windows first.
+
+    Where the order does not matter, :mod:`milepost.operators.window_aggregates` never gathers a
+    window, and runs on streams too.
     """
     key, order = ["dev_id", "ts_unix"], ["ts", "seq"]
     rows = reports.withColumn("ts_unix", window_end("ts", seconds))
@@ -253,6 +277,22 @@ def steepest_falls(telemetry: DataFrame, seconds: int = WINDOW_SECONDS) -> DataF
     return apply_per_window(reports, steepest, schema, seconds, condense=landmarks)
 
 
+def _single_windows(time: str, order: Sequence[str], seconds: int) -> dict[str, Column]:
+    """A report as a partial window of its own."""
+    place, has_sensors = F.struct(*order).alias("place"), F.col("sensors").isNotNull()
+    return {
+        "ts": F.timestamp_seconds(window_end(time, seconds)),
+        "first": F.struct(place, "tag", "device_name", "speed_limit", "route_start", "route_end"),
+        "last": F.struct(place, "status", "speed_stats", "consumption_stats"),
+        "count": F.lit(1).cast("bigint"),
+        "delta_sum": F.col("delta_distance"),
+        **{name: sensor(name) for name in _MEANS},
+        "is_pirate": is_speeding(),
+        **{kind: (F.col("device_type") == kind) & has_sensors for kind in (FOOD, VALUABLE)},
+        **{name: sensor(name) for name in _FLAGS},
+    }
+
+
 def _stored_kind() -> Column:
     return (
         F.when(F.col("payload.avg_temperature").isNotNull(), FOOD)

@@ -1,10 +1,14 @@
 """What the live jobs produce when the report archive is streamed through them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.summaries import from_stored
-from milepost.streaming import alerts, status, thinning, windows
+from milepost.operators.window_aggregates import PrevailingStatus
+from milepost.session import workspace
+from milepost.streaming import alerts, status, thinning, watermarks, windows
 from milepost.streaming.replay import Feed, rebuild
 
 _ARRIVAL = ("seq", "dev_id", "ingest_ts")
@@ -17,7 +21,7 @@ def stream_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("tag", "device_name", "device_type", "status", "delta_distance", "sensors")
     statistics = ("speed_stats", "consumption_stats")
     reports = _by_arrival_time(spark, data_dir, *needed, *statistics, *_SPEEDS, *_ROUTE)
-    return from_stored(rebuild(windows.start_summaries, reports, close=True))
+    return from_stored(rebuild(windows.start_summaries, reports))
 
 
 def stream_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +36,26 @@ def stream_revised_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_windows_with_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-time windows that were emitted once, five seconds after their end."""
     reports = _by_arrival_time(spark, data_dir, "ts", "delta_distance", *_SPEEDS)
-    table = rebuild(windows.start_deadline_windows, reports, close=True)
+    table = rebuild(windows.start_deadline_windows, reports)
     return table.select("dev_id", "ts_unix", "count", "delta_sum", "is_pirate")
 
 
+def stream_low_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick of arrival time, the slowest active device and the windows that it let close."""
+    target = workspace(spark, "windows")
+    log = rebuild(
+        lambda reports, path, run: watermarks.start_low_watermark(reports, target, run, path),
+        _by_arrival_time(spark, data_dir, "ts", "delta_distance", *_SPEEDS),
+    )
+    return log.drop("tick")
+
+
+def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's prevailing status and second-highest speed, by a mergeable Python aggregate."""
+    job = partial(windows.start_window_aggregate, aggregate=PrevailingStatus())
+    return rebuild(job, _by_arrival_time(spark, data_dir, "status", "speed")).drop("window_end")
+
+
 def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Congestion per route: speed against the limit over five minutes, for every minute."""
     table = rebuild(windows.start_route_speeds, _by_seq(spark, data_dir, *_SPEEDS, *_ROUTE))

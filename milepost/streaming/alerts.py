@@ -4,23 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.clock import (
-    DAY,
-    MICROS,
-    floor_epoch,
-    period_start,
-    plus_seconds,
-    seconds_between,
-)
+from milepost.functions.clock import DAY, MICROS, floor_epoch, plus_seconds, seconds_between
 from milepost.functions.vehicle import ARRIVED, is_speeding, sensor
 from milepost.operators.connectivity import CLOSED
 from milepost.scale.throttle import throttle
 from milepost.scale.timeline import Timeline
 from milepost.session import settings
-from milepost.sources.tables import Layout, Table
+from milepost.sources.footprint import SLOT_SECONDS
+from milepost.sources.layouts import Layout
+from milepost.sources.tables import Table
 from milepost.streaming.carryover import latest_per, start_with_carryover
-from milepost.streaming.closing import Closing, start_closing
-from milepost.streaming.runtime import Run, append_to, start
+from milepost.streaming.closing import Clock, Closing, start_closing
+from milepost.streaming.runtime import Holding, Run, append_to, start
 
 
 def start_alerts(
@@ -62,7 +57,7 @@ def start_silence_alerts(
     silence_seconds: int = 120,
     lateness_seconds: int = 0,
     late_path: str | None = None,
-) -> StreamingQuery:
+) -> Holding:
     """Alert when a vehicle that has not arrived is not heard for over ``silence_seconds``.
 
     The clock is the arrival time of the whole fleet's reports, so an alert does not wait for the
@@ -94,7 +89,7 @@ def start_silence_alerts(
     # Merging sessions before the shuffle keeps a busy device from flooding one task.
     premerge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with settings(reports.sparkSession, premerge):
-        return start_closing(reports, table, late_path, run, rule, "ingest_ts", lateness_seconds)
+        return start_closing(reports, table, late_path, run, rule, Clock(lateness_seconds))
 
 
 def start_tamper_watch(
@@ -108,12 +103,12 @@ def start_tamper_watch(
     """Match each cargo alarm with the disconnects of its device in the next ``within_seconds``.
 
     Alarms whose clock is off by more than ``max_skew_seconds`` are ignored. Either side may arrive
-    first, and by any margin: both are kept in a table by day, ``<checkpoint>/seen``, of which each
-    batch reads only the times around its own rows.
+    first, and by any margin: both are kept in an hourly table, ``<checkpoint>/seen``, of which
+    each batch reads only the times around its own rows.
     """
     spark = reports.sparkSession
     target = Table(spark, path, Layout(time="alarm_at"))
-    seen = Table(spark, f"{run.checkpoint}/seen", Layout(time="ts"))
+    seen = Table(spark, f"{run.checkpoint}/seen", Layout(time="ts", hourly=True))
     trusted = F.abs(seconds_between("ingest_ts", "ts")) <= max_skew_seconds
     alarms = reports.where(sensor("alarm") & trusted).select("seq", "dev_id", "ts", F.lit(True))
     disconnects = events.where(F.col("routing_key") == CLOSED)
@@ -122,12 +117,10 @@ def start_tamper_watch(
     def new_matches(batch: DataFrame) -> DataFrame:
         known = batch.withColumn("is_new", F.lit(True))
         if seen.exists():
-            shifts = (plus_seconds("ts", step * within_seconds) for step in (-1, 1))
-            # A span that crosses midnight is named on both of its days.
-            midnight = period_start(plus_seconds("ts", within_seconds), DAY)
-            crossed = F.when(midnight > plus_seconds("ts", -within_seconds), midnight)
-            reach = F.array_compact(F.array(*shifts, crossed, plus_seconds(crossed, -1 / MICROS)))
-            earlier = seen.near(batch.select(F.explode(reach).alias("ts")))
+            slots = -(-within_seconds // SLOT_SECONDS)
+            shift = F.explode(F.sequence(F.lit(-slots), F.lit(slots))).alias("shift")
+            shifted = F.timestamp_seconds(F.unix_seconds("ts") + F.col("shift") * SLOT_SECONDS)
+            earlier = seen.near(batch.select("ts", shift).select(shifted.alias("ts")))
             known = known.union(earlier.select(*batch.columns, F.lit(False)))
         return _tamper_matches(known, within_seconds)
 

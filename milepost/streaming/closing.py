@@ -1,7 +1,7 @@
-"""Streams that emit each result once, when the clock has passed it, and yet lose no row.
+"""Streams that emit each result once, when the slowest source has passed it, and yet lose no row.
 
-Spark silently drops rows that are behind its watermark. These jobs keep the watermark and what is
-still open as ordinary rows instead, so that a row which comes too late can be set aside.
+Spark's watermark follows the fastest source. These jobs keep each source's progress and what is
+still open as ordinary rows instead, and set aside a row that comes too late all the same.
 """
 
 from collections.abc import Callable
@@ -9,14 +9,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import MICROS
 from milepost.functions.nulls import is_true
 from milepost.session import checkpoint
-from milepost.sources import layouts
 from milepost.sources.tables import Step, Table
-from milepost.streaming.runtime import Output, Run, Transform, start
+from milepost.streaming.runtime import Holding, Output, Run, Transform, late_table, start
+
+# Later than any time that a report can carry, in microseconds.
+_END_OF_TIME = 10**18
 
 
 class Closing(NamedTuple):
@@ -30,44 +31,66 @@ class Closing(NamedTuple):
     """Divides all that is held into finished results and what is held further."""
 
 
-def start_closing(
-    rows: DataFrame,
-    target: Table,
-    late_path: str | None,
-    run: Run,
-    rule: Closing,
-    clock: str,
-    lateness_seconds: int,
-) -> StreamingQuery:
-    """Append finished results to ``target``, and late rows to ``late_path`` or ``<target>-late``.
-
-    The watermark is the greatest ``clock`` so far, less ``lateness_seconds``. A row without
-    ``dev_id`` is a heartbeat that only tells the time.
+class Clock(NamedTuple):
+    """The watermark: the least progress of any active source, less ``disorder_seconds``.
+
+    A source's progress is the latest ``ingest_ts`` that it has delivered. It is idle once the
+    fastest source has moved on by ``idle_seconds`` since its last delivery. So a source that keeps
+    delivering stays active however far behind it is.
     """
-    spark = rows.sparkSession
-    late = Table(spark, late_path or f"{target.path}-late", layouts.BY_ARRIVAL)
+
+    disorder_seconds: int
+    source: str | None = None
+    """The column that names a row's source. Without it, the whole stream is one source."""
+    idle_seconds: int = 1
+
+
+def start_closing(
+    rows: DataFrame, target: Table, late_path: str | None, run: Run, rule: Closing, clock: Clock
+) -> Holding:
+    """Append finished results to ``target``, and late rows to a side table."""
+    spark, late = rows.sparkSession, late_table(target, late_path)
     state = Table(spark, f"{run.checkpoint}/open")
 
     def advance(batch: DataFrame, step: Step) -> None:
-        batch = checkpoint(batch)
-        marks = batch.select((F.unix_micros(clock) - lateness_seconds * MICROS).alias("now"))
-        marks = marks.withColumn("before", F.lit(None).cast("bigint"))
-        if state.exists():
-            marks = marks.union(state.read().select("watermark", "watermark"))
-        now, before = (
+        batch, stored = checkpoint(batch), state.read() if state.exists() else None
+        sources, *marks = _progress(batch, stored, clock)
+        before, now = (
             F.timestamp_micros(F.lit(micros).cast("bigint"))
-            for micros in marks.agg(F.max("now"), F.max("before")).first()
+            for micros in (marks[0], _END_OF_TIME if step == run.end else marks[1])
         )
-
-        reports, is_late = batch.where("dev_id is not null"), is_true(rule.is_late(before))
-        held = rule.condense(reports.where(~is_late))
-        if state.exists():
-            held = held.unionByName(state.read().where("watermark is null").drop("watermark"))
+        is_late = is_true(rule.is_late(before))
+        held = rule.condense(batch.where(~is_late))
+        if stored:
+            held = held.unionByName(stored.where("source is null").drop("source"))
         finished, held = rule.split(held, now)
-        late.append(reports.where(is_late), step)
+        late.append(batch.where(is_late), step)
         target.append(finished, step)
         # The state is saved last, so that a repeated batch starts from the same state.
-        mark = batch.sparkSession.range(1, numPartitions=1).select(F.unix_micros(now))
-        state.replace(held.unionByName(mark.toDF("watermark"), allowMissingColumns=True), step)
+        source = F.struct("*", F.unix_micros(now).alias("watermark")).alias("source")
+        state.replace(held.unionByName(sources.select(source), allowMissingColumns=True), step)
+
+    run.require_open(target)
+    query = start(rows, run, Output(state.has, advance))
+    return Holding(query, lambda: advance(spark.createDataFrame([], rows.schema).limit(0), run.end))
+
+
+def _progress(
+    batch: DataFrame, stored: DataFrame | None, clock: Clock
+) -> tuple[DataFrame, int | None, int | None]:
+    """The active sources, and the watermark before and after a batch."""
+    name = (F.col(clock.source) if clock.source else F.lit("")).alias("name")
+    sources = batch.select(name, F.unix_micros("ingest_ts").alias("progress")).selectExpr(
+        "*", f"{_END_OF_TIME} as heard", "bigint(null) as watermark"
+    )
+    if stored:
+        sources = sources.union(stored.where("source is not null").select("source.*"))
+    latest = (F.max(column).alias(column) for column in sources.columns[1:])
+    sources = checkpoint(sources.groupBy("name").agg(*latest))
+    fastest, before = sources.agg(F.max("progress"), F.max("watermark")).first()
 
-    return start(rows, run, Output(state.has, advance))
+    heard = F.least("heard", F.lit(fastest or 0))
+    active = sources.select("name", "progress", heard.alias("heard"))
+    active = active.where(F.col("heard") > (fastest or 0) - clock.idle_seconds * MICROS)
+    slowest = F.min("progress") - clock.disorder_seconds * MICROS
+    return active, before, active.agg(F.greatest(slowest, F.lit(before))).first()[0]

@@ -13,16 +13,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from milepost.session import settings, shared_folder, shuffle_partitions, workspace
 from milepost.sources import inputs
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
-from milepost.streaming.runtime import Run, finish
+from milepost.streaming.runtime import Run, Started, finish
 
-Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+Job = Callable[..., Started]
 
 _BATCH_ROWS_PER_CORE = 2_000_000
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -36,9 +34,6 @@ _MOUNTED_DISK_SETTINGS = {
     )
 }
 
-# Later than any time that a report can carry.
-_END_OF_TIME = 10**12
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -58,41 +53,37 @@ class Feed:
         return inputs.load(self.spark, self.data_dir, self.name).select(*self.columns)
 
 
-def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) -> None:
+def replay(job: Job, *feeds: Feed, min_batches: int = 2) -> None:
     """Call ``job`` with one stream per feed until all rows have been through it.
 
     The job must stop when it runs out of input. Either all feeds have an order or none has. Ordered
-    feeds come in at least ``min_batches`` deliveries. With ``close``, the last ends in a heartbeat:
-    a row that holds nothing but a late time, and so closes every open window.
+    feeds come in at least ``min_batches`` deliveries. After the last, the job is drained.
     """
     spark = feeds[0].spark
     cores = spark.sparkContext.defaultParallelism
     total = sum(feed.rows.count() for feed in feeds)
 
-    def run(streams: list[DataFrame], flush: bool) -> None:
+    def run(streams: list[DataFrame], is_last: bool) -> None:
         # Stateful streams cannot adapt their partitions, so a small history gets few of them.
         useful = max(cores, total // _BATCH_ROWS_PER_CORE)
         partitions = min(shuffle_partitions(spark), useful, 2 + total // _MIN_ROWS_PER_TASK)
-        conf = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
-        }
+        conf = {"spark.sql.shuffle.partitions": str(partitions)}
         if urlparse(shared_folder(spark)).scheme in ("", "file"):
             conf |= _MOUNTED_DISK_SETTINGS
         with settings(spark, conf):
             started = job(*streams)
-        finish(started)
+        finish(started, is_last)
 
     if all(feed.order is None for feed in feeds):
         size = _BATCH_BYTES_PER_CORE * cores
-        run([inputs.stream(spark, feed.data_dir, feed.name, size) for feed in feeds], flush=False)
+        run([inputs.stream(spark, feed.data_dir, feed.name, size) for feed in feeds], is_last=True)
         return
 
     batches = max(min_batches, math.ceil(total / cores / _BATCH_ROWS_PER_CORE))
     rows_per_file = max(_MIN_ROWS_PER_TASK, math.ceil(total / batches / cores))
     landings = [Landing(spark, workspace(spark, "replay"), feed.name) for feed in feeds]
     drafts = [
-        landing.stage(_with_delivery(feed, batches, close), "delivery", rows_per_file)
+        landing.stage(_with_delivery(feed, batches), "delivery", rows_per_file)
         for landing, feed in zip(landings, feeds)
     ]
     for number in range(batches):
@@ -103,32 +94,24 @@ def replay(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) ->
             elif is_last:
                 # Even an empty history makes one batch, so that the job creates its tables.
                 landing.append(feed.rows.limit(0))
-        run([landing.follow() for landing in landings], flush=close and is_last)
+        run([landing.follow() for landing in landings], is_last)
 
 
-def rebuild(job: Job, *feeds: Feed, min_batches: int = 2, close: bool = False) -> DataFrame:
+def rebuild(job: Job, *feeds: Feed, min_batches: int = 2) -> DataFrame:
     """Replay feeds through ``job(*streams, path, run)`` and return the new table that it wrote."""
     spark = feeds[0].spark
     work = workspace(spark, "rebuild")
     path, run = f"{work}/table", Run(f"{work}/checkpoint")
-    replay(lambda *streams: job(*streams, path, run), *feeds, min_batches=min_batches, close=close)
+    replay(lambda *streams: job(*streams, path, run), *feeds, min_batches=min_batches)
     table = Table(spark, path)
-    return table.read().drop(*table.layout.divisions())
+    return table.read().drop(*table.layout.levels())
 
 
-def _with_delivery(feed: Feed, batches: int, close: bool) -> DataFrame:
+def _with_delivery(feed: Feed, batches: int) -> DataFrame:
     """Number the rows by delivery. Rows that tie in the order stay together."""
     rows, position = feed.rows, feed.order.cast("double")
     shares = [number / batches for number in range(1, batches)]
     positions = rows.select(position.alias("position"))
     cuts = positions.approxQuantile("position", shares, 0.02 / batches) if shares else []
     passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: position > cut)
-    rows = rows.withColumn("delivery", F.size(passed))
-    if not close:
-        return rows
-    clocks = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
-    heartbeat = feed.spark.range(1, numPartitions=1).select(
-        F.lit(batches - 1).alias("delivery"),
-        *(F.timestamp_seconds(F.lit(_END_OF_TIME)).alias(name) for name in clocks),
-    )
-    return rows.unionByName(heartbeat, allowMissingColumns=True)
+    return rows.withColumn("delivery", F.size(passed))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.session import settings, side_by_side
+from milepost.sources import layouts
 from milepost.sources.tables import WRITE_SETTINGS, Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -33,6 +34,27 @@ class Run:
         """The same schedule with a checkpoint of its own, for one query of several."""
         return Run(f"{self.checkpoint}/{name}", self.every)
 
+    @property
+    def end(self) -> Step:
+        """The step with which a job delivers what it still holds when its input has ended."""
+        return Step(f"end of {self.checkpoint}", 0)
+
+    def require_open(self, target: Table) -> None:
+        """Refuse to resume a job that has delivered its open results, as it would repeat them."""
+        if target.has(self.end):
+            raise ValueError(f"the job at {self.checkpoint} has ended; use a new checkpoint")
+
+
+class Holding(NamedTuple):
+    """A running job that holds results back until they are complete."""
+
+    query: StreamingQuery
+    drain: Callable[[], None]
+    """Once the query has stopped, delivers all that is held and ends the job for good."""
+
+
+Started = StreamingQuery | Holding | Sequence[StreamingQuery]
+
 
 class Appendable(Protocol):
     """A target that takes new rows."""
@@ -69,6 +91,11 @@ def upsert_into(target: Table, select: Transform = _unchanged) -> Output:
     return Output(target.has, target.upsert, select)
 
 
+def late_table(target: Table, path: str | None) -> Table:
+    """The side table for rows that miss their result: at ``path``, or else ``<target>-late``."""
+    return Table(target.spark, path or f"{target.path}-late", layouts.BY_ARRIVAL)
+
+
 def start(
     stream: DataFrame,
     run: Run,
@@ -104,8 +131,14 @@ def start(
     return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
-def finish(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+def finish(started: Started, input_ended: bool = False) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error.
+
+    With ``input_ended``, a job that holds results back then delivers them.
+    """
+    if isinstance(started, Holding):
+        finish(started.query)
+        return started.drain() if input_ended else None
     running = [started] if isinstance(started, StreamingQuery) else started
     try:
         while running:

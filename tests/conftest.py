@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from milepost.scale.timeline import MIN_SLICE_ROWS_SETTING
 from milepost.session import build_session, settings
 from tests.odd_fleet import write_odd_fleet
+from tests.sites import Site
 
 hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 hypothesis.settings.load_profile("repeatable")
@@ -67,3 +68,9 @@ def split_keys(spark) -> Iterator[None]:
     """Treat even tiny keys as hot, so that the code for split keys runs."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
+
+
+@pytest.fixture
+def site(spark, tmp_path, monkeypatch):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Site(spark, tmp_path, monkeypatch)

@@ -4,24 +4,22 @@ The messages, broken ones included, are made up for the tests.
 """
 
 import json
-from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import DAY
 from milepost.operators.ingest import message_outcomes
 from milepost.plans.catalog import sql_statement
-from milepost.session import settings
 from milepost.sources import kafka
 from milepost.sources.database import RawDatabase, embedded_database
-from milepost.sources.files import Folder
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
 from milepost.sources.topic_log import TopicLog
 from milepost.streaming import alerts, ingest, status, thinning, windows
 from milepost.streaming.replay import Feed, rebuild
-from milepost.streaming.runtime import Run, finish
+from milepost.streaming.runtime import finish
 from tests.compare import assert_same, run_sql
 from tests.rows import (
     EPOCH,
@@ -38,53 +36,6 @@ from tests.rows import (
 )
 
 
-class Site:
-    """Landing folders, tables and a checkpoint for one job."""
-
-    def __init__(self, spark, folder, monkeypatch):
-        self.spark, self.folder, self.monkeypatch = spark, folder, monkeypatch
-        self.run = Run(self.path("checkpoint"))
-
-    def path(self, name: str = "table") -> str:
-        return str(self.folder / name)
-
-    def landing(self, name: str) -> Landing:
-        return Landing(self.spark, self.path(name), name)
-
-    def follow(self, name: str = "telemetry"):
-        return self.landing(name).follow()
-
-    def deliver(self, job: Callable, *rows: dict, name: str = "telemetry") -> None:
-        self.landing(name).append(frame(self.spark, name, rows))
-        finish(job())
-
-    def deliver_and_crash(self, job: Callable, table: str, published: bool, *rows, **options):
-        """Stop the job just before or after it publishes its write to ``table``, and resume it."""
-        publish = Folder.publish_text
-
-        def crashing(folder: Folder, name: str, text: str) -> None:
-            is_target = folder.path.endswith(table)
-            if published or not is_target:
-                publish(folder, name, text)
-            if is_target:
-                raise OSError("power cut")
-
-        with self.monkeypatch.context() as patch:
-            patch.setattr(Folder, "publish_text", crashing)
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                self.deliver(job, *rows, **options)
-        finish(job())
-
-    def stored(self, *columns: str, table: str = "table") -> list:
-        return values(Table(self.spark, self.path(table)).read(), *columns)
-
-
-@pytest.fixture
-def site(spark, tmp_path, monkeypatch):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield Site(spark, tmp_path, monkeypatch)
-
-
 def test_ingest_neither_loses_nor_doubles_rows_when_it_stops_between_outputs(site):
     def job():
         targets = site.path(), site.landing("envelopes"), site.path("quarantine")
@@ -254,13 +205,26 @@ def test_the_window_job_takes_records_however_far_behind_and_in_any_order(site):
     assert site.stored("seq", "reason", table="quarantine") == [(3, "fields")]
 
 
+def test_the_window_job_releases_partial_windows_after_their_retention(site):
+    def job():
+        targets = site.path(), site.path("quarantine"), site.run
+        return windows.start_aggregation(site.follow("envelopes"), *targets, keep_days=1)
+
+    site.deliver(job, *(envelope(day, day * DAY) for day in range(4)), name="envelopes")
+    site.deliver(job, envelope(4, DAY), envelope(5, 2 * DAY), name="envelopes")
+    kept = {path.parts[-4] for path in site.folder.glob("checkpoint/windows/**/*.parquet")}
+    assert kept == {"utc_day=2025-03-10", "utc_day=2025-03-11"}
+    assert site.stored("payload.count") == [1, 1, 1, 2]
+    assert site.stored("seq", "reason", table="quarantine") == [(4, "expired")]
+
+
 def test_plain_summaries_count_a_late_report_until_the_window_closes(site):
     def job():
         return windows.start_summaries(site.follow(), site.path(), site.run, time="ts")
 
     site.deliver(job, report(1, 1), report(2, 14))
     assert site.stored("ts") == []
-    site.deliver_and_crash(job, "open", False, report(3, 2), report(4, 15))
+    site.deliver_and_crash(job, "table-late", False, report(3, 2), report(4, 15))
     site.deliver(job, report(5, 3))
     assert site.stored("ts", "payload.count") == [(at(10), 2)]
     assert site.stored("seq", table="table-late") == [5]
@@ -296,11 +260,25 @@ def test_a_clock_in_the_future_cannot_bring_a_deadline_forward(site):
     site.deliver(job, report(1, 1), report(2, 10**8, "bus", ingest_ts=at(2)))
     site.deliver(job, report(3, 9, ingest_ts=at(14.999)), report(4, 9, ingest_ts=at(15)))
     assert site.stored("count") == []
-    # A slow source delivers an on-time report after the deadline, and one after all patience.
     site.deliver_and_crash(job, "table", True, report(5, 2), report(6, 75, "bus"))
-    site.deliver(job, report(7, 3))
-    assert site.stored("dev_id", "ts_unix", "count") == [("van", EPOCH + 10, 3)]
-    assert site.stored("seq", table="late") == [4, 7]
+    site.deliver(job, report(7, 3), report(8, 20))
+    assert site.stored("dev_id", "ts_unix", "count") == [("van", EPOCH + 10, 4)]
+    assert site.stored("seq", "on_time", table="late") == [(4, False)]
+
+
+def test_a_deadline_waits_for_a_lagging_source_but_not_for_an_idle_one(site):
+    def job():
+        return windows.start_deadline_windows(site.follow(), site.path(), site.run)
+
+    site.deliver(job, report(1, 1), report(2, 600, "bus"))
+    site.deliver(job, report(3, 2), report(4, 5_000, "bus"))
+    assert site.stored("count") == []
+    site.deliver(job, report(5, 5_900, "bus"))
+    assert site.stored("dev_id", "count") == [("bus", 1), ("bus", 1), ("van", 2)]
+    site.deliver(job, report(6, 3))
+    finish(job(), input_ended=True)
+    assert site.stored("dev_id", "count") == [("bus", 1)] * 3 + [("van", 2)]
+    assert site.stored("seq", "on_time", table="table-late") == [(6, True)]
 
 
 def test_a_late_event_never_overrides_a_newer_status(site):
