@@ -58,22 +58,21 @@ def screen_messages(
 
     A payload must be a JSON object or ``null``. With the "device" ``clock`` a message has the
     time that its payload states, if that is a plausible whole number of epoch seconds and at most
-    ``max_skew_seconds`` ahead of its arrival. Otherwise it has its "arrival" time.
+    ``max_skew_seconds`` ahead of its arrival. Otherwise it has its "arrival" time, and counts as
+    ``restamped``.
     """
     if clock not in ("device", "arrival"):
         raise ValueError(f"clock must be 'device' or 'arrival', not {clock!r}")
-    time = arrival = F.unix_seconds("ingest_ts")
-    if clock == "device":
-        stated = F.col("fields.ts")
-        trusted = stated.between(0, LAST_EPOCH_SECOND)
-        if max_skew_seconds is not None:
-            trusted &= stated <= arrival + max_skew_seconds
-        time = F.when(trusted, stated).otherwise(arrival)
+    arrival, stated = F.unix_seconds("ingest_ts"), F.col("fields.ts")
+    trusted = F.lit(clock == "device") & stated.between(0, LAST_EPOCH_SECOND)
+    if max_skew_seconds is not None:
+        trusted &= stated <= arrival + max_skew_seconds
+    time = F.when(trusted, stated).otherwise(arrival)
 
     reason = F.when(F.col("dev_id").isNull(), "topic").when(~F.col("well_formed"), "json")
     return (
         parse_topic(documents.with_fields(messages, "payload", schema))
-        .withColumns({"ts_unix": time, "reason": reason})
+        .withColumns({"ts_unix": time, "restamped": ~is_true(trusted), "reason": reason})
         .withColumn("ts", F.timestamp_seconds("ts_unix"))
         .drop("well_formed")
     )
