@@ -3,13 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.operators import connectivity, registry, summaries
-from milepost.schemas import INPUTS
-from milepost.sources import layouts
 from milepost.sources.files import JSON_OPTIONS
-from milepost.sources.tables import Table
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
@@ -26,22 +22,7 @@ def export_summaries(stored: DataFrame, path: str) -> DataFrame:
 
 def export_device_listing(devices: DataFrame, status: DataFrame, path: str) -> DataFrame:
     """Export every registered device with its ``status`` nested in it."""
-    return write_json(_listing(devices, status), path)
-
-
-def renew_listing(spark: SparkSession, registry_table: str, status_table: str, path: str) -> Table:
-    """Replace the JSON listing at ``path`` by one from the stored registry and statuses.
-
-    Until the status table exists, every device is listed as never seen.
-    """
-    statuses = Table(spark, status_table)
-    if statuses.exists():
-        status = statuses.read()
-    else:
-        status = connectivity.device_status(spark.createDataFrame([], INPUTS["connection_events"]))
-    listing = Table(spark, path, layouts.LISTING)
-    listing.replace(_listing(Table.existing(spark, registry_table).read(), status))
-    return listing
+    return write_json(connectivity.nested_listing(devices, status), path)
 
 
 def export_status_cache(status: DataFrame, path: str) -> DataFrame:
@@ -60,8 +41,3 @@ def export_endpoints(
 ) -> DataFrame:
     """Export the connection settings of every device, for each mode in ``ports``."""
     return write_json(registry.device_endpoints(devices, host, ports), path)
-
-
-def _listing(devices: DataFrame, status: DataFrame) -> DataFrame:
-    nested = F.struct(*connectivity.STATUS_COLUMNS).alias("status")
-    return connectivity.devices_with_status(devices, status).select(*devices.columns, nested)

@@ -1,42 +1,64 @@
 """Upkeep of the stored registries: requested changes, their history, and imports."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.functions.nulls import is_true
 from milepost.operators.connectivity import STATUS_COLUMNS
 from milepost.operators.registry import (
     apply_account_changes,
     apply_device_changes,
+    changed_devices,
     device_versions,
     with_report_counts,
 )
 from milepost.schemas import INPUTS
-from milepost.session import scratch_table
+from milepost.session import checkpoint, scratch_table
 from milepost.sources import layouts
+from milepost.sources.layouts import Layout
 from milepost.sources.registry_export import read_device_export
-from milepost.sources.tables import Layout, Step, Table
+from milepost.sources.tables import Step, Table
 
 _WRITER = "change-log"
 
 
 def maintain_devices(seed: DataFrame, changes: DataFrame, path: str) -> Table:
     """Bring the device registry at ``path`` up to date. A new one starts from ``seed``."""
-    return _maintain(_declared(seed, "devices"), changes, path, apply_device_changes)
+    table = seed_devices(seed, path)
+    change_devices(table, changes)
+    return table
+
+
+def seed_devices(seed: DataFrame, path: str) -> Table:
+    """The device registry at ``path``, which is created from ``seed`` unless it exists."""
+    table = Table(seed.sparkSession, path, layouts.PER_DEVICE)
+    if not table.exists():
+        table.replace(_declared(seed, "devices"))
+    return table
+
+
+def change_devices(registry: Table, changes: DataFrame) -> None:
+    """Apply the changes that are new to the registry, touching only their devices' buckets."""
+    pending, step = _pending(registry, changes)
+    if step:
+        ids = checkpoint(changed_devices(pending))
+        registry.upsert(apply_device_changes(registry.matching(ids), pending), step, retracted=ids)
 
 
 def maintain_accounts(seed: DataFrame, changes: DataFrame, path: str) -> Table:
     """Bring the user registry at ``path`` up to date. A new one starts from ``seed``."""
-    return _maintain(_declared(seed, "accounts"), changes, path, apply_account_changes)
+    table = Table(seed.sparkSession, path)
+    pending, step = _pending(table, changes)
+    if step or not table.exists():
+        current = table.read() if table.exists() else _declared(seed, "accounts")
+        table.replace(apply_account_changes(current, pending), step)
+    return table
 
 
-def seed_devices(seed: DataFrame, path: str) -> None:
-    """Create the device registry at ``path`` unless it exists."""
-    table = Table(seed.sparkSession, path)
-    if not table.exists():
-        table.replace(_declared(seed, "devices"))
+def is_overtaken(registry: Table) -> Column:
+    """Whether the registry has already taken this change or a later one."""
+    return is_true(F.col("change_id") <= registry.last_step(_WRITER))
 
 
 def store_device_history(
@@ -54,34 +76,27 @@ def import_devices(
     """Replace the registry and the statuses by those of the backend's JSON export.
 
     A broken document may hold a private key anywhere. So the quarantine gets only its reason, its
-    SHA-256 and, if one can be made out, its id.
+    SHA-256 and, if one can be made out, its id. An export without any usable document replaces
+    no stored table: it is refused, and nothing is written.
     """
     devices = scratch_table(read_device_export(spark, export))
+    registry = Table(spark, registry_table, layouts.PER_DEVICE)
+    statuses = Table(spark, status_table, layouts.PER_DEVICE)
+    if (registry.exists() or statuses.exists()) and devices.where("reason is null").isEmpty():
+        raise ValueError(f"{export} holds no usable device, so the stored tables stay as they are")
     rejects = devices.where("reason is not null").select("reason", "dev_id", "sha256").distinct()
     Table(spark, quarantine, Layout(key=("sha256",))).append_new(rejects)
     newest = F.max_by(F.struct("*"), F.struct("created_at", "sha256")).alias("device")
     good = devices.where("reason is null").groupBy("dev_id").agg(newest).select("device.*")
-    Table(spark, status_table, layouts.PER_DEVICE).replace(good.select("dev_id", *STATUS_COLUMNS))
-    Table(spark, registry_table).replace(_declared(good, "devices"))
+    statuses.replace(good.select("dev_id", *STATUS_COLUMNS))
+    registry.replace(_declared(good, "devices"))
 
 
-def _maintain(
-    seed: DataFrame,
-    changes: DataFrame,
-    path: str,
-    apply: Callable[[DataFrame, DataFrame], DataFrame],
-) -> Table:
+def _pending(table: Table, changes: DataFrame) -> tuple[DataFrame, Step | None]:
     """The registry and the last ``change_id`` in it are stored together, so none applies twice."""
-    table = Table(seed.sparkSession, path)
-    applied = table.last_step(_WRITER)
-    pending = changes if applied is None else changes.where(F.col("change_id") > applied)
+    pending = changes.where(~is_overtaken(table))
     newest = pending.agg(F.max("change_id")).first()[0]
-    if newest is not None:
-        current = table.read() if table.exists() else seed
-        table.replace(apply(current, pending), Step(_WRITER, newest))
-    elif not table.exists():
-        table.replace(seed)
-    return table
+    return pending, None if newest is None else Step(_WRITER, newest)
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

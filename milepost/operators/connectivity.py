@@ -65,6 +65,12 @@ def devices_with_status(devices: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def nested_listing(devices: DataFrame, status: DataFrame) -> DataFrame:
+    """:func:`devices_with_status` with the status as one struct, as the JSON listing has it."""
+    nested = F.struct(*STATUS_COLUMNS).alias("status")
+    return devices_with_status(devices, status).select(*devices.columns, nested)
+
+
 def status_to_maps(status: DataFrame) -> DataFrame:
     """Each status as a map of strings, ``fields``. A time that never came is '0'."""
     values = (

@@ -82,6 +82,11 @@ def apply_device_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(devices, _device_log(changes), "dev_id", _DEVICE_FIELDS)
 
 
+def changed_devices(changes: DataFrame) -> DataFrame:
+    """The distinct ``dev_id`` that some changes concern, those of registrations included."""
+    return _device_log(changes).select("dev_id").dropna().distinct()
+
+
 def device_versions(devices: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every device, deleted ones too, with the changes that open and close it.
 

@@ -1,5 +1,8 @@
 """Reading the backend's JSON export of the device registry. Key material is never parsed."""
 
+import re
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +15,14 @@ _DEVICE = """
     status struct<
         connected boolean, last_connection string, last_disconnection string, last_ip string>"""
 _ID_IN_TEXT = r'"_?id"\s*:\s*"(trk-[0-9a-f]{16})"'
+# A string, which ends with its line at the latest, or one of JSON's signs.
+_STRUCTURE = re.compile(r'"(?:[^"\\\n]|\\.)*+"?|[][{},:]')
 
 
 def read_device_export(spark: SparkSession, path: str) -> DataFrame:
     """One row per document, with a ``reason`` of 'json' or 'no_id' if it cannot be used.
 
-    The export's files hold either a document per line or one array each; only lines can be split
+    Each of the export's files holds either a document per line or one array; only lines are split
     among tasks. Missing text is '', and a status time at or before the epoch means never.
     """
 
@@ -47,10 +52,40 @@ def read_device_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    opening = lines.select(F.col("value").rlike(r"\A\s*\[")).first()
-    if not (opening and opening[0]):
+    """A file is an array if it opens with a bracket that is not closed with lines left over."""
+    file, text = F.col("_metadata.file_path"), F.col("value")
+    lines = spark.read.text(path).where(text.rlike(r"\S"))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    opens, closes = text.rlike(r"\A\s*\["), text.rlike(r"\]\s*\z")
+    described = lines.select(file, place, opens, closes).toDF("file", "place", "opens", "closes")
+    is_array = "min_by(opens, place) and not (min_by(closes, place) and count(*) > 1) as is_array"
+    files = described.groupBy("file").agg(F.expr(is_array))
+    arrays = [row.file for row in files.where("is_array").collect()]
+    if not arrays:
         return lines
-    # An array that cannot be taken apart counts as one broken document.
-    elements = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
-    return spark.read.text(path, wholetext=True).select(F.explode(elements).alias("value"))
+    elements = F.explode(F.udf(_elements, "array<string>", useArrow=True)(text))
+    in_arrays = spark.read.text(path, wholetext=True).where(file.isin(arrays)).select(elements)
+    return lines.where(~file.isin(arrays)).union(in_arrays)
+
+
+def _elements(array: str) -> list[str]:
+    """Cut an array at the commas between its elements, without parsing them.
+
+    An object that opens where a key should stand starts a new element. So a document that lacks a
+    brace or a comma takes no other with it.
+    """
+    content = array.partition("[")[2].rstrip().removesuffix("]")
+    cuts, unclosed, previous = [0], [], ""
+    for token in _STRUCTURE.finditer(content):
+        sign = token[0]
+        if sign == "{" and previous != ":" and unclosed[-1:] == ["{"]:
+            unclosed.clear()
+        if not unclosed:
+            cuts.append(token.start())
+        if sign in ("{", "["):
+            unclosed.append(sign)
+        elif sign in ("}", "]"):
+            del unclosed[-1:]
+        previous = sign
+    pieces = (content[start:end].strip(", \t\r\n") for start, end in pairwise([*cuts, None]))
+    return [piece for piece in pieces if piece]

@@ -1,18 +1,19 @@
 """Tables with one current row per device. Their state grows with the fleet, not with time."""
 
-from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.jobs.exports import renew_listing
-from milepost.jobs.registry import maintain_devices, seed_devices
+from milepost.jobs.listing import Listing
+from milepost.jobs.registry import change_devices, is_overtaken, seed_devices
 from milepost.operators.connectivity import device_status
 from milepost.operators.dashboards import fleet_snapshot
+from milepost.operators.registry import changed_devices
 from milepost.sources import layouts
-from milepost.sources.tables import Table
-from milepost.streaming.runtime import Output, Run, start, upsert_into
+from milepost.sources.tables import Step, Table
+from milepost.streaming.runtime import Output, Run, append_to, start, upsert_into
 
 
 def start_connectivity(events: DataFrame, status_table: str, run: Run) -> StreamingQuery:
@@ -33,28 +34,38 @@ def start_device_listing(
     seed: DataFrame,
     registry_table: str,
     status_table: str,
+    quarantine: str | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the registry and the statuses current, and renew the listing whenever either changes.
+    """Keep the registry and the statuses current, and the listing in step with their changes.
 
-    A new registry starts from ``seed``. Changes must come in ``change_id`` order.
+    A new registry starts from ``seed``. A change that comes after one with the same or a higher
+    ``change_id`` is not applied. It goes to ``quarantine``, by default ``<registry>-quarantine``.
     """
     spark, one_at_a_time = seed.sparkSession, Lock()
-    seed_devices(seed, registry_table)
+    registry = seed_devices(seed, registry_table)
+    view = Listing(spark, registry_table, status_table, listing)
 
-    def renew() -> None:
+    def refresh(changed: DataFrame, _: Step) -> None:
         with one_at_a_time:
-            renew_listing(spark, registry_table, status_table, listing)
+            view.refresh(changed)
 
-    # The registry knows by itself which changes it has taken.
-    apply = Output(lambda _: False, lambda batch, _: maintain_devices(seed, batch, registry_table))
+    def out_of_order(batch: DataFrame) -> DataFrame:
+        return batch.where(is_overtaken(registry)).withColumn("reason", F.lit("out_of_order"))
+
+    # The quarantine goes first, so that a repeated batch is not judged by its own changes. The
+    # registry knows by itself which changes it has taken, and the listing may be refreshed twice.
+    outputs = (
+        append_to(Table(spark, quarantine or f"{registry.path}-quarantine"), out_of_order),
+        Output(lambda _: False, lambda batch, _: change_devices(registry, batch)),
+        Output(lambda _: False, refresh, changed_devices),
+    )
+    relist = Output(lambda _: False, refresh)
     return [
-        start(changes, run.branch("registry"), apply, afterwards=renew),
-        _keep_current(device_status(events), status_table, run.branch("status"), renew),
+        start(changes, run.branch("registry"), *outputs),
+        _keep_current(device_status(events), status_table, run.branch("status"), relist),
     ]
 
 
-def _keep_current(
-    per_device: DataFrame, path: str, run: Run, afterwards: Callable[[], None] | None = None
-) -> StreamingQuery:
+def _keep_current(per_device: DataFrame, path: str, run: Run, *then: Output) -> StreamingQuery:
     table = Table(per_device.sparkSession, path, layouts.PER_DEVICE)
-    return start(per_device, run, upsert_into(table), mode="update", afterwards=afterwards)
+    return start(per_device, run, upsert_into(table), *then, mode="update")
