@@ -1,28 +1,37 @@
 """The command line: one subcommand per job, and ``query`` for the named queries."""
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.topics import DEVICE_TOPICS, STREAM_TOPICS
-from milepost.jobs import exports, ingest, registry, routes, storage
-from milepost.operators.history import stored_history
-from milepost.operators.summaries import WINDOW_SECONDS
+from milepost.jobs import exports, ingest, locating, registry, routes, storage
+from milepost.jobs.listing import Listing
+from milepost.operators import payloads
+from milepost.operators.history import clustered_history, stored_history
+from milepost.operators.summaries import LATENESS_SECONDS, WINDOW_SECONDS
 from milepost.operators.traces import PUBLISH_PERIOD_MS
+from milepost.operators.watermarks import IDLE_SECONDS, Patience
 from milepost.plans.catalog import named_queries
+from milepost.plans.storage import SEARCHED_COLUMNS
 from milepost.session import build_session
 from milepost.sources import kafka
+from milepost.sources.clustered import ClusteredTable
 from milepost.sources.database import RawDatabase, SummaryDatabase
 from milepost.sources.inputs import follow, read
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
 from milepost.sources.topic_log import TopicLog
-from milepost.streaming import alerts, status, thinning, windows
+from milepost.streaming import alerts, status, thinning, watermarks, windows
+from milepost.streaming.closing import Clock
 from milepost.streaming.ingest import start_admission, start_ingest
+from milepost.streaming.ledger import IngestMonitor, Ledger
 from milepost.streaming.runtime import Run, finish
 
 # Streaming jobs from one source to one table, and the input that each reads.
@@ -55,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     try:
         args.run(spark, args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"milepost {args.command}: {error}\n")
 
 
@@ -76,14 +85,29 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     run = Run(args.checkpoint, args.every)
     raw = RawDatabase(spark, args.jdbc_url, args.raw) if args.jdbc_url else args.raw
     targets = (raw, envelopes, args.quarantine)
-    finish(start_ingest(messages, *targets, run, args.topic_filter, args.clock))
+    options = {"ledger": args.ledger and Ledger(spark, args.ledger), "searchable": args.searchable}
+    if args.monitor:
+        spark.streams.addListener(IngestMonitor(_print_counts))
+    finish(start_ingest(messages, *targets, run, args.topic_filter, args.clock, **options))
+
+
+def _print_counts(query_id: str, batch: int, counts: Mapping[str, int]) -> None:
+    print(json.dumps({"query_id": query_id, "batch": batch, **counts}), flush=True)
+
+
+def _ledger(spark: SparkSession, args: Namespace) -> None:
+    """Sum an ingest ledger by hour."""
+    _deliver(Ledger(spark, args.table).hours().orderBy("hour_start"), args.output)
 
 
 def _aggregate(spark: SparkSession, args: Namespace) -> None:
     """Stream envelopes into window summaries."""
     if args.kafka:
-        envelopes = kafka.follow_envelopes(spark, args.kafka, args.topic_pattern)
+        envelopes = kafka.follow_envelopes(spark, args.kafka, args.topic_pattern, args.start)
         order = ("ingest_ts", "seq")
+    elif args.log:
+        log = TopicLog(spark, args.log)
+        envelopes, order = log.subscribe(args.checkpoint, args.topic_pattern, args.start), ("seq",)
     else:
         envelopes, order = follow(spark, args.source, "envelopes", args.format), ("seq",)
     target = SummaryDatabase(spark, args.jdbc_url, args.table) if args.jdbc_url else args.table
@@ -104,7 +128,23 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the live jobs over landed reports or connection events."""
     job, name = _WATCHERS[args.job]
     source = follow(spark, args.source, name, args.format)
-    finish(job(source, args.table, Run(args.checkpoint, args.every)))
+    finish(job(source, args.table, Run(args.checkpoint, args.every)), args.last)
+
+
+def _low_watermark(spark: SparkSession, args: Namespace) -> None:
+    """Close device-time windows by the slowest active device, and log which one that is."""
+    reports = follow(spark, args.source, "telemetry", args.format)
+    targets = args.table, Run(args.checkpoint, args.every), args.log, args.late
+    patience = Patience(args.disorder_seconds, args.idle_seconds)
+    finish(watermarks.start_low_watermark(reports, *targets, patience), args.last)
+
+
+def _custom_windows(spark: SparkSession, args: Namespace) -> None:
+    """Run your own mergeable aggregate over each device's windows."""
+    reports = follow(spark, args.source, "telemetry", args.format)
+    run, aggregate = Run(args.checkpoint, args.every), resolve_name(args.aggregate)()
+    timing = args.time, args.window_seconds, args.lateness_seconds
+    finish(windows.start_window_aggregate(reports, args.table, run, aggregate, *timing), args.last)
 
 
 def _admit(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +159,9 @@ def _deadline(spark: SparkSession, args: Namespace) -> None:
     """Emit each device-time window once, and divert the reports that miss it."""
     reports = follow(spark, args.source, "telemetry", args.format)
     run = Run(args.checkpoint, args.every)
-    waiting = {"disorder_seconds": args.disorder_seconds}
-    finish(windows.start_deadline_windows(reports, args.table, run, args.late, **waiting))
+    clock = Clock(args.disorder_seconds, "dev_id", args.idle_seconds)
+    job = windows.start_deadline_windows(reports, args.table, run, args.late, clock=clock)
+    finish(job, args.last)
 
 
 def _tamper(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +216,7 @@ def _device_history(spark: SparkSession, args: Namespace) -> None:
 
 def _listing(spark: SparkSession, args: Namespace) -> None:
     """Renew the JSON device listing from the stored registry and status tables."""
-    exports.renew_listing(spark, args.registry, args.status, args.table)
+    Listing(spark, args.registry, args.status, args.table).rebuild()
 
 
 def _live_listing(spark: SparkSession, args: Namespace) -> None:
@@ -233,9 +274,34 @@ def _read(spark: SparkSession, args: Namespace) -> None:
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Read the rows of a table for a span of time, a device, a tag or a route."""
-    table = Table.existing(spark, args.table)
-    rows = stored_history(table, args.start, args.end, args.device, args.tag, args.route)
-    _deliver(rows, args.output)
+    request = args.start, args.end, args.device, args.tag, args.route
+    if (clustered := ClusteredTable(spark, args.table)).exists():
+        _deliver(clustered_history(clustered, *request), args.output)
+    else:
+        _deliver(stored_history(Table.existing(spark, args.table), *request), args.output)
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table so that reads by each of several columns skip most of it."""
+    rows = Table.existing(spark, args.source).read()
+    ClusteredTable(spark, args.table).rewrite(rows, args.by, args.files)
+
+
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Search a raw table with searchable payloads by any field."""
+    rows = stored_history(Table.existing(spark, args.table), args.start, args.end, args.device)
+    _deliver(payloads.search(rows, args.path, args.where), args.output)
+
+
+def _bucket(spark: SparkSession, args: Namespace) -> None:
+    """Store raw rows and summaries in the same device buckets, for 'locate'."""
+    locating.store_for_locating(read(spark, args.source, "telemetry"), args.raw, args.summaries)
+
+
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Give each bucketed summary its place and its first speeding report."""
+    request = args.raw, args.summaries, args.start, args.end, args.device
+    _deliver(locating.locate_summaries(spark, *request), args.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -269,6 +335,12 @@ def _parser() -> ArgumentParser:
     streams.add_argument("--format", choices=("parquet", "json"), default="parquet")
     results = ArgumentParser(add_help=False)
     results.add_argument("--output", help="new folder for the result; by default show its start")
+    closing = ArgumentParser(add_help=False, parents=[streams])
+    closing.add_argument("--last", action="store_true", help="no input follows: emit what is open")
+    slices = ArgumentParser(add_help=False, parents=[results])
+    for bound in ("--start", "--end"):
+        slices.add_argument(bound, type=datetime.fromisoformat)
+    slices.add_argument("--device")
 
     def command(run: Callable, *paths: str, like: ArgumentParser | None = None) -> ArgumentParser:
         name, about = run.__name__.lstrip("_").replace("_", "-"), _summary(run)
@@ -290,20 +362,38 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--jdbc-url", help="insert into this database; --raw is then a table name")
     sub.add_argument("--topic-filter", default=DEVICE_TOPICS)
     sub.add_argument("--clock", choices=("device", "arrival"), default="device")
+    sub.add_argument("--ledger", help="table that accounts for every message")
+    sub.add_argument("--monitor", action="store_true", help="print the counts of each batch")
+    sub.add_argument("--searchable", action="store_true", help="also store payloads for 'search'")
 
     sub = command(_aggregate, "table", "quarantine", like=streams)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder in which envelopes land")
+    source.add_argument("--log", help="folder of a topic log to follow")
     source.add_argument("--kafka", help="Kafka servers to follow")
+    sub.add_argument(
+        "--start", choices=("latest", "earliest"), default="latest", help="for a log or Kafka"
+    )
     sub.add_argument("--jdbc-url", help="upsert into this database; --table is then a table name")
     sub.add_argument("--topic-pattern", default=STREAM_TOPICS)
     sub.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
     sub.add_argument("--strict", action="store_true", help="reject envelopes with unknown keys")
 
-    command(_watch, "source", "table", like=streams).add_argument("job", choices=_WATCHERS)
+    command(_watch, "source", "table", like=closing).add_argument("job", choices=_WATCHERS)
     command(_admit, "source", "devices", "admitted", "refused", like=streams)
-    sub = command(_deadline, "source", "table", "late", like=streams)
-    sub.add_argument("--disorder-seconds", type=int, default=windows.SOURCE_DISORDER_SECONDS)
+    for sub, idle in (
+        (command(_deadline, "source", "table", "late", like=closing), windows.IDLE_SOURCE_SECONDS),
+        (command(_low_watermark, "source", "table", "log", "late", like=closing), IDLE_SECONDS),
+    ):
+        sub.add_argument("--disorder-seconds", type=int, default=LATENESS_SECONDS)
+        sub.add_argument("--idle-seconds", type=int, default=idle)
+
+    sub = command(_custom_windows, "source", "table", like=closing)
+    sub.add_argument("aggregate", help="a subclass of WindowAggregate, as MODULE:CLASS")
+    sub.add_argument("--time", choices=("ingest_ts", "ts"), default="ingest_ts")
+    sub.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
+    sub.add_argument("--lateness-seconds", type=int, default=LATENESS_SECONDS)
+
     command(_tamper, "reports", "events", "table", like=streams)
     command(_relay, "requests", "devices", "landing", "refused")
     command(_ingress, "messages", "requests", "devices", "tables")
@@ -330,9 +420,19 @@ def _parser() -> ArgumentParser:
     command(_rewrite, "table").add_argument("--day", type=date.fromisoformat, action="append")
     command(_read, "table", like=results)
 
-    sub = command(_history, "table", like=results)
-    for bound in ("--start", "--end"):
-        sub.add_argument(bound, type=datetime.fromisoformat)
-    for narrowing in ("--device", "--tag", "--route"):
+    command(_ledger, "table", like=results)
+    command(_bucket, "source", "raw", "summaries")
+    command(_locate, "raw", "summaries", like=slices)
+
+    sub = command(_history, "table", like=slices)
+    for narrowing in ("--tag", "--route"):
         sub.add_argument(narrowing)
+
+    sub = command(_cluster, "source", "table")
+    sub.add_argument("--by", nargs="+", default=SEARCHED_COLUMNS, metavar="COLUMN")
+    sub.add_argument("--files", type=int, default=256)
+
+    sub = command(_search, "table", like=slices)
+    sub.add_argument("path", help="keys joined by dots, such as position.alt")
+    sub.add_argument("--where", default="json_type != 'absent'", help="such as 'number_value < 50'")
     return parser

@@ -70,6 +70,9 @@ JOBS = [
     "ingest --source <messages --raw >table --log >log --quarantine >failed --checkpoint >state",
     "watch connectivity --source <connection_events --table >table --checkpoint >state",
     "deadline --source <telemetry --table >table --late >late --checkpoint >state",
+    "low-watermark --source <telemetry --table >table --log >log --late >late --checkpoint >state",
+    "custom-windows milepost.operators.window_aggregates:PrevailingStatus --source <telemetry"
+    " --table >table --checkpoint >state",
     "tamper --reports <telemetry --events <connection_events --table >table --checkpoint >state",
     "admit --source <messages --devices <devices --admitted >in --refused >out --checkpoint >state",
     "relay --requests <api_requests --devices <devices --landing >in --refused >table",
@@ -91,6 +94,27 @@ def test_each_job_runs_from_the_command_line(spark, small_fleet, tmp_path, line)
     assert all(any((tmp_path / target).rglob("*.parquet")) for target in targets)
 
 
+def test_a_searchable_ingest_with_a_ledger_feeds_the_window_job(spark, small_fleet, tmp_path):
+    def result(command: str, *words: str, **options):
+        run(command, *words, output=tmp_path / f"{command}-result", **options)
+        return spark.read.parquet(str(tmp_path / f"{command}-result"))
+
+    def own(job: str) -> dict:
+        return {name: tmp_path / job / name for name in ("quarantine", "checkpoint")}
+
+    raw, log, ledger, table, copy = (tmp_path / f"table-{n}" for n in range(5))
+    messages = f"{small_fleet}/messages.*"
+    run("ingest", "--searchable", source=messages, raw=raw, log=log, ledger=ledger, **own("ingest"))
+    stored = Table(spark, str(raw)).read().count()
+    assert sum(values(result("ledger", table=ledger), "n_stored")) == stored
+    assert 0 < result("search", "speed", table=raw, where="number_value > 40").count() < stored
+
+    run("aggregate", log=log, start="earliest", table=table, **own("aggregate"))
+    run("cluster", source=table, table=copy, files=4)
+    tagged = Table(spark, str(table)).read().where("tag = 'd'").count()
+    assert result("history", table=copy, tag="d").count() == tagged > 0
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_fleet, capsys):
     run("list")
     assert "route_stats" in capsys.readouterr().out
