@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,7 +151,10 @@ def test_matching_does_not_hop_to_a_nearer_unconnected_street(spark):
     assert [row.sample_no for row in rows] == list(range(1_200))
     assert [row.sample_no for row in rows if not row.matched] == [700]
     assert {row.road_lat for row in rows if row.matched} == {0}
-    assert sum(row.road_m or 0 for row in rows) == pytest.approx(5 * 1_199, abs=1)
+    moves = list(pairwise(row for row in rows if row.matched))
+    advances = [(b.road_lon - a.road_lon) / METRE for a, b in moves]
+    assert sum(advances) == pytest.approx(5 * 1_199, abs=1)
+    assert [b.road_m for _, b in moves] == pytest.approx(list(map(abs, advances)), abs=0.01)
 
 
 def test_matches_depend_on_neither_numbering_nor_blocks(spark):
@@ -185,6 +188,45 @@ def test_a_long_way_round_is_preferred_to_a_break(spark):
     assert (rows[1].road_m, rows[1].offset_m) == pytest.approx((5_920, 29), abs=1)
 
 
+def test_a_matching_has_the_fewest_breaks_and_nearly_the_least_cost_of_all(spark):
+    rng = random.Random(6)
+    nodes = {n: complex(*(90 * x + rng.randint(-20, 20) for x in divmod(n, 6))) for n in range(36)}
+    grid = [(n, n + 6) for n in range(30)] + [(n, n + 1) for n in nodes if n % 6 < 5]
+    edges = rng.sample(grid, 28)
+    ways = {(a, b): 0 if a == b else math.inf for a in nodes for b in nodes}
+    ways |= {ends: abs(nodes[a] - nodes[b]) for a, b in edges for ends in ((a, b), (b, a))}
+    for via, a, b in product(nodes, repeat=3):
+        ways[a, b] = min(ways[a, b], ways[a, via] + ways[via, b])
+
+    def snap(fix: complex, edge: tuple) -> complex:
+        a, b = (nodes[end] for end in edge)
+        return a + (b - a) * min(max(((fix - a) / (b - a)).real, 0), 1)
+
+    def way(old_fix: complex, old: tuple, fix: complex, new: tuple) -> float:
+        p, q = snap(old_fix, old), snap(fix, new)
+        around = (abs(p - nodes[a]) + ways[a, b] + abs(q - nodes[b]) for a in old for b in new)
+        return abs(p - q) if old == new else min(around)
+
+    def breaks_and_cost(chosen: tuple) -> tuple[int, float]:
+        moves = [way(*a, *b) - abs(a[0] - b[0]) for a, b in pairwise(zip(fixes, chosen))]
+        offsets = sum(abs(fix - snap(fix, edge)) for fix, edge in zip(fixes, chosen))
+        return moves.count(math.inf), offsets + sum(abs(m) for m in moves if m < math.inf)
+
+    fixes = [nodes[rng.choice(edges)[0]] + complex(30, rng.uniform(-30, 30)) for _ in range(8)]
+    options = [[edge for edge in edges if abs(fix - snap(fix, edge)) <= 50] for fix in fixes]
+    fewest, least = min(map(breaks_and_cost, product(*options)))
+
+    ends = ([(end, nodes[end].real, nodes[end].imag) for end in edge] for edge in edges)
+    road_map = [map_edge(n, *both) for n, both in enumerate(ends)]
+    rows = match(spark, [], [(f.real, f.imag) for f in fixes], road_map=road_map)
+    chosen = [edges[row.edge_id] for row in rows]
+    breaks, cost = breaks_and_cost(chosen)
+    assert 0 < breaks == fewest < 7 and cost <= 1.2 * least
+    shortest = [way(*a, *b) for a, b in pairwise(zip(fixes, chosen))]
+    found = [math.inf if row.road_m is None else row.road_m for row in rows[1:]]
+    assert found == pytest.approx(shortest, abs=1)
+
+
 def test_matching_follows_a_detour_over_the_roads_of_another_plan(spark):
     rng = random.Random(2)
     own = street((0, 0), (0, 200), (0, 600), (0, 800))
