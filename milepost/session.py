@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(
@@ -51,14 +53,13 @@ def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent actions at the same time. All end before the first failure is raised."""
     if len(actions) == 1:
-        return actions[0]()
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -91,8 +92,10 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _CHECKPOINTS:
+        shared_folder(rows.sparkSession)
+        _CHECKPOINTS.add(rows := rows.checkpoint())
+    return rows
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

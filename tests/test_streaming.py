@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY
 from milepost.operators.ingest import message_outcomes
+from milepost.operators.summaries import from_stored
 from milepost.plans.catalog import sql_statement
 from milepost.sources import kafka
 from milepost.sources.database import RawDatabase, embedded_database
@@ -351,3 +352,11 @@ def test_the_number_of_batches_changes_nothing(spark, odd_fleet, batches):
     feed = Feed(spark, odd_fleet, "telemetry", order=F.col("seq"))
     thinned = rebuild(thinning.start_thinning, feed, min_batches=batches)
     assert_same(thinned, run_sql(odd_fleet, sql_statement("stream_thin_reports")))
+
+
+def test_the_window_job_gives_the_same_table_from_shuffled_batches(spark, odd_fleet, tmp_path):
+    def job(records, path, run):
+        return windows.start_aggregation(records, path, str(tmp_path), run, keep_days=None)
+
+    table = rebuild(job, Feed(spark, odd_fleet, "envelopes", F.hash("seq")), min_batches=3)
+    assert_same(from_stored(table), run_sql(odd_fleet, sql_statement("aggregate_envelopes")))
