@@ -7,6 +7,7 @@ builds its lookup tables from it once.
 import base64
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import binaries, bounds_of, list_sizes, lists, text_batches, utf8_bytes
+from milepost.llm.arrays import (
+    binaries,
+    bounds_of,
+    list_sizes,
+    lists,
+    runs,
+    text_batches,
+    utf8_bytes,
+)
 from milepost.llm.merging import Merger
 from milepost.llm.pretokens import split_pieces
 
 Ranks = Mapping[bytes, int]
 
-_BATCH_BYTES = 1 << 21
+_DECODED_IDS = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,7 +53,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     codec = _on_workers(docs, ranks)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BATCH_BYTES):
+        for batch in text_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -61,7 +70,9 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
-        return codec().decode(ids)
+        starts, _ = runs(bounds_of(list_sizes(ids))[:-1] // _DECODED_IDS)
+        parts = pairwise([0, *starts[1:].tolist(), len(ids)])
+        return pa.concat_arrays([codec().decode(ids[start:end]) for start, end in parts])
 
     return encoded.withColumn("decoded", spell("ids"))
 
