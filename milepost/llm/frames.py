@@ -33,9 +33,13 @@ def uniform(*values: Column | str) -> Column:
 
 
 def fetch_first(rows: DataFrame, size: int, *order: Column | str) -> pa.Table:
-    """Fetch the first ``size`` rows in the given order, by default that of all columns in turn."""
-    # The partitions' candidates are merged in a task, so that only the final rows are fetched.
-    return rows.orderBy(*order or rows.columns).limit(size).coalesce(1).toArrow()
+    """Fetch the first ``size`` rows in the given order, by default that of all columns in turn.
+
+    A limit would send that many rows from every partition through one task, so they are ranked
+    instead. ``rows`` are read twice, and should be stored or come from a shuffle.
+    """
+    ranked = with_rank(rows, *order or rows.columns).where(F.col("rank") < size)
+    return ranked.toArrow().sort_by("rank").drop_columns("rank")
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
