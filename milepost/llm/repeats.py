@@ -37,9 +37,9 @@ from milepost.session import scratch_table
 
 MAX_CROWDED_KEYS = 1 << 19
 
-# A key is crowded if it has this many different segments in this share of the texts. The sample
-# decides only where suffixes are sorted, never what is found.
-_CROWD, _SAMPLED_SHARE = 16, 1 / 32
+# A key is crowded if it has this many different segments in this share of all blocks of text, so
+# that a single long text is sampled too. That decides only where suffixes are sorted.
+_CROWD, _SAMPLED_SHARE, _BLOCK_BYTES = 16, 1 / 32, 4_096
 _COMBINED_BYTES = 1 << 23
 _COMBINED_SEGMENTS = 1 << 16
 # A segment without ``bytes`` is known to be a repeat. ``offset`` is that of its anchor.
@@ -84,7 +84,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _crowded_keys(texts: DataFrame, length: int) -> np.ndarray:
-    sample = scratch_table(texts.where(uniform("doc_id") < _SAMPLED_SHARE).select("text"))
+    starts = F.sequence(F.lit(1), F.length("text") + 1, F.lit(_BLOCK_BYTES))
+    drawn = F.filter(starts, lambda start: uniform("doc_id", start) < _SAMPLED_SHARE)
+    blocks = F.transform(drawn, lambda start: F.substring("text", start, _BLOCK_BYTES + length - 1))
+    sample = scratch_table(texts.select(F.explode(blocks).alias("text")))
     crowded = np.zeros(0, dtype=np.int64)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

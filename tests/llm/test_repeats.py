@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -125,3 +125,17 @@ def test_refining_breaks_up_the_key_of_a_common_line():
         worst = [key for key, segments in different.items() if len(segments) > 20]
         crowded = np.union1d(crowded, np.array(worst, dtype=np.int64))
     assert largest[0] > 200 and largest[-1] <= 20
+
+
+@pytest.mark.parametrize("doc_id", [1, 2])
+def test_the_keys_of_one_long_log_are_broken_up_under_any_id(spark, doc_id):
+    # A made-up log whose lines differ only in a number.
+    line = "{:07d} INFO the connection to the primary storage node was checked and found in order\n"
+    text = "".join(line.format(7_919 * number % 10**7) for number in range(20_000))
+    docs, data = documents(spark, [(doc_id, text)]), np.frombuffer(text.encode(), np.uint8)
+    crowded = repeats._crowded_keys(docs.selectExpr("doc_id", "binary(text) as text"), 100)
+    found = cut_segments(data, np.array([0, len(data)]), 100, crowded, Powers())
+    contents = (text[start : start + n + 99] for start, n in zip(found.start, found.windows))
+    per_key = Counter(key for key, _ in set(zip(found.key, contents)))
+    assert max(per_key.values()) < 2_000
+    assert cleaned(docs, 100) == brute_force({doc_id: text}, 100)
