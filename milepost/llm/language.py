@@ -27,10 +27,10 @@ from milepost.llm.arrays import (
 )
 from milepost.llm.boosting import logistic
 from milepost.llm.frames import fetch_first, uniform
+from milepost.session import scratch_table
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4_000
-MAX_LANGUAGES = 500
 
 # ISO 639-1 codes by family. Any other label is a family of its own.
 FAMILIES = {
@@ -46,6 +46,8 @@ FAMILIES = {
     "austronesian": "id jv ms su tl",
 }
 
+# A family needs a machine for each pair of its labels, so a larger one is divided into branches.
+_BRANCH_LABELS = 16
 _PROFILE_BITS = 12
 _PROFILE = 1 << _PROFILE_BITS
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
@@ -86,8 +88,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of at most ``max_examples`` documents.
 
-    The languages share that bound equally. Rows with a null ``lang`` or without a letter teach
-    nothing. More than :data:`MAX_LANGUAGES` different labels are refused.
+    The languages share that bound equally; if they outnumber it, the most frequent do. Rows with a
+    null ``lang`` or without a letter teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     profiles, labels = _examples(labelled, max_examples)
@@ -96,7 +98,11 @@ def fit_languages(
     for language in sorted(set(labels)):
         code = re.split("[-_]", language.lower())[0]
         grouped.setdefault(family_of.get(code, code), []).append(language)
-    members = list(grouped.values())
+    members = [
+        family[first : first + _BRANCH_LABELS]
+        for family in grouped.values()
+        for first in range(0, len(family), _BRANCH_LABELS)
+    ]
 
     def machines(contests: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         return np.reshape([_fit_machine(profiles, *sides) for sides in contests], (-1, _PROFILE))
@@ -144,9 +150,7 @@ def _verdict(model: LanguageModel) -> Column:
 
 
 def _examples(labelled: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    counts = fetch_first(labelled.groupBy("lang").count(), max_examples, F.desc("count"), "lang")
 
     def sparse_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +167,7 @@ def _examples(labelled: DataFrame, max_examples: int) -> tuple[np.ndarray, np.nd
     drawn = drawn.select(draw.alias("draw"), "lang", "text")
     schema = "draw double, lang string, cells array<smallint>, values array<float>"
     chosen = drawn.where(F.col("draw") * len(counts) < max_examples)
-    sample = fetch_first(chosen.mapInArrow(sparse_profiles, schema), max_examples)
+    sample = fetch_first(scratch_table(chosen.mapInArrow(sparse_profiles, schema)), max_examples)
     profiles = np.zeros((len(sample), _PROFILE), dtype=np.float32)
     cells, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("cells", "values"))
     profiles[owners(list_sizes(sample["cells"])), cells] = values

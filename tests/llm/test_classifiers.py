@@ -1,14 +1,16 @@
 """The quality and language classifiers, by held-out accuracy and on awkward rows."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.llm import boosting
 from milepost.llm.boosting import fit_trees, logistic
-from milepost.llm.language import fit_languages, identify_languages, keep_identified
+from milepost.llm.language import LanguageModel, fit_languages, identify_languages, keep_identified
 from milepost.llm.quality import STATISTICS, _statistics, score_quality
 from milepost.llm.queries import language_id, quality_scores
 from tests.llm.corpus import documents, prose, rows_of
@@ -136,3 +138,41 @@ def test_language_query_on_held_out_documents(spark, large_fleet):
     docs = spark.read.parquet(f"{large_fleet}/documents.parquet")
     judged = language_id(spark, large_fleet).where("held_out").join(docs, "doc_id")
     assert judged.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+
+
+def test_each_split_is_the_best_of_all_thresholds():
+    rng = np.random.default_rng(7)
+    rows = rng.integers(0, 12, (400, 5)).astype(float)
+    labels = (rows[:, 1] * rows[:, 3] + rng.normal(0, 15, 400) > 30).astype(float)
+    trees = fit_trees(rows, labels, trees=1, depth=2, learning_rate=1)
+    prior = logistic(trees.base)
+
+    def worth(members: np.ndarray) -> float:
+        curvature = members.sum() * prior * (1 - prior) + boosting._RIDGE
+        return (labels[members] - prior).sum() ** 2 / curvature
+
+    right = rows[:, trees.features[0, 0]] > trees.thresholds[0, 0]
+    for node, members in enumerate([right | ~right, ~right, right]):
+        sides = {(f, cut + 0.5): rows[:, f] > cut for f in range(5) for cut in range(11)}
+        best = max(sides, key=lambda s: worth(members & sides[s]) + worth(members & ~sides[s]))
+        assert (trees.features[0, node], trees.thresholds[0, node]) == best
+
+
+def test_verdicts_are_those_of_plain_duels_and_a_tie_goes_to_the_first(model):
+    profiles = np.random.default_rng(8).normal(size=(60, model.family_weights.shape[1]))
+    for profile, verdict in zip(profiles, model.classify(profiles)[0]):
+        family = max(range(len(model.families)), key=lambda f: profile @ model.family_weights[f])
+        duels = zip(combinations(model.families[family], 2), model.pair_weights[family])
+        winners = [a if profile @ weights > 0 else b for (a, b), weights in duels]
+        assert verdict == max(model.families[family], key=winners.count)
+
+    undecided = LanguageModel([["da", "nb", "sv"], ["es"]], np.zeros((2, 4)), [np.zeros((3, 4))])
+    assert undecided.classify(np.ones((1, 4))) == (["da"], [0.25])
+
+
+def test_any_number_of_labels_is_learned(spark):
+    rows = [(n, f"{chr(0x4E00 + n)}{chr(0x5E00 + n)} " * 3, f"x-{n}") for n in range(501)]
+    docs = documents(spark, rows)
+    verdicts = rows_of(identify_languages(docs, fit_languages(docs)))
+    assert [row[1] for row in verdicts] == [row[2] for row in rows]
+    assert sum(map(len, fit_languages(docs, max_examples=20).families)) == 20
