@@ -5,7 +5,7 @@ than a sequence has tokens (``packing_plan``). Spark ranks the pieces, and each
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import with_rank
@@ -17,8 +17,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to pieces as ``tokens.cut_pieces`` makes them.
 
     Only ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity`` are needed; other columns are
-    carried along. Pieces of equal length are placed in order of id. Repeated rows each get a place
-    of their own, so a document that a mix takes twice is packed twice.
+    carried along, except that any named ``sequence_id`` or ``offset`` is replaced. Pieces of equal
+    length are placed in order of id. Repeated rows each get a place of their own, so a document
+    that a mix takes twice is packed twice.
     """
     stored = scratch_table(pieces.select(F.struct("*").alias("row")))
     histogram = dict(stored.groupBy("row.length").count().collect())
@@ -37,6 +38,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return planned.select(placed.alias("row")).select("row.*")
 
 
+def number_copies(packed: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart from 0 the pieces with equal ``doc_id`` and ``piece``."""
+    alike = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    copy = (F.row_number().over(alike) - 1).alias("copy")
+    return packed.drop("copy").select(copy, "*")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Return each ``sequence_id`` with its ``ids``, and the ``lengths`` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
