@@ -8,13 +8,15 @@ Run it as ``python corpus_pipeline.py DATA OUTPUT``, or submit it to a cluster.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.llm.jaccard import drop_near_duplicates
 from milepost.llm.language import fit_languages, keep_identified
 from milepost.llm.mixing import mix
-from milepost.llm.queries import load_documents, packing_index
+from milepost.llm.packing import assemble_sequences, number_copies, pack_pieces
+from milepost.llm.queries import document_pieces, load_documents, packing_index
 from milepost.llm.secret_scan import redact_secrets
 from milepost.session import build_session, scratch_table, settings
 
@@ -27,7 +29,9 @@ _SMALL_BATCH, _COUNTING_BATCH = "2m", "8m"
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from ``lang``, and drop texts that are in none of them.
 
-    Null texts and texts without a letter go. A null ``lang`` or id is no reason to go.
+    Null texts and texts without a letter go. A null ``lang`` or id is no reason to go. A text of
+    any length is judged whole, so repeated rows stay or go together. A tie between two languages
+    leaves a score of at most one half, and a text needs at least that to stay.
     """
     spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return keep_identified(docs, fit_languages(docs))
@@ -36,14 +40,18 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near copies, once. Rows without an id go.
 
-    A null text or one without words is nobody's copy.
+    A null text or one without words is nobody's copy. Texts of any length are compared whole. Of
+    rows that share an id, the greatest text counts.
     """
     spark.conf.set(_BATCH_BYTES, _COUNTING_BATCH)
     return drop_near_duplicates(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a placeholder. Every row stays, and a null text stays null."""
+    """Replace each secret with a placeholder, however long the text. Overlapping ones share one.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     return redact_secrets(docs)
 
@@ -51,15 +59,20 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows so that the sources, the null one too, reach their weights.
 
-    Copies keep their ``doc_id``.
+    Copies keep their ``doc_id``. A text of any length is taken whole or not at all. Repeated rows
+    each count, and since a hash of the row decides its draw, they are taken equally often.
     """
     return mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text counts as empty."""
+    """Give every piece of every row its place in a sequence. A null text counts as empty.
+
+    Only texts longer than a sequence are cut. Pieces of equal length are placed in order of id, and
+    ``copy`` tells those of repeated rows apart.
+    """
     spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
-    return packing_index(docs)
+    return number_copies(packing_index(docs))
 
 
 STAGES = [
@@ -76,9 +89,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The session's settings are as before afterwards.
     """
+    return _apply(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like :func:`run`, but keep the token ids, and write all that training needs to a new folder.
+
+    That is the mixed ``documents``, the ``sequences`` of their ids, and the ``pieces`` that say
+    where each document lies in these.
+    """
+    docs = _apply(spark, sf_dir, STAGES[:-1])
+    docs.write.parquet(f"{output}/documents")
+    with settings(spark, {_BATCH_BYTES: _SMALL_BATCH}):
+        packed = pack_pieces(document_pieces(docs))
+    number_copies(packed.drop("ids")).write.parquet(f"{output}/pieces")
+    assemble_sequences(packed).write.parquet(f"{output}/sequences")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = load_documents(spark, sf_dir)
     with settings(spark, {_BATCH_BYTES: _SMALL_BATCH}):
-        for _, stage in STAGES:
+        for _, stage in stages:
             docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
 
@@ -86,6 +117,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for documents, pieces and sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    export(build_session(), arguments.data, arguments.output)
