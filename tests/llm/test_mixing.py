@@ -1,7 +1,9 @@
 """Targets, repetition rates and the draws of a mix."""
 
 from collections import Counter
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.llm import frames
@@ -63,3 +65,25 @@ def test_query_shares_one_and_a_half_times_the_corpus(spark, fleet):
     assert sum(target for _, target in targets) == pytest.approx(budget)
     assert sum(row.taken for row in rows) == pytest.approx(budget, rel=0.05)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+
+
+def test_the_query_matches_a_plain_search_for_the_level(spark, fleet):
+    docs, totals = pq.read_table(f"{fleet}/documents.parquet").to_pylist(), Counter()
+    sizes = {doc["doc_id"]: (doc["source"], len(doc["text"].encode().split())) for doc in docs}
+    for source, size in sizes.values():
+        totals[source] += size
+
+    def targets(level: float) -> dict:
+        return {s: min(2 * totals[s], w * level) for s, w in zip(sorted(totals), cycle((3, 1, 2)))}
+
+    level, stride = 0.0, 2.0 * totals.total()
+    for _ in range(80):
+        level += stride * (sum(targets(level + stride).values()) <= 1.5 * totals.total())
+        stride /= 2
+    rows = source_mix(spark, fleet).collect()
+    assert len(rows) == len(docs)
+    for row in rows:
+        source, size = sizes[row.doc_id]
+        assert (row.size, row.source_size, row.taken) == (size, totals[source], size * row.copies)
+        assert row.target == pytest.approx(targets(level)[source])
+        assert abs(row.copies - row.target / row.source_size) < 1

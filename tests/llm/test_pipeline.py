@@ -1,9 +1,15 @@
 """The stages of the corpus pipeline, one after the other. The password is made up for the test."""
 
+import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from milepost.llm.queries import TOKENIZER_FILE
 from milepost.session import scratch_table
 from tests.llm.corpus import documents, prose
 
@@ -37,3 +43,24 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_exported_sequences_hold_the_ids_of_the_redacted_texts(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 90 * n) + " password=hunter2hunter2", "en", "web") for n in range(1, 25)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.export(spark, str(tmp_path), str(tmp_path / "out"))
+    docs, pieces, sequences = (
+        pq.read_table(tmp_path / "out" / name) for name in ("documents", "pieces", "sequences")
+    )
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in sequences.to_pylist()}
+    found = defaultdict(list)
+    for piece in pieces.sort_by("piece").to_pylist():
+        stretch = ids[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        found[piece["doc_id"], piece["copy"]] += stretch.tolist()
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    texts = [(doc["doc_id"], doc["text"]) for doc in docs.to_pylist()]
+    expected = [(n, [*tokenizer.encode(t, add_special_tokens=False).ids, 0]) for n, t in texts]
+    assert sorted((doc_id, tokens) for (doc_id, _), tokens in found.items()) == sorted(expected)
+    assert len(texts) > len(rows) and all(text.endswith("[SECRET]") for _, text in texts)

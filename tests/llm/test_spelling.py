@@ -98,8 +98,8 @@ def test_words_that_share_a_long_stem_are_shared_out(spark):
 
 
 def test_forms_chain_and_ties_go_to_the_smallest(spark):
-    counts = {"colour": 625, "color": 125, "colo": 25, "col": 5, "cot": 5, "cat": 1, "colon": 26}
-    counts |= {"cut": 5}
+    counts = {"colour": 625, "color": 125, "colon": 26, "colo": 25, "col": 5}
+    counts |= {"cut": 5, "cot": 5, "cat": 1}
     shown = group_variants(vocabulary(spark, counts.items())).select("word", "form", "root")
     assert rows_of(shown) == [
         ("cat", "cot", "cot"),

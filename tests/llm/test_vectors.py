@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.llm.embedding_dedup import _tiles, near_duplicate_vectors
-from milepost.llm.queries import exact_top_k, sql_statement
+from milepost.llm.queries import embedding_classes, exact_top_k, sql_statement
 from milepost.llm.search import quantize, top_k
 from tests.llm.corpus import duckdb_rows, embeddings, rows_of, smallest_reachable
 
@@ -94,3 +95,15 @@ def test_empty_tables(spark):
     nothing = embeddings(spark, [])
     assert rows_of(near_duplicate_vectors(nothing)) == []
     assert rows_of(top_k(quantize(nothing), quantize(nothing))) == []
+
+
+def test_the_class_query_matches_brute_force_on_planted_copies(spark, fleet, tmp_path):
+    table, rng = pq.read_table(f"{fleet}/embeddings.parquet"), np.random.default_rng(9)
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in table.to_pylist()}
+    for vec_id, vector in list(vectors.items())[:60]:
+        vectors[-1 - vec_id] = vector + rng.normal(0, 0.32 * vector.std(), len(vector))
+    planted = embeddings(spark, [(vec_id, vector.tolist()) for vec_id, vector in vectors.items()])
+    planted.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(embedding_classes(spark, str(tmp_path)))
+    assert found == sorted(classes_by_brute_force(vectors, 0.95))
+    assert 0 < sum(n_links > 0 for vec_id, n_links, *_ in found if vec_id < 0) < 60
