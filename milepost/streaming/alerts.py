@@ -15,7 +15,7 @@ from milepost.sources.layouts import Layout
 from milepost.sources.tables import Table
 from milepost.streaming.carryover import latest_per, start_with_carryover
 from milepost.streaming.closing import Clock, Closing, start_closing
-from milepost.streaming.runtime import Holding, Run, append_to, start
+from milepost.streaming.runtime import Run, append_to, start
 
 
 def start_alerts(
@@ -57,11 +57,12 @@ def start_silence_alerts(
     silence_seconds: int = 120,
     lateness_seconds: int = 0,
     late_path: str | None = None,
-) -> Holding:
+) -> StreamingQuery:
     """Alert when a vehicle that has not arrived is not heard for over ``silence_seconds``.
 
     The clock is the arrival time of the whole fleet's reports, so an alert does not wait for the
-    silent vehicle. Reports that are over ``lateness_seconds`` behind it go to ``late_path``.
+    silent vehicle. Reports that are over ``lateness_seconds`` behind it go to ``late_path``. The
+    end of the input is no silence, so this job is never drained.
     """
 
     def split(held: DataFrame, watermark: Column) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +90,7 @@ def start_silence_alerts(
     # Merging sessions before the shuffle keeps a busy device from flooding one task.
     premerge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with settings(reports.sparkSession, premerge):
-        return start_closing(reports, table, late_path, run, rule, Clock(lateness_seconds))
+        return start_closing(reports, table, late_path, run, rule, Clock(lateness_seconds)).query
 
 
 def start_tamper_watch(
