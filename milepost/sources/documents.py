@@ -56,13 +56,19 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     items = F.col("_parsed.items")
     seals = [F.get(items, place)["_seal"] == seal for place in (0, 2)]
     alone = (F.size(items) == 3) & seals[0] & seals[1]
-    second_opinion = is_object(_unsealed(_sealed(text), text))
-    well_formed = F.when(F.col("_parsed._doubt").isNull(), alone).otherwise(second_opinion)
+    in_doubt, doc = F.col("_parsed._doubt").isNotNull(), _unsealed(_sealed(text), text)
+    well_formed = is_true(F.when(in_doubt, is_object(doc)).otherwise(alone))
+    verdict = F.struct(well_formed.alias("ok"), F.when(in_doubt, F.to_json(doc)).alias("tidy"))
+    # The reader skips a mistyped value, and so would keep an earlier one of the same key. The tidy
+    # text has only the last, and therefore fewer quotes.
+    repeats_key = F.expr(f"regexp_count(_verdict.tidy, '\"') < regexp_count({text}, '\"')")
+    reread = F.from_json("_verdict.tidy", f"{schema}, _seal bigint", _STRICT)
+    fields = F.when(F.col("_verdict.ok"), F.when(repeats_key, reread).otherwise(F.get(items, 1)))
     return (
         computed_once(rows, "_parsed", parsed)
-        .transform(computed_once, "well_formed", is_true(well_formed))
-        .withColumn("fields", F.when(F.col("well_formed"), F.get(items, 1)))
-        .drop("_parsed")
+        .transform(computed_once, "_verdict", verdict)
+        .withColumns({"well_formed": F.col("_verdict.ok"), "fields": fields})
+        .drop("_parsed", "_verdict")
     )
 
 
