@@ -18,7 +18,7 @@ from milepost.llm.mixing import mix
 from milepost.llm.packing import assemble_sequences, number_copies, pack_pieces
 from milepost.llm.queries import document_pieces, load_documents, packing_index
 from milepost.llm.secret_scan import redact_secrets
-from milepost.session import build_session, scratch_table, settings
+from milepost.session import build_session, release, scratch_table, settings
 
 # Text reaches Python in batches outside the heap, of up to 64 MB by default. The join of the second
 # stage fills an executor's heap for good, so the stages set smaller ones for the session.
@@ -110,7 +110,8 @@ def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callabl
     docs = load_documents(spark, sf_dir)
     with settings(spark, {_BATCH_BYTES: _SMALL_BATCH}):
         for _, stage in stages:
-            docs = scratch_table(stage(spark, docs, sf_dir))
+            taken, docs = docs, scratch_table(stage(spark, docs, sf_dir))
+            release(taken)
     return docs
 
 

@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.sources.files import Folder
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
+_SCRATCH_NAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -103,7 +106,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     The shuffle files behind the rows are released as soon as the table is written.
     """
-    path = workspace(rows.sparkSession, "scratch")
+    name = Folder.new_name("scratch")
+    path = f"{shared_folder(rows.sparkSession)}/{name}"
     with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_NAMES[stored] = name
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Free the space of a :func:`scratch_table` that nothing reads any more. Other rows stay."""
+    if name := _SCRATCH_NAMES.pop(rows, None):
+        Folder(rows.sparkSession, shared_folder(rows.sparkSession)).remove_own(name)

@@ -83,7 +83,8 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def new_name(self, prefix: str) -> str:
+    @staticmethod
+    def new_name(prefix: str) -> str:
         """Invent the name of an entry that the caller is about to write."""
         unique = uuid.uuid4().hex
         _OWN_NAMES.add(unique)

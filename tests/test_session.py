@@ -1,11 +1,13 @@
 """Scoped settings and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from milepost.plans.connectivity import track_connectivity
-from milepost.session import settings, shared_folder, workspace
+from milepost.session import release, scratch_table, settings, shared_folder, workspace
 
 
 def test_settings_are_restored_after_a_failure(spark):
@@ -34,3 +36,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_scratch_table_is_released(spark):
+    kept, used_up = scratch_table(spark.range(3)), scratch_table(spark.range(3))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (kept, used_up)]
+    release(spark.read.parquet(str(files[0].parent)))
+    release(used_up)
+    assert [file.exists() for file in files] == [True, False]
