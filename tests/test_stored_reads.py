@@ -113,7 +113,9 @@ def test_summaries_are_located_without_a_shuffle(spark, tmp_path):
 
 
 def test_any_field_is_found_as_a_json_reader_would_find_it(spark, tmp_path):
-    texts = ['{"battery": 80, "position": {"alt": 7.5}}'] * 20 + ['{"Battery": 1}'] * 9 + [
+    usual = '{"battery": 80, "position": {"alt": 7.5}}'
+    odd_keys = '{"Battery": 1, "": 2, "x.y": 3, "x": {"y": 4, "value": 5}, "a b=,;": 6}'
+    texts = [usual] * 20 + [odd_keys] * 9 + [
         '{"battery": 1, "battery": "49"}',
         '{"b\\u0061ttery": 1e-3, "position": [{"alt": 1}]}',
         '{"battery": null, "position": {"alt": "a\\"b", "Alt": 2}}',
