@@ -115,13 +115,19 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
-def packing_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, keeping of each piece's ids only a checksum.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of documents, in pieces that fit a sequence.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_pieces(cut_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return cut_pieces(docs, path)
+
+
+def packing_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, keeping of each piece's ids only a checksum."""
+    pieces = document_pieces(docs, tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def sql_statement(name: str) -> str:

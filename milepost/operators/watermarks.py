@@ -62,6 +62,11 @@ class _Tick(NamedTuple):
     previous: int | None = None
     watermark: int | None = None
 
+    @classmethod
+    def of(cls, row: DataFrame) -> "_Tick":
+        """The tick in a frame of at most one row."""
+        return cls(*(row.first() or ()))
+
     def share(self, name: str) -> Column:
         """What the tick had counted before, on its own row; 0 on any other."""
         return F.when(F.col("tick") == self.tick, getattr(self, name)).otherwise(0)
@@ -80,9 +85,9 @@ def advance(
     """
 
     def carried(part: str) -> list[DataFrame]:
-        return [state.where(F.col(part).isNotNull()).select(f"{part}.*")] if state else []
+        return [] if state is None else [state.dropna(subset=part).select(f"{part}.*")]
 
-    open_tick = _Tick(*(state and carried("open_tick")[0].first() or ()))
+    open_tick = _Tick() if state is None else _Tick.of(*carried("open_tick"))
     tick = F.greatest(window_end("ingest_ts", patience.window), F.lit(open_tick.tick))
     stamps = {"tick": tick, "ts_unix": window_end("ts", patience.window)}
     cells = checkpoint(
@@ -102,7 +107,7 @@ def advance(
     ticks = ticks.join(n_late, "tick", "left")
     ticks = checkpoint(ticks.withColumn("n_late", or_zero("n_late") + open_tick.share("n_late")))
     newest = ticks.where("is_newest").select(*_Tick._fields)
-    last = _Tick(*(newest.first() or ()))
+    last = _Tick.of(newest)
 
     windows = _pooled(judged.where(~is_late), *carried("window")).groupBy("dev_id", "ts_unix")
     sums = (F.sum(name).alias(name) for name in ("count", "delta_sum"))

@@ -61,7 +61,7 @@ def start_closing(
         )
         is_late = is_true(rule.is_late(before))
         held = rule.condense(batch.where(~is_late))
-        if stored:
+        if stored is not None:
             held = held.unionByName(stored.where("source is null").drop("source"))
         finished, held = rule.split(held, now)
         late.append(batch.where(is_late), step)
@@ -83,7 +83,7 @@ def _progress(
     sources = batch.select(name, F.unix_micros("ingest_ts").alias("progress")).selectExpr(
         "*", f"{_END_OF_TIME} as heard", "bigint(null) as watermark"
     )
-    if stored:
+    if stored is not None:
         sources = sources.union(stored.where("source is not null").select("source.*"))
     latest = (F.max(column).alias(column) for column in sources.columns[1:])
     sources = checkpoint(sources.groupBy("name").agg(*latest))
