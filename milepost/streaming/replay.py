@@ -18,7 +18,7 @@ from milepost.session import settings, shared_folder, shuffle_partitions, worksp
 from milepost.sources import inputs
 from milepost.sources.landing import Landing
 from milepost.sources.tables import Table
-from milepost.streaming.runtime import Run, Started, finish
+from milepost.streaming.runtime import Run, Started, despite_slow_starts, finish
 
 Job = Callable[..., Started]
 
@@ -70,9 +70,13 @@ def replay(job: Job, *feeds: Feed, min_batches: int = 2) -> None:
         conf = {"spark.sql.shuffle.partitions": str(partitions)}
         if urlparse(shared_folder(spark)).scheme in ("", "file"):
             conf |= _MOUNTED_DISK_SETTINGS
-        with settings(spark, conf):
-            started = job(*streams)
-        finish(started, is_last)
+
+        def run_job() -> None:
+            with settings(spark, conf):
+                started = job(*streams)
+            finish(started, is_last)
+
+        despite_slow_starts(run_job)
 
     if all(feed.order is None for feed in feeds):
         size = _BATCH_BYTES_PER_CORE * cores

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +16,7 @@ from milepost.sources.tables import WRITE_SETTINGS, Step, Table
 Transform = Callable[[DataFrame], DataFrame]
 
 _POLL_SECONDS = 10
+_SLOW_START, _SLOW_START_RETRIES = "Python worker failed to connect back", 3
 # Spark turns adaptive execution off for a stateful stream. The writes are plain batch work, and
 # need it to avoid one small file per state partition.
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", **WRITE_SETTINGS}
@@ -148,6 +150,21 @@ def finish(started: Started, input_ended: bool = False) -> None:
             query.stop()
 
 
+def despite_slow_starts(run_job: Callable[[], None]) -> None:
+    """Run a job, and resume it from its checkpoint if it failed only by starting too slowly.
+
+    Spark allows the Python process that plans a stateful stream a fixed ten seconds to come up,
+    which a busy driver can miss.
+    """
+    for _ in range(_SLOW_START_RETRIES):
+        try:
+            return run_job()
+        except StreamingQueryException as error:
+            if _SLOW_START not in str(error):
+                raise
+    return run_job()
+
+
 def _write_all(rows: DataFrame, outputs: Sequence[Output], step: Step, in_order: bool) -> None:
     def write(output: Output) -> None:
         output.write(output.select(rows), step)

@@ -4,6 +4,8 @@ The messages, broken ones included, are made up for the tests.
 """
 
 import json
+from contextlib import suppress
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,7 @@ from milepost.sources.tables import Table
 from milepost.sources.topic_log import TopicLog
 from milepost.streaming import alerts, ingest, status, thinning, windows
 from milepost.streaming.replay import Feed, rebuild
-from milepost.streaming.runtime import finish
+from milepost.streaming.runtime import despite_slow_starts, finish
 from tests.compare import assert_same, run_sql
 from tests.rows import (
     EPOCH,
@@ -360,3 +362,11 @@ def test_the_window_job_gives_the_same_table_from_shuffled_batches(spark, odd_fl
 
     table = rebuild(job, Feed(spark, odd_fleet, "envelopes", F.hash("seq")), min_batches=3)
     assert_same(from_stored(table), run_sql(odd_fleet, sql_statement("aggregate_envelopes")))
+
+
+@pytest.mark.parametrize("error", ["Python worker failed to connect back.", "disk full"])
+def test_only_a_slow_start_is_tried_again(error):
+    job = Mock(side_effect=[StreamingQueryException(error), None])
+    with suppress(StreamingQueryException):
+        despite_slow_starts(job)
+    assert job.call_count == (1 if error == "disk full" else 2)
