@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.scale.zorder import with_z_cell
-from milepost.session import settings
+from milepost.session import settings, shuffle_partitions
 from milepost.sources.files import Folder
 from milepost.sources.tables import READ_SETTINGS, WRITE_SETTINGS, Table
 
@@ -32,18 +32,20 @@ class ClusteredTable:
         """Make ``rows`` the content, in at most so many files. Each row gets its ``file_no``."""
         rows = with_z_cell(rows.drop("file_no"), columns, files, "file_no")
         name = self._folder.new_name("rows")
-        arranged = rows.repartitionById(files, "file_no").sortWithinPartitions(*columns)
-        with settings(rows.sparkSession, WRITE_SETTINGS):
-            arranged.write.option("maxRecordsPerFile", 0).parquet(f"{self._folder.path}/{name}")
+        path, tasks = f"{self._folder.path}/{name}", min(files, shuffle_partitions(self.spark))
+        cells = rows.withColumn("z_cell", F.col("file_no")).repartitionById(tasks, "z_cell")
+        writer = cells.sortWithinPartitions("z_cell", *columns).write.partitionBy("z_cell")
+        with settings(rows.sparkSession, WRITE_SETTINGS | READ_SETTINGS):
+            writer.option("maxRecordsPerFile", 0).parquet(path)
+            written = rows.sparkSession.read.schema(cells.schema).parquet(path)
 
-        written = self.spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
-        file = F.concat_ws("/", F.lit(name), "_metadata.file_name").alias("file")
-        bounds = written.groupBy(file).agg(
+        file = F.format_string(f"{name}/z_cell=%d/%s", "z_cell", "_metadata.file_name")
+        bounds = written.groupBy(file.alias("file")).agg(
             F.count("*").alias("n_rows"),
             F.struct(*(F.min(column).alias(column) for column in columns)).alias("least"),
             F.struct(*(F.max(column).alias(column) for column in columns)).alias("greatest"),
             # Always null. Its type keeps the table's schema even if there is no file.
-            F.lit(None).cast(written.schema).alias("row"),
+            F.lit(None).cast(written.drop("z_cell").schema).alias("row"),
         )
         self._bounds.replace(bounds)
 
