@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.watermarks import Patience, advance
-from milepost.session import side_by_side
+from milepost.session import settings, side_by_side
 from milepost.sources.layouts import Layout
-from milepost.sources.tables import Step, Table
+from milepost.sources.tables import WRITE_SETTINGS, Step, Table
 from milepost.streaming.runtime import Holding, Output, Run, late_table, start
 
 
@@ -38,7 +38,9 @@ def start_low_watermark(
             log: result.log.withColumn("tick", F.timestamp_seconds("tick_unix")),
             late: result.late,
         }
-        side_by_side(spark, [partial(table.append, rows, step) for table, rows in outputs.items()])
+        # Writes that overlap would otherwise restore each other's settings.
+        with settings(batch.sparkSession, WRITE_SETTINGS):
+            side_by_side(spark, [partial(t.append, rows, step) for t, rows in outputs.items()])
         # The state is saved last, so that a repeated batch starts from the same state.
         if step != run.end:
             state.replace(result.state, step)
