@@ -1,13 +1,12 @@
 """Reading the backend's JSON export of the device registry. Key material is never parsed."""
 
-import re
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.nulls import is_true, or_empty
+from milepost.session import scratch_table
 from milepost.sources import documents
+from milepost.sources.json_arrays import fixed_splits, read_elements
 
 # The API names a device's id "id", the database "_id".
 _DEVICE = """
@@ -15,17 +14,20 @@ _DEVICE = """
     status struct<
         connected boolean, last_connection string, last_disconnection string, last_ip string>"""
 _ID_IN_TEXT = r'"_?id"\s*:\s*"(trk-[0-9a-f]{16})"'
-# A string, which ends with its line at the latest, or one of JSON's signs.
-_STRUCTURE = re.compile(r'"(?:[^"\\\n]|\\.)*+"?|[][{},:]')
 
 
 def read_device_export(spark: SparkSession, path: str) -> DataFrame:
     """One row per document, with a ``reason`` of 'json' or 'no_id' if it cannot be used.
 
-    Each of the export's files holds either a document per line or one array; only lines are split
-    among tasks. Missing text is '', and a status time at or before the epoch means never.
+    Each of the export's files holds either a document per line or one array; both are split among
+    tasks. Missing text is '', and a status time at or before the epoch means never. The rows are
+    stored in the shared folder, so that the export is not read again.
     """
+    with fixed_splits(spark):
+        return scratch_table(_devices(_documents(spark, path)))
+
 
+def _devices(texts: DataFrame) -> DataFrame:
     def text(name: str) -> Column:
         return documents.as_text(F.col(f"fields.{name}"))
 
@@ -37,7 +39,7 @@ def read_device_export(spark: SparkSession, path: str) -> DataFrame:
     dev_id = F.coalesce(text("id"), text("_id"))
     guessed_id = F.nullif(F.regexp_extract("value", _ID_IN_TEXT, 1), F.lit(""))
     schema = documents.texts_as_variants(_DEVICE)
-    return documents.with_fields(_documents(spark, path), "value", schema).select(
+    return documents.with_fields(texts, "value", schema).select(
         F.when(is_broken, "json").when(dev_id.isNull(), "no_id").alias("reason"),
         F.sha2("value", 256).alias("sha256"),
         F.when(is_broken, guessed_id).otherwise(dev_id).alias("dev_id"),
@@ -63,29 +65,4 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
     arrays = [row.file for row in files.where("is_array").collect()]
     if not arrays:
         return lines
-    elements = F.explode(F.udf(_elements, "array<string>", useArrow=True)(text))
-    in_arrays = spark.read.text(path, wholetext=True).where(file.isin(arrays)).select(elements)
-    return lines.where(~file.isin(arrays)).union(in_arrays)
-
-
-def _elements(array: str) -> list[str]:
-    """Cut an array at the commas between its elements, without parsing them.
-
-    An object that opens where a key should stand starts a new element. So a document that lacks a
-    brace or a comma takes no other with it.
-    """
-    content = array.partition("[")[2].rstrip().removesuffix("]")
-    cuts, unclosed, previous = [0], [], ""
-    for token in _STRUCTURE.finditer(content):
-        sign = token[0]
-        if sign == "{" and previous != ":" and unclosed[-1:] == ["{"]:
-            unclosed.clear()
-        if not unclosed:
-            cuts.append(token.start())
-        if sign in ("{", "["):
-            unclosed.append(sign)
-        elif sign in ("}", "]"):
-            del unclosed[-1:]
-        previous = sign
-    pieces = (content[start:end].strip(", \t\r\n") for start, end in pairwise([*cuts, None]))
-    return [piece for piece in pieces if piece]
+    return lines.where(~file.isin(arrays)).union(read_elements(spark, path, file.isin(arrays)))
