@@ -14,8 +14,8 @@ class Listing:
 
     def __init__(self, spark: SparkSession, registry_table: str, status_table: str, path: str):
         self._registry = Table.existing(spark, registry_table)
-        self._statuses = Table(spark, status_table, layouts.PER_DEVICE)
-        self.table = Table(spark, path, layouts.LISTING)
+        self._status_table = status_table
+        self.table = Table(spark, path, layouts.LISTING.bucketed_like(self._registry.layout))
 
     def rebuild(self) -> None:
         """Replace the whole listing."""
@@ -37,5 +37,7 @@ class Listing:
             return table.read() if ids is None else table.matching(ids)
 
         no_events = self.table.spark.createDataFrame([], INPUTS["connection_events"]).limit(0)
-        statuses = current(self._statuses) if self._statuses.exists() else device_status(no_events)
+        # The status table may have come into being, with a layout of its own, since the last call.
+        stored = Table(self.table.spark, self._status_table)
+        statuses = current(stored) if stored.exists() else device_status(no_events)
         return nested_listing(current(self._registry), statuses)

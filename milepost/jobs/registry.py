@@ -32,8 +32,9 @@ def maintain_devices(seed: DataFrame, changes: DataFrame, path: str) -> Table:
 
 def seed_devices(seed: DataFrame, path: str) -> Table:
     """The device registry at ``path``, which is created from ``seed`` unless it exists."""
-    table = Table(seed.sparkSession, path, layouts.PER_DEVICE)
+    table = Table(seed.sparkSession, path)
     if not table.exists():
+        table = Table(seed.sparkSession, path, layouts.PER_DEVICE.for_fleet(seed.count()))
         table.replace(_declared(seed, "devices"))
     return table
 
@@ -79,9 +80,9 @@ def import_devices(
     SHA-256 and, if one can be made out, its id. An export without any usable document replaces
     no stored table: it is refused, and nothing is written.
     """
-    devices = scratch_table(read_device_export(spark, export))
-    registry = Table(spark, registry_table, layouts.PER_DEVICE)
-    statuses = Table(spark, status_table, layouts.PER_DEVICE)
+    devices = read_device_export(spark, export)
+    layout = layouts.PER_DEVICE.for_fleet(devices.count())
+    registry, statuses = (Table(spark, path, layout) for path in (registry_table, status_table))
     if (registry.exists() or statuses.exists()) and devices.where("reason is null").isEmpty():
         raise ValueError(f"{export} holds no usable device, so the stored tables stay as they are")
     rejects = devices.where("reason is not null").select("reason", "dev_id", "sha256").distinct()

@@ -4,7 +4,7 @@ Within a file, rows are sorted by device and time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ from milepost.functions.clock import hour_of_day, utc_day
 from milepost.sources.files import JSON_OPTIONS
 
 DEVICE_BUCKETS = 16
+# A change to one device rewrites its bucket, so a large fleet gets more buckets of this size.
+DEVICES_PER_BUCKET = 50_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,14 @@ class Layout:
     """Columns with Bloom filters, so that a read by value skips row groups without it."""
     file_format: str = "parquet"
 
+    def for_fleet(self, n_devices: int) -> "Layout":
+        """This layout with enough buckets for a table of one row per device."""
+        return replace(self, buckets=max(self.buckets, -(-n_devices // DEVICES_PER_BUCKET)))
+
+    def bucketed_like(self, other: "Layout") -> "Layout":
+        """This layout with at least the buckets of another table of the same fleet."""
+        return replace(self, buckets=max(self.buckets, other.buckets))
+
     def day(self) -> Column:
         """The day under which a row is stored. Absurd clocks go to the calendar's ends."""
         first, last = (F.expr(f"date'{end}'") for end in (date.min, date.max))

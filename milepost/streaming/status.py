@@ -16,14 +16,21 @@ from milepost.sources.tables import Step, Table
 from milepost.streaming.runtime import Output, Run, append_to, start, upsert_into
 
 
-def start_connectivity(events: DataFrame, status_table: str, run: Run) -> StreamingQuery:
-    """Fold connects and disconnects into each device's status, which never expires."""
-    return _keep_current(device_status(events), status_table, run)
+def start_connectivity(
+    events: DataFrame, status_table: str, run: Run, n_devices: int = 0
+) -> StreamingQuery:
+    """Fold connects and disconnects into each device's status, which never expires.
+
+    A new table is laid out for ``n_devices``, which matters only for fleets of millions.
+    """
+    table = Table(events.sparkSession, status_table, layouts.PER_DEVICE.for_fleet(n_devices))
+    return _keep_current(device_status(events), table, run)
 
 
 def start_fleet_snapshot(reports: DataFrame, snapshot_table: str, run: Run) -> StreamingQuery:
     """Keep the latest position, speed and status of every vehicle, for the live map."""
-    return _keep_current(fleet_snapshot(reports), snapshot_table, run)
+    table = Table(reports.sparkSession, snapshot_table, layouts.PER_DEVICE)
+    return _keep_current(fleet_snapshot(reports), table, run)
 
 
 def start_device_listing(
@@ -43,6 +50,7 @@ def start_device_listing(
     """
     spark, one_at_a_time = seed.sparkSession, Lock()
     registry = seed_devices(seed, registry_table)
+    statuses = Table(spark, status_table, layouts.PER_DEVICE.bucketed_like(registry.layout))
     view = Listing(spark, registry_table, status_table, listing)
 
     def refresh(changed: DataFrame, _: Step) -> None:
@@ -62,10 +70,9 @@ def start_device_listing(
     relist = Output(lambda _: False, refresh)
     return [
         start(changes, run.branch("registry"), *outputs),
-        _keep_current(device_status(events), status_table, run.branch("status"), relist),
+        _keep_current(device_status(events), statuses, run.branch("status"), relist),
     ]
 
 
-def _keep_current(per_device: DataFrame, path: str, run: Run, *then: Output) -> StreamingQuery:
-    table = Table(per_device.sparkSession, path, layouts.PER_DEVICE)
+def _keep_current(per_device: DataFrame, table: Table, run: Run, *then: Output) -> StreamingQuery:
     return start(per_device, run, upsert_into(table), *then, mode="update")

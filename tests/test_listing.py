@@ -5,7 +5,9 @@ import json
 import pytest
 
 from milepost.jobs.listing import Listing
-from milepost.jobs.registry import import_devices
+from milepost.jobs.registry import import_devices, seed_devices
+from milepost.operators.connectivity import device_status
+from milepost.sources import layouts
 from milepost.sources.registry_export import read_device_export
 from milepost.sources.tables import Table
 from milepost.streaming.status import start_device_listing
@@ -81,3 +83,28 @@ def test_one_change_rewrites_one_bucket_and_the_listing_equals_a_rebuild(spark,
     listed = site.stored(*shown)
     assert listed == site.stored(*shown, table="rebuilt") and len(listed) == 100
     assert ("van-1", "Ott", False) in [row[:3] for row in listed]
+
+
+@pytest.mark.parametrize("n_devices", [1_000, 3_000])
+def test_a_change_rewrites_no_more_in_a_larger_fleet(spark, tmp_path, monkeypatch, n_devices):
+    monkeypatch.setattr(layouts, "DEVICES_PER_BUCKET", 50)
+    registry, status, listing = (str(tmp_path / name) for name in ("registry", "status", "listing"))
+    seed = spark.range(n_devices).selectExpr(
+        "concat('d', id) as dev_id", "'' as device_name", "'' as device_type", "now() as created_at"
+    )
+    seed_devices(seed, registry)
+    view = Listing(spark, registry, status, listing)
+    view.rebuild()
+    before = set(view.table.read().inputFiles())
+
+    connects = seed.where("dev_id = 'd7'").selectExpr(
+        "1L as seq", "'connection.created' as routing_key", "dev_id as username",
+        "'' as conn_name", "created_at as ts",
+    )
+    Table(spark, status, layouts.PER_DEVICE.for_fleet(5_000)).upsert(device_status(connects))
+    view.refresh(device_status(connects))
+
+    listed = view.table.read()
+    assert spark.read.text(list(set(listed.inputFiles()) - before)).count() < 80
+    assert listed.count() == n_devices
+    assert values(listed.where("status.connected"), "dev_id", "device_name") == [("d7", "")]
