@@ -4,7 +4,7 @@ A prefix filter is exact under any order that all documents share, and selective
 rare shingles first. So a token is a 59-bit hash of its shingle below a 4-bit frequency level.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,29 +14,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import (
-    bounds_of,
-    lists,
-    portions,
-    runs,
-    split_words,
-    text_batches,
-    word_grams,
-)
-from milepost.llm.frames import fetch_first
-from milepost.session import scratch_table
+from milepost.llm.arrays import bounds_of, lists, portions, split_words, text_batches, word_grams
 
+# At most this many slots move back in the order, which is one in sixteen.
 MAX_FREQUENT = 1 << 18
 
 _HASH_BITS = 59
 _SLOT_BITS = 22
 # A task counts the shingles of this much text at a time.
-_COUNTED_BYTES = 1 << 23
-# Counts travel as one row for each range of hashes, which costs far less than one for each shingle.
-_RANGE_BITS = 12
+_COUNTED_BYTES = 1 << 20
+# Counts travel as one row for each range of slots.
+_RANGE_BITS = 10
 # A shingle can be frequent if so many documents of the whole corpus hold it.
 _MIN_HOLDERS = 3
-_COUNTS = "range long, hashes array<long>, holders array<int>"
+_COUNTS = "range long, holders binary"
 _PREFIXES = """
     doc_id long, size long, set_key binary, group_key binary,
     bitmap array<long>, prefix array<long>"""
@@ -101,41 +92,47 @@ def least_difference(one: str, other: str) -> Column:
 
 
 def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """A table of fixed size with the level of the commonest shingles of the whole corpus."""
+    """The level of each slot of hashes, from how many documents of the corpus hold its shingles.
+
+    Rare shingles fill all slots about evenly, so what a slot has beyond the median belongs to a
+    frequent one. Each task sends one table of counts, however much text it has read.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(1 << _SLOT_BITS, dtype=np.uint32)
         for batch in text_batches(batches, _COUNTED_BYTES):
-            hashes = np.sort(np.concatenate(list(_sets(batch["text"], width))))
-            starts, holders = runs(hashes)
-            distinct = hashes[starts]
-            ranges = distinct >> (_HASH_BITS - _RANGE_BITS)
-            firsts, sizes = runs(ranges)
-            yield pa.record_batch(
-                {
-                    "range": ranges[firsts],
-                    "hashes": lists(distinct, sizes),
-                    "holders": lists(holders.astype(np.int32), sizes),
-                }
-            )
-
-    def total(counts: pa.Table) -> pa.Table:
-        hashes, holders = (pc.list_flatten(counts[c]).to_numpy() for c in ("hashes", "holders"))
-        order = hashes.argsort()
-        starts, _ = runs(hashes[order])
-        n = np.add.reduceat(holders[order], starts, dtype=np.int64)
-        is_common = n >= _MIN_HOLDERS
-        return pa.table({"hash": hashes[order[starts[is_common]]], "n": n[is_common]})
-
-    counts = docs.select("text").mapInArrow(count, _COUNTS)
-    # Storing the totals frees the disk that the shuffle of all counts takes.
-    totals = scratch_table(counts.groupBy("range").applyInArrow(total, "hash long, n long"))
-    top = fetch_first(totals, MAX_FREQUENT, F.desc("n"), "hash")
+            hashes = np.concatenate(list(_sets(batch["text"], width)))
+            np.add.at(holders, _slot(hashes), np.uint32(1))
+        yield _packed(holders)
+
+    counts = docs.select("text").mapInArrow(count, _COUNTS).repartition("range")
+    totals = counts.mapInArrow(lambda batches: iter([_packed(_summed(batches))]), _COUNTS)
+    surplus = _summed(totals.toArrow().to_batches())
+    surplus -= int(np.median(surplus))
+    next_best = np.partition(surplus, -MAX_FREQUENT - 1)[-MAX_FREQUENT - 1]
+    frequent = np.flatnonzero(surplus >= max(_MIN_HOLDERS, next_best + 1))
     levels = np.zeros(1 << _SLOT_BITS, dtype=np.uint8)
-    level = np.log2(top["n"].to_numpy()).clip(max=15).astype(np.uint8)
-    np.maximum.at(levels, _slot(top["hash"].to_numpy()), level)
+    levels[frequent] = np.log2(surplus[frequent]).clip(max=15)
     return levels
 
 
+def _packed(holders: np.ndarray) -> pa.RecordBatch:
+    """A row for each range of slots in use, with its counts in as few bytes as they need."""
+    ranges = holders.reshape(1 << _RANGE_BITS, -1)
+    used = np.flatnonzero(ranges.any(axis=1))
+    packed = [ranges[at].astype(np.min_scalar_type(ranges[at].max())).tobytes() for at in used]
+    return pa.record_batch({"range": used, "holders": pa.array(packed, pa.binary())})
+
+
+def _summed(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    totals = np.zeros((1 << _RANGE_BITS, 1 << (_SLOT_BITS - _RANGE_BITS)), dtype=np.int64)
+    for batch in batches:
+        for at, packed in zip(*batch.to_pydict().values()):
+            counts = np.frombuffer(packed, f"u{len(packed) // totals.shape[1]}")
+            totals[at] += counts.astype(np.int64)
+    return totals.ravel()
+
+
 def _sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
     for part in portions(texts):
         grams, counts = word_grams(split_words(pc.ascii_lower(texts[part])), width)

@@ -16,3 +16,24 @@ def test_levels_count_every_document_however_the_batches_fall(spark, monkeypatch
     levels = shingles._frequency_levels(documents(spark, enumerate([*texts, None, ""])), 1)
     tokens = np.concatenate(list(shingles._sets(pa.array(list(holders)), 1)))
     assert levels[shingles._slot(tokens)].tolist() == [0, 0, 1, 2, 3, 5]
+
+
+def test_frequent_shingles_stand_out_where_rare_ones_fill_every_slot(spark):
+    n_docs, rare_words, holders = 600, 7_000, {"often": 300, "always": 600}
+    own = f"transform(sequence(1, {rare_words}), n -> concat(id, 'x', n))"
+    shared = ", ".join(f"if(id < {n}, '{word}', null)" for word, n in holders.items())
+    docs = spark.range(0, n_docs, 1, 4).selectExpr(f"concat_ws(' ', {own}, {shared}) as text")
+    levels = shingles._frequency_levels(docs, 1)
+    tokens = np.concatenate(list(shingles._sets(pa.array(list(holders)), 1)))
+    assert levels[shingles._slot(tokens)].tolist() == [8, 9]
+    assert np.count_nonzero(levels > 4) == 2
+    assert np.count_nonzero(levels) <= shingles.MAX_FREQUENT
+
+
+def test_counts_of_every_width_survive_the_shuffle():
+    counts = {0: 255, 5_000: 256, 70_000: 1 << 16, (1 << 22) - 1: 1 << 40}
+    holders = np.zeros(1 << 22, dtype=np.int64)
+    holders[list(counts)] = list(counts.values())
+    packed = shingles._packed(holders)
+    assert len(packed) == len(counts)
+    assert (shingles._summed([packed, packed]) == 2 * holders).all()
