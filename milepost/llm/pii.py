@@ -11,20 +11,22 @@ they are reported exactly if they pass their check. The classifier decides on al
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from milepost.llm.arrays import lists, portions
+from milepost.llm.arrays import list_sizes, lists, portions
 from milepost.llm.boosting import logistic
 from milepost.llm.frames import fetch_first
 from milepost.llm.pii_candidates import BASE_KINDS, Candidate, candidates_in
-from milepost.llm.pii_labelers import LABELERS, words_of
-from milepost.llm.spans import Span, redact, spans_in
+from milepost.llm.pii_labelers import LABELERS
+from milepost.llm.spans import ARROW_SPANS, SPANS, Span, redact, spans_in
 from milepost.session import scratch_table
 
 MAX_EXAMPLES = 50_000
@@ -33,9 +35,15 @@ MAX_EXAMPLES = 50_000
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.85, 50
 # The log-odds of a candidate before anyone has voted.
 _PRIOR_LOG_ODDS = -1.0
+# An example on which all abstain has only that prior for a label, and so counts less.
+_UNVOTED_WEIGHT = 0.25
 _CUE_SLOTS, _CUES_PER_SPAN = 1 << 16, 6
 _RIDGE, _STEPS = 1.0, 100
 _SCANNED_BYTES = 1 << 22
+# All that is needed of a text. A candidate's identity is a hash, by which the examples are drawn.
+_BALLOTS = """array<struct<
+    kind: string, start: bigint, end: bigint, failed: boolean,
+    identity: bigint, votes: array<tinyint>, cues: array<int>>>"""
 
 
 @dataclass(frozen=True)
@@ -51,12 +59,34 @@ class SpanModel:
         evidence = votes @ self.vote_weights + self.cue_weights[cues].sum(axis=1)
         return logistic(_PRIOR_LOG_ODDS + evidence)
 
+    def judge(self, ballots: pa.ListArray) -> Iterator[tuple[int, list[Span]]]:
+        """The rows that have candidates, each with the spans accepted among them."""
+        sizes, voted = list_sizes(ballots), pa.RecordBatch.from_struct_array(ballots.flatten())
+        spans = map(Span, *(voted[name].to_pylist() for name in Span._fields))
+        likely = self.probability(*_evidence(voted)) >= 0.5
+        verdicts = zip(spans, voted["failed"].to_pylist(), likely.tolist())
+        for row in np.flatnonzero(sizes).tolist():
+            yield row, list(_accepted(islice(verdicts, sizes[row])))
+
     def find(self, texts: pa.Array) -> Iterator[tuple[int, list[Span]]]:
-        """The rows that have candidates, each with its accepted spans."""
-        for part in portions(texts, _SCANNED_BYTES):
-            for row, candidates in candidates_in(texts[part]):
-                likely = self.probability(*_evidence(candidates)) >= 0.5
-                yield part.start + row, list(_accepted(candidates, likely))
+        """Like :meth:`judge`, for texts that have not been searched yet."""
+        return self.judge(_ballots(texts))
+
+
+def discover_personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """:func:`find_personal_data` by a model fitted on the same documents.
+
+    Each text is read and searched once. The model learns from the stored votes and judges them.
+    """
+    voted = scratch_table(docs.select("doc_id", _ballots_of("text")))
+    model = _fit(voted, max_examples)
+
+    @F.arrow_udf(SPANS)
+    def accepted(ballots: pa.Array) -> pa.Array:
+        found = dict(model.judge(ballots))
+        return pa.array([found.get(row, []) for row in range(len(ballots))], ARROW_SPANS)
+
+    return voted.select("doc_id", accepted("ballots").alias("spans"))
 
 
 def fit_personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
@@ -64,14 +94,7 @@ def fit_personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Span
 
     A corpus without candidates gives a model that trusts every labeler alike.
     """
-    schema = "identity long, votes array<tinyint>, cues array<int>"
-    voted = scratch_table(docs.select("text").mapInArrow(_vote, schema))
-    combinations = fetch_first(voted.groupBy("votes").count(), 3 ** len(LABELERS))
-    counts = combinations["count"].to_numpy()
-    accuracies = estimate_accuracies(_matrix(combinations["votes"], len(LABELERS)), counts)
-    sample = fetch_first(voted, max_examples)
-    votes, cues = _matrix(sample["votes"], len(LABELERS)), _matrix(sample["cues"], _CUES_PER_SPAN)
-    return _train(votes, cues, accuracies)
+    return _fit(scratch_table(docs.select(_ballots_of("text"))), max_examples)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -109,15 +132,41 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return accuracies
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per candidate. Its identity is a hash, by which the examples are drawn."""
-    for batch in batches:
-        for part in portions(batch["text"], _SCANNED_BYTES):
-            found = [c for _, of_row in candidates_in(batch["text"][part]) for c in of_row]
-            votes, cues = (lists(m.ravel(), np.full(len(m), m.shape[1])) for m in _evidence(found))
-            hashes = [zlib.crc32(f"{c.before}{c.value}{c.after}".encode()) for c in found]
-            identity = pa.array(hashes, pa.int64())
-            yield pa.record_batch({"identity": identity, "votes": votes, "cues": cues})
+def _fit(voted: DataFrame, max_examples: int) -> SpanModel:
+    candidates = voted.select(F.inline("ballots")).select("identity", "votes", "cues")
+    # There are at most three votes to the power of the labelers.
+    combinations = candidates.groupBy("votes").count().toArrow()
+    votes, counts = _matrix(combinations["votes"], len(LABELERS)), combinations["count"].to_numpy()
+    order = np.lexsort(votes.T)
+    accuracies = estimate_accuracies(votes[order], counts[order])
+    return _train(*_evidence(fetch_first(candidates, max_examples)), accuracies)
+
+
+def _ballots_of(text: str) -> Column:
+    return F.arrow_udf(_ballots, _BALLOTS)(text).alias("ballots")
+
+
+def _ballots(texts: pa.Array) -> pa.Array:
+    """For each text, its candidates in order with their votes and cues."""
+    sizes, voted = np.zeros(len(texts), dtype=np.int64), [_vote([])]
+    for part in portions(texts, _SCANNED_BYTES):
+        found = dict(candidates_in(texts[part]))
+        sizes[part][list(found)] = list(map(len, found.values()))
+        voted.append(_vote([candidate for row in sorted(found) for candidate in found[row]]))
+    return lists(pa.concat_arrays(voted), sizes)
+
+
+def _vote(candidates: list[Candidate]) -> pa.StructArray:
+    spans = pa.array([c.span for c in candidates], ARROW_SPANS.value_type)
+    hashes = [zlib.crc32(f"{c.before}{c.value}{c.after}".encode()) for c in candidates]
+    votes = [[labeler(c) for labeler in LABELERS] for c in candidates]
+    columns = dict(zip(Span._fields, spans.flatten())) | {
+        "failed": pa.array([c.valid is False for c in candidates], pa.bool_()),
+        "identity": pa.array(hashes, pa.int64()),
+        "votes": pa.array(votes, pa.list_(pa.int8())),
+        "cues": pa.array(list(map(_cues, candidates)), pa.list_(pa.int32())),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _soft_labels(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
@@ -131,45 +180,41 @@ def _train(votes: np.ndarray, cues: np.ndarray, accuracies: np.ndarray) -> SpanM
     on which all labelers abstain. Without examples, the votes keep their estimated worth.
     """
     labels = np.tile(_soft_labels(votes, accuracies), 2)
+    weights = np.tile(np.where(votes.any(axis=1), 1, _UNVOTED_WEIGHT), 2)
     votes, cues = np.vstack([votes, np.zeros(votes.shape)]), np.vstack([cues, cues])
     worth = _log_odds(accuracies)
     model = SpanModel(accuracies, worth.copy(), np.zeros(_CUE_SLOTS))
-    curvature = (np.count_nonzero(votes, axis=1) + _CUES_PER_SPAN) / 4
+    curvature = weights * (np.count_nonzero(votes, axis=1) + _CUES_PER_SPAN) / 4
 
     def per_cue(values: np.ndarray) -> np.ndarray:
         return np.bincount(cues.ravel(), np.repeat(values, _CUES_PER_SPAN), _CUE_SLOTS)
 
     vote_limit, cue_limit = curvature @ np.abs(votes) + _RIDGE, per_cue(curvature) + _RIDGE
     for _ in range(_STEPS):
-        errors = labels - model.probability(votes, cues)
+        errors = weights * (labels - model.probability(votes, cues))
         drift = model.vote_weights - worth
         model.vote_weights[:] += (errors @ votes - _RIDGE * drift) / vote_limit
         model.cue_weights[:] += (per_cue(errors) - _RIDGE * model.cue_weights) / cue_limit
     return model
 
 
-def _accepted(candidates: list[Candidate], likely: np.ndarray) -> Iterator[Span]:
+def _accepted(verdicts: Iterable[tuple[Span, bool, bool]]) -> Iterator[Span]:
     covered = 0
-    for candidate, is_likely in zip(candidates, likely):
-        span = candidate.span
-        if candidate.valid is not False and (
-            span.kind in BASE_KINDS or (is_likely and span.end > covered)
-        ):
+    for span, failed, is_likely in verdicts:
+        if not failed and (span.kind in BASE_KINDS or (is_likely and span.end > covered)):
             covered = max(covered, span.end)
             yield span
 
 
-def _evidence(candidates: list[Candidate]) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(voted: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The votes on each candidate, and its hashed cues."""
-    votes = np.array([[labeler(c) for labeler in LABELERS] for c in candidates], dtype=np.int8)
-    cues = np.array([_cues(candidate) for candidate in candidates], dtype=np.int32)
-    return votes.reshape(-1, len(LABELERS)), cues.reshape(-1, _CUES_PER_SPAN)
+    return _matrix(voted["votes"], len(LABELERS)), _matrix(voted["cues"], _CUES_PER_SPAN)
 
 
 def _cues(candidate: Candidate) -> list[int]:
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", candidate.value))
-    inside, before = words_of(candidate.value), words_of(candidate.before)
-    cues = ("", shape, inside[:1], inside[-1:], before[-1:], words_of(candidate.after)[:1])
+    inside, before, after = candidate.words, candidate.words_before, candidate.words_after
+    cues = ("", shape, inside[:1], inside[-1:], before[-1:], after[:1])
     named = (f"{candidate.span.kind} {place} {cue}" for place, cue in enumerate(cues))
     return [zlib.crc32(name.encode()) % _CUE_SLOTS for name in named]
 
@@ -178,5 +223,5 @@ def _log_odds(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(-1, width)

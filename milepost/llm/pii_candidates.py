@@ -13,6 +13,7 @@ from milepost.llm.spans import Span, texts_matching
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 _CONTEXT = 48
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 class Candidate(NamedTuple):
@@ -23,6 +24,10 @@ class Candidate(NamedTuple):
     before: str
     after: str
     valid: bool | None
+    words: list[str]
+    """The runs of letters of ``value``, in lower case. Those of the surroundings follow."""
+    words_before: list[str]
+    words_after: list[str]
 
 
 class _Shape(NamedTuple):
@@ -148,4 +153,5 @@ def _candidate(span: Span, text: str) -> Candidate:
     value, check = text[span.start : span.end], SHAPES[span.kind].check
     before = text[max(0, span.start - _CONTEXT) : span.start]
     after = text[span.end : span.end + _CONTEXT]
-    return Candidate(span, value, before, after, check(value) if check else None)
+    words = (_WORD.findall(part.lower()) for part in (value, before, after))
+    return Candidate(span, value, before, after, check(value) if check else None, *words)

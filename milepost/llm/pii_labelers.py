@@ -58,16 +58,17 @@ CUES = {
 }
 COUNTER_CUES = frozenset("build invoice isbn order part release serial sku version".split())
 
+_LISTED_ENDS = {
+    "name": SURNAMES,
+    "address": STREET_WORDS,
+    "email": MAIL_PROVIDERS,
+    "spelled_email": MAIL_PROVIDERS,
+}
 _AMBIGUOUS_SHAPES = ("birth_date", "address", "name")
 _WITH_CHECK_DIGIT = ("card", "bare_card", "iban")
 _CUE_DISTANCE = 3
 
 
-def words_of(text: str) -> list[str]:
-    """The runs of letters of a text, in lower case."""
-    return re.findall(r"[^\W\d_]+", text.lower())
-
-
 def distinctive_format(candidate: Candidate) -> int:
     """Pattern: few other things are written like this."""
     return int(candidate.span.kind not in _AMBIGUOUS_SHAPES and candidate.valid is not False)
@@ -81,15 +82,14 @@ def passes_check(candidate: Candidate) -> int:
 def filler(candidate: Candidate) -> int:
     """Pattern: one digit or one word over and over."""
     digits = digits_of(candidate.value)
-    words = [*words_of(candidate.before)[-1:], *words_of(candidate.value)]
-    words += words_of(candidate.after)[:1]
+    words = [*candidate.words_before[-1:], *candidate.words, *candidate.words_after[:1]]
     stutters = candidate.span.kind in _AMBIGUOUS_SHAPES and any(map(str.__eq__, words, words[1:]))
     return -(stutters or (len(digits) > 3 and len(set(digits)) == 1))
 
 
 def listed_start(candidate: Candidate) -> int:
     """Gazetteer: a given name before another name, a card network, or a role's mailbox."""
-    kind, words = candidate.span.kind, words_of(candidate.value)
+    kind, words = candidate.span.kind, candidate.words
     if kind in ("email", "spelled_email"):
         return -bool(ROLE_MAILBOXES.intersection(words[:1]))
     if kind in ("card", "bare_card"):
@@ -99,32 +99,30 @@ def listed_start(candidate: Candidate) -> int:
 
 def listed_end(candidate: Candidate) -> int:
     """Gazetteer: a surname, a kind of street, or a mail provider."""
-    lists = {"name": SURNAMES, "address": STREET_WORDS}
-    lists |= dict.fromkeys(("email", "spelled_email"), MAIL_PROVIDERS)
-    listed = lists.get(candidate.span.kind, frozenset())
-    return int(not listed.isdisjoint(words_of(candidate.value)))
+    listed = _LISTED_ENDS.get(candidate.span.kind, frozenset())
+    return int(not listed.isdisjoint(candidate.words))
 
 
 def impersonal_name(candidate: Candidate) -> int:
     """Gazetteer: the name of a place, a firm or a document."""
     is_name = candidate.span.kind == "name"
-    return -(is_name and not IMPERSONAL_WORDS.isdisjoint(words_of(candidate.value)))
+    return -(is_name and not IMPERSONAL_WORDS.isdisjoint(candidate.words))
 
 
 def announced(candidate: Candidate) -> int:
     """Context: the words just before it announce this kind of data."""
-    lead_in = [*words_of(candidate.before)[-_CUE_DISTANCE:], *words_of(candidate.value)[:-1][:1]]
+    lead_in = [*candidate.words_before[-_CUE_DISTANCE:], *candidate.words[:-1][:1]]
     return int(not CUES[candidate.span.kind].isdisjoint(lead_in))
 
 
 def announced_otherwise(candidate: Candidate) -> int:
     """Context: they announce a version, an order or the like."""
-    return -(not COUNTER_CUES.isdisjoint(words_of(candidate.before)[-_CUE_DISTANCE:]))
+    return -(not COUNTER_CUES.isdisjoint(candidate.words_before[-_CUE_DISTANCE:]))
 
 
 def inside_longer_code(candidate: Candidate) -> int:
     """Context: it is only a part of a longer identifier."""
-    continues = re.search(r"\w[-/_.]?\Z", candidate.before)
+    continues = re.search(r"\w[-/_.]?\Z", candidate.before[-2:])
     return -bool(continues or re.match(r"[-/_]?\w", candidate.after))
 
 

@@ -13,7 +13,7 @@ from milepost.llm.jaccard import near_duplicate_documents
 from milepost.llm.language import fit_languages, identify_languages
 from milepost.llm.mixing import allot
 from milepost.llm.packing import pack_pieces
-from milepost.llm.pii import find_personal_data, fit_personal_data
+from milepost.llm.pii import discover_personal_data
 from milepost.llm.pii_candidates import BASE_KINDS
 from milepost.llm.quality import score_quality
 from milepost.llm.repeats import remove_repeats
@@ -78,8 +78,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of each document: counts by base kind, and where all of it lies."""
-    docs = load_documents(spark, data_dir)
-    return _span_report(find_personal_data(docs, fit_personal_data(docs)), BASE_KINDS)
+    return _span_report(discover_personal_data(load_documents(spark, data_dir)), BASE_KINDS)
 
 
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:

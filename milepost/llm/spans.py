@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
-
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 class Span(NamedTuple):
@@ -37,7 +36,7 @@ def spans_in(text: Column | str, finder: Finder) -> Column:
     @F.arrow_udf(SPANS)
     def find_spans(texts: pa.Array) -> pa.Array:
         found = dict(finder(texts))
-        return pa.array([found.get(row, []) for row in range(len(texts))], _ARROW_SPANS)
+        return pa.array([found.get(row, []) for row in range(len(texts))], ARROW_SPANS)
 
     return find_spans(text)
 

@@ -12,12 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from milepost.llm.pii import (
+    discover_personal_data,
     estimate_accuracies,
     find_personal_data,
     fit_personal_data,
     redact_personal_data,
 )
 from milepost.llm.pii_candidates import BASE_KINDS
+from milepost.llm.pii_labelers import GIVEN_NAMES, SURNAMES
 from milepost.llm.queries import personal_data
 from tests.llm.corpus import documents, prose, rows_of
 
@@ -151,6 +153,66 @@ def test_every_row_is_searched_and_redacted(spark, model):
     assert rows_of(find_personal_data(documents(spark, []), model)) == []
 
 
+def planted_corpus(rng: random.Random, n_docs: int) -> tuple[list[str], set[tuple]]:
+    """Texts with names, addresses and look-alikes, and the true spans. Many are in no gazetteer."""
+
+    def invented() -> str:
+        return "".join(rng.choices("ba do ki lu me no ra zu".split(), k=3)).title()
+
+    def perhaps_from(listed: frozenset[str]) -> str:
+        return rng.choice([rng.choice(sorted(listed)).title(), invented()])
+
+    texts, planted = [], set()
+    for doc_id in range(n_docs):
+        street = rng.choice(["Street", "Road", "Avenue", "Crescent"])
+        thing = rng.choice(["Hotel", "License", "Engine", invented()])
+        name = f"{perhaps_from(GIVEN_NAMES)} {perhaps_from(SURNAMES)}"
+        phrases = [
+            ("name", "dear|signed|nurse|with", name),
+            ("address", "lives at|deliver to", f"{rng.randint(1, 999)} {invented()} {street}"),
+            (None, "see|in|with", f"{invented()} {thing}"),
+            (None, "chapter|order", f"{rng.randint(1, 99)} {invented()} {thing}"),
+        ]
+        text = ""
+        for kind, leads, value in rng.sample(phrases, 3):
+            text += f"{prose(rng, 8)} {rng.choice(leads.split('|'))} {value} "
+            if kind:
+                planted.add((doc_id, kind, len(text) - len(value) - 1, len(text) - 1))
+        texts.append(text)
+    return texts, planted
+
+
+@pytest.fixture(scope="module")
+def planted_and_found(spark) -> tuple[set, set]:
+    texts, planted = planted_corpus(random.Random(4), 1_500)
+    rows = discover_personal_data(documents(spark, enumerate(texts))).collect()
+    return planted, {(row.doc_id, *span) for row in rows for span in row.spans}
+
+
+@pytest.mark.parametrize("kind", ["name", "address"])
+def test_precision_and_recall_on_planted_spans(planted_and_found, kind):
+    planted, found = ({span for span in each if span[1] == kind} for each in planted_and_found)
+    precision, recall = len(planted & found) / len(found), len(planted & found) / len(planted)
+    print(f"{kind}: precision {precision:.3f}, recall {recall:.3f} of {len(planted)}")
+    assert precision >= 0.9 and recall >= 0.9
+
+
+def test_discovery_reads_each_text_once_and_agrees_with_a_fitted_model(spark):
+    texts = [*planted_corpus(random.Random(5), 60)[0], *HARMLESS, None, "", "a@b.org " * 9_000]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "at 192.0.2.7")])
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = rows_of(discover_personal_data(docs.mapInArrow(counting, docs.schema)))
+    assert read.value == len(texts) + 2
+    assert found == rows_of(find_personal_data(docs, fit_personal_data(docs)))
+    assert rows_of(discover_personal_data(documents(spark, []))) == []
+
+
 def test_query_on_the_sample_corpus(spark, fleet):
     """All that the classifier adds here is cards and phones that ran into a neighbouring number."""
     docs = pq.read_table(f"{fleet}/documents.parquet").sort_by("doc_id").to_pylist()
