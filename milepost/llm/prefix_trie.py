@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.frames import broadcast_if_small
 from milepost.llm.list_ranking import ELEMENTS_PER_TASK, prefix_sums
-from milepost.scale.timeline import Timeline, first_of_key, following, running_sum
+from milepost.scale.joins import join_skewed
+from milepost.scale.timeline import Timeline, first_of_key, following, key_total, running_sum
 from milepost.session import scratch_table
 
 _SUMS = ("position", "leaves", "saved")
@@ -30,7 +32,7 @@ def number_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
 
     Turns are ordered by ``turn``, null first, and then by role and text. A null role or text is
     empty, a repeated row is a further turn, and rows without a ``conv_id`` are left out. ``tokens``
-    defaults to the code points of the text. Texts are shuffled only if they must break a tie.
+    defaults to the code points of the text. Only texts that must break a tie are sorted.
     """
     turns = turns.where("conv_id is not null").fillna("", ["role", "text"])
     spelled = F.concat_ws(" ", F.length("role"), "role", "text")
@@ -39,14 +41,18 @@ def number_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
         F.unhex(F.sha2(spelled, 256)).substr(1, 16).alias("digest"),
         (F.length("text") if tokens is None else tokens).cast("long").alias("tokens"),
     )
-    has_ties = not rows.groupBy("conv_id", "turn").count().where("count > 1").isEmpty()
-    order = ["turn", "role", "text"] if has_ties else ["turn"]
-    timeline = Timeline(rows, ["conv_id"], order)
-    if has_ties:
-        alike = rows.groupBy("conv_id", *order, "digest")
+    # If two of these hashes collide, some texts are merely sorted without need.
+    slot = F.xxhash64("conv_id", "turn").alias("slot")
+    tied = scratch_table(rows.groupBy(slot).count().where("count > 1"))
+    if n_tied := tied.count():
+        rows = join_skewed(rows.select("*", slot), broadcast_if_small(tied, n_tied), "slot", "left")
+        tiebreak = F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tiebreak")
+        alike = rows.groupBy("conv_id", "turn", tiebreak, "digest")
         rows = alike.agg(F.max("tokens").alias("tokens"), F.count("*").alias("copies"))
+        rows, order = scratch_table(rows), ["turn", "tiebreak"]
     else:
-        rows = rows.withColumn("copies", F.lit(1))
+        rows, order = rows.withColumn("copies", F.lit(1)), ["turn"]
+    timeline = Timeline(rows, ["conv_id"], order)
     depths = F.explode(F.expr("sequence(so_far - copies + 1, so_far)")).alias("depth")
     numbered = timeline.scan(rows, so_far=running_sum(F.col("copies")))
     return numbered.select("conv_id", depths, "digest", "tokens")
@@ -82,20 +88,21 @@ def prefix_trie(
     )
     arcs = scratch_table(_tour(nodes))
     leaving, node = F.col("id") % 2 == 1, F.shiftright("id", 1).alias("node")
-    subtrees = prefix_sums(arcs, _SUMS, arcs_per_task).groupBy(node).agg(
+    ranked = prefix_sums(arcs, _SUMS, arcs_per_task)
+    relatives = arcs.select("id", "head_conv_id", "n_children")
+    subtrees = ranked.unionByName(relatives, allowMissingColumns=True).groupBy(node).agg(
         F.min("position").alias("tour_enter"),
         F.max("position").alias("tour_exit"),
+        F.max(F.when(leaving, F.col("head_conv_id"))).alias("parent_conv_id"),
+        F.max(F.when(~leaving, F.col("n_children"))).alias("n_children"),
         *(F.sum(F.when(leaving, F.col(n)).otherwise(-F.col(n))).alias(n) for n in _SUMS[1:]),
     )
-    families = nodes.groupBy(F.col("parent").alias("key")).count()
     return (
         nodes.drop("saved")
-        .join(families, "key", "left")
         .join(_end_digests(prefixes.where("is_last")), "key", "left")
         .join(subtrees, "node")
-        .join(arcs.where(leaving).select(node, "parent_conv_id"), "node")
         .selectExpr(
-            "conv_id", "depth", "parent_conv_id", "n_convs", "coalesce(count, 0) as n_children",
+            "conv_id", "depth", "parent_conv_id", "n_convs", "n_children",
             "leaves as n_leaves", "saved as saved_tokens",
             "coalesce(ends_sha256, sha2('', 256)) as ends_sha256", "tour_enter", "tour_exit",
         )
@@ -141,13 +148,15 @@ def _tour(nodes: DataFrame) -> DataFrame:
     arcs = entering.union(nodes.selectExpr("parent", "true", "conv_id", "node", "0L"))
     timeline = Timeline(arcs, ["family"], ["is_child", "node"])
     head = first_of_key(F.struct("node", "conv_id"))
-    return timeline.scan(arcs, child=following("node"), head=head).selectExpr(
+    children = key_total(F.col("is_child").cast("long"))
+    return timeline.scan(arcs, child=following("node"), head=head, n_children=children).selectExpr(
         "2 * node + int(is_child) as id",
         "if(family is null, null, coalesce(2 * child.node, 2 * head.node + 1)) as next",
         "1 as position",
         "int(not is_child and child is null) as leaves",
         "saved",
-        "if(family is null, null, head.conv_id) as parent_conv_id",
+        "if(family is null, null, head.conv_id) as head_conv_id",
+        "n_children",
     )
 
 

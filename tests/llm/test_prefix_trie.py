@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from milepost.llm import frames
 from milepost.llm.list_ranking import prefix_sums
 from milepost.llm.prefix_trie import number_turns, prefix_trie
 from tests.llm.corpus import rows_of, with_clashes
@@ -96,6 +97,17 @@ def test_odd_long_and_crowded_conversations_match_brute_force(spark, split_keys)
     assert rows_of(trie.drop("tour_enter", "tour_exit")) == trie_plainly(in_order(rows))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_only_the_texts_of_tied_turns_are_kept_for_sorting(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(1, 0, "user", "untied"), (1, 1, "b", "x"), (1, 1, "a", "zz"), (1, 1, "a", "yyy")]
+    rows += [(2, None, "a", "twice"), (2, None, "a", "twice"), (2, -1, "a", "last")]
+    turns = numbered(spark, rows)
+    assert [tokens for *_, tokens in rows_of(turns)] == [6, 3, 2, 1, 5, 5, 4]
+    kept = spark.read.parquet(*turns.inputFiles()).select("tiebreak.text").dropna()
+    assert rows_of(kept) == [("twice",), ("x",), ("yyy",), ("zz",)]
+
+
 def test_tokens_may_be_counted_in_another_way(spark):
     rows = [(conv_id, 0, "user", "two words") for conv_id in range(3)]
     trie = prefix_trie(numbered(spark, rows, tokens=F.size(F.split("text", " "))))
