@@ -216,7 +216,7 @@ class Timeline:
         name = F.col(self.keys[0]) if is_named else F.lit(0)
         sample = (
             like.select(self._position.withField("_name", name).alias("position"))
-            .sample(step / slice_rows, seed=0)
+            .sample(fraction=step / slice_rows, seed=0)
             .limit(2 * _SAMPLES_PER_SLICE * slices)
             .agg(F.sort_array(F.collect_list("position")).alias("sample"))
         )

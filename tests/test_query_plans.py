@@ -6,7 +6,7 @@ import pytest
 
 from milepost.operators import envelopes, ingest
 from milepost.plans.catalog import named_queries
-from milepost.scale.timeline import MIN_SLICE_ROWS_SETTING
+from milepost.scale.timeline import MIN_SLICE_ROWS_SETTING, Timeline
 from milepost.session import settings
 from milepost.sources.inputs import load
 
@@ -48,6 +48,16 @@ def test_with_a_hot_device_only_one_scan_reads_the_other_devices(spark, fleet, p
     assert sum(f"EqualNullSafe(dev_id,{hot})" not in filters for filters in pushed) == 1
 
 
+def test_the_same_rows_are_always_cut_into_the_same_slices(spark):
+    rows = spark.range(50_000)
+
+    def slices() -> list:
+        timeline = Timeline(rows, [], ["id"])
+        return sorted(timeline.sliced(rows).groupBy(timeline.slice).count().collect())
+
+    assert len(first := slices()) > 1 and slices() == first
+
+
 def test_filters_on_parsed_envelopes_do_not_repeat_the_parse(spark, fleet, plan_of):
     parsed = envelopes.parse_envelopes(load(spark, fleet, "envelopes"))
     assert plan_of(ingest.accepted(parsed).where("speed > 0")).count("from_json(") == 1
