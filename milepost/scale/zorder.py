@@ -49,7 +49,7 @@ def with_z_cell(rows: DataFrame, columns: Sequence[str], cells: int, name: str)
     keys = rows.select(*(value.alias(f"key_{n}") for n, value in enumerate(values)))
 
     size = SAMPLES_PER_CELL * cells
-    sample = keys.sample(min(1.0, size / max(rows.count(), 1)), seed=0).toArrow()
+    sample = keys.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0).toArrow()
     nodes = _grow(sample, cells)
 
     def of_node(entries: list, kind: str) -> Column:
