@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from milepost.functions.nulls import is_true
 from milepost.scale.evaluation import computed_once
@@ -23,6 +24,8 @@ _JSON_TYPES = {
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
+# The types of a variant from which a declared flag or number can be read.
+_READ_FROM = {"boolean": "BOOLEAN", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -41,6 +44,7 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     A text is well formed if it is exactly one JSON object or ``null``; ``fields`` is null unless
     it is an object. Numbers, flags and objects of the wrong type are null. To be as strict about
     strings, pass the schema through :func:`texts_as_variants` and read them with :func:`as_text`.
+    Of a repeated key the last counts, even if only an earlier one has the right type.
     """
     _let_last_key_count(rows)
     # The text goes into a list between two copies of its own hash, which no text can contain.
@@ -48,7 +52,8 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     seal = F.xxhash64(text)
     mark = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    wrapper = f"items array<struct<{schema}, _seal bigint>>, _doubt string"
+    item = f"struct<{schema}, _seal bigint>"
+    wrapper = f"items array<{item}>, _doubt string"
     parsed = F.from_json(sealed, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "_doubt"})
 
     # The reader has the same doubt about a mistyped field as about broken JSON. Only those few
@@ -56,13 +61,18 @@ def with_fields(rows: DataFrame, text: str, schema: str) -> DataFrame:
     items = F.col("_parsed.items")
     seals = [F.get(items, place)["_seal"] == seal for place in (0, 2)]
     alone = (F.size(items) == 3) & seals[0] & seals[1]
-    second_opinion = is_object(_unsealed(_sealed(text), text))
-    well_formed = F.when(F.col("_parsed._doubt").isNull(), alone).otherwise(second_opinion)
+    trusted = F.struct(is_true(alone).alias("ok"), F.when(alone, F.get(items, 1)).alias("fields"))
+    # Spark generates no code for the inside of a lambda, so this rare case does not slow the rest.
+    confirmed = _confirmed("get(_parsed.items, 1)", "_sure", StructType.fromDDL(item))
+    verdict = f"named_struct('ok', {_holds_object('_sure')}, 'fields', {confirmed})"
+    second_opinion = F.expr(f"transform(array(_variant), _sure -> {verdict})[0]")
+    in_doubt = F.col("_parsed._doubt").isNotNull()
     return (
-        computed_once(rows, "_parsed", parsed)
-        .transform(computed_once, "well_formed", is_true(well_formed))
-        .withColumn("fields", F.when(F.col("well_formed"), F.get(items, 1)))
-        .drop("_parsed")
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_variant", F.when(in_doubt, _unsealed(_sealed(text), text)))
+        .transform(computed_once, "_read", F.when(in_doubt, second_opinion).otherwise(trusted))
+        .withColumns({"well_formed": F.col("_read.ok"), "fields": F.col("_read.fields")})
+        .drop("_parsed", "_variant", "_read")
     )
 
 
@@ -134,6 +144,33 @@ def _unsealed(pair: Column, text: str) -> Column:
     return F.when(intact, member(pair, "$[0]"))
 
 
+def _confirmed(value: str, doc: str, kind: DataType) -> str:
+    """SQL for a typed ``value``, with nulls wherever the variant ``doc`` has another JSON type.
+
+    The typed reader skips a mistyped member, and so keeps an earlier one with the same key.
+    """
+    if isinstance(kind, StructType):
+        parts = []
+        for field in kind:
+            inner = f"{value}.`{field.name}`", f"try_variant_get({doc}, '$[\"{field.name}\"]')"
+            parts += [f"'{field.name}'", _confirmed(*inner, field.dataType)]
+        is_sound = f"{value} is not null and {_holds_object(doc)}"
+        return f"if({is_sound}, named_struct({', '.join(parts)}), null)"
+    if isinstance(kind, ArrayType):
+        element, place = f"_element{len(doc)}", f"_place{len(doc)}"
+        inner = element, f"try_variant_get({doc}, concat('$[', {place}, ']'))"
+        each = f"({element}, {place}) -> {_confirmed(*inner, kind.elementType)}"
+        is_list = f"try_variant_get({doc}, '$', 'array<variant>') is not null"
+        return f"if({is_list}, transform({value}, {each}), null)"
+    if sources := _READ_FROM.get(kind.simpleString()):
+        return f"if(schema_of_variant({doc}) rlike '^({sources})', {value}, null)"
+    return value
+
+
+def _holds_object(doc: str) -> str:
+    return f"try_variant_get({doc}, '$', 'struct<>') is not null"
+
+
 def _let_last_key_count(rows: DataFrame) -> None:
     """JSON may repeat a key within an object. Spark allows that only by a session setting."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -184,3 +184,33 @@ def test_randomly_damaged_texts_are_read_as_a_strict_parser_reads_them(spark):
         "t", "well_formed", F.isnotnull("doc"), "fields.o.b", documents.as_text(F.col("fields.s"))
     )
     assert set(map(tuple, read.collect())) == set(map(strictly, texts))
+
+
+def test_the_last_of_a_repeated_key_counts_at_every_depth(spark):
+    rng = random.Random(1)
+    kinds = {"n": float, "i": int, "f": bool, "o": {"n": float, "f": bool}}
+
+    def made_up(depth: int) -> str:
+        def value() -> str:
+            plain = ["1", "-2.5", "3.0", "4e1", "true", "null", '"5"', "[6]"]
+            return made_up(depth - 1) if depth and rng.random() < 0.3 else rng.choice(plain)
+
+        return "{" + ",".join(f'"{key}":{value()}' for key in rng.choices([*kinds], k=6)) + "}"
+
+    def typed(value, kind):
+        if isinstance(kind, dict):
+            members = isinstance(value, dict) and [typed(value.get(k), kind[k]) for k in kind]
+            return tuple(members) if members else None
+        return value if type(value) is kind or (type(value), kind) == (int, float) else None
+
+    texts = {made_up(1) for _ in range(3_000)}
+    schema = "n double, i bigint, f boolean, o struct<n double, f boolean>"
+    read = documents.with_fields(spark.createDataFrame(zip(texts), "t string"), "t", schema)
+    found = {text: tuple(fields)[: len(kinds)] for text, fields in read["t", "fields"].collect()}
+    assert found == {text: typed(json.loads(text), kinds) for text in texts}
+
+
+def test_the_last_of_a_repeated_key_counts_within_a_list(spark):
+    text = spark.createDataFrame([('{"l": [{"n": 1}, {"n": 2, "n": "x"}, {"n": 3}]}',)], "t string")
+    read = documents.with_fields(text, "t", "l array<struct<n double>>")
+    assert read.select("fields.l.n").first()[0] == [1, None, 3]

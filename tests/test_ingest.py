@@ -70,6 +70,19 @@ def test_envelopes_survive_the_trip_through_kafka_records(spark):
     ]
 
 
+def test_the_last_of_a_repeated_key_counts_even_if_it_is_mistyped(spark):
+    texts = '{"speed":40,"speed":"x","ts":5}', '{"speed":"x","speed":4,"ts":5,"ts":[]}'
+    texts += '{"speed":2,"ts":5.0}', '{"speed":1,"speed":3}', '{"speed":1e1,"ts":5,"ts":5.0}'
+    decoded = ingest.decode_messages(frame(spark, "messages", map(message, range(5), texts)))
+    assert values(decoded, "seq", "speed", "restamped") == [
+        (0, None, False),
+        (1, 4, True),
+        (2, 2, True),
+        (3, 3, True),
+        (4, 10, True),
+    ]
+
+
 def test_census_takes_the_last_of_repeated_keys_and_counts_a_message_once(spark):
     text = '{"a": 1, "\\u0061": "x", "b.c": 1, "b": {"c": 2, "d": {"e": 3}}, "f": [{"g": 4}]}'
     census = field_census(frame(spark, "messages", [message(0, text)]))
