@@ -35,6 +35,10 @@ class Layout:
     """Columns with Bloom filters, so that a read by value skips row groups without it."""
     file_format: str = "parquet"
 
+    def is_per_device(self) -> bool:
+        """Whether the table is divided by device alone."""
+        return bool(self.buckets) and not self.time
+
     def for_fleet(self, n_devices: int) -> "Layout":
         """This layout with enough buckets for a table of one row per device."""
         return replace(self, buckets=max(self.buckets, -(-n_devices // DEVICES_PER_BUCKET)))

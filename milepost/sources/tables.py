@@ -51,7 +51,7 @@ class Step(NamedTuple):
 class Table:
     """A stored table at ``path``. It comes into being with its first write.
 
-    ``layout`` applies to a new table; an existing one keeps the layout it was created with.
+    ``layout`` applies to a new table; an existing one keeps the layout of its last write.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
@@ -60,8 +60,8 @@ class Table:
         self.path = self._folder.path
         self._commits = Commits(self._folder)
         self._superseded: tuple[Collection[str], ...] = ()
-        stored = self._commits.latest().layout
-        self.layout = Layout(**stored) if stored else layout
+        self.layout = layout
+        self._latest()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "Table":
@@ -106,7 +106,8 @@ class Table:
 
         ``is_latest`` tells those of the last write.
         """
-        footprint, latest = Footprint(rows, self.layout), self._commits.latest().write
+        latest = self._latest().write
+        footprint = Footprint(rows, self.layout)
         stored = self._scan(self._meeting(footprint)).where(footprint.time_filter())
         return stored.withColumn("is_latest", F.col("write").startswith(latest))
 
@@ -118,13 +119,13 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows without looking at their keys. An hourly table reads their times first."""
         if not self.has(step):
-            self._commit(self._commits.latest(), Footprint(rows, self.layout).placed(rows), step)
+            self._commit(self._latest(), Footprint(rows, self.layout).placed(rows), step)
 
     def append_new(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows whose key is not stored yet."""
         if self.has(step):
             return
-        before, key = self._commits.latest(), list(self.layout.key)
+        before, key = self._latest(), list(self.layout.key)
         rows = checkpoint(rows) if before.number or self.layout.hourly else rows
         footprint = Footprint(rows, self.layout)
         if before.number and (folders := self._meeting(footprint)):
@@ -145,13 +146,13 @@ class Table:
             raise ValueError(f"the table at {self.path} has no key to upsert on")
         if self.has(step):
             return
-        before = self._commits.latest()
+        before = self._latest()
         rows = checkpoint(rows) if before.number or self.layout.hourly else rows
         changed = rows if retracted is None else rows.unionByName(retracted, True)
         footprint = Footprint(changed, self.layout)
         hit = self._meeting(footprint) if before.number else []
         # A bucket of devices is always merged whole, and so stays a single folder.
-        if hit and levels != ["bucket"]:
+        if hit and not self.layout.is_per_device():
             holders = self._scan(hit).where(footprint.time_filter()).join(changed, key, "semi")
             path = "/".join(f"{name}={{}}" for name in (*levels, "write"))
             hit = [path.format(*row) for row in holders[*levels, "write"].distinct().collect()]
@@ -170,12 +171,21 @@ class Table:
             return self._of_days(set(map(_day_of, written)) if self.layout.time else None)
 
         if not self.has(step):
-            before = self._commits.latest()
+            before = self._latest()
             self._commit(before, Footprint(rows, self.layout).placed(rows), step, same_days)
 
+    def rebucket(self) -> None:
+        """Rewrite a table of one row per device, with as many buckets as its fleet now needs."""
+        before, folders = self._latest(), self._of_days(None)
+        if not self.layout.is_per_device():
+            raise ValueError(f"the table at {self.path} is not divided by device alone")
+        rows = self._scan(folders).drop("bucket", "write")
+        self.layout = self.layout.for_fleet(rows.count())
+        self._commit(before, Footprint(rows, self.layout).placed(rows), None, lambda _: folders)
+
     def drop_days(self, days: Collection[date], step: Step | None = None) -> None:
         """Take whole days out of the table without rewriting the others."""
-        before, dropped = self._commits.latest(), self._of_days(days)
+        before, dropped = self._latest(), self._of_days(days)
         if dropped or step:
             self._commit(before, None, step, lambda _: dropped)
 
@@ -191,6 +201,12 @@ class Table:
         unused = sorted(settled - set(self._of_days(None)))
         return [f"{self.path}/{name}" for name in unused if not self._folder.remove_own(name)]
 
+    def _latest(self) -> Commit:
+        """The last record, whose layout is taken over, as the table may have been rebucketed."""
+        latest = self._commits.latest()
+        self.layout = Layout(**latest.layout) if latest.layout else self.layout
+        return latest
+
     def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         mask = "split_part(write, '-', 3) || '-kept'" if self.layout.time else "''"
         key, stored = list(self.layout.key), stored.withColumn("_mask", F.expr(mask))

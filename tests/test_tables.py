@@ -150,6 +150,30 @@ def test_a_thin_load_of_a_whole_day_is_one_file_whose_keys_are_found(spark, tmp_
     assert values(table.read(), "seq") == [0, 1, *range(3, 400), 402, 403]
 
 
+def test_a_grown_fleet_gets_more_buckets_and_an_open_writer_follows(spark, tmp_path, monkeypatch):
+    def fleet(size: int, name: str):
+        return spark.range(size).selectExpr("concat('van-', id) as dev_id", f"'{name}' as name")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(layouts, "DEVICES_PER_BUCKET", 50)
+    writer = Table(spark, str(tmp_path / "devices"), replace(layouts.PER_DEVICE, buckets=2))
+    writer.upsert(fleet(500, "old"), Step("log", 7))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "publish_text", stop)
+        writer.rebucket()
+    assert writer.matching(fleet(20, "any")).count() == 20
+
+    rewrite_days(Table.existing(spark, writer.path))
+    before = set(writer.read().inputFiles())
+    writer.upsert(fleet(1, "new"))
+    [rewritten] = set(writer.read().inputFiles()) - before
+    assert len(before) == 10 and spark.read.parquet(rewritten).count() < 80
+    assert values(writer.read().groupBy("name").count(), "count") == [1, 499]
+    assert writer.has(Step("log", 7))
+
+
 def test_rows_that_another_run_wrote_stay_retired_when_their_day_returns(
     spark, table, reports, monkeypatch
 ):
