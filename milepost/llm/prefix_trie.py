@@ -34,11 +34,8 @@ def number_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
     empty, a repeated row is a further turn, and rows without a ``conv_id`` are left out. ``tokens``
     defaults to the code points of the text. Only texts that must break a tie are sorted.
     """
-    turns = turns.where("conv_id is not null").fillna("", ["role", "text"])
-    spelled = F.concat_ws(" ", F.length("role"), "role", "text")
-    rows = turns.select(
-        F.col("conv_id").cast("long"), "turn", "role", "text",
-        F.unhex(F.sha2(spelled, 256)).substr(1, 16).alias("digest"),
+    rows = _filled(turns).select(
+        F.col("conv_id").cast("long"), "turn", "role", "text", _digest(),
         (F.length("text") if tokens is None else tokens).cast("long").alias("tokens"),
     )
     # If two of these hashes collide, some texts are merely sorted without need.
@@ -109,6 +106,29 @@ def prefix_trie(
     )
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` of their last turn to some or all nodes of the turns' trie.
+
+    Both are null for the root, and replace columns of these names. The whole trie then holds each
+    shared turn once, and the way from the root to a node spells its opening.
+    """
+    # Naming the conversation too keeps a turn that is said everywhere from becoming a hot key.
+    said = _filled(turns).select(F.col("conv_id").cast("long"), _digest(), "role", "text")
+    digests = number_turns(turns).selectExpr("conv_id", "depth", "digest as _digest")
+    placed = nodes.drop("role", "text").join(digests, ["conv_id", "depth"], "left")
+    spelled = said.withColumnRenamed("digest", "_digest").distinct()
+    return join_skewed(placed, spelled, ["conv_id", "_digest"], "left").drop("_digest")
+
+
+def _filled(turns: DataFrame) -> DataFrame:
+    return turns.where("conv_id is not null").fillna("", ["role", "text"])
+
+
+def _digest() -> Column:
+    spelled = F.concat_ws(" ", F.length("role"), "role", "text")
+    return F.unhex(F.sha2(spelled, 256)).substr(1, 16).alias("digest")
+
+
 def _prefixes(numbered: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Every opening of every conversation, with its ``key`` and that of its ``parent``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import frames
 from milepost.llm.list_ranking import prefix_sums
-from milepost.llm.prefix_trie import number_turns, prefix_trie
+from milepost.llm.prefix_trie import number_turns, prefix_trie, with_last_turns
 from tests.llm.corpus import rows_of, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -108,6 +108,29 @@ def test_only_the_texts_of_tied_turns_are_kept_for_sorting(spark, monkeypatch, b
     assert rows_of(kept) == [("twice",), ("x",), ("yyy",), ("zz",)]
 
 
+def test_the_turns_of_the_nodes_spell_every_opening_once(spark):
+    rng = random.Random(5)
+    rows = [
+        (conv_id, *map(rng.choice, ([turn, None], ["user", None], ["a", "é", None])))
+        for conv_id in range(40)
+        for turn in range(rng.randint(1, 4))
+    ]
+    turns = with_clashes(spark.createDataFrame(rows + rows[:5], TURNS), 3)
+    trie = prefix_trie(number_turns(turns)).withColumn("text", F.lit("clash"))
+    found = with_last_turns(trie, turns).collect()
+    nodes = {(node.conv_id, node.depth): node for node in found}
+
+    def opening(node) -> tuple:
+        if not node.depth:
+            assert (node.role, node.text) == (None, None)
+            return ()
+        return *opening(nodes[node.parent_conv_id, node.depth - 1]), (node.role, node.text)
+
+    said = in_order(rows + rows[:5]).values()
+    expected = {tuple(turns[:depth]) for turns in said for depth in range(len(turns) + 1)}
+    assert sorted(map(opening, found)) == sorted(expected)
+
+
 def test_tokens_may_be_counted_in_another_way(spark):
     rows = [(conv_id, 0, "user", "two words") for conv_id in range(3)]
     trie = prefix_trie(numbered(spark, rows, tokens=F.size(F.split("text", " "))))
