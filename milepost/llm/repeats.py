@@ -6,10 +6,12 @@
    (``suffix_sort``). A suffix that shares a whole window with its predecessor is a repeat.
 4. The repeats return to their documents and are cut out.
 
-Copies of a whole text, and of a segment, are collapsed before they are shuffled by key.
+Copies of a whole text, and of a segment, are collapsed before they are shuffled by key. A key that
+still has too many segments for one sort is broken up into single windows, which are dealt out anew.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,12 @@ from milepost.llm.arrays import (
 )
 from milepost.llm.frames import fetch_first, one_row_per_id, uniform
 from milepost.llm.suffix_sort import HashedText, Powers, sort_suffixes
-from milepost.session import scratch_table
+from milepost.session import scratch_table, shuffle_partitions
 
 MAX_CROWDED_KEYS = 1 << 19
+SEGMENTS_PER_SORT = 1 << 14
+# A hash join cannot spill, so it is used only while a task's share of the texts is no larger.
+HASH_JOIN_BYTES = 1 << 26
 
 # A key is crowded if it has this many different segments in this share of all blocks of text, so
 # that a single long text is sampled too. That decides only where suffixes are sorted.
@@ -61,23 +66,21 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError("length must be positive")
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text), "doc_id", "text")
-    firsts = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
-    firsts = scratch_table(firsts.select("doc_id", F.lit(True).alias("is_first")))
-
-    # The three joins reuse one shuffle of the texts, which none of them sorts.
-    originals = texts.join(firsts.hint("shuffle_hash"), "doc_id").select("doc_id", "text")
+    alike = texts.groupBy(F.sha2("text", 256), F.length("text").alias("size"))
+    firsts = scratch_table(alike.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "size"))
+    per_task = (firsts.agg(F.sum("size")).first()[0] or 0) / shuffle_partitions(docs.sparkSession)
+    strategy = "shuffle_hash" if per_task <= HASH_JOIN_BYTES else "merge"
+    firsts = firsts.select("doc_id", F.lit(True).alias("is_first"))
+
+    # The three joins reuse one shuffle of the texts.
+    originals = texts.join(firsts.hint(strategy), "doc_id").select("doc_id", "text")
     wanted = _with_shared_keys(originals, length, _crowded_keys(texts, length))
-    segments = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
+    segments = texts.join(wanted.hint(strategy), "doc_id").mapInArrow(
         lambda batches: _fetch_segments(batches, length), _SEGMENTS
     )
-    repeats = (
-        segments.repartition("key")
-        .sortWithinPartitions("key")
-        .mapInArrow(lambda rows: _find_repeats(rows, length), "doc_id long, start long, end long")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    )
-    verdicts = firsts.join(repeats, "doc_id", "left").hint("shuffle_hash")
+    spans = F.collect_list(F.struct("start", "end")).alias("repeats")
+    repeats = _repeated_spans(segments, length).groupBy("doc_id").agg(spans)
+    verdicts = firsts.join(repeats, "doc_id", "left").hint(strategy)
     return texts.join(verdicts, "doc_id", "left").mapInArrow(
         lambda batches: _cut_out(batches, length), _CLEANED
     )
@@ -110,12 +113,13 @@ def _crowded_keys(texts: DataFrame, length: int) -> np.ndarray:
 
 def _with_shared_keys(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
     """Per document, the ``wanted`` segments: those whose key occurs more than once."""
+    refined = texts.sparkSession.sparkContext.broadcast(crowded)
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for docs in text_batches(batches, _COMBINED_BYTES):
             data, bounds = utf8_bytes(docs["text"])
-            found = cut_segments(data, bounds, length, crowded, powers)
+            found = cut_segments(data, bounds, length, refined.value, powers)
             row = np.searchsorted(bounds, found.start, side="right") - 1
             place = _pack(found.start - bounds[row], found.windows, found.anchor - found.start)
             keys, which, counts = np.unique(found.key, return_inverse=True, return_counts=True)
@@ -158,11 +162,46 @@ def _fetch_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             columns = {"key": wanted[part].field("key"), "doc_id": docs["doc_id"].take(rows[part])}
             columns |= {"start": start, "windows": windows, "offset": offset}
             segments = pa.record_batch(columns | {"bytes": binaries(cut, bounds_of(sizes))})
-            distinct, copies = _split_off_copies(segments)
-            yield distinct
-            anywhere = pc.bit_wise_xor(copies["doc_id"], copies["key"])
-            copies = copies.set_column(0, "key", anywhere).drop_columns("bytes")
-            yield copies.append_column("bytes", pa.nulls(len(copies), pa.binary()))
+            yield from _collapsed(segments)
+
+
+def _collapsed(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The distinct segments, and their copies without bytes and under scattered keys."""
+    distinct, copies = _split_off_copies(segments)
+    yield distinct
+    anywhere = pc.bit_wise_xor(copies["doc_id"], copies["key"])
+    copies = copies.set_column(0, "key", anywhere).drop_columns("bytes")
+    yield copies.append_column("bytes", pa.nulls(len(copies), pa.binary()))
+
+
+def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
+    """Find the repeats key by key. All keys are counted, and the large ones are broken up first.
+
+    Their windows are then keyed by their own bytes, so that a new key holds only copies of one.
+    """
+    size = F.count("bytes").over(Window.partitionBy("key"))
+    counted = segments.withColumn("is_large", size > SEGMENTS_PER_SORT)
+    small, large = (counted.where(side).drop("is_large") for side in ("not is_large", "is_large"))
+    window = f"substring(bytes, int(step) + 1, {length})"
+    singles = (
+        large.mapInArrow(lambda batches: chain.from_iterable(map(_collapsed, batches)), _SEGMENTS)
+        .selectExpr("*", "explode(sequence(0, if(bytes is null, 0, windows - 1))) as step")
+        .selectExpr(
+            f"if(bytes is null, key, xxhash64({window})) as key",
+            "doc_id",
+            "start + step as start",
+            "if(bytes is null, windows, 1) as windows",
+            "0L as offset",
+            f"{window} as bytes",
+        )
+    )
+
+    def searched(gathered: DataFrame) -> DataFrame:
+        return gathered.sortWithinPartitions("key").mapInArrow(
+            lambda rows: _find_repeats(rows, length), "doc_id long, start long, end long"
+        )
+
+    return searched(small).union(searched(singles.repartition("key")))
 
 
 def _split_off_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:

@@ -67,6 +67,22 @@ def test_crowded_keys_and_tiny_batches_change_nothing(spark, monkeypatch):
         assert cleaned(documents(spark, texts.items()), 100) == brute_force(texts, 100)
 
 
+@pytest.mark.parametrize("per_sort", [0, 3])
+def test_large_keys_that_the_sample_missed_are_broken_up_exactly(spark, monkeypatch, per_sort):
+    monkeypatch.setattr(repeats, "_SAMPLED_SHARE", 0)
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_SORT", per_sort)
+    texts = awkward_texts()
+    assert cleaned(documents(spark, texts.items()), 100) == brute_force(texts, 100)
+
+
+def test_texts_too_large_for_hash_joins_are_joined_by_sorting(spark, monkeypatch, capsys):
+    monkeypatch.setattr(repeats, "HASH_JOIN_BYTES", 0)
+    texts = awkward_texts()
+    remove_repeats(documents(spark, texts.items())).explain()
+    assert "ShuffledHashJoin" not in capsys.readouterr().out
+    assert cleaned(documents(spark, texts.items()), 100) == brute_force(texts, 100)
+
+
 def test_rows_without_an_id_go_and_a_repeated_id_is_one_document(spark):
     text = prose(random.Random(2), 60)
     rows = [(None, text), (4, text), (4, text), (4, None), (9, text)]
