@@ -21,15 +21,17 @@ from milepost.llm.arrays import (
     bounds_of,
     list_sizes,
     lists,
+    portions,
     runs,
     text_batches,
     utf8_bytes,
 )
 from milepost.llm.merging import Merger
-from milepost.llm.pretokens import split_pieces
+from milepost.llm.pretokens import divide, split_pieces
 
 Ranks = Mapping[bytes, int]
 
+_ENCODED_BYTES = 1 << 20
 _DECODED_IDS = 1 << 17
 
 
@@ -48,7 +50,8 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     Texts are cut by :data:`milepost.llm.pretokens.SPLIT_PATTERN`. A piece that is a token stays
     whole. In any other, the pair of least rank is merged, of equal ones the leftmost, until none is
     left. There are no special tokens. A null or empty text has no ids, and every row is encoded,
-    also a repeated one or one without an id. Texts and pieces may have any length.
+    also a repeated one or one without an id. Texts and pieces may have any length; a long text is
+    encoded in parts, so that it takes little more memory than its ids.
     """
     codec = _on_workers(docs, ranks)
 
@@ -89,6 +92,11 @@ class _Codec:
         return Merger(self._ranks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        parts, counts = divide(texts, _ENCODED_BYTES)
+        encoded = [self._encode_at_once(parts[some]) for some in portions(parts, _ENCODED_BYTES)]
+        return _joined(pa.concat_arrays(encoded), counts)
+
+    def _encode_at_once(self, texts: pa.Array) -> pa.ListArray:
         pieces, counts = split_pieces(texts)
         pieces = pieces.dictionary_encode()
         whole = pc.index_in(pieces.dictionary, self._tokens)
@@ -96,7 +104,7 @@ class _Codec:
         merged = self._merger.merge(pieces.dictionary.filter(whole.is_null()))
         places = np.argsort(pc.sort_indices(whole.is_null()).to_numpy())
         ids = pa.concat_arrays([tokens, merged]).take(places[pieces.indices.to_numpy()])
-        return lists(ids.flatten(), np.diff(bounds_of(list_sizes(ids))[bounds_of(counts)]))
+        return _joined(ids, counts)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         bounds = bounds_of(list_sizes(ids))
@@ -109,6 +117,11 @@ class _Codec:
         return pc.if_else(pc.and_(ids.is_valid(), is_known), spelled, None)
 
 
+def _joined(ids: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Join each stretch of ``counts`` consecutive lists into one."""
+    return lists(ids.flatten(), np.diff(bounds_of(list_sizes(ids))[bounds_of(counts)]))
+
+
 def _on_workers(rows: DataFrame, ranks: Ranks) -> Callable[[], _Codec]:
     """A worker keeps its broadcasts from task to task, and with this one its tables."""
     shared = rows.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})

@@ -12,7 +12,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from milepost.llm.arrays import binaries, lists, mix, utf8_bytes
+from milepost.llm.arrays import binaries, lists, utf8_bytes
 
 # A row costs the square of its width, so longer pieces are merged in parts of this many bytes.
 MAX_WIDTH = 512
@@ -20,6 +20,8 @@ MAX_WIDTH = 512
 # The padding of both matrices. It is greater than every rank.
 _NONE = np.iinfo(np.int32).max
 _SLOTS_PER_PAIR = 8
+# The factor of Fibonacci hashing: 2 ** 64 divided by the golden ratio.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PairTable:
@@ -38,8 +40,8 @@ class PairTable:
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or the padding value if it is no token."""
         keys, slots = self._locate(left, right)
-        found = self._ranks[slots]
-        probing = np.flatnonzero((found != _NONE) & (self._keys[slots] != keys))
+        found = self._ranks.take(slots)
+        probing = np.flatnonzero((found != _NONE) & (self._keys.take(slots) != keys))
         while len(probing):
             slots[probing] = further = (slots[probing] + 1) % len(self._keys)
             found[probing] = self._ranks[further]
@@ -48,7 +50,7 @@ class PairTable:
 
     def _locate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left.astype(np.uint64) << 32 | right.astype(np.uint64)
-        return keys, (mix(keys) & (len(self._keys) - 1)).astype(np.int64)
+        return keys, (keys * _SCATTER >> 65 - len(self._keys).bit_length()).view(np.int64)
 
 
 class Merger:
@@ -88,23 +90,25 @@ class Merger:
 
     def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
         finished, origins = np.full_like(ids, _NONE), np.arange(len(ids))
-        # With padding at both ends, every id has two neighbours.
+        # With padding at both ends, every id has two neighbours, and the first pair is no token.
         ids = np.pad(ids, ((0, 0), (1, 1)), constant_values=_NONE)
-        ranks = self._pairs.ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
+        ranks = np.full_like(ids, _NONE)
+        # Places count through the whole matrix, because numpy is slow along rows this short.
+        renewed = np.flatnonzero(ids != _NONE)
         while len(ids):
-            best = ranks.argmin(axis=1)
-            token = ranks[np.arange(len(ids)), best]
-            if not (goes_on := token != _NONE).all():
-                finished[origins[~goes_on], : ids.shape[1] - 2] = ids[~goes_on, 1:-1]
-                ids, ranks, origins, best, token = (
-                    array[goes_on] for array in (ids, ranks, origins, best, token)
+            ranks.ravel()[renewed] = self._pairs.ranks(ids.take(renewed), ids.take(renewed + 1))
+            width, best = ids.shape[1], ranks.argmin(axis=1)
+            if not (goes_on := best > 0).all():
+                finished[origins[~goes_on], : width - 2] = ids[~goes_on, 1:-1]
+                ids, ranks, origins, best = (
+                    array.compress(goes_on, axis=0) for array in (ids, ranks, origins, best)
                 )
-            rows, stays = np.arange(len(ids)), np.arange(ranks.shape[1]) <= best[:, None]
-            ids = np.where(stays, ids[:, :-1], ids[:, 1:])
-            ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
-            ids[rows, best] = token
-            both, renewed = np.tile(rows, 2), np.append(best - 1, best)
-            ranks[both, renewed] = self._pairs.ranks(ids[both, renewed], ids[both, renewed + 1])
+            rows, stays = np.arange(len(ids)), np.ones(ids.size, dtype=bool)
+            left = rows * width + best
+            ids.ravel()[left] = ranks.take(left)
+            stays[left + 1] = False
+            ids, ranks = (matrix.ravel()[stays].reshape(-1, width - 1) for matrix in (ids, ranks))
+            renewed = np.append(left - rows - 1, left - rows)
         return finished
 
     def _merge_long(self, data: np.ndarray) -> list[int]:

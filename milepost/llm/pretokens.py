@@ -18,6 +18,26 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_SOUGHT_BYTES = 4_096
+
+
+def divide(texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts in parts of about ``part_bytes`` at most, and how many parts each has.
+
+    The parts have the same pieces as the whole: they end where the class of characters changes,
+    but not after white space or an apostrophe, which may belong to what follows.
+    """
+    (data, bounds), cuts = utf8_bytes(texts), []
+    for at in range(part_bytes, len(data), part_bytes):
+        firsts = at + np.flatnonzero((data[at : at + _SOUGHT_BYTES] & 0xC0) != 0x80)
+        if len(firsts) < 3:
+            continue
+        points, _ = code_points(binaries(data, firsts[[0, -1]]).view(pa.string()))
+        classes = _classes(points)
+        may_end = (classes != _SPACE) & (points != ord("'"))
+        cuts += firsts[1:-1][may_end[:-1] & (classes[:-1] != classes[1:])][:1].tolist()
+    parts = binaries(data, np.sort(np.append(bounds, np.array(cuts, np.int64))))
+    return parts.view(pa.string()), np.diff(np.searchsorted(cuts, bounds)) + 1
 
 
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

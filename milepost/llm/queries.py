@@ -104,7 +104,7 @@ def byte_pair_round_trip(
     return decode(encode(load_documents(spark, data_dir), ranks), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) as n_tokens",
-        "sha2(array_join(cast(ids as array<string>), ','), 256) as ids_sha256",
+        "sha2(btrim(to_json(ids), '[]'), 256) as ids_sha256",
         "sha2(decoded, 256) as decoded_sha256",
     )
 

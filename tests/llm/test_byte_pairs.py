@@ -4,7 +4,8 @@ import hashlib
 import os
 import random
 import sys
-from itertools import pairwise
+import tracemalloc
+from itertools import islice, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,9 +15,9 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from milepost.llm.byte_pairs import decode, encode, read_ranks
+from milepost.llm.byte_pairs import _Codec, decode, encode, read_ranks
 from milepost.llm.merging import Merger
-from milepost.llm.pretokens import SPLIT_PATTERN, split_pieces
+from milepost.llm.pretokens import SPLIT_PATTERN, divide, split_pieces
 from milepost.llm.queries import RANKS_FILE, byte_pair_round_trip
 from tests.llm.corpus import documents, prose, rows_of
 
@@ -52,6 +53,26 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
     assert counts.tolist() == list(map(len, matches))
 
 
+@given(st.lists(st.none() | st.text("  \n\xa0''slré語1.🙂", max_size=30)), st.integers(1, 9))
+def test_the_parts_of_a_text_have_the_pieces_of_the_whole(texts, part_bytes):
+    parts, counts = divide(pa.array(texts, pa.string()), part_bytes)
+    remaining = iter(parts.to_pylist())
+    for text, count in zip(texts, counts, strict=True):
+        pieces = [regex.findall(SPLIT_PATTERN, part) for part in islice(remaining, count)]
+        assert sum(pieces, []) == regex.findall(SPLIT_PATTERN, text or "")
+
+
+def test_a_longer_text_needs_no_larger_working_arrays(ranks, library):
+    codec, text, peaks = _Codec(ranks), prose(random.Random(2), 400_000), []
+    assert codec.encode(pa.array([text])).to_pylist() == [library(text)]
+    for texts in (pa.array([text]), pa.array([text * 6])):
+        tracemalloc.start()
+        codec.encode(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2.2 * peaks[0]
+
+
 @given(
     st.lists(st.text("abc", min_size=2, max_size=4).map(str.encode), unique=True, max_size=25),
     st.lists(st.text("aabc", min_size=1, max_size=60).map(str.encode), max_size=8),
