@@ -263,7 +263,7 @@ def _retention(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rewrite(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite some days of a table, or all of it, as few files."""
+    """Rewrite a table or some of its days as few files; a grown fleet gets more buckets."""
     storage.rewrite_days(Table.existing(spark, args.table), args.day)
 
 
