@@ -56,17 +56,19 @@ class Footprint:
     def placed(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns and ``_mask`` to the rows, or to some of them."""
         rows = rows.withColumns(self._layout.divisions())
-        if not self._layout.hourly or not self._masks:
+        if not self._layout.hourly:
             return rows.withColumn("_mask", F.lit(""))
-        levels, thin = list(self._layout.levels()), self._thin_days()
-        places = [
-            (*cell, WHOLE_DAY, "") if cell[0] in thin else (*cell, cell[1], f"{mask:x}")
-            for cell, mask in self._masks.items()
-        ]
-        table = pa.table(list(map(list, zip(*places))), [*levels, "_hour", "_mask"])
+        if thin := self._thin_days():
+            days = ", ".join(f"date'{day}'" for day in thin)
+            hour = F.expr(f"if(utc_day in ({days}), {WHOLE_DAY}, utc_hour)")
+            rows = rows.withColumn("utc_hour", hour)
+        places = [(*cell, f"{mask:x}") for cell, mask in self._masks.items() if cell[0] not in thin]
+        if not places:
+            return rows.withColumn("_mask", F.lit(""))
+        levels = list(self._layout.levels())
+        table = pa.table(list(map(list, zip(*places))), [*levels, "_mask"])
         placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), levels, "left")
-        hour = F.coalesce("_hour", "utc_hour").cast("int")
-        return placed.withColumn("utc_hour", hour).select(*rows.columns, "_mask")
+        return placed.select(*rows.columns, F.coalesce("_mask", F.lit("")).alias("_mask"))
 
     @cached_property
     def _words(self) -> list[Row]:
