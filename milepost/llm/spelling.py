@@ -23,8 +23,9 @@ from milepost.llm.automata import minimal_acceptor, one_edit_pairs
 from milepost.scale.joins import join_skewed
 from milepost.session import scratch_table, shuffle_partitions
 
-# The letters of Latin-1, with the two signs among them, once A to Z are in lower case.
-WORD_PATTERN = r"[a-zÀ-ÿ]+"
+# The letters of Latin-1, with the two signs among them.
+LETTER = "[A-Za-zÀ-ÿ]"
+MIN_LENGTH = 6
 PARTITION_WORDS = 10_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -32,17 +33,22 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``word`` of every run of letters, with A to Z in lower case.
+def word_occurrences(docs: DataFrame, min_length: int = 1) -> DataFrame:
+    """The ``doc_id`` and ``word`` of every run of ``min_length`` letters or more, A to Z lowered.
 
     A null or empty text has none. Every row counts, also a repeated one or one without an id.
     """
-    lowered = F.translate("text", _CAPITALS, _CAPITALS.lower())
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-    return docs.select("doc_id", F.explode(words).alias("word"))
+    words = F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(min_length, 1)},}}"), 0)
+    # Lowering is much faster than translating, but would change accented capitals too.
+    is_ascii = F.octet_length("word") == F.length("word")
+    translated = F.translate("word", _CAPITALS, _CAPITALS.lower())
+    found = docs.select("doc_id", F.explode(words).alias("word"))
+    return found.withColumn("word", F.when(is_ascii, F.lower("word")).otherwise(translated))
 
 
-def count_words(occurrences: DataFrame, min_length: int = 6, min_count: int = 5) -> DataFrame:
+def count_words(
+    occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 5
+) -> DataFrame:
     """The vocabulary: each ``word`` that is long and frequent enough, with its count ``n``."""
     counts = occurrences.where(F.length("word") >= min_length).groupBy("word").count()
     return counts.toDF("word", "n").where(F.col("n") >= min_count)

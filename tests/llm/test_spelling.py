@@ -131,5 +131,10 @@ def test_words_are_counted_in_every_row_and_only_a_to_z_is_lowered(spark):
     assert rows_of(counts) == [("longer", 300_000), ("Écoles", 3), ("écoles", 2)]
 
 
+def test_a_least_length_leaves_out_short_runs_and_cuts_no_long_one(spark):
+    docs = documents(spark, [(1, "Five1 SIXSIX-ÀÉÎÕÜ×X İSTANBUL")])
+    assert rows_of(word_occurrences(docs, 6)) == [(1, "sixsix"), (1, "stanbul"), (1, "ÀÉÎÕÜ×x")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_variants(count_words(word_occurrences(documents(spark, [])))).collect() == []
