@@ -8,19 +8,21 @@ fewest breaks, which are moves between unconnected roads, the cheapest is chosen
 A grid join finds each sample's candidate edges. The ways between their junctions are then looked up
 once for all trips, however long they are. Traces are cut into blocks by rank, and decoding carries
 the costs across the cuts, so neither a whole trip nor the whole network is held in one place.
+
+Candidates and the moves between them far outnumber the samples. So they are spelled out only within
+the task of their block, and only those that can still be chosen are stored and shuffled.
 """
 
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import (
     EARTH_RADIUS_KM,
+    METRES_PER_DEGREE,
     haversine_km,
     interpolate,
     is_complete,
@@ -32,12 +34,12 @@ from milepost.functions.geo import (
 )
 from milepost.functions.vehicle import MAX_PLAUSIBLE_KMH, is_speeding
 from milepost.scale.components import connected_components
-from milepost.scale.decoding import cheapest_states
+from milepost.scale.decoding import cheapest_states, viable_states
 from milepost.scale.joins import join_skewed
 from milepost.scale.paths import least_costs
 from milepost.scale.proximity import with_cell, with_nearby_cells
-from milepost.scale.timeline import Timeline, previous, running_sum
-from milepost.session import scratch_table, shuffle_partitions
+from milepost.scale.timeline import Timeline, key_total, running_sum
+from milepost.session import release, scratch_table, shuffle_partitions
 
 # Above 1, so that cutting a corner never pays for leaving the nearest edge.
 _OFFSET_WEIGHT = 1.2
@@ -47,9 +49,15 @@ _BREAK_COST = 2.0**24
 _COST_UNIT = 2.0**-20
 # Nearly all ways are a few edges long, so one task can search for very many.
 _WAYS_PER_TASK = 50_000
+# Few shuffled bytes make many candidates, which adaptive execution does not foresee.
+_SAMPLES_PER_TASK = 50_000
 
 _ENDS = ("from_lat", "from_lon", "to_lat", "to_lon")
-_WEIGHED = "trip_id bigint, block bigint, sample_no bigint, costs array<double>, ways array<double>"
+_NODE, _POINT = "struct<lat bigint, lon bigint>", "struct<lat double, lon double>"
+_WANTED = f"trip bigint, part bigint, origin {_NODE}, destination {_NODE}"
+_STEPS = f"""trip_id bigint, block bigint, sample_no bigint,
+    candidates array<struct<a {_POINT}, b {_POINT}, fraction double, offset_m double>>,
+    costs array<double>, ways array<double>"""
 
 
 def match_traces(
@@ -67,24 +75,8 @@ def match_traces(
     key, roads, here = ["trip_id", "sample_no"], scratch_table(roads), F.col("here")
     fixes = samples.select(*key, point("lat", "lon").alias("here"))
     fixes = fixes.where(is_complete(here)).distinct()
-    near = _with_candidates(fixes.where(on_globe(here)), _with_areas(roads), radius_m)
-    near = scratch_table(near)
-    ranked = Timeline(near, ["trip_id"], ["sample_no"]).scan(
-        near, before=previous("here", "candidates", "junctions"), place=running_sum(F.lit(1))
-    )
-    block = F.ceil(F.col("place") / samples_per_block).alias("block")
-    moves = scratch_table(ranked.select(*near.columns, block, "before"))
-
-    tasks = shuffle_partitions(samples.sparkSession)
-    ways = _ways_between_junctions(moves, roads).repartition(tasks, "trip", "part")
-    weighed = (
-        moves.repartition(tasks, "trip_id", "block")
-        .groupBy("trip_id", "block")
-        .cogroup(ways.groupBy("trip", "part"))
-        .applyInArrow(_weigh_moves, _WEIGHED)
-    )
-    choices = moves.select(*key, "candidates", F.size("candidates").alias("n_states"))
-    steps = scratch_table(weighed.join(choices, key))
+    usable = fixes.where(on_globe(here)).dropna(subset=key)
+    steps = _steps(usable, roads, radius_m, samples_per_block)
     chosen = steps.join(cheapest_states(steps), key).selectExpr(
         *key, "candidates[state] as edge", "ways[previous_state * n_states + state] as road_m"
     )
@@ -121,29 +113,90 @@ def _details(roads: DataFrame) -> list[str]:
     return roads.drop("a", "b").columns
 
 
-def _with_candidates(fixes: DataFrame, roads: DataFrame, radius_m: float) -> DataFrame:
-    """The samples that have edges within the radius, each with those edges in a fixed order."""
+def _steps(
+    fixes: DataFrame, roads: DataFrame, radius_m: float, samples_per_block: int
+) -> DataFrame:
+    """The samples that have edges within the radius, as steps for :func:`cheapest_states`."""
+    spacing_km = 2 * radius_m / 1000
+    road_cells = scratch_table(_road_cells(_with_areas(roads), spacing_km))
+    in_reach = (F.col("cell") == F.col("road_cell")) & (_snap()["offset_m"] <= radius_m)
+    near = with_cell(fixes, F.col("here"), spacing_km).join(road_cells, in_reach, "semi")
+    near = scratch_table(near)
+    tasks = max(shuffle_partitions(fixes.sparkSession), near.count() // _SAMPLES_PER_TASK)
+    visits = scratch_table(_visits(_in_blocks(near, samples_per_block), road_cells, radius_m))
+    release(road_cells)
+    release(near)
+
+    candidates = _candidates(visits.repartition(tasks, "trip_id", "block"), radius_m)
+    blocks = candidates.groupBy("trip_id", "block")
+    wanted = scratch_table(blocks.applyInArrow(_wanted_ways, _WANTED))
+    ways = _with_costs(wanted, roads).repartition(tasks, "trip", "part")
+    weighed = blocks.cogroup(ways.groupBy("trip", "part")).applyInArrow(_weigh_moves, _STEPS)
+    steps = scratch_table(weighed.withColumn("n_states", F.size("candidates")))
+    release(visits)
+    release(wanted)
+    return steps
+
+
+def _road_cells(roads: DataFrame, spacing_km: float) -> DataFrame:
+    """Each piece once for every ``road_cell`` in which a sample may be near it."""
     # Marks along each edge, at most two radii apart, make it findable from any sample near it.
-    spacing_km, here, a, b = 2 * radius_m / 1000, F.col("here"), F.col("a"), F.col("b")
+    a, b = F.col("a"), F.col("b")
     marks = (
         roads.withColumn("gaps", F.floor(haversine_km(a, b) / spacing_km) + 1)
         .withColumn("mark", F.explode(F.sequence(F.lit(0), "gaps")))
         .select(a, b, "area", interpolate(a, b, F.col("mark") / F.col("gaps")).alias("mark"))
     )
-    road_cells = with_nearby_cells(marks, F.col("mark"), spacing_km).drop("mark").distinct()
-    offset, fraction = offset_from_piece(here, a, b, here["lat"])
-    edge = F.struct(a, b, "fraction", "offset_m", F.hash(a, b, here).alias("lot"))
-    ends = F.array(*(F.struct(micro_degrees(end).alias("node"), "area") for end in (a, b)))
+    cells = with_nearby_cells(marks, F.col("mark"), spacing_km)
+    return cells.select(a, b, "area", F.col("cell").alias("road_cell")).distinct()
+
+
+def _snap() -> dict[str, Column]:
+    """How far ``here`` is from the piece ``a``-``b``, and how far along it."""
+    here = F.col("here")
+    offset, fraction = offset_from_piece(here, F.col("a"), F.col("b"), here["lat"])
+    return {"offset_m": offset, "fraction": fraction}
+
+
+def _in_blocks(fixes: DataFrame, samples_per_block: int) -> DataFrame:
+    """Add ``block``, from 1. A later block begins with a copy of the sample before it."""
+    ranked = Timeline(fixes, ["trip_id"], ["sample_no"]).scan(
+        fixes, place=running_sum(F.lit(1)), places=key_total(F.lit(1))
+    )
+    place = F.col("place")
+    own, of_next = (F.ceil(n / samples_per_block) for n in (place, F.least(place + 1, "places")))
+    return ranked.select(*fixes.columns, F.explode(F.sequence(own, of_next)).alias("block"))
+
+
+def _visits(fixes: DataFrame, road_cells: DataFrame, radius_m: float) -> DataFrame:
+    """Per block and cell, the ``fixes`` there and the ``edges`` that reach a box around them."""
+    here, degrees = F.col("here"), (radius_m + 1) / METRES_PER_DEGREE
+    margins = {"lat": degrees, "lon": degrees / F.cos(F.radians(here["lat"]))}
+    visits = fixes.groupBy("trip_id", "block", "cell").agg(
+        F.collect_list(F.struct("sample_no", here)).alias("fixes"),
+        point(*(F.min(here[axis] - margin) for axis, margin in margins.items())).alias("low"),
+        point(*(F.max(here[axis] + margin) for axis, margin in margins.items())).alias("high"),
+    )
+    cells = road_cells.groupBy(F.col("road_cell").alias("cell")).agg(
+        F.collect_list(F.struct("a", "b", "area")).alias("edges")
+    )
+
+    def overlaps(edge: Column, axis: str) -> Column:
+        ends = edge["a"][axis], edge["b"][axis]
+        return (F.greatest(*ends) >= F.col("low")[axis]) & (F.least(*ends) <= F.col("high")[axis])
+
+    edges = F.filter("edges", lambda edge: overlaps(edge, "lat") & overlaps(edge, "lon"))
+    joined = join_skewed(visits, cells, "cell")
+    return joined.select("trip_id", "block", "fixes", edges.alias("edges"))
+
+
+def _candidates(visits: DataFrame, radius_m: float) -> DataFrame:
+    """One row for each sample of a block and each edge within the radius."""
     return (
-        with_cell(fixes, here, spacing_km)
-        .join(road_cells, "cell")
-        .withColumns({"offset_m": offset, "fraction": fraction})
+        visits.select("trip_id", "block", "edges", F.inline("fixes"))
+        .select("trip_id", "block", "sample_no", "here", F.inline("edges"))
+        .withColumns({**_snap(), "lot": F.hash("a", "b", "here")})
         .where(F.col("offset_m") <= radius_m)
-        .groupBy("trip_id", "sample_no", "here")
-        .agg(
-            F.sort_array(F.collect_list(edge)).alias("candidates"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list(ends)))).alias("junctions"),
-        )
     )
 
 
@@ -161,76 +214,121 @@ def _with_areas(roads: DataFrame) -> DataFrame:
     return join_skewed(pieces, areas, "node").drop("node")
 
 
-def _ways_between_junctions(moves: DataFrame, roads: DataFrame) -> DataFrame:
-    """For each block, the ``cost`` between the connected junctions that its moves may use."""
-
-    def each_of(junctions: str, name: str) -> Column:
-        return F.inline(junctions).alias(name, f"{name}_area")
-
-    pair = ["origin", "destination"]
-    wanted = (
-        moves.selectExpr("trip_id as trip", "block as part", "before.junctions as old", "junctions")
-        .distinct()
-        .select("trip", "part", "junctions", each_of("old", "origin"))
-        .select("*", each_of("junctions", "destination"))
-        .where("origin_area = destination_area")
-    )
-    wanted = scratch_table(wanted.select("trip", "part", *pair).distinct())
+def _with_costs(wanted: DataFrame, roads: DataFrame) -> DataFrame:
+    """Add the ``cost`` of the shortest way between ``origin`` and ``destination``."""
     one_way = _links(roads).where("a != b")
     links = one_way.union(one_way.select("b", "a", "cost"))
     costs = least_costs(links, wanted, pairs_per_task=_WAYS_PER_TASK)
-    return join_skewed(wanted, costs, pair)
+    return join_skewed(wanted, costs, ["origin", "destination"])
 
 
-class _Candidates:
-    """A column of candidate lists as flat arrays. A place is the complex number lat + i lon."""
+class _Block:
+    """A block's candidates by sample and edge. A place is the complex number lat + i lon.
+
+    ``samples`` numbers the sample of each candidate, and ``junctions`` its ends among ``nodes``.
+    """
 
-    def __init__(self, lists: pa.ChunkedArray):
-        self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        self.firsts = self.counts.cumsum() - self.counts
-        edges = pc.list_flatten(lists).combine_chunks()
-        ends = np.array([_places(edges.field(end)) for end in "ab"])
-        fraction, self.offsets, self.lots = (
-            edges.field(name).to_numpy() for name in ("fraction", "offset_m", "lot")
+    def __init__(self, candidates: pa.Table):
+        ends = np.array([_places(candidates[end]) for end in "ab"])
+        numbers = candidates["sample_no"].to_numpy()
+        order = np.lexsort((ends[1], ends[0], numbers))
+        self.rows, self.ends = candidates.take(order), ends[:, order]
+        _, self.firsts, self.samples, self.counts = np.unique(
+            numbers[order], return_index=True, return_inverse=True, return_counts=True
         )
-        self.snapped = ends[0] + fraction * (ends[1] - ends[0])
-        self.junctions, self.to_ends = (ends * 1e6).round(), _metres(self.snapped, ends)
-
-
-def _weigh_moves(moves: pa.Table, known_ways: pa.Table) -> pa.Table:
-    """For each sample, the cost and the way from each earlier candidate to each of its own."""
-    old = _Candidates(pc.struct_field(moves["before"], "candidates"))
-    new = _Candidates(moves["candidates"])
-    sizes = np.maximum(old.counts, 1) * new.counts
-    bounds, move = np.append(0, sizes.cumsum()), np.repeat(np.arange(len(moves)), sizes)
-    leaves, enters = np.divmod(np.arange(len(move)) - bounds[move], new.counts[move])
-    leaves, enters = leaves + old.firsts[move], enters + new.firsts[move]
-
-    leap = _metres(_places(pc.struct_field(moves["before"], "here")), _places(moves["here"]))
-    follows, ways = old.counts[move] > 0, np.full(len(move), np.inf)
-    ways[follows] = _ways(known_ways, old, leaves[follows], new, enters[follows])
-    surprise = np.where(np.isinf(ways), _BREAK_COST, np.abs(ways - leap[move]))
-    costs = _OFFSET_WEIGHT * new.offsets[enters] + np.where(follows, surprise, 0)
+        self.nodes, junctions = np.unique((self.ends * 1e6).round(), return_inverse=True)
+        self.junctions = junctions.reshape(2, -1)
+
+    def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """One number for two junctions in either order, as roads are open both ways."""
+        return np.minimum(a, b) * len(self.nodes) + np.maximum(a, b)
+
+
+def _wanted_ways(candidates: pa.Table) -> pa.Table:
+    """The pairs of different, connected junctions that the moves of a block may use."""
+    block = _Block(candidates)
+    n_nodes = len(block.nodes)
+    samples, junctions = np.divmod(np.unique(block.samples * n_nodes + block.junctions), n_nodes)
+    old, new = _successive_pairs(np.bincount(samples))
+    pairs = np.array(np.divmod(np.unique(block.pair(junctions[old], junctions[new])), n_nodes))
+    areas = np.empty(n_nodes, complex)
+    areas[block.junctions] = _places(block.rows["area"])
+    pairs = pairs[:, (pairs[0] != pairs[1]) & (areas[pairs[0]] == areas[pairs[1]])]
+
+    key = (pa.repeat(candidates[name][0], pairs.shape[1]) for name in ("trip_id", "block"))
+    ends = (
+        pa.StructArray.from_arrays(np.int64([nodes.real, nodes.imag]), ["lat", "lon"])
+        for nodes in block.nodes[pairs]
+    )
+    return pa.table([*key, *ends], ["trip", "part", "origin", "destination"])
+
+
+def _weigh_moves(candidates: pa.Table, known_ways: pa.Table) -> pa.Table:
+    """Each sample's viable candidates, with the cost and the way to each from each earlier one."""
+    block = _Block(candidates)
+    leaves, enters = _successive_pairs(block.counts)
+    ways = _ways(known_ways, block, leaves, enters)
+    fixes = _places(block.rows["here"])[block.firsts]
+    leaps = _metres(fixes[:-1], fixes[1:])[block.samples[leaves]]
+    surprise = np.where(np.isinf(ways), _BREAK_COST, np.abs(ways - leaps))
+    copies = int(candidates["block"][0].as_py() > 1)
+    if not copies:
+        # A trip may start on any candidate of its first sample.
+        starts = np.arange(block.counts[0])
+        leaves, enters = np.append(starts, leaves), np.append(starts, enters)
+        ways = np.append(np.full(len(starts), np.inf), ways)
+        surprise = np.append(np.zeros(len(starts)), surprise)
+    offsets, lots = (block.rows[name].to_numpy() for name in ("offset_m", "lot"))
+    costs = _OFFSET_WEIGHT * offsets[enters] + surprise
     # A tiny fixed surcharge per candidate decides between equally good sequences.
-    costs = ((costs / _COST_UNIT).round() + new.lots[enters] % 1024) * _COST_UNIT
-    weighed = moves.select(["trip_id", "block", "sample_no"])
-    for name, values in {"costs": costs, "ways": pa.array(ways, mask=np.isinf(ways))}.items():
+    costs = ((costs / _COST_UNIT).round() + lots[enters] % 1024) * _COST_UNIT
+
+    steps = block.samples[enters]
+    by_step = np.split(costs, np.flatnonzero(np.diff(steps)) + 1)
+    matrices = [each.reshape(-1, n) for each, n in zip(by_step, block.counts[copies:])]
+    viable = np.append(np.ones(block.firsts[copies], bool), viable_states(matrices))
+    kept = viable[leaves] & viable[enters]
+    edges = block.rows.select(["a", "b", "fraction", "offset_m"]).filter(viable)
+    lists = {
+        "candidates": (edges.to_struct_array().combine_chunks(), block.samples[viable]),
+        "costs": (costs[kept], steps[kept]),
+        "ways": (pa.array(ways[kept], mask=np.isinf(ways[kept])), steps[kept]),
+    }
+    weighed = block.rows.select(["trip_id", "block", "sample_no"]).take(block.firsts)
+    for name, (values, samples) in lists.items():
+        bounds = samples.searchsorted(np.arange(len(weighed) + 1))
         weighed = weighed.append_column(name, pa.ListArray.from_arrays(bounds, values))
-    return weighed
+    return weighed.slice(copies)
+
+
+def _successive_pairs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of ``counts`` items, each item's index with that of each item of the next run."""
+    firsts, sizes = counts.cumsum() - counts, counts[:-1] * counts[1:]
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    old, new = np.divmod(np.arange(len(run)) - (sizes.cumsum() - sizes)[run], counts[1:][run])
+    return old + firsts[run], new + firsts[1:][run]
 
 
-def _ways(
-    known: pa.Table, old: _Candidates, a: np.ndarray, new: _Candidates, b: np.ndarray
-) -> np.ndarray:
+def _ways(known: pa.Table, block: _Block, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Road distances from the candidates ``a`` to ``b``; infinite where there is no way."""
-    pairs = pd.MultiIndex.from_arrays([_places(known[end]) for end in ("origin", "destination")])
-    costs, ways = np.append(known["cost"].to_numpy(), np.inf), np.inf
+    ends = (block.nodes.searchsorted(_places(known[end])) for end in ("origin", "destination"))
+    # A last entry, above every pair, catches the searches that pass all known ones.
+    pairs = np.append(block.pair(*ends), len(block.nodes) ** 2)
+    order = pairs.argsort()
+    pairs, costs = pairs[order], np.append(known["cost"].to_numpy(), np.inf)[order]
+
+    snapped = block.ends[0] + block.rows["fraction"].to_numpy() * (block.ends[1] - block.ends[0])
+    to_ends, ways = _metres(snapped, block.ends), np.full(len(a), np.inf)
+    old, new = block.junctions.take(a, axis=1), block.junctions.take(b, axis=1)
     for leave, enter in product((0, 1), repeat=2):
-        asked = pd.MultiIndex.from_arrays([old.junctions[leave, a], new.junctions[enter, b]])
-        ramps = old.to_ends[leave, a] + new.to_ends[enter, b]
-        ways = np.minimum(ways, ramps + costs[pairs.get_indexer(asked)])
-    same_edge = (old.junctions[:, a] == new.junctions[:, b]).all(axis=0)
-    return np.where(same_edge, _metres(old.snapped[a], new.snapped[b]), ways)
+        asked = block.pair(old[leave], new[enter])
+        found = pairs.searchsorted(asked)
+        between = np.where(pairs[found] == asked, costs[found], np.inf)
+        between[old[leave] == new[enter]] = 0
+        ways = np.minimum(ways, to_ends[leave][a] + to_ends[enter][b] + between)
+    same_edge = (old == new).all(axis=0)
+    ways[same_edge] = _metres(snapped[a[same_edge]], snapped[b[same_edge]])
+    return ways
 
 
 def _places(points: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,7 +5,7 @@ before the block to every state at its end. A trip's matrices are a short sequen
 Decoding that fixes the states at all block boundaries, and the blocks are then decoded in parallel.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -31,6 +31,26 @@ def cheapest_states(steps: DataFrame) -> DataFrame:
     return map_groups(steps.join(boundaries, by_block[0]), *by_block, _decode, schema)
 
 
+def viable_states(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    """For the states of a block's steps in turn, whether the cheapest sequence may pass there.
+
+    Those that may are on the cheapest path from some state before the block to some state at its
+    end. Whatever the other blocks hold, leaving out the rest does not change the decoded sequence.
+    """
+    totals, came_from = matrices[0], []
+    for costs in matrices[1:]:
+        offers = totals[:, :, None] + costs
+        came_from.append(offers.argmin(axis=1))
+        totals = offers.min(axis=1)
+    entries, states = np.indices(totals.shape)
+    viable = [np.zeros(costs.shape[1], bool) for costs in matrices]
+    viable[-1][:] = True
+    for step in reversed(range(len(came_from))):
+        states = came_from[step][entries, states]
+        viable[step][states] = True
+    return np.concatenate(viable)
+
+
 def _matrices(steps: pd.DataFrame) -> Iterable[np.ndarray]:
     return (costs.reshape(-1, n) for costs, n in zip(steps["costs"], steps["n_states"]))
 

@@ -10,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.session import shuffle_partitions
@@ -33,7 +34,9 @@ def map_groups(
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(function, _whole_groups(batches, keys))
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    # Spark omits a shuffle by the keys themselves after a join on them, although adaptive execution
+    # may then broadcast or split that join and so tear groups apart. A shuffle by their hash stays.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
     return spread.sortWithinPartitions(*keys, *order).mapInPandas(apply, schema)
 
 

@@ -70,6 +70,18 @@ def split_keys(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def late_broadcasts(spark) -> Iterator[None]:
+    """Join tiny inputs like larger ones: shuffle both sides, and only then broadcast one."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, conf):
+        yield
+
+
 @pytest.fixture
 def site(spark, tmp_path, monkeypatch):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):

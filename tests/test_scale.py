@@ -5,11 +5,14 @@ import random
 from itertools import accumulate, groupby, product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.scale import timeline as scans
 from milepost.scale.components import connected_components
+from milepost.scale.decoding import viable_states
+from milepost.scale.groups import map_groups
 from milepost.scale.intervals import IntervalIndex
 from milepost.scale.joins import join_skewed
 from milepost.scale.paths import least_costs
@@ -225,3 +228,28 @@ def test_least_costs_match_floyd_warshall(spark, max_task_links):
     )
     expected = sorted({(a, b, costs[a, b]) for a, b in pairs if costs[a, b] < np.inf})
     assert values(found, "origin.lat", "destination.lat", "cost") == expected
+
+
+def test_groups_stay_whole_after_a_join_on_their_keys(spark, late_broadcasts):
+    def members(groups: list) -> pd.DataFrame:
+        return pd.DataFrame([{"key": key, "ids": list(rows["id"])} for (key,), rows in groups])
+
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 10 as key", "id")
+    joined = rows.join(spark.range(10).toDF("key"), "key")
+    found = map_groups(joined, ["key"], ["id"], members, "key bigint, ids array<bigint>")
+    assert sorted(found.collect()) == [(key, list(range(key, 400, 10))) for key in range(10)]
+
+
+@pytest.mark.parametrize("sizes", [(3, 2), (1, 4, 4, 4, 1), (2, 5, 1, 4, 6, 5, 3)])
+def test_viable_states_are_those_on_a_cheapest_path_between_the_ends_of_a_block(sizes):
+    rng = np.random.default_rng(7)
+    matrices = [rng.random(shape) for shape in zip(sizes, sizes[1:])]
+
+    def cost(path: tuple) -> float:
+        return sum(costs[a, b] for costs, a, b in zip(matrices, path, path[1:]))
+
+    dearest_first = sorted(product(*map(range, sizes)), key=cost, reverse=True)
+    cheapest = {(path[0], path[-1]): path[1:] for path in dearest_first}
+    used = zip(sizes[1:], zip(*cheapest.values()))
+    expected = [state in on_paths for size, on_paths in used for state in range(size)]
+    assert list(viable_states(matrices)) == expected

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from milepost.jobs.routes import store_routes
 from milepost.operators import matching, roads, routes, shapes, traces
 from milepost.plans import traces as plans
+from milepost.session import settings
 from milepost.sources.inputs import load
 from milepost.sources.tables import Table
 from tests.rows import at, frame, plan, sample, step, values
 
 METRE = 1 / 111_195
+SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "7"}
 
 
 def test_motion_states(spark):
@@ -167,6 +169,15 @@ def test_matches_depend_on_neither_numbering_nor_blocks(spark):
     assert len({row.road_lat for row in whole}) == 1
 
 
+def test_matching_keeps_blocks_together_that_span_several_files(spark, late_broadcasts):
+    road = street(*((0, east) for east in range(0, 1_201, 40)))
+    positions = [(3, east) for east in range(5, 1_200, 10)]
+    with settings(spark, SMALL_FILES):
+        rows = match(spark, [road], positions, samples_per_block=20)
+    assert [row.road_lon / METRE for row in rows] == pytest.approx([x for _, x in positions])
+    assert [row.road_m for row in rows] == pytest.approx([None] + [10] * 119, abs=0.01)
+
+
 def test_sparse_fixes_are_linked_by_a_road_that_passes_far_from_both(spark):
     bend = street((0, 0), (0, 50), (200, 300), (200, 700), (0, 950), (0, 1_000))
     rows = match(spark, [bend], [(0, 10), (0, 990)])
