@@ -311,3 +311,17 @@ def test_road_speeds_average_the_plausible_speeds_of_each_edge(spark):
     speeds = matching.road_speeds(frame(spark, "gps_samples", rows * 2), known)
     shown = ("mean_speed", "n_trips", "n_samples", "stopped_share", "speeding_share")
     assert values(speeds, *shown) == [(30, 1, 2, 0, 0), (45, 1, 2, 0.5, 0.5)]
+
+
+def test_road_speeds_count_each_sample_of_trips_that_span_several_files(spark, late_broadcasts):
+    road = street(*((0, east) for east in range(0, 321, 40)))
+    known = roads.planned_roads(frame(spark, "route_plans", [plan(1, road)]))
+    rows = [
+        sample(n, lat=0, lon=(10 * n + 5) * METRE, speed=20 * trip, speed_limit=50)
+        | {"trip_id": trip}
+        for trip, n in product(range(5), range(32))
+    ]
+    shown = ("mean_speed", "n_trips", "n_samples", "stopped_share", "speeding_share")
+    with settings(spark, SMALL_FILES):
+        speeds = values(matching.road_speeds(frame(spark, "gps_samples", rows), known), *shown)
+    assert speeds == [(40, 5, 20, 0.2, 0.2)] * 8
