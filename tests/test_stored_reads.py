@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.jobs.locating import locate_summaries, store_for_locating
 from milepost.operators.history import clustered_history, history
-from milepost.operators.payloads import search, searchable
+from milepost.operators.payloads import search, search_each, searchable
+from milepost.plans.ingest import PAYLOAD_SEARCHES, query_raw_payloads
 from milepost.plans.storage import SEARCHED_COLUMNS, cluster_summaries
 from milepost.scale.zorder import with_z_cell
 from milepost.sources.bucketed import catalog_name
@@ -147,3 +148,35 @@ def test_any_field_is_found_as_a_json_reader_would_find_it(spark, tmp_path):
     [file] = Path(tmp_path).rglob("*.parquet")
     columns = {column.path for column in pq.read_metadata(file).schema}
     assert "doc.typed_value.Battery.typed_value" in columns
+
+
+def test_several_searches_find_what_each_finds_alone(spark, tmp_path):
+    texts = ['{"battery": 7, "speed": "7", "sensors": {"alarm": true, "door_code": null}}'] * 9 + [
+        '{"ts": 1, "battery": "7", "speed": null, "position": {"alt": 100}}',
+        '{"ts": null, "battery": 1, "battery": 99, "sensors": [], "a.b": {"": false}}',
+        "{}",
+        "null",
+        "broken",
+        None,
+    ]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
+    raw = spark.createDataFrame(rows, "seq long, payload string")
+    Table(spark, str(tmp_path)).append(searchable(raw.coalesce(1)))
+    stored = Table.existing(spark, str(tmp_path)).read()
+    searches = PAYLOAD_SEARCHES | {
+        "seq": ("battery", "seq > 5 or text_value = '7'"),
+        "it's a.b": (["a.b", ""], ~F.col("boolean_value")),
+    }
+
+    found = search_each(stored, searches)
+    for name, (path, condition) in searches.items():
+        alone = search(stored, path, condition)
+        assert_same(found.where(F.col("request") == name).drop("request"), alone)
+    assert set(values(found, "request")) == set(searches)
+    assert search_each(stored.limit(0), searches).isEmpty()
+
+
+def test_the_usual_searches_share_one_scan_without_payload_text(spark, odd_fleet):
+    plan = physical_plan(query_raw_payloads(spark, odd_fleet))
+    assert plan.count("FileScan") == 1
+    assert "payload#" not in plan and "parsejson" not in plan.lower() and "Exchange" not in plan
