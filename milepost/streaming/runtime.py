stream_custom_aggregate: cache only fired windows and late rows

Symptom: Every micro-batch cached all of its input rows, then scanned that cache for each output and ran an aggregation just to learn which rows were late.
Evidence: On 1,200,000 reports, none of them late, each of the two data batches cached about 120 MB and read it twice. All four micro-batches ran the two-stage aggregation.
Fix: Rows are compared with the watermark that Spark logged for the batch, before caching. The same rows reach the side table, and the aggregation is gone. stream_window_summaries shares this code.
Effect: at 1 GB of input CPU 768 -> 756 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 1.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2712 -> 2739 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 35.89 -> 6.84 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 734 -> 750 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 1.25 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,16 +1,18 @@
 """Starting a stream that feeds several outputs, each exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.session import settings, side_by_side
 from milepost.sources import layouts
+from milepost.sources.files import Folder
 from milepost.sources.tables import WRITE_SETTINGS, Step, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -41,6 +43,16 @@ class Run:
         """The step with which a job delivers what it still holds when its input has ended."""
         return Step(f"end of {self.checkpoint}", 0)
 
+    def watermark_ms(self, spark: SparkSession) -> int:
+        """The watermark of the micro-batch that this thread is writing.
+
+        Spark logs it before the batch starts, and uses that entry again if it repeats the batch.
+        """
+        number = spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+        entry = Folder(spark, self.checkpoint).read_text(f"offsets/{number}")
+        _, metadata, *_ = entry.splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
     def require_open(self, target: Table) -> None:
         """Refuse to resume a job that has delivered its open results, as it would repeat them."""
         if target.has(self.end):

@@ -47,7 +47,7 @@ class Windowing(NamedTuple):
 
 
 class _Holder(StatefulProcessor):
-    """Keeps a lane's parts until they are due. A late one comes back at once, with a null part."""
+    """Keeps a lane's parts until they are due. A late one is not taken."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         columns = StructType()
@@ -59,8 +59,8 @@ class _Holder(StatefulProcessor):
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
         for parts in rows:
-            if len(late := self._hold_open(parts[list(_PART)], timerValues)):
-                yield late.assign(part=None)
+            self._hold_open(parts[list(_PART)], timerValues)
+        return iter(())
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -99,13 +99,16 @@ def start_timed_windows(
         _Holder(), lanes.drop("lane").schema, "append", "eventTime"
     )
 
+    def fired_or_late(batch: DataFrame) -> DataFrame:
+        # Rows that are on time are in the store by now, and need not be cached for the outputs.
+        is_over = F.col("ts_unix") * _MILLIS <= run.watermark_ms(batch.sparkSession)
+        return batch.where(F.col("part").isNotNull() | is_over)
+
     def finished(batch: DataFrame) -> DataFrame:
         return windowing.finish(batch.where("part is not null").select(*_PART))
 
     def late_rows(batch: DataFrame) -> DataFrame:
-        last_refused = batch.where("part is null").agg(F.max("ts_unix")).first()[0]
-        end = window_end(windowing.time, windowing.seconds)
-        return batch.select("row.*").where(end <= F.lit(last_refused).cast("long"))
+        return batch.where("part is null").select("row.*")
 
     def drain() -> None:
         if target.last_step(query.id) is not None:
@@ -113,10 +116,11 @@ def start_timed_windows(
                 target.append(finished(open_parts(spark, run)), run.end)
 
     run.require_open(target)
-    both = fired.unionByName(rows.select(F.struct("*").alias("row")), allowMissingColumns=True)
+    end = window_end(windowing.time, windowing.seconds).alias("ts_unix")
+    both = fired.unionByName(rows.select(end, F.struct("*").alias("row")), allowMissingColumns=True)
     outputs = append_to(target, finished), append_to(late_table(target, late_path), late_rows)
     with settings(spark, _ROCKSDB):
-        query = start(both, run, *outputs)
+        query = start(both, run, *outputs, prepare=fired_or_late)
     return Holding(query, drain)
 
 

@@ -9,6 +9,7 @@ from milepost.operators.window_aggregates import (
     partial_results,
 )
 from milepost.sources.tables import Table
+from milepost.streaming import runtime
 from milepost.streaming.runtime import finish
 from milepost.streaming.timers import open_parts
 from milepost.streaming.windows import start_window_aggregate
@@ -85,3 +86,40 @@ def test_state_stays_flat_and_late_rows_reach_the_side_table(spark, site, crowde
     site.deliver(job, report(300, 7, status="stopped", ingest_ts=at(299)), wrong_clock)
     assert len(site.stored("seqs")) == 29
     assert site.stored("seq", "status", table="table-late") == [(300, "stopped")]
+
+
+def test_rows_that_are_on_time_are_not_cached_for_the_outputs(site, crowded, monkeypatch):
+    cached = []
+
+    def spy(rows, outputs, step, in_order, write_all=runtime._write_all):
+        cached.extend(values(rows.persist().where("row is not null").select("row.seq"), "seq"))
+        write_all(rows, outputs, step, in_order)
+
+    def job():
+        return start_window_aggregate(site.follow(), site.path(), site.run, crowded)
+
+    monkeypatch.setattr(runtime, "_write_all", spy)
+    site.deliver(job, report(1, 1), report(2, 2), report(3, 15))
+    site.deliver(job, report(4, 9), report(5, 10))
+    assert cached == [4]
+
+
+def test_each_row_with_a_time_is_counted_or_set_aside_once_through_a_crash(spark, site):
+    def job():
+        return start_window_aggregate(site.follow(), site.path(), site.run, PrevailingStatus())
+
+    # The watermark starts at the epoch, and then stands exactly at the end of a window.
+    at_the_epoch = report(1, 0, ingest_ts=at(-EPOCH - 1)), report(2, 0, ingest_ts=at(-EPOCH))
+    site.deliver(job, *at_the_epoch, report(3, 0, ingest_ts=None), report(4, 9), report(5, 15))
+    late, on_time = report(6, 9.999, None), report(7, 10, None)
+    site.deliver_and_crash(job, "table-late", False, late, late, on_time, on_time, report(8, 99))
+    finish(job(), input_ended=True)
+    assert site.stored("seq", table="table-late") == [1, 6, 6]
+    windows = Table(spark, site.path()).read().fillna("none", "dev_id")
+    assert values(windows, "dev_id", "ts_unix", "n_reports") == [
+        ("none", EPOCH + 20, 2),
+        ("van", 10, 1),
+        ("van", EPOCH + 10, 1),
+        ("van", EPOCH + 20, 1),
+        ("van", EPOCH + 100, 1),
+    ]
