@@ -53,6 +53,30 @@ def test_ingest_neither_loses_nor_doubles_rows_when_it_stops_between_outputs(sit
     assert site.stored("seq", "reason", table="quarantine") == [(5, "json"), (6, "topic")]
 
 
+def test_ingest_caches_a_batch_whole_before_a_second_output_reads_it(spark, site):
+    is_cached = []
+
+    def job():
+        targets = site.path(), site.landing("envelopes"), site.path("quarantine")
+        return ingest.start_ingest(site.follow("messages"), *targets, site.run)
+
+    def forward(landing: Landing, rows, step=None, append=Landing.append) -> None:
+        if landing.name == "envelopes":
+            scan = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+            is_cached.append(scan.cacheBuilder().isCachedColumnBuffersLoaded())
+        append(landing, rows, step)
+
+    site.monkeypatch.setattr(Landing, "append", forward)
+    twice, no_payload = message(1, payload(0)), {**message(2, "null"), "payload": None}
+    no_topic, no_sender = message(3, payload(1), None), message(4, "null", "j/data//")
+    site.deliver(job, twice, twice, no_payload, no_topic, no_sender, name="messages")
+    assert is_cached == [True]
+    site.deliver(job, name="messages")
+    assert site.stored("seq", "n_messages") == [(1, 2), (4, 1)]
+    assert values(site.landing("envelopes").read(), "seq") == [1, 1, 4]
+    assert site.stored("seq", "reason", table="quarantine") == [(2, "json"), (3, "topic")]
+
+
 def test_a_topic_name_that_a_broker_refuses_holds_up_nothing(site):
     def job():
         targets = site.path(), site.landing("envelopes"), site.path("quarantine"), site.run
